@@ -1,0 +1,16 @@
+"""A short stand-in for a whole row, for remembering which rows have been seen."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tunemill.functions.columns import quoted
+from tunemill.functions.missing import is_floating
+
+
+def row_digest(schema: StructType) -> Column:
+    """The 32-byte SHA-256 of the given columns. Rows that Spark would group together share it."""
+    # Adding zero turns -0.0 into 0.0. The JSON array keeps nulls and field boundaries apart.
+    values = [quoted(field.name) + (" + 0" if is_floating(field) else "") for field in schema]
+    texts = ", ".join(f"CAST({value} AS STRING)" for value in values)
+    return F.expr(f"unhex(sha2(to_json(array({texts})), 256))")

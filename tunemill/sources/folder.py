@@ -1,0 +1,61 @@
+"""The few file operations that Spark has no call for, on any file system Hadoop can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._hadoop_path(self.path)
+        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _child(self, name: str) -> JavaObject:
+        return self._hadoop_path(self._root, name)
+
+    def uri(self) -> str:
+        """The absolute address of the folder, with its scheme."""
+        return self._files.makeQualified(self._root).toString()
+
+    def names(self) -> list[str]:
+        """The names of the folder's direct children; none if it is absent."""
+        if not self._files.exists(self._root):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._root)]
+
+    def has(self, name: str) -> bool:
+        """Whether the named child exists."""
+        return self._files.exists(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = self._child(f".{name}.{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.has(name) or not self._files.rename(draft, self._child(name)):
+            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+
+    def make_temporary_child(self, name: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and give its path."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name} exists already.")
+        child = self._child(name)
+        self._files.mkdirs(child)
+        self._files.deleteOnExit(child)
+        return f"{self.path}/{name}"
