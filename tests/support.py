@@ -15,14 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunemill.operators.components import EDGES_PER_TASK_SETTING
 from tunemill.operators.joins import ROWS_PER_CELL_SETTING
-from tunemill.sources.datasets import DATASETS, Dataset
+from tunemill.sources.datasets import BATCH_SIZE_SETTING, DATASETS, Dataset
 from tunemill.statements import statement
 
 # Makes a few hundred rows take the paths that large data takes: split keys, many slices, several
-# graph passes and shuffled joins. The time zone has a gap at 02:00 on 9 March 2025.
+# graph passes, one stream batch per file and shuffled joins. The time zone skips the hour from
+# 02:00 on 9 March 2025.
 AS_IF_LARGE = {
     ROWS_PER_CELL_SETTING: "12",
     EDGES_PER_TASK_SETTING: "25",
+    BATCH_SIZE_SETTING: "1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",

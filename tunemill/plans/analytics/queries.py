@@ -2,11 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunemill.operators.frequencies import count_by
 from tunemill.plans.analytics import awards, genres, networks
 from tunemill.plans.etl.clean import CleanedFolder
 from tunemill.sources.datasets import ARTIST_DETAILS, TRACKS
 
 
+def tracks_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct tracks fall in each popularity band."""
+    counts = count_by(CleanedFolder(spark, data_dir).tracks(), "popularity_category")
+    return counts.withColumnRenamed("n", "track_count")
+
+
 def artist_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's tracks, popular tracks, nominations and wins."""
     cleaned = CleanedFolder(spark, data_dir)

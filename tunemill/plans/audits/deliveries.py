@@ -19,20 +19,7 @@ def verdicts_per_file(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def reconcile_runs(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     """Each crawl run's requests, their failures, and the listed artists that it never obtained."""
-
-    def requests(parsed: DataFrame, request_id: str, artist_ids: str) -> DataFrame:
-        return parsed.select(
-            "run_id",
-            F.lit(request_id == "page_id").alias("is_page"),
-            F.col(request_id).alias("request_id"),
-            "fetched_at",
-            replies.is_good().alias("good"),
-            F.expr(artist_ids).alias("artist_ids"),
-        )
-
-    searches = requests(replies.parse_pages(pages), "page_id", "reply.artists.id")
-    fetches = requests(replies.parse_lookups(lookups), "lookup_id", "array(artist_id)")
-    made = materialize(searches.unionByName(fetches).distinct())
+    made = materialize(_requests(pages, lookups))
     per_run = made.groupBy("run_id").agg(
         F.expr("count_if(is_page) AS page_count"),
         F.expr("count_if(is_page AND good) AS good_pages"),
@@ -59,6 +46,20 @@ def reconcile_runs(pages: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def never_obtained(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The work list of the next crawl: ids on a search page without a good lookup in any run."""
+    mentions = _requests(pages, lookups).withColumn("artist_id", F.explode("artist_ids"))
+    per_artist = mentions.groupBy("artist_id").agg(
+        F.expr("count_if(is_page) AS times_listed"),
+        F.expr("min(IF(is_page, fetched_at, NULL)) AS first_listed_at"),
+        F.expr("count_if(NOT is_page) AS failed_lookups"),
+        F.expr("max(IF(is_page, NULL, fetched_at)) AS last_tried_at"),
+        F.expr("bool_or(good AND NOT is_page) AS obtained"),
+    )
+    wanted = "artist_id IS NOT NULL AND times_listed > 0 AND NOT obtained"
+    return per_artist.where(wanted).drop("obtained")
+
+
 def current_nominations(awards: DataFrame) -> DataFrame:
     """Each nomination with the verdict of its latest row, and whether its rows disagree.
 
@@ -71,3 +72,15 @@ def current_nominations(awards: DataFrame) -> DataFrame:
         F.expr("count(*) AS row_count"),
         F.expr("coalesce(min(winner) != max(winner), false) AS disputed"),
     )
+
+
+def _requests(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Every search and lookup once, with the ``artist_ids`` that it listed or asked for."""
+    common = ("run_id", "fetched_at", f"outcome = '{replies.GOOD}' AS good")
+    searches = replies.parse_pages(pages).selectExpr(
+        *common, "true AS is_page", "page_id AS request_id", "reply.artists.id AS artist_ids"
+    )
+    fetches = replies.parse_lookups(lookups).selectExpr(
+        *common, "false AS is_page", "lookup_id AS request_id", "array(artist_id) AS artist_ids"
+    )
+    return searches.unionByName(fetches).distinct()

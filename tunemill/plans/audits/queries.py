@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tunemill.operators.reshape import stack
 from tunemill.plans.audits import deliveries, listings, names
 from tunemill.plans.etl.clean import CleanedFolder
-from tunemill.sources.csv_records import AWARD_LAYOUT, TRACK_LAYOUT, CsvLayout, infer_types
+from tunemill.sources.csv_records import (
+    AWARD_LAYOUT,
+    TRACK_LAYOUT,
+    CsvLayout,
+    bad_records,
+    infer_types,
+    judge_records,
+)
 from tunemill.sources.datasets import (
     ARTIST_DETAILS,
     ARTIST_EXTRACTS,
@@ -24,6 +31,13 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_delivery(spark, data_dir, deliveries.verdicts_per_file)
 
 
+def bad_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered CSV record that loading sets aside, with the fields that are at fault."""
+    return _per_delivery(
+        spark, data_dir, lambda records, layout: bad_records(judge_records(records, layout))
+    )
+
+
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that all delivered values of each CSV column fit, and what prevents a narrower."""
     return _per_delivery(spark, data_dir, infer_types)
@@ -35,6 +49,12 @@ def crawl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconcile_runs(pages, lookups)
 
 
+def artists_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed artists that no crawl run has obtained, with the attempts made so far."""
+    pages, lookups = ARTIST_PAGES.read(spark, data_dir), ARTIST_DETAILS.read(spark, data_dir)
+    return deliveries.never_obtained(pages, lookups)
+
+
 def latest_award_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each nomination, after its repeats and later corrections."""
     return deliveries.current_nominations(AWARDS.read(spark, data_dir))

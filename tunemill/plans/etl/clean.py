@@ -10,23 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import ColumnOrName
+from tunemill.functions.columns import ColumnOrName, columns_except
 from tunemill.functions.numbers import band
 from tunemill.functions.times import local_timestamp, partial_date
 from tunemill.operators.duplicates import drop_copies, first_per_key
 from tunemill.operators.gaps import complete_rows, null_missing
 from tunemill.operators.texts import lower_text
-from tunemill.sources.datasets import ARTIST_EXTRACTS, AWARDS, ROW_NO, TRACK_FIELDS, TRACKS
+from tunemill.sources.datasets import ARTIST_EXTRACTS, AWARDS, ROW_NO, TRACKS
 from tunemill.sources.tables import Source, Target, open_source
 
 # The popularity bands. Each includes its upper edge, and the first also 0.
 POPULARITY_EDGES = (0, 20, 40, 60, 80, 100)
 POPULARITY_LABELS = ("very low", "low", "medium", "high", "very high")
 
-# The columns that a track takes from its first listing.
-_TRACK_DETAILS = [
-    name for name in TRACK_FIELDS.names if name not in ("track_id", "track_genre", "popularity")
-]
 _AWARD_COLUMNS = ("year", "title", "category", "nominee", "artist", "winner")
 
 
@@ -142,4 +138,5 @@ def store_clean_artists(source: Source, output: Target) -> int:
 
 def _described(totals: DataFrame, *popularity: Column) -> DataFrame:
     genres = F.array_join(F.sort_array("genres"), ", ").alias("track_genre")
-    return totals.select("track_id", genres, *_TRACK_DETAILS, *popularity)
+    details = columns_except(totals, ROW_NO, "track_id", "genres", "popularity_sum", "listings")
+    return totals.select("track_id", genres, *details, *popularity)

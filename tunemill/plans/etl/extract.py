@@ -13,7 +13,7 @@ from tunemill.operators.gaps import column_fill, null_missing
 from tunemill.operators.joins import lookup
 from tunemill.runtime import materialize, side_by_side
 from tunemill.sources import replies
-from tunemill.sources.csv_records import AWARD_LAYOUT, TRACK_LAYOUT, load_records
+from tunemill.sources.csv_records import AWARD_LAYOUT, TRACK_LAYOUT, CsvLayout, load_records
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARD_FIELDS, CSV_RECORDS
 from tunemill.sources.tables import Source, Target, open_source, open_sources
 
@@ -29,10 +29,17 @@ def seed_awards(source: Source, table: Target, rejects: Target, *, strict: bool
     return rows
 
 
-def extract_tracks(source: Source, output: Target, rejects: Target, *, strict: bool = False) -> int:
+def extract_tracks(
+    source: Source,
+    output: Target,
+    rejects: Target,
+    *,
+    strict: bool = False,
+    layout: CsvLayout = TRACK_LAYOUT,
+) -> int:
     """Turn track CSV records into typed rows, setting the bad ones aside."""
     records = open_source("track records", source, CSV_RECORDS)
-    return load_records(records, TRACK_LAYOUT, output, rejects, strict=strict)
+    return load_records(records, layout, output, rejects, strict=strict)
 
 
 def extract_awards(source: Source, output: Target) -> int:

@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 from tunemill.errors import StageError
 from tunemill.plans.etl import clean, enrich, extract, publish
 from tunemill.runtime import side_by_side
+from tunemill.sources.csv_records import TRACK_LAYOUT, CsvLayout
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, ROW_NO, TRACK_CSV
 from tunemill.sources.folder import Folder
 from tunemill.sources.stored import StoredTable
@@ -37,12 +38,13 @@ _TRUNK = ("merge", "load", "export")
 
 @dataclass(frozen=True)
 class Sources:
-    """Where the refresh reads from."""
+    """Where the refresh reads from. Further fields in ``track_layout`` reach the result unchanged."""
 
     track_records: Source
     awards: Source
     artist_pages: Source
     artist_details: Source
+    track_layout: CsvLayout = TRACK_LAYOUT
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -87,7 +89,11 @@ class FullRefresh:
         sources, targets, out = self.sources, self.targets, self.output
         stages = {
             "extract_tracks": lambda: extract.extract_tracks(
-                sources.track_records, out(stage), out("bad_track_records"), strict=self.strict
+                sources.track_records,
+                out(stage),
+                out("bad_track_records"),
+                strict=self.strict,
+                layout=sources.track_layout,
             ),
             "extract_awards": lambda: extract.extract_awards(sources.awards, out(stage)),
             "extract_artists": lambda: extract.extract_artists(

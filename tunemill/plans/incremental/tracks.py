@@ -34,7 +34,7 @@ class TrackStore:
 
     def read(self) -> DataFrame:
         """The cleaned tracks, as of the last finished merge."""
-        return banded_tracks(self._tracks.read())
+        return banded_tracks(self._tracks.read().drop(*_ORDER))
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge listing rows that come after all earlier ones; the first batch starts the table.

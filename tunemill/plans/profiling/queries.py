@@ -1,6 +1,7 @@
 """The profiles of a data folder, whole and one statistic at a time.
 
-Markers and NaN read as missing throughout, and repeated rows count each time.
+Markers and NaN read as missing throughout, and repeated rows count each time. A whole profile
+also writes its detail tables; name a ``folder`` to keep them.
 """
 
 from collections.abc import Callable
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.missing import unmarked
-from tunemill.functions.times import utc_instant
+from tunemill.functions.times import partial_date, utc_instant
 from tunemill.operators import (
     correlation,
     dates,
@@ -21,7 +22,7 @@ from tunemill.operators import (
     texts,
 )
 from tunemill.operators.distributions import Distribution, Series
-from tunemill.operators.reshape import stack
+from tunemill.operators.reshape import stack, tally
 from tunemill.plans.etl.publish import as_published
 from tunemill.plans.etl.trial import PUBLISHED_TABLE, scratch_enriched
 from tunemill.plans.profiling import reports
@@ -36,26 +37,26 @@ _ARTIST_DATES = ("begin_date", "end_date")
 _COHORT_BINS = 10
 
 
-def profile_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_tracks(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The report on the raw track listing: gaps, repeats, leading values and outliers."""
-    return _stored(spark, reports.profile_tracks(TRACKS.read(spark, data_dir)))
+    return _stored(spark, reports.profile_tracks(TRACKS.read(spark, data_dir)), folder)
 
 
-def profile_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_awards(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The report on the awards: gaps, duplicates, leading values and the yearly trend."""
-    return _stored(spark, reports.profile_awards(AWARDS.read(spark, data_dir)))
+    return _stored(spark, reports.profile_awards(AWARDS.read(spark, data_dir)), folder)
 
 
-def profile_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_artists(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The report on flat artist rows: gaps, duplicates, types, countries, genres and end years."""
-    return _stored(spark, reports.profile_artists(ARTIST_EXTRACTS.read(spark, data_dir)))
+    return _stored(spark, reports.profile_artists(ARTIST_EXTRACTS.read(spark, data_dir)), folder)
 
 
-def profile_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_enriched(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The report on the published table: its shape, filled values, winners and countries."""
     with scratch_table(spark, PUBLISHED_TABLE) as table:
         table.replace(as_published(scratch_enriched(spark, data_dir).read()))
-        return _stored(spark, reports.profile_published(table.read()))
+        return _stored(spark, reports.profile_published(table.read()), folder)
 
 
 def head_rows(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
@@ -128,6 +129,28 @@ def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.value_shares(TRACKS.read(spark, data_dir), columns)
 
 
+def top_k_values(spark: SparkSession, data_dir: str, *, k: int = TOP_VALUES) -> DataFrame:
+    """The most frequent artists, albums, titles, genres, categories, nominees and countries."""
+    charted = {*TRACK_LABELS, "category", "nominee", "artist", "country"}
+
+    def leading(df: DataFrame) -> DataFrame:
+        columns = [name for name in df.columns if name in charted]
+        return frequencies.top_per_group(frequencies.value_counts(df, columns), k)
+
+    return _per_source(spark, data_dir, leading)
+
+
+def counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award rows, career starts and career ends in each year that has any of them."""
+    artists = ARTIST_EXTRACTS.read(spark, data_dir)
+    events = [
+        AWARDS.read(spark, data_dir).selectExpr("year", "1 AS award_rows"),
+        artists.select(F.year(partial_date("begin_date")), F.lit(1)).toDF("year", "career_starts"),
+        artists.select(F.year(partial_date("end_date")), F.lit(1)).toDF("year", "career_ends"),
+    ]
+    return tally(events, ["year"]).where("year IS NOT NULL")
+
+
 def describe_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled values, distinct values and the most frequent value of every text column."""
     return _per_source(spark, data_dir, frequencies.describe_text)
@@ -264,5 +287,5 @@ def _per_source(
     return stack(profiles, "table_name")
 
 
-def _stored(spark: SparkSession, profile: reports.Profile) -> DataFrame:
-    return reports.write_profile(profile, scratch_folder(spark, "profile"))
+def _stored(spark: SparkSession, profile: reports.Profile, folder: str | None) -> DataFrame:
+    return reports.write_profile(profile, folder or scratch_folder(spark, "profile"))

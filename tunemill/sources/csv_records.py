@@ -4,7 +4,8 @@ A delivery is a table of ``line_id``, ``file_name`` and ``line``, one whole reco
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ class CsvLayout:
     fields: StructType
     unnamed: int = 0
 
+    def with_fields(self, ddl: str) -> Self:
+        """The same kind of record with other fields, given as ``name TYPE, ...``."""
+        return replace(self, fields=StructType.fromDDL(ddl))
+
     @property
     def field_count(self) -> int:
         """The number of fields in a record, named or not."""

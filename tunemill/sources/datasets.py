@@ -25,6 +25,9 @@ TEXT, BIGINT, DOUBLE, BOOLEAN = StringType(), LongType(), DoubleType(), BooleanT
 # The position of a row in its source. It is unique, decides what "first" means, and is not data.
 ROW_NO = "row_no"
 
+BATCH_SIZE_SETTING = "spark.tunemill.stream.bytesPerBatch"
+DEFAULT_BATCH_SIZE = 64 * 2**30
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns in the order given."""
@@ -50,11 +53,12 @@ class Dataset:
         """The dataset's rows."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-        """The dataset's files as they arrive. ``options`` such as maxBytesPerTrigger pace them."""
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The dataset's files as they arrive, in batches of bounded size."""
+        batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_size)
         # A file stream rejects the path of a single file, but accepts a glob that matches one.
-        glob = f"{data_dir.rstrip('/')}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.schema).options(**options).parquet(glob)
+        return reader.parquet(f"{data_dir.rstrip('/')}/{{{self.name}.parquet}}")
 
 
 AUDIO_FEATURES = ("danceability", "energy", "loudness", "acousticness", "valence", "tempo")

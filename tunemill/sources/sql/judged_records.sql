@@ -27,10 +27,12 @@ WITH lines AS (
     FROM split
 )
 SELECT table_name, line_id, file_name, line, names, fields, kinds,
+       [names[i] FOR i IN generate_series(1, len(names))
+        IF (i IN integers AND kinds[i] NOT IN ('none', 'integer'))
+        OR (i IN decimals AND kinds[i] NOT IN ('none', 'integer', 'decimal'))
+        OR (i IN booleans AND kinds[i] NOT IN ('none', 'boolean'))] AS misfits,
        CASE WHEN line IN ('', header) THEN 'skipped'
             WHEN array_to_string(raw, ',') != line OR len(raw) != len(names) THEN 'bad_shape'
-            WHEN list_has_all(['none', 'integer'], list_select(kinds, integers))
-             AND list_has_all(['none', 'integer', 'decimal'], list_select(kinds, decimals))
-             AND list_has_all(['none', 'boolean'], list_select(kinds, booleans)) THEN 'good'
-            ELSE 'bad_type' END AS verdict
+            WHEN len(misfits) > 0 THEN 'bad_type'
+            ELSE 'good' END AS verdict
 FROM classed

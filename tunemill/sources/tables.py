@@ -14,14 +14,16 @@ from tunemill.functions.columns import quoted
 
 # Standard CSV, written and read without loss. Spark's defaults would escape with backslashes,
 # trim white space, rewrite line breaks inside quotes and cut times to milliseconds.
-CSV_OPTIONS = {
-    "header": "true",
+CSV_QUOTING = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+}
+_CSV_OUTPUT = CSV_QUOTING | {
+    "header": "true",
+    "multiLine": "true",
+    "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "mode": "FAILFAST",
@@ -57,7 +59,7 @@ class Files:
 
 def format_options(file_format: str) -> dict[str, str]:
     """The options under which this library writes and reads back a file format."""
-    return CSV_OPTIONS if file_format == "csv" else {}
+    return _CSV_OUTPUT if file_format == "csv" else {}
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -73,7 +75,10 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def open_sources(sources: Mapping[str, tuple[Source, StructType]]) -> list[DataFrame]:
-    """Open each named source against its declared schema, or fail naming all that cannot be."""
+    """Open each named source against its declared schema, or fail naming all that cannot be.
+
+    Columns beyond the declared ones are passed through, after them.
+    """
     frames, problems = [], []
     for name, (source, schema) in sources.items():
         try:
@@ -95,7 +100,8 @@ def _open(source: Source, schema: StructType) -> DataFrame:
     absent = [name for name in schema.names if name not in df.columns]
     if absent:
         raise SourceError(f"it lacks the columns {', '.join(absent)}")
-    return conform(df, schema)
+    extras = [column for column in df.schema if column.name not in schema.names]
+    return conform(df, StructType([*schema, *extras]))
 
 
 def _first_line(error: Exception) -> str:

@@ -12,7 +12,7 @@ from tunemill.streaming.job import AppendSink, StreamJob, UpsertSink, first_arri
 class FlatArtists(StreamJob):
     """Appends the flat row of each good lookup, once, and sets the other lookups aside."""
 
-    def __init__(self, lookups: DataFrame, folder: str) -> None:
+    def __init__(self, lookups: DataFrame, folder: str | None) -> None:
         good = replies.is_good()
         sorted_out = replies.parse_lookups(lookups).select(
             "lookup_id",
@@ -20,8 +20,8 @@ class FlatArtists(StreamJob):
             F.when(~good, F.struct(*lookups.columns, "outcome")).alias("failed"),
         )
         super().__init__(first_arrivals(sorted_out, "lookup_id"), folder)
-        self._artists = AppendSink(self.spark, f"{folder}/artists")
-        self.failed_lookups = AppendSink(self.spark, f"{folder}/failed_lookups")
+        self._artists = AppendSink(self.spark, f"{self.folder}/artists")
+        self.failed_lookups = AppendSink(self.spark, f"{self.folder}/failed_lookups")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's good lookups to one table and its others to another."""
@@ -36,7 +36,7 @@ class FlatArtists(StreamJob):
 class FirstArtists(StreamJob):
     """Keeps the earliest fetched record of each artist, even if it is the last to arrive."""
 
-    def __init__(self, lookups: DataFrame, folder: str) -> None:
+    def __init__(self, lookups: DataFrame, folder: str | None) -> None:
         flat = replies.good_lookups(lookups).select("lookup_id", "fetched_at", *replies.flat_artist())
         records = named_artists(flat).select(
             "artist_id",
@@ -51,7 +51,7 @@ class FirstArtists(StreamJob):
             reply_count=F.count("*"),
         )
         super().__init__(firsts, folder)
-        self._artists = UpsertSink(self.spark, f"{folder}/artists", "artist_id")
+        self._artists = UpsertSink(self.spark, f"{self.folder}/artists", "artist_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the artists whose first record or reply count has changed."""

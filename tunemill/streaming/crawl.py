@@ -16,7 +16,7 @@ _ENTRY = ("page_id", "entry_no", "run_id", "artist_id", "listed_at")
 class CrawlHealth(StreamJob):
     """Counts good and failed lookups in windows of fetch time. Late rows correct their window."""
 
-    def __init__(self, lookups: DataFrame, folder: str, window: str = "5 minutes") -> None:
+    def __init__(self, lookups: DataFrame, folder: str | None, window: str = "5 minutes") -> None:
         outcomes = replies.parse_lookups(lookups).select("lookup_id", "fetched_at", "outcome")
         windows = (
             first_arrivals(outcomes, "lookup_id")
@@ -24,7 +24,7 @@ class CrawlHealth(StreamJob):
             .agg(F.count("*").alias("lookup_count"), *replies.outcome_counts())
         )
         super().__init__(windows, folder)
-        self._windows = UpsertSink(self.spark, f"{folder}/windows", "window_start")
+        self._windows = UpsertSink(self.spark, f"{self.folder}/windows", "window_start")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert the windows that the batch has added to."""
@@ -45,7 +45,7 @@ class OverdueLookups(StreamJob):
     """
 
     def __init__(
-        self, pages: DataFrame, lookups: DataFrame, folder: str, deadline_seconds: int = 3600
+        self, pages: DataFrame, lookups: DataFrame, folder: str | None, deadline_seconds: int = 3600
     ) -> None:
         def slot(moment: str) -> Column:
             return F.floor(clock_seconds(moment) / deadline_seconds)
@@ -57,8 +57,8 @@ class OverdueLookups(StreamJob):
         )
         super().__init__(events, folder)
         self._deadline = f"INTERVAL {deadline_seconds} SECONDS"
-        self._fetches = KeyedTable(StoredTable(self.spark, f"{folder}/fetches"), _outermost_times)
-        self._entries = UpsertSink(self.spark, f"{folder}/entries", "slot", "page_id", "entry_no")
+        self._fetches = KeyedTable(StoredTable(self.spark, f"{self.folder}/fetches"), _outermost_times)
+        self._entries = UpsertSink(self.spark, f"{self.folder}/entries", "slot", "page_id", "entry_no")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's lookups, then judge its entries and those that it may have served."""

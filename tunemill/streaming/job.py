@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunemill.operators.duplicates import last_per_key
 from tunemill.operators.joins import narrow_to
+from tunemill.runtime import scratch_folder
 from tunemill.sources.stored import KeyedTable, StoredTable
 
 log = logging.getLogger(__name__)
@@ -31,12 +32,13 @@ class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``folder``.
 
     A job made with the folder of a stopped one resumes it. Spark then replays the unfinished
-    batch, and the tables ignore a batch that they already hold.
+    batch, and the tables ignore a batch that they already hold. Without a folder the job works in
+    scratch space and cannot be resumed.
     """
 
-    def __init__(self, changes: DataFrame, folder: str) -> None:
+    def __init__(self, changes: DataFrame, folder: str | None) -> None:
         self.spark = changes.sparkSession
-        self.folder = folder
+        self.folder = folder or scratch_folder(self.spark, "stream")
         self._changes = changes
 
     @abstractmethod

@@ -1,45 +1,55 @@
-"""The streaming jobs, run over everything that a data folder holds."""
+"""The streaming jobs, run until they have caught up with a data folder.
+
+Name a ``folder`` to keep a job's state and tables; the next call then reads only the new files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunemill.runtime import scratch_folder
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, TRACKS
 from tunemill.streaming.artists import FirstArtists, FlatArtists
 from tunemill.streaming.crawl import CrawlHealth, OverdueLookups
 from tunemill.streaming.tracks import AwardMatches, PopularityBands
 
 
-def stream_artist_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_artist_details(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Flatten artist replies as they are stored, each lookup exactly once."""
-    lookups = ARTIST_DETAILS.stream(spark, data_dir)
-    return FlatArtists(lookups, scratch_folder(spark, "flat-artists")).catch_up()
+    return FlatArtists(ARTIST_DETAILS.stream(spark, data_dir), folder).catch_up()
 
 
-def stream_first_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_artists(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Keep the first fetched record of every artist while replies arrive late and repeatedly."""
-    lookups = ARTIST_DETAILS.stream(spark, data_dir)
-    return FirstArtists(lookups, scratch_folder(spark, "first-artists")).catch_up()
+    return FirstArtists(ARTIST_DETAILS.stream(spark, data_dir), folder).catch_up()
 
 
-def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_crawl_health(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Count good and failed lookups in five-minute windows of fetch time."""
-    lookups = ARTIST_DETAILS.stream(spark, data_dir)
-    return CrawlHealth(lookups, scratch_folder(spark, "crawl-health")).catch_up()
+    return CrawlHealth(ARTIST_DETAILS.stream(spark, data_dir), folder).catch_up()
 
 
-def stream_overdue_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_lookups(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Flag the listed artists whose details were not fetched within an hour."""
     pages, lookups = ARTIST_PAGES.stream(spark, data_dir), ARTIST_DETAILS.stream(spark, data_dir)
-    return OverdueLookups(pages, lookups, scratch_folder(spark, "overdue-lookups")).catch_up()
+    return OverdueLookups(pages, lookups, folder).catch_up()
 
 
-def stream_popularity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_popularity_bands(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Keep a running count of tracks per popularity band as listings arrive."""
-    tracks = TRACKS.stream(spark, data_dir)
-    return PopularityBands(tracks, scratch_folder(spark, "popularity-bands")).catch_up()
+    return PopularityBands(TRACKS.stream(spark, data_dir), folder).catch_up()
 
 
-def stream_award_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_award_matches(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Enrich arriving listings with the award record of their artist."""
     tracks, awards = TRACKS.stream(spark, data_dir), AWARDS.read(spark, data_dir)
-    return AwardMatches(tracks, awards, scratch_folder(spark, "award-matches")).catch_up()
+    return AwardMatches(tracks, awards, folder).catch_up()

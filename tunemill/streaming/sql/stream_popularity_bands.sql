@@ -1 +1 @@
-SELECT popularity_category, count(*) AS track_count FROM ${clean_tracks} GROUP BY ALL
+SELECT * FROM ${tracks_per_band}

@@ -25,7 +25,7 @@ class PopularityBands(StreamJob):
     their stored bands and adds them to their new ones, without recounting the others.
     """
 
-    def __init__(self, tracks: DataFrame, folder: str) -> None:
+    def __init__(self, tracks: DataFrame, folder: str | None) -> None:
         listings = complete_rows(tracks).select(
             row_digest(TRACK_FIELDS).alias("digest"),
             F.lower("track_id").alias("track_id"),
@@ -37,8 +37,8 @@ class PopularityBands(StreamJob):
             .agg(popularity_band(F.avg("popularity")).alias(_BAND))
         )
         super().__init__(bands, folder)
-        self._tracks = UpsertSink(self.spark, f"{folder}/tracks", "track_id")
-        self._counts = StoredTable(self.spark, f"{folder}/counts")
+        self._tracks = UpsertSink(self.spark, f"{self.folder}/tracks", "track_id")
+        self._counts = StoredTable(self.spark, f"{self.folder}/counts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Refresh the counts, and only then overwrite the old bands from which they follow."""
@@ -59,7 +59,7 @@ class PopularityBands(StreamJob):
 class AwardMatches(StreamJob):
     """Appends each complete listing with the award record of its artist, as of the job's start."""
 
-    def __init__(self, tracks: DataFrame, awards: DataFrame, folder: str) -> None:
+    def __init__(self, tracks: DataFrame, awards: DataFrame, folder: str | None) -> None:
         listings = complete_rows(tracks).select(
             ROW_NO,
             F.lower("track_id").alias("track_id"),
@@ -67,7 +67,7 @@ class AwardMatches(StreamJob):
         )
         super().__init__(listings, folder)
         self._records = materialize(award_records(clean_awards(awards)).drop("first_year"))
-        self._matches = AppendSink(self.spark, f"{folder}/matches")
+        self._matches = AppendSink(self.spark, f"{self.folder}/matches")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Look up the batch's artists and append the enriched rows."""
