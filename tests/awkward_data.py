@@ -51,6 +51,11 @@ def awkward_rows(seed: int = 7) -> dict[Dataset, list[Row]]:
     """The shuffled rows of each dataset."""
     maker = _Maker(seed)
     listings = maker.repeating(maker.listing, 420)
+    # Rows that differ from another in a single column must never pass for its copies.
+    listings[100:130] = [
+        listings[index] | {name: listings[-index][name]}
+        for index, name in enumerate(TRACK_LAYOUT.fields.names * 2, start=1)
+    ]
     tables = {
         datasets.TRACKS: maker.numbered("row_no", listings[:300]),
         datasets.TRACK_CSV: maker.delivery(TRACK_LAYOUT, listings[260:]),

@@ -27,6 +27,7 @@ AS_IF_LARGE = {
     BATCH_SIZE_SETTING: "1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 

@@ -29,10 +29,13 @@ def record_fields(name: str, field_count: int) -> Column:
     line = quoted(name)
     record = rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z"
     unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    plain = " AND ".join(f"NOT contains({line}, '{mark}')" for mark in ('"', r"\r", r"\n"))
     fields = f"""
-        CASE WHEN NOT rlike({line}, r'{record}') THEN NULL
-             WHEN NOT contains({line}, '"') THEN split({line}, ',')
-             ELSE transform(regexp_extract_all({line} || ',', r'({_FIELD}),', 1), f -> {unquoted})
+        CASE WHEN {plain} THEN
+                 IF(octet_length({line}) - octet_length(replace({line}, ',')) = {field_count - 1},
+                    split({line}, ','), NULL)
+             WHEN rlike({line}, r'{record}') THEN
+                 transform(regexp_extract_all({line} || ',', r'({_FIELD}),', 1), f -> {unquoted})
         END"""
     return F.expr(f"transform({fields}, f -> {unmarked_sql('f')})")
 

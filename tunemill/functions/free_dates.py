@@ -17,6 +17,7 @@ _MONTH_NAME = (
 
 # Applied in order, these leave the parts of the date separated by single spaces.
 _REWRITES = (
+    (r"(?s)(?:\b\d)?\?.*", ""),
     (r"[t ]\d\d?:\d\d(?::\d\d(?:\.\d+)?)? ?(?:[ap]m|z|[+-]\d\d:?\d\d)?", " "),
     (rf"{_HEDGE}|{_WEEKDAY}|\b(?:the|of)\b|(?<=\d)(?:st|nd|rd|th)\b", " "),
     (rf"\b(?=([a-z]{{3}}))(?:{_MONTH_NAME})\b", "$1"),
@@ -59,7 +60,7 @@ def date_parts(text: ColumnOrName) -> Column:
     Question marks stand for unknown parts, and what follows them is of no use: ``1970-??-17``
     gives ``1970``.
     """
-    parts = F.lower(F.substring_index(text, "?", 1))
+    parts = F.lower(text)
     for pattern, replacement in _REWRITES:
         parts = F.regexp_replace(parts, pattern, replacement)
     return F.trim(parts)
@@ -75,6 +76,6 @@ def read_date(parts: ColumnOrName, day_first: bool = False) -> Column:
 
 
 def _read(parts: ColumnOrName, notation: _Notation) -> Column:
-    date = F.try_to_date(parts, notation.pattern)
-    reading = F.struct(date.alias("date"), F.lit(notation.precision).alias("precision"))
-    return F.when(has_shape(parts, notation.shape) & date.isNotNull(), reading)
+    date = F.when(has_shape(parts, notation.shape), F.try_to_date(parts, notation.pattern))
+    reading = F.struct(date, F.lit(notation.precision)).cast("STRUCT<date DATE, precision STRING>")
+    return F.when(date.isNotNull(), reading)

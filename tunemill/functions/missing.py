@@ -28,7 +28,13 @@ MARKERS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
-MARKERS_SQL = "(" + ", ".join(map(sql_text, MARKERS)) + ")"
+
+
+def marker_sql(text: str) -> str:
+    """A condition that holds where a text expression is a marker."""
+    # Most texts are too long to be one, which is far cheaper to see than their absence from a set.
+    short = f"octet_length({text}) <= {max(map(len, MARKERS))}"
+    return f"({short} AND {text} IN ({', '.join(map(sql_text, MARKERS))}))"
 
 
 def is_floating(field: StructField) -> bool:
@@ -40,7 +46,7 @@ def missing_sql(field: StructField) -> str:
     """A condition, never null itself, that holds where the column is null, NaN or a marker."""
     name = quoted(field.name)
     if isinstance(field.dataType, StringType):
-        return f"({name} IS NULL OR {name} IN {MARKERS_SQL})"
+        return f"({name} IS NULL OR {marker_sql(name)})"
     if is_floating(field):
         return f"({name} IS NULL OR isnan({name}))"
     return f"({name} IS NULL)"
@@ -53,7 +59,7 @@ def finite_sql(number: str) -> str:
 
 def unmarked_sql(text: str) -> str:
     """A text expression, with null in place of a marker."""
-    return f"CASE WHEN {text} NOT IN {MARKERS_SQL} THEN {text} END"
+    return f"IF({marker_sql(text)}, NULL, {text})"
 
 
 def unmarked(name: str) -> Column:

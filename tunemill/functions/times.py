@@ -57,5 +57,6 @@ def iso_text(moment: ColumnOrName) -> Column:
 
 def clock_seconds(moment: ColumnOrName) -> Column:
     """The whole seconds from 1970-01-01 00:00 to a date or a timestamp without zone."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (as_column(moment).cast("timestamp_ntz") - epoch).cast("interval second").cast("long")
+    local = as_column(moment).cast("timestamp_ntz")
+    hours = F.unix_date(local.cast("date")).cast("long") * 24 + F.hour(local)
+    return (hours * 60 + F.minute(local)) * 60 + F.second(local)

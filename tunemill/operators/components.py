@@ -59,7 +59,7 @@ def _link_within_tasks(edges: DataFrame) -> DataFrame:
         ends = [batch.to_numpy(dtype=object) for batch in batches]
         if not ends:
             return
-        names, codes = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+        codes, names = pd.factorize(np.concatenate(ends).ravel(), sort=True)
         by_rank = np.argsort(pd.util.hash_array(names, categorize=False), kind="stable")
         names, pairs = names[by_rank], np.argsort(by_rank)[codes].reshape(-1, 2)
 

@@ -10,10 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import columns_except
+from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
 from tunemill.operators.joins import with_group_stats
 from tunemill.operators.ordered import OrderedGroups
 
 
+def abridge(df: DataFrame, *keep: str) -> DataFrame:
+    """Replace all columns but ``keep`` by a fingerprint of them.
+
+    Rows stay as equal or as different as they were, and no longer weigh much in a shuffle.
+    """
+    return df.select(*keep, *fingerprint(columns_except(df, *keep)))
+
+
 def drop_copies(df: DataFrame, order: str) -> DataFrame:
     """Keep the first of each set of equal rows."""
     firsts = df.groupBy(*columns_except(df, order)).agg(F.min(order).alias(order))
@@ -45,8 +54,9 @@ def _one_per_key(
     aggregates: dict[str, Column],
 ) -> DataFrame:
     row = F.struct(*columns_except(df, *keys, *aggregates))
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     chosen = df.groupBy(*keys).agg(
-        F.call_function(choose, row, F.struct(*order)).alias("_row"),
+        F.call_function(choose, row, position).alias("_row"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     added = [name for name in aggregates if name not in df.columns]
@@ -59,7 +69,7 @@ def copy_counts(df: DataFrame) -> DataFrame:
     ``duplicate_count`` counts the rows that repeat an earlier one, ``copied_count`` all rows that
     have an equal, the first included.
     """
-    groups = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    groups = abridge(df).groupBy(*FINGERPRINT).agg(F.count("*").alias("_copies"))
     return groups.selectExpr(
         "coalesce(sum(_copies), 0) AS row_count",
         f"{len(df.columns)} AS column_count",
@@ -71,11 +81,11 @@ def copy_counts(df: DataFrame) -> DataFrame:
 
 def copied_rows(df: DataFrame, order: str) -> DataFrame:
     """Every row that has an equal, with its set's ``copy_count`` and ``first_<order>``."""
-    packed = df.select(order, F.struct(*columns_except(df, order)).alias("content"))
+    marked = df.select("*", *fingerprint(columns_except(df, order)))
     first = f"first_{order}"
-    sized = with_group_stats(packed, ["content"], [order], F.min(order).alias(first), min_size=2)
+    sized = with_group_stats(marked, FINGERPRINT, [order], F.min(order).alias(first), min_size=2)
     copies = sized.where("group_size IS NOT NULL")
-    return copies.selectExpr(order, "content.*", "group_size AS copy_count", first)
+    return copies.select(*df.columns, F.col("group_size").alias("copy_count"), first)
 
 
 def later_occurrences(df: DataFrame, key: str, order: str) -> DataFrame:

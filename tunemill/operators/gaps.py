@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import quoted, sql_text, text_columns
-from tunemill.functions.missing import MARKERS_SQL, finite_sql, is_floating, missing_sql
+from tunemill.functions.missing import finite_sql, is_floating, marker_sql, missing_sql
 from tunemill.operators.reshape import melt
 
 
@@ -83,5 +83,5 @@ def column_fill(df: DataFrame) -> DataFrame:
 
 def marker_counts(df: DataFrame) -> DataFrame:
     """How often each marker occurs in each text column. Real nulls are not counted."""
-    cells = melt(df, text_columns(df)).where(f"value IN {MARKERS_SQL}")
+    cells = melt(df, text_columns(df)).where(marker_sql("value"))
     return cells.groupBy("column_name", F.col("value").alias("marker")).agg(F.count("*").alias("n"))

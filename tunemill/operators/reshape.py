@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunemill.functions.columns import columns_except, quoted
+from tunemill.functions.columns import columns_except, quoted, sql_text
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -37,13 +37,14 @@ def melt(
     return alike.unpivot(kept, names, "column_name", "value")
 
 
-def fill_in(df: DataFrame, key: str, names: Sequence[str], zero: Sequence[str] = ()) -> DataFrame:
+def fill_in(df: DataFrame, key: str, names: Sequence[str], zero: Sequence[str]) -> DataFrame:
     """Complete a summary that has at most one row for each of ``names`` in its column ``key``.
 
     A name that is absent gets a row of nulls, with 0 in the ``zero`` columns.
     """
     listed = local_frame(df.sparkSession, [(name,) for name in names], f"{key} STRING")
-    return listed.join(df, key, "left").withColumns({name: F.zeroifnull(name) for name in zero})
+    one_per_name = F.broadcast(df.where(f"{key} IN ({', '.join(map(sql_text, names))})"))
+    return listed.join(one_per_name, key, "left").fillna(dict.fromkeys(zero, 0))
 
 
 def tally(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

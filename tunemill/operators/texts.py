@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import quoted, text_columns
-from tunemill.functions.missing import MARKERS_SQL
+from tunemill.functions.missing import marker_sql
 from tunemill.functions.text import name_key, pieces, strip, stripped_pieces
 from tunemill.operators.reshape import evaluate_once, melt
 
@@ -28,7 +28,7 @@ def with_name_key(df: DataFrame, column: str, key: str = "name_key") -> DataFram
 
 def filled_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``column_name`` and ``value``, as text, per cell that is not missing."""
-    return melt(df, columns, keep).where(f"value NOT IN {MARKERS_SQL}")
+    return melt(df, columns, keep).where(f"NOT {marker_sql('value')}")
 
 
 def split_tokens(

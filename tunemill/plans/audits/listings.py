@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.duplicates import conflicting_columns, drop_copies
+from tunemill.operators.duplicates import abridge, conflicting_columns, drop_copies
 from tunemill.operators.gaps import complete_rows, is_complete
 from tunemill.operators.joins import with_group_stats
 from tunemill.plans.etl.clean import popularity_band
@@ -17,7 +17,7 @@ def row_fates(tracks: DataFrame) -> DataFrame:
     A row is incomplete, a duplicate, out_of_range together with its track, or else the first of
     its track or merged into it.
     """
-    distinct = drop_copies(complete_rows(tracks), ROW_NO)
+    distinct = drop_copies(abridge(complete_rows(tracks), ROW_NO, "track_id", "popularity"), ROW_NO)
     counted = materialize(distinct.selectExpr(ROW_NO, "lower(track_id) AS track", "popularity"))
     grouped = with_group_stats(
         counted,

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import ColumnOrName, columns_except
+from tunemill.functions.fingerprint import FINGERPRINT
 from tunemill.functions.numbers import band
 from tunemill.functions.times import local_timestamp, partial_date
-from tunemill.operators.duplicates import drop_copies, first_per_key
+from tunemill.operators.duplicates import abridge, drop_copies, first_per_key
 from tunemill.operators.gaps import complete_rows, null_missing
 from tunemill.operators.texts import lower_text
 from tunemill.sources.datasets import ARTIST_EXTRACTS, AWARDS, ROW_NO, TRACKS
@@ -60,12 +61,17 @@ def banded_tracks(totals: DataFrame) -> DataFrame:
     return _described(totals, category).where("popularity_category IS NOT NULL")
 
 
-def clean_tracks(tracks: DataFrame) -> DataFrame:
+def clean_tracks(tracks: DataFrame, details: Sequence[str] | None = None) -> DataFrame:
     """One lower-case row per track, with its genres combined and its popularity as a band.
 
-    Incomplete rows and exact copies do not count towards the mean.
+    Incomplete rows and exact copies do not count towards the mean. All other columns come from the
+    track's first row; a caller that needs only some of these ``details`` can save shuffling the rest.
     """
-    return banded_tracks(track_totals(lower_text(drop_copies(complete_rows(tracks), ROW_NO))))
+    listings = complete_rows(tracks)
+    if details is not None:
+        listings = abridge(listings, ROW_NO, "track_id", "track_genre", "popularity", *details)
+    distinct = drop_copies(listings, ROW_NO).drop(*FINGERPRINT)
+    return banded_tracks(track_totals(lower_text(distinct)))
 
 
 def track_popularity(tracks: DataFrame) -> DataFrame:
@@ -109,8 +115,8 @@ class CleanedFolder:
     data_dir: str
 
     def tracks(self) -> DataFrame:
-        """The cleaned track listing."""
-        return clean_tracks(TRACKS.read(self.spark, self.data_dir))
+        """The id, genres, artists and popularity band of the cleaned tracks."""
+        return clean_tracks(TRACKS.read(self.spark, self.data_dir), details=["artists"])
 
     def awards(self) -> DataFrame:
         """The cleaned nominations."""

@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.digest import row_digest
+from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
 from tunemill.operators.duplicates import drop_copies, first_per_key
 from tunemill.operators.gaps import complete_rows
 from tunemill.operators.joins import narrow_to
@@ -71,19 +71,19 @@ class TrackStore:
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         complete = complete_rows(conform(rows, TRACKS.schema))
-        digest = row_digest(TRACK_FIELDS).alias("digest")
-        distinct = drop_copies(complete, ROW_NO).select(digest, "*")
+        content = fingerprint(TRACK_FIELDS.names)
+        distinct = drop_copies(complete, ROW_NO).select(*content, "*")
         if not self._listings.exists():
             return distinct
-        seen = narrow_to(self._listings.read(), complete.select(digest), ["digest"])
-        return distinct.join(seen, "digest", "left_anti")
+        seen = narrow_to(self._listings.read(), complete.select(content), FINGERPRINT)
+        return distinct.join(seen, list(FINGERPRINT), "left_anti")
 
     def _update_totals(self) -> None:
         """Add the listings that the totals lack, including any that a stop left behind."""
         stored = len(self._listings.live_folders())
         counted = self._tracks.stored.note("batches_counted", 0)
         if counted < stored:
-            listings = lower_text(self._listings.read(skip_folders=counted).drop("digest"))
+            listings = lower_text(self._listings.read(skip_folders=counted).drop(*FINGERPRINT))
             self._tracks.merge(track_totals(listings, _ORDER), batches_counted=stored)
 
 

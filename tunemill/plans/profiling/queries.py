@@ -119,8 +119,8 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each track id is listed once incomplete rows and exact copies are gone."""
-    distinct = gaps.complete_rows(TRACKS.read(spark, data_dir).drop(ROW_NO)).distinct()
-    return frequencies.count_by(distinct, "track_id")
+    complete = gaps.complete_rows(TRACKS.read(spark, data_dir).drop(ROW_NO))
+    return frequencies.count_by(duplicates.abridge(complete, "track_id").distinct(), "track_id")
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:

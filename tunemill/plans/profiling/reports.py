@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import text_columns
+from tunemill.functions.fingerprint import FINGERPRINT
 from tunemill.functions.times import clock_seconds, local_timestamp, partial_date, utc_instant
 from tunemill.operators.correlation import correlation_matrix
 from tunemill.operators.distributions import Distribution, Series, describe_times, histogram
-from tunemill.operators.duplicates import copied_rows, copy_counts
+from tunemill.operators.duplicates import abridge, copied_rows, copy_counts
 from tunemill.operators.frequencies import count_by, describe_counts, top_per_group, value_counts
 from tunemill.operators.gaps import (
     column_fill,
@@ -57,7 +58,7 @@ def profile_tracks(tracks: DataFrame) -> Profile:
         lambda: copied_rows(null_missing(tracks), ROW_NO),
     )
     per_track = (
-        count_by(complete, *complete.columns)
+        count_by(abridge(complete, "track_id", "explicit"), "track_id", "explicit", *FINGERPRINT)
         .groupBy("track_id")
         .agg(
             F.expr("sum(n) AS listings"),

@@ -1,6 +1,7 @@
 """A Spark session for the command line and the tests. The library works with any session."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +20,11 @@ def submitted_session() -> SparkSession:
     return SparkSession.builder.appName("tunemill").config(map=DEFAULTS).getOrCreate()
 
 
-def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
-    """A single-machine session with one shuffle partition per core."""
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A single-machine session with one shuffle partition per core, and any further settings."""
     cores = cores or os.cpu_count() or 1
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.appName("tunemill").master(f"local[{cores}]")
-    return builder.config(map=DEFAULTS | sizing).getOrCreate()
+    return builder.config(map={**DEFAULTS, **sizing, **(settings or {})}).getOrCreate()

@@ -1,6 +1,7 @@
 """Plain CSV files as a delivery of records, numbered in file order."""
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,10 @@ class CsvFiles:
 
     def read(self) -> DataFrame:
         """All records, headers included. ``line_id`` counts through the files in name order."""
+        return self._records
+
+    @cached_property
+    def _records(self) -> DataFrame:
         if not self.multi_line:
             return _in_file_order(self.spark.read.text(self.path), "value")
         fields = [f"field_{index}" for index in range(self.layout.field_count)]
@@ -51,6 +56,8 @@ def _in_file_order(scan: DataFrame, line: str) -> DataFrame:
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
         "monotonically_increasing_id() AS position",
     )
+    # A second scan could split the files differently, if executors have come or gone since.
+    lines = materialize(lines)
     splits = lines.groupBy("file_path", "file_block_start", "split").agg(
         F.count("line").alias("lines"), F.min("position").alias("start")
     )

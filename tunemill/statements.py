@@ -3,6 +3,7 @@
 The statements say each result in the most direct way, with no thought for scale, and the tests
 compare the queries with them. They lie in the ``sql`` folder of their query's package and read the
 datasets as views of the same names. ``${name}`` stands for another file's text, in parentheses.
+Statements that report on each column take the columns from the rows, so they need at least one.
 """
 
 import re

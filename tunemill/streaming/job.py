@@ -1,13 +1,14 @@
 """What the streaming jobs share: checkpoints, deduplication and writing each batch exactly once."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a job changes settings of the session for a moment, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``folder``.
@@ -53,7 +57,7 @@ class StreamJob(ABC):
         """Start the job under a trigger such as ``processingTime="1 minute"``."""
         writer = self._changes.writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _unless_set(self.spark, _STATE_ON_DISK):
+        with _STARTING, _unless_set(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -126,8 +130,8 @@ def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     return table.note("batch_id", -1) < batch_id
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Pass on one row for each ``key``, however far apart its copies arrive.
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Pass on one row for each key, however far apart its copies arrive.
 
     Streaming deduplication has no partial step and would send all copies of a row to one task, so
     each task first thins out the copies that it holds itself.
@@ -136,9 +140,11 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     # A nested function travels with the task, so executors need not have this package installed.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 @contextmanager

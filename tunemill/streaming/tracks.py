@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.digest import row_digest
 from tunemill.functions.text import strip
+from tunemill.operators.duplicates import abridge
 from tunemill.operators.gaps import complete_rows
 from tunemill.operators.joins import lookup, narrow_to
 from tunemill.operators.reshape import tally
 from tunemill.plans.analytics.awards import award_records
 from tunemill.plans.etl.clean import clean_awards, popularity_band
 from tunemill.runtime import materialize
-from tunemill.sources.datasets import ROW_NO, TRACK_FIELDS
+from tunemill.sources.datasets import ROW_NO
 from tunemill.sources.stored import StoredTable
 from tunemill.streaming.job import AppendSink, StreamJob, UpsertSink, first_arrivals, lacks_batch
 
@@ -26,14 +26,10 @@ class PopularityBands(StreamJob):
     """
 
     def __init__(self, tracks: DataFrame, folder: str | None) -> None:
-        listings = complete_rows(tracks).select(
-            row_digest(TRACK_FIELDS).alias("digest"),
-            F.lower("track_id").alias("track_id"),
-            "popularity",
-        )
+        listings = abridge(complete_rows(tracks).drop(ROW_NO), "track_id", "popularity")
         bands = (
-            first_arrivals(listings, "digest")
-            .groupBy("track_id")
+            first_arrivals(listings, *listings.columns)
+            .groupBy(F.lower("track_id").alias("track_id"))
             .agg(popularity_band(F.avg("popularity")).alias(_BAND))
         )
         super().__init__(bands, folder)
