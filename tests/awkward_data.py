@@ -143,7 +143,8 @@ class _Maker(random.Random):
     def delivery(self, layout: CsvLayout, rows: list[Row]) -> list[Row]:
         lines = [layout.header, "", *(self.record(layout, row) for row in rows), layout.header]
         files = ["a.csv", "A.csv", "b.csv"]
-        return self.numbered("line_id", [{"file_name": self.skewed(files), "line": x} for x in lines])
+        records = [{"file_name": self.skewed(files), "line": line} for line in lines]
+        return self.numbered("line_id", records)
 
     def record(self, layout: CsvLayout, row: Row) -> str:
         fields = ["7"] * layout.unnamed

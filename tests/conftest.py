@@ -15,12 +15,11 @@ from tunemill.session import local_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    # On rows this few, the JVM's optimising compiler costs more time than it saves.
-    jvm = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
-    session = local_session(
-        cores=4,
-        settings={"spark.driver.extraJavaOptions": jvm, "spark.sql.warehouse.dir": str(folder)},
-    )
+    out_of_the_way = {
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.sql.warehouse.dir": str(folder),
+    }
+    session = local_session(cores=4, settings=out_of_the_way)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -15,9 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tunemill.operators.components import EDGES_PER_TASK_SETTING
 from tunemill.operators.joins import ROWS_PER_CELL_SETTING
-from tunemill.sources.datasets import BATCH_SIZE_SETTING, DATASETS, Dataset
+from tunemill.sources import datasets
+from tunemill.sources.datasets import BATCH_SIZE_SETTING, Dataset
 from tunemill.statements import statement
 
+DATASETS = [value for value in vars(datasets).values() if isinstance(value, Dataset)]
+
 # Makes a few hundred rows take the paths that large data takes: split keys, many slices, several
 # graph passes, one stream batch per file and shuffled joins. The time zone skips the hour from
 # 02:00 on 9 March 2025.

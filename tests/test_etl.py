@@ -100,7 +100,8 @@ def test_without_rows_nothing_is_pruned(spark):
 
 def test_further_track_columns_pass_through(spark):
     output = scratch_output(spark, "tracks")
-    clean.store_clean_tracks(Given(frame(spark, TRACKS, LISTINGS).withColumn("mode", F.lit(1))), output)
+    wider = frame(spark, TRACKS, LISTINGS).withColumn("mode", F.lit(1))
+    clean.store_clean_tracks(Given(wider), output)
     awards = clean.clean_awards(frame(spark, AWARDS, NOMINATIONS))
     artists = clean.clean_artists(frame(spark, ARTIST_EXTRACTS, RECORDS))
     assert rows_of(enrich(output.read(), awards, artists).rows.select("mode")) == [(1,)] * 4

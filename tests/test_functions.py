@@ -133,7 +133,7 @@ def fields_by_hand(line):
 def test_every_short_record_is_split_as_by_hand(spark):
     lines = ["".join(chars) for size in range(7) for chars in product('\\,"\n', repeat=size)]
     expected = {line: fields_by_hand(line) for line in [*lines, "a\r,b", '"a\r\n", b ']}
-    cases = {line: fields if fields and len(fields) == 2 else None for line, fields in expected.items()}
+    cases = {line: split if split and len(split) == 2 else None for line, split in expected.items()}
     assert_maps(spark, record_fields("x", 2), cases)
 
 
@@ -146,8 +146,16 @@ def test_very_long_fields_are_read_whole(spark):
 @pytest.mark.parametrize(
     ("data_type", "fitting", "misfits"),
     [
-        ("bigint", {"+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "1.0", " 1", "1\n"]),
-        ("double", {"1": 1.0, "1.": 1.0, "-.5": -0.5, "2E+2": 200.0}, ["1d", "inf", ".", "1e", "0x1"]),
+        (
+            "bigint",
+            {"+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1},
+            [str(2**63), "1.0", " 1", "1\n"],
+        ),
+        (
+            "double",
+            {"1": 1.0, "1.": 1.0, "-.5": -0.5, "2E+2": 200.0},
+            ["1d", "inf", ".", "1e", "0x1"],
+        ),
         ("boolean", {"TRUE": True, "fAlSe": False}, ["t", "yes", "1", "true "]),
     ],
 )

@@ -32,7 +32,7 @@ def test_a_later_delivery_may_number_its_lines_from_zero_again(spark, tmp_path):
     assert rows_of(store.bad_records("monday").read().select("line_id")) == [(1,)]
 
 
-def test_a_stopped_delivery_can_be_resumed_with_other_cuts(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_delivery_resumes_with_other_cuts(spark, awkward_dir, tmp_path, monkeypatch):
     delivery = TRACK_CSV.source(spark, awkward_dir)
     store = TrackStore(spark, str(tmp_path))
     store.merge("start", TRACKS.read(spark, awkward_dir))
@@ -59,4 +59,8 @@ def test_repeated_stale_and_stopped_updates_change_nothing(spark, tmp_path, monk
         store.upsert(frame(spark, ARTIST_DETAILS, [lookup_reply(8, "b", name="Lost")]))
 
     stored = ArtistStore(spark, str(tmp_path)).read().select("artist_id", "name", "outcome")
-    assert rows_of(stored) == [("a", "New", "updated"), ("b", "Old", "kept"), ("c", "New", "inserted")]
+    assert rows_of(stored) == [
+        ("a", "New", "updated"),
+        ("b", "Old", "kept"),
+        ("c", "New", "inserted"),
+    ]

@@ -58,4 +58,5 @@ def test_one_edit_join_finds_every_pair_whatever_its_length(spark):
         local_frame(spark, [(text,) for text in right], "b STRING"),
         "b",
     )
-    assert_same_rows(rows_of(pairs), [pair for pair in product(left, right) if one_edit_apart(*pair)])
+    expected = [pair for pair in product(left, right) if one_edit_apart(*pair)]
+    assert_same_rows(rows_of(pairs), expected)

@@ -26,7 +26,8 @@ def first_listings(data_dir):
 
 
 def standardized(listings):
-    return ((listings[FEATURES] - listings[FEATURES].mean()) / listings[FEATURES].std(ddof=0)).values
+    features = listings[FEATURES]
+    return ((features - features.mean()) / features.std(ddof=0)).to_numpy()
 
 
 def test_principal_components(spark, data_dir):
@@ -37,7 +38,8 @@ def test_principal_components(spark, data_dir):
         vector = vectors[:, -component]
         signed = vector * np.sign(vector[np.abs(vector).argmax()])
         assert np.allclose(rows.set_index("feature").loading[FEATURES], signed)
-        assert np.allclose(rows[["eigenvalue", "explained_share"]], values[-component] / np.r_[1, 6])
+        assert np.allclose(rows.eigenvalue, values[-component])
+        assert np.allclose(rows.explained_share, values[-component] / 6)
 
 
 def assert_factors_of_full_matrix(result, listings):
@@ -184,5 +186,6 @@ def test_held_out_winners_have_no_influence(spark, awkward_dir):
 @pytest.mark.parametrize("years", [[2021], [2001, 2002, 2021]], ids=["no past", "only winners"])
 def test_winner_forecast_with_nothing_to_learn_from(spark, years):
     awards = frame(spark, AWARDS, [award(year, "Ana") for year in years])
-    scores = [row[-1] for row in rows_of(forecasts.forecast_winners(awards, frame(spark, TRACKS, [])))]
+    forecast = forecasts.forecast_winners(awards, frame(spark, TRACKS, []))
+    scores = [row[-1] for row in rows_of(forecast)]
     assert len(scores) == len(years) and all(0 <= score <= 1 for score in scores)

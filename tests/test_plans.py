@@ -48,7 +48,11 @@ def test_reports_on_cleaned_tracks_shuffle_no_titles(spark, sample_dir, plan_of)
 
 def test_records_and_replies_are_parsed_once_and_inside_the_jvm(spark, sample_dir, plan_of):
     judged = csv_records.judge_records(TRACK_CSV.read(spark, sample_dir), csv_records.TRACK_LAYOUT)
-    flat = replies.good_lookups(ARTIST_DETAILS.read(spark, sample_dir)).select(replies.flat_artist())
-    for df, parser in ((csv_records.good_rows(judged), "regexp_extract_all("), (flat, "from_json(")):
+    lookups = replies.good_lookups(ARTIST_DETAILS.read(spark, sample_dir))
+    parsed = {
+        "regexp_extract_all(": csv_records.good_rows(judged),
+        "from_json(": lookups.select(replies.flat_artist()),
+    }
+    for parser, df in parsed.items():
         plan = plan_of(df)
         assert plan.count(parser) == 1 and "Python" not in plan

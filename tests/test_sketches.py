@@ -65,7 +65,7 @@ def test_estimates_once_the_sketches_are_full(spark):
     overlap = sketches.approx_overlap(texts, {"third": texts.where("int(text) % 3 = 0")}).first()
     assert overlap.shared_size == pytest.approx(100_000, abs=0.03 * 300_000)
 
-    labels = "CASE WHEN id % 200 = 0 THEN 'just in' WHEN id % 401 = 1 THEN 'just out' ELSE id || '' END"
+    labels = "IF(id % 200 = 0, 'just in', IF(id % 401 = 1, 'just out', string(id)))"
     frequent = sketches.approx_frequent(rows.selectExpr(f"{labels} AS text"), ["text"], 0.005)
     assert rows_of(frequent) == [("text", "just in", 300_000, pytest.approx(1500, abs=190))]
 

@@ -50,7 +50,8 @@ def test_appending_needs_the_same_columns(spark, tmp_path):
 def test_csv_gives_back_every_value(spark, tmp_path):
     alphabet = "a,\"\\\n\r \t#é\ufeff\x00"
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product(alphabet, repeat=size)]
-    rows = [(text, 0.1 + 0.2, date(1, 1, 1), datetime(2025, 3, 9, 2, 0, 0, 1), text) for text in texts]
+    moment = datetime(2025, 3, 9, 2, 0, 0, 1)
+    rows = [(text, 0.1 + 0.2, date(1, 1, 1), moment, text) for text in texts]
     schema = "first STRING, number DOUBLE, day DATE, moment TIMESTAMP_NTZ, last STRING"
     df = local_frame(spark, [*rows, (None,) * 5], schema)
     table = StoredTable(spark, str(tmp_path), "csv")

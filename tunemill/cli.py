@@ -87,7 +87,7 @@ def _session() -> SparkSession:
 def _list(_: argparse.Namespace) -> None:
     for name, query in QUERIES.items():
         options = "".join(f" [{key}=]" for key in _parameters(name))
-        print(f"{name}{options}\n    {inspect.getdoc(query)}")
+        print(f"{name}{options}\n    {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _query(args: argparse.Namespace) -> None:

@@ -22,7 +22,7 @@ from tunemill.operators.joins import lookup, with_group_stats
 from tunemill.runtime import materialize
 
 EDGES_PER_TASK_SETTING = "spark.tunemill.graph.edgesPerTask"
-DEFAULT_EDGES_PER_TASK = 500_000
+DEFAULT_EDGES_PER_TASK = 200_000
 
 
 def connected_groups(members: DataFrame, edges: DataFrame) -> DataFrame:

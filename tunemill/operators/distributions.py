@@ -32,7 +32,7 @@ def finite_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 @dataclass(frozen=True)
 class Series:
-    """A fixed list of numeric series, as rows of ``series``, a finite ``value`` and its count ``n``.
+    """Named numeric series, as rows of ``series``, a finite ``value`` and its count ``n``.
 
     Statistics have one row for each of the ``names``, which is why they may be broadcast.
     """
@@ -68,7 +68,8 @@ class Distribution:
 
     def fences(self) -> DataFrame:
         """The quartiles of each non-empty series and the outlier fences around them."""
-        quartiles = self.quantiles([25, 50, 75]).groupBy("series").agg(
+        per_series = self.quantiles([25, 50, 75]).groupBy("series")
+        quartiles = per_series.agg(
             F.expr("max(IF(pct = 25, value, NULL)) AS q1"),
             F.expr("max(IF(pct = 50, value, NULL)) AS median"),
             F.expr("max(IF(pct = 75, value, NULL)) AS q3"),
@@ -199,7 +200,8 @@ def describe_times(seconds: Series) -> DataFrame:
     )
     statistics = ("mean", "min", "q1", "median", "q3", "max")
     instants = [f"timestamp_seconds(floor({name})) AS {name}_at" for name in statistics]
-    return fill_in(summary, "series", seconds.names, zero=["n"]).selectExpr("series", "n", *instants)
+    listed = fill_in(summary, "series", seconds.names, zero=["n"])
+    return listed.selectExpr("series", "n", *instants)
 
 
 def _with_stats(values: DataFrame, one_per_series: DataFrame) -> DataFrame:

@@ -75,5 +75,5 @@ def _linear_score(
     if training.isEmpty():
         return F.lit(default)
     model = estimator.fit(training)
-    terms = (x * float(weight) for x, weight in zip(inputs, model.coefficients.toArray(), strict=True))
-    return sum(terms, F.lit(model.intercept))
+    weights = model.coefficients.toArray().tolist()
+    return sum((x * w for x, w in zip(inputs, weights, strict=True)), F.lit(model.intercept))

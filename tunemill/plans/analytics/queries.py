@@ -15,50 +15,53 @@ def tracks_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's tracks, popular tracks, nominations and wins."""
+    """One row per artist: catalogue size, popular tracks, nominations, wins and award years."""
     cleaned = CleanedFolder(spark, data_dir)
     return awards.scorecards(cleaned.tracks(), cleaned.awards())
 
 
 def popularity_by_award_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity bands of tracks by winning, merely nominated and never nominated artists."""
+    """Whether awards go with popularity: the bands of winners', nominees' and others' tracks."""
     cleaned = CleanedFolder(spark, data_dir)
     return awards.bands_by_award_status(cleaned.tracks(), cleaned.awards())
 
 
 def credited_artist_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's awards through any of its credited artists, collaborations included."""
+    """Nominations and wins per track when ``artists`` is split into its credited names.
+
+    Enrichment matches the whole text and so finds nothing for most collaborations.
+    """
     cleaned = CleanedFolder(spark, data_dir)
     return awards.awards_through_credits(cleaned.tracks(), cleaned.awards())
 
 
 def awards_by_country_and_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How nominations and wins spread over the artists' countries from decade to decade."""
+    """Where the awarded artists come from: nominations, wins and artists per country and decade."""
     cleaned = CleanedFolder(spark, data_dir)
     return awards.by_country_and_decade(cleaned.awards(), cleaned.artists())
 
 
 def country_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table totalled by artist country and type, with subtotals."""
+    """The enriched tracks totalled by country and artist type; ``ALL`` marks the margins."""
     cleaned = CleanedFolder(spark, data_dir)
     return awards.enriched_totals(cleaned.tracks(), cleaned.awards(), cleaned.artists())
 
 
 def genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's size, popularity, length, explicit content and sound."""
+    """One row per genre: its tracks, explicit share, median length, popularity and mean sound."""
     return genres.summarize_genres(TRACKS.read(spark, data_dir))
 
 
 def top_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten artists with the most tracks in each genre."""
+    """The ten most prolific artists of each genre, by distinct tracks."""
     return genres.leading_artists(TRACKS.read(spark, data_dir))
 
 
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of artists connected by shared track credits, over chains of any length."""
+    """The scenes of the catalogue: each artist with the network that shared credits put them in."""
     return networks.collaborators(TRACKS.read(spark, data_dir))
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of artist ids that a join by name could confuse, through names or aliases."""
+    """Candidates for one identity: artist ids grouped by chains of shared names and aliases."""
     return networks.confusable_ids(ARTIST_DETAILS.read(spark, data_dir))

@@ -1,6 +1,7 @@
 WITH credits AS (
     SELECT track_id,
-           nullif(regexp_replace(unnest(string_split(artists, ';')), ${padding}, '', 'g'), '') AS name
+           nullif(regexp_replace(unnest(string_split(artists, ';')), ${padding}, '', 'g'), '')
+               AS name
     FROM ${clean_tracks}
 ), roles AS (
     SELECT award_no, winner, unnest([artist, nominee]) AS name

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tunemill.functions.missing import unmarked
 from tunemill.functions.text import name_key
 from tunemill.operators.near_match import one_edit_join
-from tunemill.operators.reshape import tally
+from tunemill.operators.reshape import local_frame, tally
 from tunemill.operators.sketches import approx_overlap
 from tunemill.operators.texts import with_name_key
-from tunemill.plans.etl.enrich import match_counts
+from tunemill.plans.etl.enrich import Forecast, match_counts
 from tunemill.runtime import materialize
 from tunemill.sources.datasets import ROW_NO
 
@@ -21,6 +21,15 @@ def fanout(tracks: DataFrame, awards: DataFrame, artists: DataFrame) -> DataFram
     return matched.selectExpr("artists AS artist_key", *counts)
 
 
+def column_gaps(tracks: DataFrame, awards: DataFrame, artists: DataFrame) -> DataFrame:
+    """How empty joining the cleaned tables leaves each added column, and whether it is pruned."""
+    forecast = Forecast.of(match_counts(tracks, awards, artists))
+    sparse = forecast.sparse_columns()
+    rows = [(name, forecast.row_count, n, name in sparse) for name, n in forecast.nulls.items()]
+    schema = "column_name STRING, row_count BIGINT, null_count BIGINT, pruned BOOLEAN"
+    return local_frame(tracks.sparkSession, rows, schema)
+
+
 def coverage(tracks: DataFrame, awards: DataFrame, extracts: DataFrame) -> DataFrame:
     """How many names, and how many track rows, each combination of the raw sources shares."""
     rows = _rows_per_name(
@@ -50,7 +59,9 @@ def estimated_overlap(tracks: DataFrame, awards: DataFrame, extracts: DataFrame)
 
 def near_misses(tracks: DataFrame, awards: DataFrame) -> DataFrame:
     """Each award artist without tracks, paired with every track artist one edit away."""
-    rows = materialize(_rows_per_name(track_rows=(tracks, "artists"), award_rows=(awards, "artist")))
+    rows = materialize(
+        _rows_per_name(track_rows=(tracks, "artists"), award_rows=(awards, "artist"))
+    )
     unmatched = rows.where("track_rows = 0").selectExpr("name_key AS award_key", "award_rows")
     listed = rows.where("track_rows > 0").selectExpr("name_key AS track_key", "track_rows")
     pairs = one_edit_join(unmatched, "award_key", listed, "track_key")

@@ -27,72 +27,87 @@ from tunemill.sources.datasets import (
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each delivered CSV file, how many records are usable and why the others are not."""
+    """A receipt for each delivered CSV file: its skipped, misshapen, mistyped and good lines."""
     return _per_delivery(spark, data_dir, deliveries.verdicts_per_file)
 
 
 def bad_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered CSV record that loading sets aside, with the fields that are at fault."""
+    """The CSV records that loading sets aside, as delivered and with the fields at fault.
+
+    This is the list to send back to the supplier.
+    """
     return _per_delivery(
         spark, data_dir, lambda records, layout: bad_records(judge_records(records, layout))
     )
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that all delivered values of each CSV column fit, and what prevents a narrower."""
+    """The type that each delivered CSV column would get without a schema, and the values behind it.
+
+    One stray text is enough to turn a numeric column into a string.
+    """
     return _per_delivery(spark, data_dir, infer_types)
 
 
 def crawl_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each crawl run's pages and lookups, their failures, and the artists it never obtained."""
+    """A balance sheet for each crawl run: requests made and answered, and artists left open."""
     pages, lookups = ARTIST_PAGES.read(spark, data_dir), ARTIST_DETAILS.read(spark, data_dir)
     return deliveries.reconcile_runs(pages, lookups)
 
 
 def artists_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed artists that no crawl run has obtained, with the attempts made so far."""
+    """The next crawl's work list: listed artists that no run obtained, and past attempts."""
     pages, lookups = ARTIST_PAGES.read(spark, data_dir), ARTIST_DETAILS.read(spark, data_dir)
     return deliveries.never_obtained(pages, lookups)
 
 
 def latest_award_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of each nomination, after its repeats and later corrections."""
+    """One row per nomination with its latest verdict, flagged if its rows contradict each other."""
     return deliveries.current_nominations(AWARDS.read(spark, data_dir))
 
 
 def track_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every raw track row, why cleaning drops it or which cleaned track it goes into."""
+    """The lineage of cleaning: each raw row with its fate and the track it went into."""
     return listings.row_fates(TRACKS.read(spark, data_dir))
 
 
 def repeated_track_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each repeated track id, the columns in which its rows disagree."""
+    """What keeping a track's first row conceals: the columns in which its rows differ."""
     return listings.track_conflicts(TRACKS.read(spark, data_dir))
 
 
 def join_fanout_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many enriched rows each artist will produce, found without running the joins."""
+    """The rows that enrichment will produce for each artist, and the matches that multiply them.
+
+    It is computed from counts, so it can warn of a blow-up before the joins are paid for.
+    """
     cleaned = CleanedFolder(spark, data_dir)
     return names.fanout(cleaned.tracks(), cleaned.awards(), cleaned.artists())
 
 
+def enriched_column_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nulls that enrichment will leave in each added column, and whether it gets pruned."""
+    cleaned = CleanedFolder(spark, data_dir)
+    return names.column_gaps(cleaned.tracks(), cleaned.awards(), cleaned.artists())
+
+
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the sources share artist names, and so how much of the listing can be enriched."""
+    """A Venn diagram of the sources' artist names: names and listing rows in each region."""
     return names.coverage(*_named_sources(spark, data_dir))
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass estimates of how many track artists each other source knows."""
+    """About how many of the listing's artists each other source has, from sketches and no join."""
     return names.estimated_overlap(*_named_sources(spark, data_dir))
 
 
 def near_miss_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Award artists that join no track because of one wrong, missing or extra character."""
+    """Likely misspellings: award artists without tracks, beside each track artist one edit away."""
     return names.near_misses(TRACKS.read(spark, data_dir), AWARDS.read(spark, data_dir))
 
 
 def artist_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that several artists share, which make a join by name ambiguous."""
+    """Names borne by several artist ids, whose tracks a join by name attaches to all of them."""
     return names.namesakes(ARTIST_EXTRACTS.read(spark, data_dir), TRACKS.read(spark, data_dir))
 
 

@@ -6,6 +6,7 @@ WITH complete AS ${complete_tracks}, kept AS (
     WINDOW same_track AS (PARTITION BY lower(track_id))
 )
 SELECT row_no,
-       if(row_no IN (SELECT row_no FROM complete), coalesce(role, 'duplicate'), 'incomplete') AS fate,
+       if(row_no IN (SELECT row_no FROM complete), coalesce(role, 'duplicate'), 'incomplete')
+           AS fate,
        CASE WHEN role != 'out_of_range' THEN track END AS clean_track_id
 FROM tracks LEFT JOIN kept USING (row_no)

@@ -65,7 +65,7 @@ def clean_tracks(tracks: DataFrame, details: Sequence[str] | None = None) -> Dat
     """One lower-case row per track, with its genres combined and its popularity as a band.
 
     Incomplete rows and exact copies do not count towards the mean. All other columns come from the
-    track's first row; a caller that needs only some of these ``details`` can save shuffling the rest.
+    track's first row; naming the ``details`` that are needed saves shuffling the rest.
     """
     listings = complete_rows(tracks)
     if details is not None:

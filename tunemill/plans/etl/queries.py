@@ -17,12 +17,17 @@ from tunemill.sources.datasets import (
     TRACK_CSV,
     TRACKS,
 )
+from tunemill.sources.locations import source_at
 from tunemill.sources.stored import scratch_output
 from tunemill.sources.tables import conform
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full refresh and return the published table, with pruned columns as nulls."""
+    """The published table after a full refresh from CSV records, awards and artist replies.
+
+    A track has one row per combination of its artist's awards and records. Columns that were pruned
+    come back all null, so the result always has the same schema.
+    """
     with scratch_table(spark, PUBLISHED_TABLE) as table:
         sources, targets = Sources.in_folder(spark, data_dir), scratch_targets(spark, table)
         FullRefresh(spark, sources, targets, scratch_folder(spark, "refresh")).run()
@@ -30,7 +35,10 @@ def etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a refresh before its merge, start it again, and show which stages were reused."""
+    """A rehearsal of recovery: the stages of a refresh stopped before its merge and resumed.
+
+    One row per stage, with the size of its output and whether the second start could reuse it.
+    """
     with scratch_table(spark, PUBLISHED_TABLE) as table:
         sources, targets = Sources.in_folder(spark, data_dir), scratch_targets(spark, table)
         run_folder = scratch_folder(spark, "refresh")
@@ -40,29 +48,44 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_awards_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the award CSV records into a database table, typed but not cleaned."""
+    """The awards database table after it has been filled from the delivered CSV records.
+
+    Values get their types and markers become null. Repeats and gaps are left for cleaning to judge.
+    """
     with scratch_table(spark, "awards") as table:
         rejects = scratch_output(spark, "bad-award-records")
         extract.seed_awards(AWARD_CSV.source(spark, data_dir), table, rejects)
         return table.read()
 
 
-def extract_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered track CSV records that pass validation, as typed rows."""
+def extract_tracks(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """The valid track CSV records as typed rows, each with its ``line_id``.
+
+    Damaged records are set aside so that one of them cannot hold up a delivery. With ``strict``
+    they fail the job instead.
+    """
     output, rejects = scratch_output(spark, "tracks"), scratch_output(spark, "bad-track-records")
-    extract.extract_tracks(TRACK_CSV.source(spark, data_dir), output, rejects)
+    extract.extract_tracks(TRACK_CSV.source(spark, data_dir), output, rejects, strict=strict)
     return output.read()
 
 
-def extract_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The awards table after a lossless copy to CSV."""
+def extract_awards(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+    """The awards after a lossless copy to CSV, which frees later stages from the database.
+
+    ``table`` names another source than the data folder, such as ``jdbc:music.Awards``.
+    """
+    source = source_at(spark, table, split_by="year") if table else AWARDS.source(spark, data_dir)
     output = scratch_output(spark, "awards", "csv")
-    extract.extract_awards(AWARDS.source(spark, data_dir), output)
+    extract.extract_awards(source, output)
     return output.read()
 
 
 def extract_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat row of every listed artist whose lookup succeeded, written as CSV."""
+    """A flat row of text for every search-page entry whose artist was looked up successfully.
+
+    ``page_id`` and ``entry_no`` give the order of the crawl, by which cleaning picks an artist's
+    first row.
+    """
     output = scratch_output(spark, "artists", "csv")
     pages, lookups = ARTIST_PAGES.source(spark, data_dir), ARTIST_DETAILS.source(spark, data_dir)
     extract.extract_artists(pages, lookups, output)
@@ -71,33 +94,49 @@ def extract_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned row per track, with its genres combined and its popularity as a band."""
+    """The listing collapsed to one lower-case row per track, ready to be joined.
+
+    A track is listed once per genre and often more. Its genres become one sorted list, and its mean
+    popularity one of five bands.
+    """
     output = scratch_output(spark, "clean-tracks")
     clean.store_clean_tracks(TRACKS.source(spark, data_dir), output)
     return output.read()
 
 
 def clean_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete award nominations, lower-cased and cut to six columns."""
+    """The nominations without gaps, lower-cased and cut to the six columns that enrichment uses."""
     output = scratch_output(spark, "clean-awards")
     clean.store_clean_awards(AWARDS.source(spark, data_dir), output)
     return output.read()
 
 
 def clean_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first named row of each artist id, lower-cased and with its dates parsed."""
+    """One lower-case record per artist id, with real dates in place of their text.
+
+    Rows without an id or a name cannot be joined and are dropped; of the others, an id's first
+    counts.
+    """
     output = scratch_output(spark, "clean-artists")
     clean.store_clean_artists(ARTIST_EXTRACTS.source(spark, data_dir), output)
     return output.read()
 
 
 def enrich_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned tracks with their artist's awards and records; sparse columns come back as nulls."""
+    """The cleaned tracks beside every award and registry record of their artist.
+
+    Columns that are null in 85% of the rows or more are pruned and come back all null. An unknown
+    country or type reads ``N/A``.
+    """
     return conform(scratch_enriched(spark, data_dir).read(), enrich.ENRICHED)
 
 
 def publish_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the enriched tracks to a table and two CSV locations, and measure what each holds."""
+    """Proof of delivery: each published column as measured in the table and in both CSV copies.
+
+    One row per target and column, with its rows, filled values and characters. The targets must
+    agree.
+    """
     with scratch_table(spark, PUBLISHED_TABLE) as table:
         targets = scratch_targets(spark, table)
         publish.publish(scratch_enriched(spark, data_dir), targets)
@@ -105,5 +144,5 @@ def publish_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per track in its original case, with the mean popularity of all its listings."""
+    """One row per track for analysts: original case, all its genres and its mean popularity."""
     return clean.track_popularity(TRACKS.read(spark, data_dir))

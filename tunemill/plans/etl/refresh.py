@@ -38,7 +38,7 @@ _TRUNK = ("merge", "load", "export")
 
 @dataclass(frozen=True)
 class Sources:
-    """Where the refresh reads from. Further fields in ``track_layout`` reach the result unchanged."""
+    """Where the refresh reads from. Further fields in ``track_layout`` pass through."""
 
     track_records: Source
     awards: Source

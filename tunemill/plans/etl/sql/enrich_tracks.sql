@@ -1,13 +1,5 @@
-WITH joined AS (
-    SELECT t.*, coalesce(a.year, n.year) AS year, coalesce(a.title, n.title) AS title,
-           coalesce(a.category, n.category) AS category,
-           coalesce(a.winner, n.winner, false) AS winner, n.nominee AS nominee_nominee, n.artist,
-           r.* EXCLUDE (name)
-               REPLACE (coalesce(r.type, 'N/A') AS type, coalesce(r.country, 'N/A') AS country)
-    FROM ${keyed_tracks} AS t
-    LEFT JOIN ${keyed_awards} AS a ON a.artist = t.artists
-    LEFT JOIN ${keyed_awards} AS n ON n.nominee = t.artists
-    LEFT JOIN ${keyed_artists} AS r ON r.name = t.artists
-)
 SELECT CASE WHEN 100 * count(COLUMNS(*)) OVER () > 15 * count(*) OVER () THEN COLUMNS(*) END
-FROM joined
+FROM (
+    SELECT * REPLACE (coalesce(type, 'N/A') AS type, coalesce(country, 'N/A') AS country)
+    FROM ${joined_tracks}
+)

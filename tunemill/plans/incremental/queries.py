@@ -10,7 +10,10 @@ from tunemill.sources.stored import scratch_output
 
 
 def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist extracts after merging in the fetched replies, with what became of each id."""
+    """The artist table after fresh lookups have overwritten the older extracts.
+
+    One row per lower-cased id; ``outcome`` says whether it was kept, updated or inserted.
+    """
     store = ArtistStore(spark, scratch_folder(spark, "artist-store"))
     store.start(ARTIST_EXTRACTS.read(spark, data_dir))
     store.upsert(ARTIST_DETAILS.read(spark, data_dir))
@@ -18,7 +21,10 @@ def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_track_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned tracks after merging in the later CSV deliveries, batch by batch."""
+    """The cleaned tracks after the CSV deliveries have been merged in, without cleaning all again.
+
+    The result is that of cleaning the listing and the delivered rows together.
+    """
     store = TrackStore(spark, scratch_folder(spark, "track-store"))
     store.merge(TRACKS.name, TRACKS.read(spark, data_dir))
     store.merge_delivery(TRACK_CSV.name, TRACK_CSV.source(spark, data_dir))
@@ -26,7 +32,10 @@ def merge_track_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each artist's name, type, country and end date, and when each held."""
+    """What the registry said about each artist over time, as versions with validity periods.
+
+    A new version starts whenever name, type, country or end date differ from the reply before.
+    """
     output = scratch_output(spark, "artist-history")
     output.replace(change_history(ARTIST_DETAILS.read(spark, data_dir)))
     return output.read()

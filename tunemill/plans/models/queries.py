@@ -7,25 +7,32 @@ from tunemill.sources.datasets import AWARDS, TRACKS
 
 
 def audio_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The principal components of the correlated audio features."""
+    """The independent axes behind the six audio features, with loadings and explained variance."""
     return sound.audio_components(TRACKS.read(spark, data_dir))
 
 
 def mixed_factor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two main factors of numeric and categorical track attributes, and what makes them up."""
+    """How much sound, explicit flag and genre contribute to the two strongest joint factors."""
     return sound.track_factors(TRACKS.read(spark, data_dir))
 
 
 def audio_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue in eight groups of tracks that sound alike."""
+    """Each track's place among eight k-means clusters of the standardised audio features."""
     return sound.sound_clusters(TRACKS.read(spark, data_dir))
 
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track's popularity as predicted from its sound, genre and artist."""
+    """Each track's actual popularity beside that predicted from its sound, genre and artist.
+
+    Tracks whose ``row_no`` is divisible by five are ``held_out`` from learning, to judge the model
+    by.
+    """
     return forecasts.forecast_popularity(TRACKS.read(spark, data_dir))
 
 
 def predict_award_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each nominated artist's chance of winning in each year, learned from years before 2020."""
+    """Each nominated artist's chance of a win in each year, beside what happened.
+
+    Years from 2020 on are ``held_out`` from learning, to judge the model by.
+    """
     return forecasts.forecast_winners(AWARDS.read(spark, data_dir), TRACKS.read(spark, data_dir))

@@ -38,65 +38,72 @@ _COHORT_BINS = 10
 
 
 def profile_tracks(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """The report on the raw track listing: gaps, repeats, leading values and outliers."""
+    """A first look at the raw listing: sizes, gaps, leading values, explicit share and outliers."""
     return _stored(spark, reports.profile_tracks(TRACKS.read(spark, data_dir)), folder)
 
 
 def profile_awards(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """The report on the awards: gaps, duplicates, leading values and the yearly trend."""
+    """A first look at the awards: sizes, gaps, leading categories and names, and rows per year."""
     return _stored(spark, reports.profile_awards(AWARDS.read(spark, data_dir)), folder)
 
 
 def profile_artists(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """The report on flat artist rows: gaps, duplicates, types, countries, genres and end years."""
+    """A first look at the artist extracts: sizes, gaps, types, countries, genres and end years."""
     return _stored(spark, reports.profile_artists(ARTIST_EXTRACTS.read(spark, data_dir)), folder)
 
 
 def profile_enriched(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """The report on the published table: its shape, filled values, winners and countries."""
+    """A last look at what consumers get: shape, filled values, winners and countries."""
     with scratch_table(spark, PUBLISHED_TABLE) as table:
         table.replace(as_published(scratch_enriched(spark, data_dir).read()))
         return _stored(spark, reports.profile_published(table.read()), folder)
 
 
 def head_rows(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
-    """The first rows of the track listing, in source order."""
+    """A preview of the listing: its first ``rows`` rows by ``row_no``."""
     return _tracks(spark, data_dir).orderBy(ROW_NO).limit(rows)
 
 
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source column with its type and its numbers of filled and missing values."""
+    """An inventory of the sources: each column with its type and how much of it is filled."""
     return _per_source(spark, data_dir, gaps.column_info)
 
 
 def null_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The texts that each source column loses when markers are read as null."""
+    """How often each marker occurs in each text column.
+
+    A marker can be a real value, such as the country code ``NA``; this shows what reading it as
+    null costs.
+    """
     return _per_source(spark, data_dir, gaps.marker_counts)
 
 
 def rows_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The track rows that cleaning drops as incomplete, and what each lacks."""
+    """The listing rows that have a gap, with ``missing_columns`` naming where.
+
+    Cleaning drops exactly these rows as incomplete.
+    """
     return gaps.incomplete_rows(TRACKS.read(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's size and the number of rows that merely repeat another."""
+    """One row per source: its rows, its columns, and how many of the rows are different."""
     counts = _per_source(spark, data_dir, lambda df: duplicates.copy_counts(gaps.null_missing(df)))
     return counts.drop("copied_count")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every copy of each fully duplicated track row."""
+    """The listing rows that have an exact copy, with the size and first row of their set."""
     return duplicates.copied_rows(_tracks(spark, data_dir), ROW_NO)
 
 
 def repeat_rows_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second and later rows of each track id."""
+    """The listing rows whose track id has occurred before, numbered by ``occurrence`` from 2."""
     return duplicates.later_occurrences(_tracks(spark, data_dir), "track_id", ROW_NO)
 
 
 def flag_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each track row, whether its id and its artists text occur more than once."""
+    """Every listing row, flagged by whether any other row shares its track id or its artists."""
     keys = ["track_id", "artists"]
     return duplicates.flag_repeated(_tracks(spark, data_dir).select(ROW_NO, *keys), keys, ROW_NO)
 
@@ -104,7 +111,7 @@ def flag_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_most_repeated_track(
     spark: SparkSession, data_dir: str, *, track_id: str | None = None
 ) -> DataFrame:
-    """All rows of one track id, by default the most repeated, to see why it repeats."""
+    """The listing rows of ``track_id``, side by side; by default those of the id with the most."""
     if track_id is None:
         track_id = frequencies.most_frequent(_tracks(spark, data_dir), "track_id")
     # Filtering the stored column, before markers are replaced, lets the scan skip row groups.
@@ -112,25 +119,25 @@ def lookup_most_repeated_track(
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct values of the descriptive artist columns, and where each first appears."""
+    """The vocabulary of each descriptive artist column, with each value's first row."""
     columns = [*_ARTIST_LISTS, "begin_area", "type", "release_groups", *_ARTIST_DATES, "timestamp"]
     return frequencies.distinct_values(ARTIST_EXTRACTS.read(spark, data_dir), columns, ROW_NO)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each track id is listed once incomplete rows and exact copies are gone."""
+    """The number of different complete rows of each track id, which cleaning will have to merge."""
     complete = gaps.complete_rows(TRACKS.read(spark, data_dir).drop(ROW_NO))
     return frequencies.count_by(duplicates.abridge(complete, "track_id").distinct(), "track_id")
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count and percentage of track rows for each explicit flag, time signature and genre."""
+    """The pie charts of explicit flag, time signature and genre, as counts and percentages."""
     columns = ["explicit", "time_signature", "track_genre"]
     return frequencies.value_shares(TRACKS.read(spark, data_dir), columns)
 
 
 def top_k_values(spark: SparkSession, data_dir: str, *, k: int = TOP_VALUES) -> DataFrame:
-    """The most frequent artists, albums, titles, genres, categories, nominees and countries."""
+    """The bar charts of the sources: the ``k`` leading names, titles, genres and countries."""
     charted = {*TRACK_LABELS, "category", "nominee", "artist", "country"}
 
     def leading(df: DataFrame) -> DataFrame:
@@ -141,7 +148,7 @@ def top_k_values(spark: SparkSession, data_dir: str, *, k: int = TOP_VALUES) ->
 
 
 def counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Award rows, career starts and career ends in each year that has any of them."""
+    """A timeline of award rows, career starts and career ends. Years without any are left out."""
     artists = ARTIST_EXTRACTS.read(spark, data_dir)
     events = [
         AWARDS.read(spark, data_dir).selectExpr("year", "1 AS award_rows"),
@@ -152,29 +159,32 @@ def counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filled values, distinct values and the most frequent value of every text column."""
+    """One row per text column of the sources: its values, its distinct values and its top value."""
     return _per_source(spark, data_dir, frequencies.describe_text)
 
 
 def split_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists' genre and tag lists, unfolded into one untrimmed piece per row."""
+    """The pieces of each artist's genre and tag lists, untrimmed and numbered by their place."""
     return texts.split_tokens(ARTIST_EXTRACTS.read(spark, data_dir), _ARTIST_LISTS, [ROW_NO])
 
 
 def top_k_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent artist genres and tags, wherever in a list they stand."""
+    """The ten leading artist genres and the ten leading tags, with list spacing ignored."""
     tokens = texts.split_tokens(ARTIST_EXTRACTS.read(spark, data_dir), _ARTIST_LISTS, trim=True)
     counts = frequencies.count_by(tokens, "column_name", "token")
     return frequencies.top_per_group(counts, TOP_VALUES, item="token")
 
 
 def parse_timestamp_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The awards' publication and update times, from text with offsets to UTC instants."""
+    """Each distinct time text of the awards beside the UTC instant it names, or null if none."""
     return dates.parse_instants(AWARDS.read(spark, data_dir), AWARD_TIMES)
 
 
 def parse_datetime_strict(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Which artists' end dates are full dates. With ``strict``, any other fails."""
+    """Each filled end date of the artists, marked by whether it is a real ``yyyy-MM-dd`` day.
+
+    With ``strict`` the first that is not fails the job.
+    """
     artists = ARTIST_EXTRACTS.read(spark, data_dir)
     return dates.validate_dates(artists, "end_date", ROW_NO, strict=strict)
 
@@ -182,13 +192,17 @@ def parse_datetime_strict(spark: SparkSession, data_dir: str, *, strict: bool =
 def parse_free_form_dates(
     spark: SparkSession, data_dir: str, *, day_first: bool = False
 ) -> DataFrame:
-    """Artists' begin and end dates, recovered from whichever notation each is written in."""
+    """Artists' begin and end dates rescued from notations that cleaning would turn into null.
+
+    One row per filled value, with the date, its precision and any doubt about it. A text such as
+    ``3/4/1970`` is read month first unless ``day_first`` is set.
+    """
     artists = ARTIST_EXTRACTS.read(spark, data_dir)
     return dates.recover_dates(artists, _ARTIST_DATES, [ROW_NO], day_first=day_first)
 
 
 def describe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, extremes and quartiles of the awards' publication and update times."""
+    """When awards were published and updated: count, mean, range and quartiles, to the second."""
     seconds = AWARDS.read(spark, data_dir).select(
         [F.unix_seconds(utc_instant(name)).alias(name) for name in AWARD_TIMES]
     )
@@ -196,29 +210,29 @@ def describe_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and exact quartiles of every track measure."""
+    """One row per track measure: count, mean, sample deviation, range and exact quartiles."""
     return _by_column(Distribution(_measures(spark, data_dir)).describe())
 
 
 def quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact percentile curve of every track measure."""
+    """The 101 exact percentiles of each track measure."""
     return _by_column(Distribution(_measures(spark, data_dir)).quantiles(range(101)))
 
 
 def iqr_outlier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlier fences of every track measure and the number of values beyond each."""
+    """How many values of each track measure lie beyond its fences, at 1.5 times the IQR."""
     return _by_column(Distribution(_measures(spark, data_dir)).outlier_counts())
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The track rows that are outliers in a measure, with the offending value."""
+    """The values that ``iqr_outlier_counts`` counts, each with its row, track and side."""
     tracks = TRACKS.read(spark, data_dir)
     outliers = distributions.outlier_rows(tracks, MEASURES, keep=[ROW_NO, "track_id"])
     return outliers.select(ROW_NO, "column_name", "track_id", "value", "side")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plots of the track measures, the popularity of repeated tracks and the award years."""
+    """Box plot figures for each track measure, repeated tracks' popularity and award years."""
     identified = TRACKS.read(spark, data_dir).where(unmarked("track_id").isNotNull())
     repeated = popularity_cohorts(identified, [REPEATED], prefix="popularity_")
     years = AWARDS.read(spark, data_dir).selectExpr("year AS award_year")
@@ -227,41 +241,47 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track measure counted in 30 bins of equal width."""
+    """The shape of each track measure, as counts in 30 equal bins between its extremes."""
     return _by_column(distributions.histogram(_measures(spark, data_dir), HISTOGRAM_BINS))
 
 
 def cohort_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The popularity histogram of tracks listed several times, and that of tracks listed once."""
+    """Ten-bin popularity histograms that show whether repeated tracks differ from unique ones."""
     listings = gaps.complete_rows(TRACKS.read(spark, data_dir))
     cohorts = popularity_cohorts(listings, [REPEATED, UNIQUE]).counted()
     return distributions.histogram(cohorts, _COHORT_BINS).withColumnRenamed("series", "cohort")
 
 
 def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smooth popularity curves over the histograms of all, repeated and unique tracks."""
+    """Popularity density curves of 200 points for all, repeated and unique tracks.
+
+    They are scaled to be drawn over ten-bin histograms.
+    """
     listings = gaps.complete_rows(TRACKS.read(spark, data_dir))
     cohorts = popularity_cohorts(listings, [ALL, REPEATED, UNIQUE])
     return distributions.kernel_density(cohorts, _COHORT_BINS).withColumnRenamed("series", "cohort")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation of every pair of track measures."""
+    """Which track measures move together: Pearson's coefficient for each ordered pair."""
     return correlation.correlation_matrix(TRACKS.read(spark, data_dir), MEASURES)
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass estimates of the quartiles of every track measure."""
+    """The quartiles of each track measure from a single pass, within 0.1% of their true rank."""
     return sketches.approx_quantiles(TRACKS.read(spark, data_dir), MEASURES, [25, 50, 75])
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass estimates of the number of distinct values in every text column."""
+    """The distinct values of each text column from a single pass, to within a few percent."""
     return _per_source(spark, data_dir, sketches.approx_distinct)
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists, albums, titles and genres that hold at least 0.5% of the listing."""
+    """The artists, albums, titles and genres with 0.5% of the listing or more, from a single pass.
+
+    These are the keys that would unbalance a join. Values down to 0.25% may be included.
+    """
     return sketches.approx_frequent(TRACKS.read(spark, data_dir), TRACK_LABELS, min_share=0.005)
 
 

@@ -10,12 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import text_columns
-from tunemill.functions.fingerprint import FINGERPRINT
+from tunemill.functions.columns import numeric_columns, text_columns
 from tunemill.functions.times import clock_seconds, local_timestamp, partial_date, utc_instant
 from tunemill.operators.correlation import correlation_matrix
 from tunemill.operators.distributions import Distribution, Series, describe_times, histogram
-from tunemill.operators.duplicates import abridge, copied_rows, copy_counts
+from tunemill.operators.duplicates import copied_rows, copy_counts
 from tunemill.operators.frequencies import count_by, describe_counts, top_per_group, value_counts
 from tunemill.operators.gaps import (
     column_fill,
@@ -24,11 +23,11 @@ from tunemill.operators.gaps import (
     incomplete_rows,
     null_missing,
 )
-from tunemill.operators.reshape import melt, union_all
+from tunemill.operators.reshape import melt, tally, union_all
 from tunemill.operators.texts import split_tokens
 from tunemill.plans.etl.enrich import UNKNOWN
 from tunemill.runtime import materialize, side_by_side
-from tunemill.sources.datasets import MEASURES, ROW_NO
+from tunemill.sources.datasets import ROW_NO
 from tunemill.sources.stored import StoredTable
 
 Profile = dict[str, DataFrame]
@@ -50,47 +49,42 @@ def write_profile(profile: Profile, folder: str) -> DataFrame:
 def profile_tracks(tracks: DataFrame) -> Profile:
     """Gaps, repeats, leading values, explicit content and outliers of the raw track listing."""
     complete = complete_rows(tracks).drop(ROW_NO)
-    texts = text_columns(complete)
-    counts, measures, copies = side_by_side(
+    texts, numbers = text_columns(complete), numeric_columns(complete)
+    counts, measures, copies, incomplete = side_by_side(
         tracks.sparkSession,
-        lambda: materialize(value_counts(complete, texts)),
-        lambda: Distribution(Series.of_columns(complete, MEASURES)),
-        lambda: copied_rows(null_missing(tracks), ROW_NO),
+        lambda: materialize(value_counts(complete, [*texts, "explicit"])),
+        lambda: Distribution(Series.of_columns(complete, numbers)),
+        lambda: materialize(copied_rows(null_missing(tracks), ROW_NO)),
+        lambda: materialize(incomplete_rows(tracks)),
     )
-    per_track = (
-        count_by(abridge(complete, "track_id", "explicit"), "track_id", "explicit", *FINGERPRINT)
-        .groupBy("track_id")
-        .agg(
-            F.expr("sum(n) AS listings"),
-            F.expr("sum(IF(explicit, n, 0)) AS explicit"),
-            F.expr("count(*) AS different"),
-        )
+    # The headline counts follow from the detail tables, without scanning the listing again.
+    repeats = complete_rows(copies).where(f"{ROW_NO} != first_{ROW_NO}")
+    sizes = tally(
+        [
+            tracks.selectExpr("1 AS raw"),
+            counts.where("column_name = 'track_id'").selectExpr(
+                "n AS complete", "n AS `distinct`", "1 AS tracks"
+            ),
+            repeats.selectExpr("-1 AS `distinct`"),
+        ],
+        keys=[],
     )
-    sizes = per_track.selectExpr(
-        "coalesce(sum(listings), 0) AS complete",
-        "coalesce(sum(different), 0) AS different",
-        "coalesce(sum(explicit), 0) AS explicit",
-        "count(*) AS tracks",
+    flags = counts.where("column_name = 'explicit'").selectExpr(
+        "IF(value = 'true', n, 0) AS `true`", "IF(value = 'false', n, 0) AS `false`"
     )
     report = [
-        _totals("rows", tracks.selectExpr("count(*) AS raw")),
-        sizes.selectExpr(
-            """stack(5, 'rows', 'complete', complete,
-                        'rows', 'distinct', different,
-                        'rows', 'tracks', tracks,
-                        'explicit', 'true', explicit,
-                        'explicit', 'false', complete - explicit) AS (section, item, n)"""
-        ),
-        _missing(tracks.drop(ROW_NO)),
+        _totals("rows", sizes),
+        _missing(incomplete.select(complete.columns)),
         _leading(counts, TRACK_LABELS),
+        _totals("explicit", tally([flags], keys=[])),
         _section("outliers", measures.boxes(), "series", "outlier_count"),
     ]
     return {
         "report": union_all(report),
-        "incomplete_rows": incomplete_rows(tracks),
+        "incomplete_rows": incomplete,
         "duplicated_rows": copies,
         "text_summary": describe_counts(counts, texts),
-        "correlations": correlation_matrix(complete, MEASURES),
+        "correlations": correlation_matrix(complete, numbers),
         **_numeric_tables(measures),
     }
 
@@ -137,14 +131,14 @@ def profile_artists(extracts: DataFrame) -> Profile:
         lambda: materialize(value_counts(dated, dated.columns)),
         lambda: describe_times(Series.of_columns(seconds, seconds.columns)),
     )
-    genres = split_tokens(artists, ["genres"]).selectExpr("'genre' AS column_name", "token AS value")
+    genres = split_tokens(artists, ["genres"]).withColumnRenamed("token", "value")
     sizes = copy_counts(artists).selectExpr("row_count AS raw", "copied_count AS duplicated")
     report = [
         _totals("rows", sizes),
         _missing(artists),
         _every_value(counts, ["type", "end_year"]),
         _leading(counts, ["country"]),
-        _leading(count_by(genres, "column_name", "value"), ["genre"]),
+        _leading(count_by(genres, "value").withColumn("column_name", F.lit("genre")), ["genre"]),
     ]
     return {
         "report": union_all(report),

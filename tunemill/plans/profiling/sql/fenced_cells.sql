@@ -1,4 +1,4 @@
--- The rows of a surrounding "cells" with their series' quartiles and fences, and any outlier's side.
+-- The rows of a surrounding "cells" with their quartiles, fences and outlying side.
 SELECT *, CASE WHEN lower_fence - value > 1e-9 THEN 'low'
                WHEN value - upper_fence > 1e-9 THEN 'high' END AS side
 FROM cells JOIN (

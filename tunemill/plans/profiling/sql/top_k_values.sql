@@ -4,6 +4,7 @@ SELECT table_name, column_name,
        filled_text AS value, count(*) AS n
 FROM ${source_cells}
 WHERE filled_text IS NOT NULL AND column_name IN (
-    'artists', 'album_name', 'track_name', 'track_genre', 'category', 'nominee', 'artist', 'country')
+    'artists', 'album_name', 'track_name', 'track_genre',
+    'category', 'nominee', 'artist', 'country')
 GROUP BY table_name, column_name, filled_text
 QUALIFY place <= 10

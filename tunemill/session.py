@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
@@ -14,10 +14,21 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On one machine jobs are short, and much of their time goes into compiling generated code. These
+# settings let jobs share what has been compiled, and keep each task's first allocation small.
+_SHORT_JOBS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def submitted_session() -> SparkSession:
     """The session of a ``spark-submit`` run, which brings its own master and sizing."""
-    return SparkSession.builder.appName("tunemill").config(map=DEFAULTS).getOrCreate()
+    return SparkSession.builder.appName("tunemill").config(map=_DEFAULTS).getOrCreate()
 
 
 def local_session(
@@ -27,4 +38,4 @@ def local_session(
     cores = cores or os.cpu_count() or 1
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.appName("tunemill").master(f"local[{cores}]")
-    return builder.config(map={**DEFAULTS, **sizing, **(settings or {})}).getOrCreate()
+    return builder.config(map=_DEFAULTS | _SHORT_JOBS | sizing | dict(settings or {})).getOrCreate()

@@ -5,6 +5,7 @@ A delivery is a table of ``line_id``, ``file_name`` and ``line``, one whole reco
 
 import logging
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from tunemill.errors import BadDataError, SourceError
 from tunemill.functions.columns import quoted, sql_text
 from tunemill.functions.csv_text import record_fields, typed_sql
 from tunemill.operators.reshape import evaluate_once, fill_in
+from tunemill.runtime import side_by_side
 from tunemill.sources.datasets import AWARD_FIELDS, TEXT, TRACK_FIELDS
 from tunemill.sources.tables import Target
 
@@ -108,14 +110,17 @@ def load_records(
     judged = judge_records(records, layout)
     rows = good_rows(judged) if keep_line_id else good_rows(judged).drop("line_id")
 
-    bad_count = rejects.replace(bad_records(judged))
-    if strict and bad_count:
+    set_aside, load = partial(rejects.replace, bad_records(judged)), partial(target.replace, rows)
+    if not strict:
+        bad_count, good_count = side_by_side(records.sparkSession, set_aside, load)
+    elif bad_count := set_aside():
         first = rejects.read().orderBy("line_id").first()
         raise BadDataError(
             f"{bad_count} bad {layout.name} records; the first is line {first.line_id}"
             f" of {first.file_name} ({first.verdict}): {first.line!r}"
         )
-    good_count = target.replace(rows)
+    else:
+        good_count = load()
     log.info("Loaded %d %s records and set %d aside", good_count, layout.name, bad_count)
     return good_count
 

@@ -118,5 +118,3 @@ ARTIST_PAGES = Dataset(
 ARTIST_DETAILS = Dataset(
     "artist_details", schema_of(lookup_id=BIGINT, run_id=BIGINT, artist_id=TEXT, **_REPLY)
 )
-
-DATASETS = (TRACKS, TRACK_CSV, AWARDS, AWARD_CSV, ARTIST_EXTRACTS, ARTIST_PAGES, ARTIST_DETAILS)

@@ -37,19 +37,16 @@ class FirstArtists(StreamJob):
     """Keeps the earliest fetched record of each artist, even if it is the last to arrive."""
 
     def __init__(self, lookups: DataFrame, folder: str | None) -> None:
-        flat = replies.good_lookups(lookups).select("lookup_id", "fetched_at", *replies.flat_artist())
+        order = ("fetched_at", "lookup_id")
+        flat = replies.good_lookups(lookups).select(*order, *replies.flat_artist())
         records = named_artists(flat).select(
             "artist_id",
             "lookup_id",
             "fetched_at",
             *(F.lower(name).alias(name) for name in ("name", "type", "country")),
         )
-        firsts = first_per_key(
-            first_arrivals(records, "lookup_id"),
-            ["artist_id"],
-            ["fetched_at", "lookup_id"],
-            reply_count=F.count("*"),
-        )
+        distinct = first_arrivals(records, "lookup_id")
+        firsts = first_per_key(distinct, ["artist_id"], order, reply_count=F.count("*"))
         super().__init__(firsts, folder)
         self._artists = UpsertSink(self.spark, f"{self.folder}/artists", "artist_id")
 

@@ -10,7 +10,8 @@ from tunemill.sources.stored import KeyedTable, StoredTable
 from tunemill.streaming.job import StreamJob, UpsertSink, first_arrivals, lacks_batch
 
 _SLOT_KEY = ("run_id", "artist_id", "slot")
-_ENTRY = ("page_id", "entry_no", "run_id", "artist_id", "listed_at")
+_PLACE = ("page_id", "entry_no")
+_ENTRY = (*_PLACE, "run_id", "artist_id", "listed_at")
 
 
 class CrawlHealth(StreamJob):
@@ -57,8 +58,9 @@ class OverdueLookups(StreamJob):
         )
         super().__init__(events, folder)
         self._deadline = f"INTERVAL {deadline_seconds} SECONDS"
-        self._fetches = KeyedTable(StoredTable(self.spark, f"{self.folder}/fetches"), _outermost_times)
-        self._entries = UpsertSink(self.spark, f"{self.folder}/entries", "slot", "page_id", "entry_no")
+        fetch_times = StoredTable(self.spark, f"{self.folder}/fetches")
+        self._fetches = KeyedTable(fetch_times, _outermost_times)
+        self._entries = UpsertSink(self.spark, f"{self.folder}/entries", "slot", *_PLACE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Record the batch's lookups, then judge its entries and those that it may have served."""
@@ -79,7 +81,7 @@ class OverdueLookups(StreamJob):
             entries = entries.unionByName(waiting.drop("overdue"))
         fetches = self._fetches.read().where(spanned)
         served = f"last_within >= listed_at OR first_after <= listed_at + {self._deadline}"
-        judged = lookup(entries.distinct(), fetches, _SLOT_KEY, ["page_id", "entry_no"])
+        judged = lookup(entries.distinct(), fetches, _SLOT_KEY, _PLACE)
         verdicts = judged.selectExpr("slot", *_ENTRY, f"({served}) IS NOT TRUE AS overdue")
         self._entries.write(verdicts, batch_id)
 

@@ -14,28 +14,28 @@ from tunemill.streaming.tracks import AwardMatches, PopularityBands
 def stream_artist_details(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Flatten artist replies as they are stored, each lookup exactly once."""
+    """A growing table of flat artist rows, one per good lookup however often it was stored."""
     return FlatArtists(ARTIST_DETAILS.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_first_artists(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Keep the first fetched record of every artist while replies arrive late and repeatedly."""
+    """Each artist's earliest fetched record, corrected whenever an earlier one turns up."""
     return FirstArtists(ARTIST_DETAILS.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_crawl_health(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Count good and failed lookups in five-minute windows of fetch time."""
+    """The pulse of the crawl: good, unreadable, refused and unanswered lookups per five minutes."""
     return CrawlHealth(ARTIST_DETAILS.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_overdue_lookups(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Flag the listed artists whose details were not fetched within an hour."""
+    """The crawl's backlog: search-page entries that no good lookup followed within the hour."""
     pages, lookups = ARTIST_PAGES.stream(spark, data_dir), ARTIST_DETAILS.stream(spark, data_dir)
     return OverdueLookups(pages, lookups, folder).catch_up()
 
@@ -43,13 +43,13 @@ def stream_overdue_lookups(
 def stream_popularity_bands(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Keep a running count of tracks per popularity band as listings arrive."""
+    """The live counterpart of ``tracks_per_band``, updated with every batch of listings."""
     return PopularityBands(TRACKS.stream(spark, data_dir), folder).catch_up()
 
 
 def stream_award_matches(
     spark: SparkSession, data_dir: str, *, folder: str | None = None
 ) -> DataFrame:
-    """Enrich arriving listings with the award record of their artist."""
+    """A growing table of complete listings, each with its artist's award record."""
     tracks, awards = TRACKS.stream(spark, data_dir), AWARDS.read(spark, data_dir)
     return AwardMatches(tracks, awards, folder).catch_up()
