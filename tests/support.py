@@ -62,8 +62,7 @@ def add_file(folder: Path | str, dataset: Dataset, rows: Sequence[Mapping[str, A
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with instants as UTC clock times."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    return sorted(zip(*columns, strict=True), key=_sort_key)
+    return sorted(_tuples(table), key=_sort_key)
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
@@ -82,7 +81,7 @@ def assert_matches_statement(actual: DataFrame | pa.Table, name: str, data_dir:
     table = actual if isinstance(actual, pa.Table) else actual.toArrow()
     expected = run_sql(statement(name), data_dir)
     assert _columns(table) == _columns(expected), f"{_columns(table)} != {_columns(expected)}"
-    assert_same_rows(rows_of(table), rows_of(expected))
+    assert_same_rows(_tuples(table), _tuples(expected))
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
@@ -93,6 +92,11 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert len(got) == len(wanted) and all(map(_alike, got, wanted)), f"{got} != {wanted}"
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
+    return list(zip(*columns, strict=True))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

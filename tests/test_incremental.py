@@ -4,10 +4,10 @@ import pytest
 
 from tests.builders import Given, frame, lookup_reply, track, track_record
 from tests.support import assert_matches_statement, rows_of
+from tunemill.folder import Folder
 from tunemill.plans.incremental.artists import ArtistStore
 from tunemill.plans.incremental.tracks import TrackStore
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_EXTRACTS, TRACK_CSV, TRACKS
-from tunemill.sources.folder import Folder
 from tunemill.sources.stored import KeyedTable
 
 

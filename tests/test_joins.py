@@ -65,8 +65,17 @@ def test_group_stats_leave_out_null_keys_and_small_groups(spark):
     assert sorted(rows_of(stats), key=str) == sorted(expected, key=str)
 
 
-def test_history_is_narrowed_only_to_a_batch_of_checked_size(spark, monkeypatch):
-    history, batch = spark.range(100), spark.range(3)
-    assert rows_of(joins.narrow_to(history, batch, ["id"])) == [(0,), (1,), (2,)]
-    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", 2)
-    assert joins.narrow_to(history, batch, ["id"]) is history
+@pytest.mark.parametrize(("limit", "kept"), [("1k", 100), ("512b", 1000), ("-1", 1000)])
+def test_history_is_narrowed_only_to_a_batch_of_checked_size(spark, limit, kept):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert joins.narrow_to(spark.range(1000), spark.range(100), ["id"]).count() == kept
+
+
+@pytest.mark.parametrize(("width", "is_small"), [(10, True), (5000, False)])
+def test_a_lookup_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, width, is_small):
+    base = spark.range(200).selectExpr("id", "IF(id < 150, 0, id % 5) AS key")
+    texts = spark.range(3).selectExpr("id AS key", f"repeat(string(id), {width}) AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}):
+        assert joins.measure(texts)[1] is is_small
+        found = joins.lookup(base, texts, ["key"], ["id"])
+    assert rows_of(found) == rows_of(base.join(texts, "key", "left").select(found.columns))

@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_data import awkward_rows
 from tests.builders import lookup_reply, page_reply
 from tests.support import add_file, assert_matches_statement, rows_of
+from tunemill.folder import Folder
 from tunemill.registry import QUERIES
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, TRACKS
-from tunemill.sources.folder import Folder
 from tunemill.streaming.queries import stream_overdue_lookups
 
 

@@ -14,7 +14,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,14 +55,13 @@ def _spanning_forest(edges: DataFrame) -> DataFrame:
 
 
 def _link_within_tasks(edges: DataFrame) -> DataFrame:
+    """Union-find inside each task. A hash in front of each name makes text order the rank."""
+
     # A nested function travels with the task, so executors need not have this package installed.
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy(dtype=object) for batch in batches]
-        if not ends:
-            return
-        codes, names = pd.factorize(np.concatenate(ends).ravel(), sort=True)
-        by_rank = np.argsort(pd.util.hash_array(names, categorize=False), kind="stable")
-        names, pairs = names[by_rank], np.argsort(by_rank)[codes].reshape(-1, 2)
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = pa.chunked_array([batch["ends"].flatten() for batch in batches], pa.string())
+        names = ends.unique().sort()
+        pairs = pc.index_in(ends, names).to_numpy().reshape(-1, 2)
 
         nodes = np.arange(len(names))
         root = nodes.copy()
@@ -70,10 +70,12 @@ def _link_within_tasks(edges: DataFrame) -> DataFrame:
             while (root != root[root]).any():
                 root = root[root]
             pairs = root[pairs]
-        linked = root != nodes
-        yield pd.DataFrame({"child": names[linked], "parent": names[root[linked]]})
+        children = nodes[root != nodes]
+        yield pa.record_batch({"child": names.take(children), "parent": names.take(root[children])})
 
-    return edges.mapInPandas(link, "child STRING, parent STRING")
+    ranked = ", ".join(f"lpad(hex(xxhash64({end})), 16, '0') || {end}" for end in edges.columns)
+    linked = edges.selectExpr(f"array({ranked}) AS ends").mapInArrow(link, edges.schema)
+    return linked.selectExpr(*(f"substr({end}, 17) AS {end}" for end in edges.columns))
 
 
 def _jump_to_roots(forest: DataFrame) -> DataFrame:

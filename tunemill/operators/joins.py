@@ -13,11 +13,13 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tunemill.functions.columns import quoted
 from tunemill.operators.reshape import tally
-from tunemill.runtime import materialize, shuffle_partitions
+from tunemill.runtime import broadcast_limit, materialize, shuffle_partitions
 
 ROWS_PER_CELL_SETTING = "spark.tunemill.join.rowsPerCell"
 DEFAULT_ROWS_PER_CELL = 100_000
@@ -29,8 +31,8 @@ MAX_HEAVY_KEYS = 10_000
 # Cells beyond a few per task would copy rows without balancing anything.
 _MAX_CELLS_PER_TASK = 4
 
-# The most key hashes, of 8 bytes each, that narrow_to will broadcast.
-MAX_FILTER_KEYS = 2_000_000
+# What each field of a row takes in memory, apart from any content of varying length.
+_FIELD_BYTES = 8
 
 
 def left_join(
@@ -53,16 +55,18 @@ def left_join(
         joined = base
         for side in sides:
             joined = joined.join(side, keys, "left")
-    added = [name for side in sides for name in side.columns if name not in keys]
-    return joined.select(*base.columns, *added)
+    return _joined_columns(joined, base, sides)
 
 
 def lookup(
     base: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]
 ) -> DataFrame:
-    """``left_join`` to a table with at most one row per key, which therefore needs no counting."""
+    """``left_join`` to a table with at most one row per key, which is broadcast if it is small."""
+    stored, is_small = measure(table)
+    if is_small:
+        return _joined_columns(base.join(F.broadcast(stored), list(keys), "left"), base, [stored])
     sizes = base.groupBy(*keys).agg(F.expr("array(count(*), 1) AS sizes"))
-    return left_join(base, [table], keys, row_id, sizes)
+    return left_join(base, [stored], keys, row_id, sizes)
 
 
 def with_group_stats(
@@ -77,8 +81,10 @@ def with_group_stats(
     A window would do this by moving each group into one task. Rows with a null key, or in a group
     of fewer than ``min_size`` rows, get nulls.
     """
-    stats = df.groupBy(*keys).agg(F.count("*").alias("group_size"), *aggregates)
-    stats = materialize(stats.where(F.col("group_size") >= min_size))
+    groups = df.groupBy(*keys).agg(F.count("*").alias("group_size"), *aggregates)
+    stats, is_small = measure(groups.where(F.col("group_size") >= min_size))
+    if is_small:
+        return _joined_columns(df.join(F.broadcast(stats), list(keys), "left"), df, [stats])
     sizes = stats.select(*keys, F.expr("array(group_size, 1) AS sizes"))
     return left_join(df, [stats], keys, row_id, sizes)
 
@@ -88,12 +94,25 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
 
     This is only a saving: a batch too large to broadcast leaves the history as it is.
     """
-    if batch.count() > MAX_FILTER_KEYS:
+    if batch.count() * _FIELD_BYTES > broadcast_limit(batch.sparkSession):
         return history
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
     return history.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
+def measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Store ``df``, and tell from its actual size whether the session allows broadcasting it."""
+    varying = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in df.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = " + ".join([f"{_FIELD_BYTES * (len(df.columns) + 1)}L", *varying])
+    size = Observation()
+    stored = materialize(df.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    return stored, size.get["bytes"] <= broadcast_limit(df.sparkSession)
+
+
 def key_sizes(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key with ``sizes``: its number of rows in the base, then in each side."""
     tables = [base, *(side.where(_all_present(keys)) for side in sides)]
@@ -119,8 +138,14 @@ def grid_shares(sizes: Sequence[int], rows_per_cell: int, max_cells: int) -> lis
     return shares
 
 
+def _joined_columns(joined: DataFrame, base: DataFrame, sides: Sequence[DataFrame]) -> DataFrame:
+    """The columns of the base in their own order, then those that the sides add."""
+    names = dict.fromkeys(name for table in (base, *sides) for name in table.columns)
+    return joined.selectExpr(*map(quoted, names))
+
+
 def _all_present(keys: Sequence[str]) -> str:
-    return " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
 
 
 def _heavy_keys(sizes: DataFrame, keys: list[str]) -> pa.Table:

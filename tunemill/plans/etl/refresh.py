@@ -18,11 +18,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import SparkSession
 
 from tunemill.errors import StageError
+from tunemill.folder import Folder
 from tunemill.plans.etl import clean, enrich, extract, publish
 from tunemill.runtime import side_by_side
 from tunemill.sources.csv_records import TRACK_LAYOUT, CsvLayout
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, ROW_NO, TRACK_CSV
-from tunemill.sources.folder import Folder
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import Source, open_sources
 

@@ -24,7 +24,7 @@ from tunemill.operators.gaps import (
     null_missing,
 )
 from tunemill.operators.reshape import melt, tally, union_all
-from tunemill.operators.texts import split_tokens
+from tunemill.operators.texts import filled_cells, split_tokens
 from tunemill.plans.etl.enrich import UNKNOWN
 from tunemill.runtime import materialize, side_by_side
 from tunemill.sources.datasets import ROW_NO
@@ -126,19 +126,19 @@ def profile_artists(extracts: DataFrame) -> Profile:
         clock_seconds(partial_date("end_date")).alias("end_date"),
         clock_seconds(local_timestamp("timestamp")).alias("timestamp"),
     )
+    genres = split_tokens(artists, ["genres"]).selectExpr("'genre'", "token")
+    cells = filled_cells(dated, dated.columns).union(genres)
     counts, times = side_by_side(
         extracts.sparkSession,
-        lambda: materialize(value_counts(dated, dated.columns)),
+        lambda: materialize(count_by(cells, "column_name", "value")),
         lambda: describe_times(Series.of_columns(seconds, seconds.columns)),
     )
-    genres = split_tokens(artists, ["genres"]).withColumnRenamed("token", "value")
     sizes = copy_counts(artists).selectExpr("row_count AS raw", "copied_count AS duplicated")
     report = [
         _totals("rows", sizes),
         _missing(artists),
         _every_value(counts, ["type", "end_year"]),
-        _leading(counts, ["country"]),
-        _leading(count_by(genres, "value").withColumn("column_name", F.lit("genre")), ["genre"]),
+        _leading(counts, ["country", "genre"]),
     ]
     return {
         "report": union_all(report),

@@ -6,14 +6,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.operators.joins import lookup
 from tunemill.operators.ordered import OrderedGroups
 from tunemill.runtime import materialize
 from tunemill.sources.csv_records import CsvLayout
 from tunemill.sources.tables import CSV_QUOTING
 
-# The most file splits, of 16 bytes each, whose offsets are broadcast: 256 TB of 128 MB splits.
-_MAX_BROADCAST_SPLITS = 2_000_000
-
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -62,10 +60,6 @@ def _in_file_order(scan: DataFrame, line: str) -> DataFrame:
         F.count("line").alias("lines"), F.min("position").alias("start")
     )
     ordered = OrderedGroups.of(splits, [], ["file_path", "file_block_start"])
-    offsets = materialize(
-        ordered.running_total(F.col("lines")).selectExpr("split", "before - start AS shift")
-    )
-    if offsets.count() <= _MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    numbered = lines.join(offsets, "split")
+    shifts = ordered.running_total(F.col("lines")).selectExpr("split", "before - start AS shift")
+    numbered = lookup(lines, shifts, ["split"], ["position"])
     return numbered.selectExpr("position + shift AS line_id", "file_name", "line")

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.errors import SourceError
+from tunemill.folder import Folder
 from tunemill.runtime import scratch_folder
-from tunemill.sources.folder import Folder
 from tunemill.sources.tables import format_options
 
 log = logging.getLogger(__name__)

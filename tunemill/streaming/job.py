@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tunemill.operators.duplicates import last_per_key
 from tunemill.operators.joins import narrow_to
-from tunemill.runtime import scratch_folder
+from tunemill.runtime import on_one_machine, scratch_folder
 from tunemill.sources.stored import KeyedTable, StoredTable
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ class StreamJob(ABC):
         """Start the job under a trigger such as ``processingTime="1 minute"``."""
         writer = self._changes.writeStream.outputMode("update").foreachBatch(self._run_batch)
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _STARTING, _unless_set(self.spark, _STATE_ON_DISK):
+        with _STARTING, _unless_set(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
@@ -147,6 +147,14 @@ def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not on_one_machine(spark):
+        return _STATE_ON_DISK
+    # Each partition is a store that every batch opens and commits; one per core is enough here.
+    cores = spark.sparkContext.defaultParallelism
+    return _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself, for the duration of a block."""
