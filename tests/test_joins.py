@@ -55,6 +55,7 @@ def test_shares_go_to_the_large_tables_and_are_capped():
     assert joins.grid_shares([1000, 2, 0], rows_per_cell=100, max_cells=1000) == [32, 1, 1]
     assert joins.grid_shares([100, 100], rows_per_cell=700, max_cells=1000) == [4, 4]
     assert joins.grid_shares([10**12, 3], rows_per_cell=100, max_cells=64) == [64, 1]
+    assert joins.grid_shares([0, 10**6], rows_per_cell=100, max_cells=64) == [0, 1]
 
 
 def test_group_stats_leave_out_null_keys_and_small_groups(spark):
@@ -76,6 +77,6 @@ def test_a_lookup_table_is_broadcast_by_its_bytes_and_not_its_rows(spark, width,
     base = spark.range(200).selectExpr("id", "IF(id < 150, 0, id % 5) AS key")
     texts = spark.range(3).selectExpr("id AS key", f"repeat(string(id), {width}) AS text")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}):
-        assert joins.measure(texts)[1] is is_small
+        assert joins.LookupTable.of(texts, ["key"]).is_small is is_small
         found = joins.lookup(base, texts, ["key"], ["id"])
     assert rows_of(found) == rows_of(base.join(texts, "key", "left").select(found.columns))

@@ -1,16 +1,12 @@
 """Connected components of a graph of any size and diameter.
 
-Nodes are ranked by a hash, which keeps the number of passes logarithmic even on a chain whose
-names are sorted. The work has two phases:
-
-1. Linking. Each task replaces its share of the edges by one edge per node, to the best-ranked
-   node it can reach there. Edges are then shuffled by child, so a node with several parents
-   connects them in the next pass. A node has at most one parent per task, so no hub ever makes a
-   large partition. This ends when the edges form a forest.
-2. Jumping. Every node takes its parent's parent until all point to a root.
+This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
+merges into the lowest-hashed of itself and its neighbours. That removes a constant share of the
+nodes whatever the graph's shape, so the passes are few and each is cheaper than the last. Once the
+contracted graph is counted to fit one task, union-find saves the long tail of tiny passes, and its
+labels are carried back through the merges.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import lookup, with_group_stats
+from tunemill.operators.joins import LookupTable, lookup, with_group_stats
 from tunemill.runtime import materialize
 
 EDGES_PER_TASK_SETTING = "spark.tunemill.graph.edgesPerTask"
@@ -33,57 +29,63 @@ def connected_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     nodes that are no members. The result has one row per ``member``, with the lowest member of
     its group as ``group_label`` and the number of members as ``group_size``.
     """
-    roots = _jump_to_roots(_spanning_forest(edges.toDF("child", "parent")))
-    rooted = members.toDF("child").join(roots, "child", "left")
-    rooted = materialize(rooted.selectExpr("child AS member", "coalesce(parent, child) AS root"))
+    rooted = members.toDF("node").join(_roots(edges.toDF("a", "b")), "node", "left")
+    rooted = materialize(rooted.selectExpr("node AS member", "coalesce(root, node) AS root"))
     labelled = with_group_stats(rooted, ["root"], ["member"], F.min("member").alias("group_label"))
     return labelled.select("member", "group_label", "group_size")
 
 
-def _spanning_forest(edges: DataFrame) -> DataFrame:
-    setting = edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK))
-    edges = materialize(edges.where("child != parent").distinct())
-    edge_count, spread_by = edges.count(), ["child", "parent"]
-    while edge_count:
-        tasks = math.ceil(edge_count / int(setting))
-        edges = materialize(_link_within_tasks(edges.repartition(tasks, *spread_by)))
-        edge_count, children = edges.agg(F.count("*"), F.count_distinct("child")).first()
-        if edge_count == children:
-            break
-        spread_by = ["child"]
-    return edges
-
-
-def _link_within_tasks(edges: DataFrame) -> DataFrame:
-    """Union-find inside each task. A hash in front of each name makes text order the rank."""
-
+def _roots(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``root`` that exactly the nodes of its component share."""
+    limit = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
+    edges, merges = _simple_graph(edges), []
+    while not merges or edges.count() > limit:
+        leaders, edges = _contract(edges, seed=len(merges))
+        merges.append(leaders)
+
+    roots = _union_find(edges)
+    for leaders in reversed(merges):
+        followed = lookup(leaders, roots.toDF("leader", "root"), ["leader"], ["node"])
+        roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
+    return roots
+
+
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    """The edges without loops, repeats or direction, stored."""
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(ordered.distinct())
+
+
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with the ``leader`` that it merges into, and the edges between the leaders."""
+    ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS name)" for end in "ab")
+    choices = ends.groupBy("node").agg(
+        F.expr(f"min(least({ranked})).name AS leader"), F.count("*").alias("degree")
+    )
+    leaders = LookupTable.of(choices, ["node"])
+    contracted = (
+        leaders.attach_to(ends, ["a", "b"], base_rows="degree")
+        .groupBy("a", "b")
+        .agg(F.min("leader").alias("first"), F.max("leader").alias("second"))
+        .selectExpr("first AS a", "second AS b")
+    )
+    return leaders.rows.drop("degree"), _simple_graph(contracted)
+
+
+def _union_find(few_edges: DataFrame) -> DataFrame:
     # A nested function travels with the task, so executors need not have this package installed.
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.chunked_array([batch["ends"].flatten() for batch in batches], pa.string())
         names = ends.unique().sort()
         pairs = pc.index_in(ends, names).to_numpy().reshape(-1, 2)
-
-        nodes = np.arange(len(names))
-        root = nodes.copy()
+        root = np.arange(len(names))
         while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
             np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
             while (root != root[root]).any():
                 root = root[root]
             pairs = root[pairs]
-        children = nodes[root != nodes]
-        yield pa.record_batch({"child": names.take(children), "parent": names.take(root[children])})
-
-    ranked = ", ".join(f"lpad(hex(xxhash64({end})), 16, '0') || {end}" for end in edges.columns)
-    linked = edges.selectExpr(f"array({ranked}) AS ends").mapInArrow(link, edges.schema)
-    return linked.selectExpr(*(f"substr({end}, 17) AS {end}" for end in edges.columns))
-
-
-def _jump_to_roots(forest: DataFrame) -> DataFrame:
-    while True:
-        # Only nodes that have both a parent and children can shorten a path.
-        inner = forest.join(forest.selectExpr("parent AS child").distinct(), "child", "left_semi")
-        steps = materialize(inner.toDF("parent", "grandparent"))
-        if steps.isEmpty():
-            return forest
-        jumped = lookup(forest, steps, ["parent"], ["child"])
-        forest = materialize(jumped.selectExpr("child", "coalesce(grandparent, parent) AS parent"))
+        yield pa.record_batch({"node": names, "root": names.take(root)})
+
+    together = few_edges.selectExpr("array(a, b) AS ends").coalesce(1)
+    return together.mapInArrow(link, "node STRING, root STRING")

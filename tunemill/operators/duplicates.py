@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import columns_except
+from tunemill.functions.columns import columns_except, quoted, sql_text
 from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
 from tunemill.operators.joins import with_group_stats
 from tunemill.operators.ordered import OrderedGroups
@@ -114,8 +114,10 @@ def flag_repeated(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def conflicting_columns(df: DataFrame, key: str, order: str, *aggregates: Column) -> DataFrame:
     """One row per repeated key of a table without nulls, naming its ``differing_columns``."""
+    # Comparing hashes keeps long texts out of the shuffle.
     differing = [
-        F.when(F.min(name) != F.max(name), name) for name in columns_except(df, key, order)
+        F.expr(f"IF(min(xxhash64({quoted(c)})) < max(xxhash64({quoted(c)})), {sql_text(c)}, NULL)")
+        for c in columns_except(df, key, order)
     ]
     groups = df.groupBy(key).agg(
         F.count("*").alias("row_count"),

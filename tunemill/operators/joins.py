@@ -11,9 +11,11 @@ every combination of rows meets in exactly one cell, and the tables are joined o
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -58,15 +60,51 @@ def left_join(
     return _joined_columns(joined, base, sides)
 
 
+@dataclass(frozen=True)
+class LookupTable:
+    """A stored table with at most one row per key, and whether it is small enough to broadcast."""
+
+    rows: DataFrame
+    keys: list[str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> Self:
+        """Store the table and measure it, since estimates of an aggregate's size can be far off."""
+        varying = [
+            f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+            for field in table.schema
+            if not isinstance(field.dataType, NumericType)
+        ]
+        row_bytes = " + ".join([f"{_FIELD_BYTES * (len(table.columns) + 1)}L", *varying])
+        size = Observation()
+        rows = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+        return cls(rows, list(keys), size.get["bytes"] <= broadcast_limit(table.sparkSession))
+
+    def attach_to(
+        self, base: DataFrame, row_id: Sequence[str], base_rows: str | None = None
+    ) -> DataFrame:
+        """``left_join`` the base to this table.
+
+        If a column of the table gives each key's number of ``base_rows``, naming it saves a scan.
+        """
+        if self.is_small:
+            joined = base.join(F.broadcast(self.rows), self.keys, "left")
+            return _joined_columns(joined, base, [self.rows])
+        counted = self.rows if base_rows else base.groupBy(self.keys).count()
+        sizes = counted.select(*self.keys, F.array(base_rows or "count", F.lit(1)).alias("sizes"))
+        return left_join(base, [self.rows], self.keys, row_id, sizes)
+
+    def narrowed_to(self, batch: DataFrame) -> Self:
+        """The part that a batch may need, for looking up many small batches in a large table."""
+        return self if self.is_small else replace(self, rows=narrow_to(self.rows, batch, self.keys))
+
+
 def lookup(
     base: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]
 ) -> DataFrame:
     """``left_join`` to a table with at most one row per key, which is broadcast if it is small."""
-    stored, is_small = measure(table)
-    if is_small:
-        return _joined_columns(base.join(F.broadcast(stored), list(keys), "left"), base, [stored])
-    sizes = base.groupBy(*keys).agg(F.expr("array(count(*), 1) AS sizes"))
-    return left_join(base, [stored], keys, row_id, sizes)
+    return LookupTable.of(table, keys).attach_to(base, row_id)
 
 
 def with_group_stats(
@@ -82,11 +120,8 @@ def with_group_stats(
     of fewer than ``min_size`` rows, get nulls.
     """
     groups = df.groupBy(*keys).agg(F.count("*").alias("group_size"), *aggregates)
-    stats, is_small = measure(groups.where(F.col("group_size") >= min_size))
-    if is_small:
-        return _joined_columns(df.join(F.broadcast(stats), list(keys), "left"), df, [stats])
-    sizes = stats.select(*keys, F.expr("array(group_size, 1) AS sizes"))
-    return left_join(df, [stats], keys, row_id, sizes)
+    stats = LookupTable.of(groups.where(F.col("group_size") >= min_size), keys)
+    return stats.attach_to(df, row_id, base_rows="group_size")
 
 
 def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,19 +135,6 @@ def narrow_to(history: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return history.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
 
 
-def measure(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Store ``df``, and tell from its actual size whether the session allows broadcasting it."""
-    varying = [
-        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType)
-    ]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * (len(df.columns) + 1)}L", *varying])
-    size = Observation()
-    stored = materialize(df.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    return stored, size.get["bytes"] <= broadcast_limit(df.sparkSession)
-
-
 def key_sizes(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """One row per key with ``sizes``: its number of rows in the base, then in each side."""
     tables = [base, *(side.where(_all_present(keys)) for side in sides)]
@@ -127,8 +149,11 @@ def key_sizes(base: DataFrame, sides: Sequence[DataFrame], keys: Sequence[str])
 def grid_shares(sizes: Sequence[int], rows_per_cell: int, max_cells: int) -> list[int]:
     """How many positions each table's axis gets, for a key with these row counts.
 
-    Halving the table with the most rows per cell copies the fewest rows of the others.
+    Halving the table with the most rows per cell copies the fewest rows of the others. A key that
+    the base lacks gets no cells at all, which drops its rows before they are shuffled.
     """
+    if not sizes[0]:
+        return [0] + [1] * (len(sizes) - 1)
     shares = [1] * len(sizes)
     loads = [float(max(size, 1)) for size in sizes]
     while math.prod(loads) > rows_per_cell and math.prod(shares) < max_cells:
@@ -149,28 +174,19 @@ def _all_present(keys: Sequence[str]) -> str:
 
 
 def _heavy_keys(sizes: DataFrame, keys: list[str]) -> pa.Table:
-    """The keys whose rows or output exceed one cell, as ``_key``, ``_in_base`` and ``_shares``."""
-    spark = sizes.sparkSession
-    rows_per_cell = int(spark.conf.get(ROWS_PER_CELL_SETTING, str(DEFAULT_ROWS_PER_CELL)))
+    """Each ``_key`` whose rows or output exceed one cell, with its ``sizes``."""
     load = F.expr("aggregate(sizes, 1D, (product, size) -> product * greatest(size, 1))")
-    heavy = (
+    return (
         sizes.select(F.struct(*keys).alias("_key"), "sizes", load.alias("load"))
-        .where(F.col("load") > rows_per_cell)
+        .where(F.col("load") > _rows_per_cell(sizes.sparkSession))
         .orderBy(F.desc("load"))
         .limit(MAX_HEAVY_KEYS)
         .toArrow()
     )
-    counts = heavy["sizes"].to_pylist()
-    max_cells = _MAX_CELLS_PER_TASK * shuffle_partitions(spark)
-    return pa.table(
-        {
-            "_key": heavy["_key"],
-            "_in_base": [count[0] > 0 for count in counts],
-            "_shares": [
-                grid_shares(count, rows_per_cell, max_cells if count[0] else 1) for count in counts
-            ],
-        }
-    )
+
+
+def _rows_per_cell(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_CELL_SETTING, str(DEFAULT_ROWS_PER_CELL)))
 
 
 def _join_on_grid(
@@ -180,46 +196,51 @@ def _join_on_grid(
     row_id: Sequence[str],
     heavy: pa.Table,
 ) -> DataFrame:
-    grids = base.sparkSession.createDataFrame(heavy)
-    all_shares = heavy["_shares"].to_pylist()
-    joined = _place(base, keys, grids, 0, row_id)
+    spark = base.sparkSession
+    limits = _rows_per_cell(spark), _MAX_CELLS_PER_TASK * shuffle_partitions(spark)
+    grids = [grid_shares(sizes, *limits) for sizes in heavy["sizes"].to_pylist()]
+
+    joined = _place(base, keys, row_id, _axis(spark, heavy, grids, 0))
     for axis, side in enumerate(sides, start=1):
-        if any(shares[axis] > 1 for shares in all_shares):
+        if any(shares[axis] > 1 for shares in grids):
             # Side rows may be exact copies, which only a serial number can spread. Storing the
             # numbers makes a retried task send each row to the same cell as before.
-            side = materialize(side.withColumn("_serial", F.monotonically_increasing_id()))
+            numbered = materialize(side.withColumn("_serial", F.monotonically_increasing_id()))
         else:
-            side = side.withColumn("_serial", F.lit(0))
-        placed = _place(side, keys, grids, axis, ["_serial"]).drop("_shares")
+            numbered = side.withColumn("_serial", F.lit(0))
+        placed = _place(numbered, keys, ["_serial"], _axis(spark, heavy, grids, axis))
         # A key whose side is split has matches, so an empty position must not yield a null row.
         joined = (
-            joined.join(placed.hint("merge"), [*keys, "_cell"], "left")
+            joined.join(placed.drop("_shares").hint("merge"), [*keys, "_cell"], "left")
             .where(f"_serial IS NOT NULL OR coalesce(_shares[{axis}], 1) = 1")
             .drop("_serial")
         )
     return joined
 
 
-def _place(
-    table: DataFrame, keys: list[str], grids: DataFrame, axis: int, row_id: Sequence[str]
-) -> DataFrame:
-    """Send each row to its cells. An ordinary key has the single cell 0."""
-
-    def cells_of(axes: str) -> Column:
-        return F.expr(f"coalesce(aggregate({axes}, 1L, (cells, share) -> cells * share), 1)")
+def _axis(spark: SparkSession, heavy: pa.Table, grids: list[list[int]], axis: int) -> DataFrame:
+    """For each heavy key, the positions on one axis and the cells on the axes before and after."""
+    columns = {
+        "_key": heavy["_key"],
+        "_shares": grids,
+        "_before": [math.prod(shares[:axis]) for shares in grids],
+        "_positions": [shares[axis] for shares in grids],
+        "_after": [math.prod(shares[axis + 1 :]) for shares in grids],
+    }
+    return spark.createDataFrame(pa.table(columns))
 
-    earlier = cells_of(f"slice(_shares, 1, {axis})")
-    own = cells_of(f"slice(_shares, {axis + 1}, 1)")
-    later = cells_of(f"slice(_shares, {axis + 2}, size(_shares))")
-    position, copy = F.pmod(F.xxhash64(*row_id), own), F.col("_copy")
-    # Cells are numbered in mixed radix, with the earliest axis as the lowest digit.
-    cell = copy % earlier + earlier * (position + own * F.floor(copy / earlier))
 
+def _place(table: DataFrame, keys: list[str], row_id: Sequence[str], axis: DataFrame) -> DataFrame:
+    """Send each row to its cells. An ordinary key has the single cell 0."""
+    # Cells are numbered in mixed radix, with the first axis as the lowest digit.
+    cell = "_copy % _before + _before * (_position + _positions * (_copy div _before))"
     placed = (
-        table.join(F.broadcast(grids), F.struct(*keys) == F.col("_key"), "left")
-        .where("_in_base IS NOT FALSE")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), earlier * later - 1)))
-        .select(*table.columns, "_shares", cell.alias("_cell"))
+        table.join(F.broadcast(axis), F.struct(*keys) == F.col("_key"), "left")
+        .fillna(1, ["_before", "_positions", "_after"])
+        .where("_before > 0")
+        .withColumn("_position", F.pmod(F.xxhash64(*row_id), "_positions"))
+        .withColumn("_copy", F.expr("explode(sequence(0, _before * _after - 1))"))
+        .selectExpr(*map(quoted, table.columns), "_shares", f"{cell} AS _cell")
     )
     # A fixed count keeps adaptive execution from merging cells that are small only on input.
     return placed.repartition(shuffle_partitions(table.sparkSession), *keys, "_cell")

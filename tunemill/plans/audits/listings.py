@@ -19,12 +19,13 @@ def row_fates(tracks: DataFrame) -> DataFrame:
     """
     distinct = drop_copies(abridge(complete_rows(tracks), ROW_NO, "track_id", "popularity"), ROW_NO)
     counted = materialize(distinct.selectExpr(ROW_NO, "lower(track_id) AS track", "popularity"))
-    grouped = with_group_stats(
-        counted,
-        ["track"],
-        [ROW_NO],
-        F.min(ROW_NO).alias("first_row"),
-        popularity_band(F.avg("popularity")).alias("band"),
+    totals = F.min(ROW_NO).alias("first_row"), F.avg("popularity").alias("mean")
+    # Most tracks have a single row, which needs no lookup to know its totals.
+    grouped = with_group_stats(counted, ["track"], [ROW_NO], *totals, min_size=2).select(
+        ROW_NO,
+        "track",
+        F.coalesce("first_row", ROW_NO).alias("first_row"),
+        popularity_band(F.coalesce("mean", "popularity")).alias("band"),
     )
     fate = (
         F.when(~F.col("complete"), "incomplete")

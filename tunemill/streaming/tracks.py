@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tunemill.functions.text import strip
 from tunemill.operators.duplicates import abridge
 from tunemill.operators.gaps import complete_rows
-from tunemill.operators.joins import lookup, narrow_to
+from tunemill.operators.joins import LookupTable
 from tunemill.operators.reshape import tally
 from tunemill.plans.analytics.awards import award_records
 from tunemill.plans.etl.clean import clean_awards, popularity_band
-from tunemill.runtime import materialize
 from tunemill.sources.datasets import ROW_NO
 from tunemill.sources.stored import StoredTable
 from tunemill.streaming.job import AppendSink, StreamJob, UpsertSink, first_arrivals, lacks_batch
@@ -62,13 +61,13 @@ class AwardMatches(StreamJob):
             strip(F.lower("artists")).alias("artist_key"),
         )
         super().__init__(listings, folder)
-        self._records = materialize(award_records(clean_awards(awards)).drop("first_year"))
+        records = award_records(clean_awards(awards)).drop("first_year")
+        self._records = LookupTable.of(records, ["artist_key"])
         self._matches = AppendSink(self.spark, f"{self.folder}/matches")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Look up the batch's artists and append the enriched rows."""
-        records = narrow_to(self._records, batch, ["artist_key"])
-        matched = lookup(batch, records, ["artist_key"], [ROW_NO])
+        matched = self._records.narrowed_to(batch).attach_to(batch, [ROW_NO])
         self._matches.write(matched.fillna(0, ["nominations", "wins"]), batch_id)
 
     def result(self) -> DataFrame:
