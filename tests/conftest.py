@@ -15,11 +15,13 @@ from tunemill.session import local_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    out_of_the_way = {
+    test_settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
         "spark.sql.warehouse.dir": str(folder),
     }
-    session = local_session(cores=4, settings=out_of_the_way)
+    session = local_session(settings=test_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -56,7 +56,9 @@ def add_file(folder: Path | str, dataset: Dataset, rows: Sequence[Mapping[str, A
     target = Path(dataset.path(str(folder)))
     target.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(dataset.schema))
-    pq.write_table(table, target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    # Spark ignores names with a leading underscore, so a running stream never sees half a file.
+    pq.write_table(table, target / "_incoming")
+    (target / "_incoming").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

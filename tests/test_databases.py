@@ -1,5 +1,7 @@
 """Catalog tables, and JDBC tables in an embedded Derby database that only this process sees."""
 
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -35,6 +37,20 @@ def test_the_password_is_not_shown(database):
     assert database.password not in repr(JdbcTable(database, "awards"))
 
 
+@pytest.mark.parametrize("present", [True, False])
+def test_a_postgresql_database_is_created_from_the_maintenance_one(spark, monkeypatch, present):
+    # The address and login are made up, and a stand-in takes the place of the server.
+    connect = MagicMock()
+    server = connect.return_value.__enter__.return_value
+    server.prepareStatement().executeQuery().next.return_value = present
+    monkeypatch.setattr(JdbcDatabase, "connect", connect)
+    url = "jdbc:postgresql://db.invalid:5432/myMusic?ssl=true"
+    JdbcDatabase(spark, url, "app", "made-up").create_if_absent()
+    connect.assert_called_once_with("jdbc:postgresql://db.invalid:5432/postgres?ssl=true")
+    executed = [call.args[0] for call in server.createStatement().execute.call_args_list]
+    assert executed == ([] if present else ['CREATE DATABASE "myMusic"'])
+
+
 def test_seeding_creates_the_database_and_can_be_repeated(spark, database, awkward_dir, caplog):
     caplog.set_level("INFO", "tunemill")
     table, rejects = JdbcTable(database, "seededAwards"), scratch_output(spark, "rejects")

@@ -3,9 +3,10 @@
 import pytest
 
 from tests.builders import Given, frame, lookup_reply, track, track_record
-from tests.support import assert_matches_statement, rows_of
+from tests.support import add_file, assert_matches_statement, rows_of
 from tunemill.folder import Folder
 from tunemill.plans.incremental.artists import ArtistStore
+from tunemill.plans.incremental.queries import upsert_artists
 from tunemill.plans.incremental.tracks import TrackStore
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_EXTRACTS, TRACK_CSV, TRACKS
 from tunemill.sources.stored import KeyedTable
@@ -47,6 +48,14 @@ def test_a_stopped_delivery_resumes_with_other_cuts(spark, awkward_dir, tmp_path
         assert_matches_statement(resumed.read(), "merge_track_deliveries", awkward_dir)
 
 
+def test_a_kept_artist_table_gathers_the_replies_of_several_days(spark, tmp_path):
+    for day, artist_id in enumerate("ab"):
+        add_file(tmp_path / artist_id, ARTIST_EXTRACTS, [])
+        add_file(tmp_path / artist_id, ARTIST_DETAILS, [lookup_reply(day, artist_id)])
+        table = upsert_artists(spark, f"{tmp_path}/{artist_id}", folder=f"{tmp_path}/store")
+    assert rows_of(table.select("artist_id")) == [("a",), ("b",)]
+
+
 def test_repeated_stale_and_stopped_updates_change_nothing(spark, tmp_path, monkeypatch):
     extracts = [{"row_no": i, "artist_id": id_, "name": "Old"} for i, id_ in enumerate("AB")]
     fresh = [lookup_reply(5, "a", minute=9, name="New"), lookup_reply(6, "c", name="New")]

@@ -98,9 +98,9 @@ def test_clusters_are_settled_and_near_the_best_of_ten(spark, sample_dir):
     assert cost <= 1.1 * min(converged_cost(points, seed) for seed in range(10))
 
 
-@pytest.mark.parametrize("points", [0, 1, 3, 8])
-def test_every_rare_point_gets_a_cluster_while_there_are_enough(spark, points):
-    tempos = [10.0**power for power in range(points)] + [1.0] * (300 if points else 0)
+@pytest.mark.parametrize(("points", "copies"), [(0, 0), (1, 0), (1, 300), (3, 300), (8, 300)])
+def test_every_rare_point_gets_a_cluster_while_there_are_enough(spark, points, copies):
+    tempos = [10.0**power for power in range(points)] + [1.0] * copies
     tracks = frame(spark, TRACKS, [track(i, str(i), tempo=t) for i, t in enumerate(tempos)])
     pairs = {(tempos[int(name)], number) for name, number in rows_of(sound.sound_clusters(tracks))}
     assert sorted(number for _, number in pairs) == list(range(points))

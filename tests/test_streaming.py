@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_data import awkward_rows
-from tests.builders import lookup_reply, page_reply
+from tests.builders import NOON, lookup_reply, page_reply
 from tests.support import add_file, assert_matches_statement, rows_of
 from tunemill.folder import Folder
 from tunemill.registry import QUERIES
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, TRACKS
+from tunemill.streaming.crawl import CrawlHealth
 from tunemill.streaming.queries import stream_overdue_lookups
 
 
@@ -34,6 +35,21 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkey
     assert_matches_statement(QUERIES[name](spark, data_dir, folder=folder), name, data_dir)
 
 
+def test_a_running_job_corrects_a_window_when_a_row_arrives_days_late(spark, tmp_path):
+    data_dir, first = f"{tmp_path}/data", lookup_reply(0, "a")
+    add_file(data_dir, ARTIST_DETAILS, [first, lookup_reply(1, "b", minute=9 * 24 * 60)])
+    job = CrawlHealth(ARTIST_DETAILS.stream(spark, data_dir), f"{tmp_path}/job")
+    query = job.start(processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result().orderBy("window_start").limit(1)) == [(NOON, 1, 1, 0, 0, 0)]
+        add_file(data_dir, ARTIST_DETAILS, [first, lookup_reply(2, "c", 4.99) | {"status": 503}])
+        query.processAllAvailable()
+        assert rows_of(job.result().orderBy("window_start").limit(1)) == [(NOON, 2, 1, 0, 1, 0)]
+    finally:
+        query.stop()
+
+
 def test_lookups_serve_from_the_listing_to_one_hour_later_whenever_they_arrive(spark, tmp_path):
     data_dir, instant = f"{tmp_path}/data", 1 / 60_000_000
 

@@ -27,7 +27,9 @@ def assign_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int =
 
 def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(F.col("_point")).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(vectors)
+    # The block solver fails when there are fewer than k different points.
+    estimator = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
+    model = estimator.fit(vectors)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     if sum(size > 0 for size in model.summary.clusterSizes) == k:
         return centres

@@ -26,6 +26,10 @@ class ArtistStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(StoredTable(spark, folder), _latest_records)
 
+    def exists(self) -> bool:
+        """Whether the table has been started."""
+        return self._table.stored.exists()
+
     def start(self, extracts: DataFrame) -> None:
         """Replace the table with the first named row of each id in the flat extracts."""
         firsts = first_per_key(_by_lower_id(extracts), ["artist_id"], [ROW_NO])

@@ -1,4 +1,7 @@
-"""The incremental jobs, run on a data folder and returned as read back."""
+"""The incremental jobs, run on a data folder and returned as read back.
+
+Name a ``folder`` to keep a stored table; later calls then merge into it instead of starting anew.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,25 +12,29 @@ from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_EXTRACTS, TRACK_CSV
 from tunemill.sources.stored import scratch_output
 
 
-def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_artists(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """The artist table after fresh lookups have overwritten the older extracts.
 
     One row per lower-cased id; ``outcome`` says whether it was kept, updated or inserted.
     """
-    store = ArtistStore(spark, scratch_folder(spark, "artist-store"))
-    store.start(ARTIST_EXTRACTS.read(spark, data_dir))
+    store = ArtistStore(spark, folder or scratch_folder(spark, "artist-store"))
+    if not store.exists():
+        store.start(ARTIST_EXTRACTS.read(spark, data_dir))
     store.upsert(ARTIST_DETAILS.read(spark, data_dir))
     return store.read()
 
 
-def merge_track_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_track_deliveries(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, delivery: str | None = None
+) -> DataFrame:
     """The cleaned tracks after the CSV deliveries have been merged in, without cleaning all again.
 
-    The result is that of cleaning the listing and the delivered rows together.
+    The result is that of cleaning the listing and the delivered rows together. Each further
+    ``delivery`` to the same folder needs a name of its own; a known name resumes that delivery.
     """
-    store = TrackStore(spark, scratch_folder(spark, "track-store"))
+    store = TrackStore(spark, folder or scratch_folder(spark, "track-store"))
     store.merge(TRACKS.name, TRACKS.read(spark, data_dir))
-    store.merge_delivery(TRACK_CSV.name, TRACK_CSV.source(spark, data_dir))
+    store.merge_delivery(delivery or TRACK_CSV.name, TRACK_CSV.source(spark, data_dir))
     return store.read()
 
 
