@@ -61,7 +61,7 @@ def test_seed_and_refresh_from_plain_files(spark, tmp_path):
         for name, reply in (("p", page_reply(0, "a")), ("d", lookup_reply(0, "a", country="SE")))
     )
     seed = f"seed --records csv:{awards} --table table:shop.awards --out {tmp_path}/out"
-    refresh = f"""refresh --tracks lines:{tracks} --awards table:shop.awards --run-id first
+    refresh = f"""refresh --tracks csv:{tracks} --awards table:shop.awards --run-id first
         --artist-pages json:{pages} --artist-details json:{details}
         --table table:shop.enriched --out {tmp_path}/out"""
     assert cli.main(seed.split()) == 0

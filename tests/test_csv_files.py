@@ -1,5 +1,8 @@
 """Plain CSV files as deliveries. The damaged records are made up for the tests."""
 
+import csv
+import random
+
 import pytest
 
 from tests.support import rows_of, settings
@@ -9,36 +12,46 @@ from tunemill.sources.csv_records import CsvLayout, load_records
 from tunemill.sources.datasets import BIGINT, TEXT, schema_of
 from tunemill.sources.stored import scratch_output
 
-LAYOUT = CsvLayout("play", schema_of(name=TEXT, plays=BIGINT), unnamed=1)
+LAYOUT = CsvLayout("play", schema_of(name=TEXT, plays=BIGINT, note=TEXT))
 
 
-def load(spark, folder, **options):
+def load(spark, folder):
+    """The good rows and the verdicts on the bad ones, both in line order."""
     rows, rejects = scratch_output(spark, "rows"), scratch_output(spark, "rejects")
-    load_records(CsvFiles(spark, str(folder), LAYOUT, **options).read(), LAYOUT, rows, rejects)
-    return sorted(rows_of(rows.read())), rows_of(rejects.read().select("line_id", "verdict"))
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_may_span_lines_and_are_numbered_across_files(spark, tmp_path, line_end):
-    files = {
-        "b.csv": [",name,plays", "0,NA,3", "1,short", "2,long,1,2", "3,x,many"],
-        "a.csv": [",name,plays", '0,"two\nlines, ""quoted""",1', "1, back\\slash ,"],
-    }
-    for name, records in files.items():
-        (tmp_path / name).write_bytes(line_end.join([*records, ""]).encode())
+    load_records(CsvFiles(spark, str(folder), LAYOUT).read(), LAYOUT, rows, rejects)
+    verdicts = rejects.read().select("line_id", "verdict")
+    return sorted(rows_of(rows.read())), sorted(rows_of(verdicts))
+
+
+def test_damage_costs_only_its_own_record_and_lines_are_counted_across_files(spark, tmp_path):
+    first = ['x,1,"unclosed', "NA,2, back\\slash ", '"two', 'lines",3,', 'x,4,"unclosed again']
+    second = ['would close",5,', "short,6", "x,many,"]
+    (tmp_path / "b.csv").write_bytes("\n".join([LAYOUT.header, *second]).encode())
+    (tmp_path / "a.csv").write_bytes("\r\n".join([LAYOUT.header, *first, ""]).encode("utf-8-sig"))
     good, bad = load(spark, tmp_path)
-    assert good == [(1, 'two\nlines, "quoted"', 1), (2, " back\\slash ", None), (4, None, 3)]
-    assert bad == [(5, "bad_shape"), (6, "bad_shape"), (7, "bad_type")]
+    assert good == [(2, None, 2, " back\\slash "), (3, "two\r\nlines", 3, None)]
+    assert bad == [*((line_id, "bad_shape") for line_id in (1, 5, 7, 8)), (9, "bad_type")]
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_file_of_single_lines_is_split_and_keeps_its_order(spark, tmp_path):
-    lines = [f"0,name,{number}" for number in range(3000)] + ['0,stray"quote,1']
-    (tmp_path / "large.csv").write_text("\n".join(lines))
+def test_a_file_may_be_split_in_the_middle_of_any_record(spark, tmp_path):
+    generator = random.Random(4)
+
+    def text():
+        return "".join(generator.choices('é,"\n\r', k=generator.randint(1, 5)))
+
+    rows = [(text(), number, text()) for number in range(3000)] + [("\n", 0, "\n")] * 200
+    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([LAYOUT.fields.names, *rows])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        good, bad = load(spark, tmp_path, multi_line=False)
-    assert good == [(number, "name", number) for number in range(3000)]
-    assert bad == [(3000, "bad_shape")]
+        good, bad = load(spark, tmp_path)
+    assert ([row[1:] for row in good], bad) == (rows, [])
+
+
+def test_a_file_with_its_columns_in_another_order_fails(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("note,plays,name\na,1,b\n")
+    with pytest.raises(SourceError, match="swapped.csv starts with 'note,plays,name'"):
+        load(spark, tmp_path)
 
 
 def test_an_empty_file_fails(spark, tmp_path):

@@ -2,8 +2,7 @@
 
 A LOCATION is one of:
   PATH                 Parquet files, or a Parquet output in that folder
-  csv:PATH             CSV files whose quoted fields may hold line breaks
-  lines:PATH           CSV files with one record per line, which can be split
+  csv:PATH             CSV files, each starting with its header
   json:PATH            JSON files with one row per line
   table:DATABASE.NAME  a table in Spark's catalog
   jdbc:DATABASE.NAME   a table in the database of the spark.tunemill.database.DATABASE.* settings

@@ -7,11 +7,12 @@ numbers, ``1d`` and ``yes``. Validating deliveries needs the opposite.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import quoted
+from tunemill.functions.columns import ColumnOrName, as_column, quoted
 from tunemill.functions.missing import unmarked_sql
 
 # Possessive quantifiers keep matching linear in time and flat on the stack for any field length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
 
 # The notation that a field must have to be read as each type.
 _NOTATIONS = {
@@ -32,17 +33,36 @@ def record_fields(name: str, field_count: int) -> Column:
     plain = " AND ".join(f"NOT contains({line}, '{mark}')" for mark in ('"', r"\r", r"\n"))
     fields = f"""
         CASE WHEN {plain} THEN
-                 IF(octet_length({line}) - octet_length(replace({line}, ',')) = {field_count - 1},
-                    split({line}, ','), NULL)
+                 IF({_count_sql(line, ",")} = {field_count - 1}, split({line}, ','), NULL)
              WHEN rlike({line}, r'{record}') THEN
                  transform(regexp_extract_all({line} || ',', r'({_FIELD}),', 1), f -> {unquoted})
         END"""
     return F.expr(f"transform({fields}, f -> {unmarked_sql('f')})")
 
 
+def has_odd_quotes(name: str) -> Column:
+    """Whether the named column holds an odd number of quotes, as no whole record does."""
+    quotes = _count_sql(quoted(name), '"')
+    return F.expr(f"{quotes} % 2 = 1")
+
+
+def opens_quote(line: ColumnOrName) -> Column:
+    """Whether the line is the start of a well-formed record that breaks off in a quoted field."""
+    return as_column(line).rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_quote(line: ColumnOrName) -> Column:
+    """Whether the line is the rest of a quoted field and then of a well-formed record."""
+    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def typed_sql(text: str, data_type: str) -> str:
     """A text expression read as string, bigint, double or boolean; null where it does not fit."""
     if data_type == "string":
         return text
     fits = rf"rlike({text}, r'\A{_NOTATIONS[data_type]}\z')"
     return f"CASE WHEN {fits} THEN try_cast({text} AS {data_type}) END"
+
+
+def _count_sql(text: str, mark: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))"

@@ -1,4 +1,9 @@
-"""Plain CSV files as a delivery of records, numbered in file order."""
+"""Plain CSV files as a delivery of records, numbered in file order.
+
+Once a quoted field may hold a line break, Spark's CSV reader needs a single task for each file.
+Here files are read as lines, which split anywhere, and the few records that span several lines are
+put together afterwards. Validation then sees each record exactly as it was delivered.
+"""
 
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -6,60 +11,96 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.errors import SourceError
+from tunemill.functions.csv_text import closes_quote, has_odd_quotes, opens_quote
 from tunemill.operators.joins import lookup
 from tunemill.operators.ordered import OrderedGroups
 from tunemill.runtime import materialize
 from tunemill.sources.csv_records import CsvLayout
-from tunemill.sources.tables import CSV_QUOTING
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A CSV file, folder or glob, read as rows of ``line_id``, ``file_name`` and ``line``.
-
-    With ``multi_line`` a quoted field may hold line breaks. Spark's reader then finds the records;
-    it forgives stray quotes and needs one task per file. Without it each line is a record, large
-    files are split, and validation sees exactly the delivered text.
-    """
+    """A CSV file, folder or glob, read as rows of ``line_id``, ``file_name`` and ``line``."""
 
     spark: SparkSession = field(repr=False)
     path: str
     layout: CsvLayout = field(repr=False)
-    multi_line: bool = True
 
     def read(self) -> DataFrame:
-        """All records, headers included. ``line_id`` counts through the files in name order."""
+        """All records, headers included. ``line_id`` counts lines through the files in name order.
+
+        A file that does not start with the layout's header fails, as its fields could be others.
+        """
         return self._records
 
     @cached_property
     def _records(self) -> DataFrame:
-        if not self.multi_line:
-            return _in_file_order(self.spark.read.text(self.path), "value")
-        fields = [f"field_{index}" for index in range(self.layout.field_count)]
-        records = self.spark.read.options(
-            **CSV_QUOTING, multiLine=True, columnNameOfCorruptRecord="misshapen"
-        ).csv(self.path, schema=", ".join(f"{name} STRING" for name in [*fields, "misshapen"]))
-        requoted = r"""IF(f RLIKE '[,"\r\n]', '"' || replace(f, '"', '""') || '"', f)"""
-        rebuilt = f"array_join(transform(array({', '.join(fields)}), f -> {requoted}), ',', '')"
-        return _in_file_order(records, f"coalesce(misshapen, {rebuilt})")
+        lines = self._numbered_lines()
+        marked = lookup(lines, _lines_of_long_records(lines), ["line_id"], ["line_id"])
+        text = "array_join(array_sort(collect_list(struct(line_id, line))).line, '\\n') AS line"
+        joined = (
+            marked.where("first_line_id IS NOT NULL")
+            .groupBy(F.col("first_line_id").alias("line_id"), "file_name")
+            .agg(F.expr(text))
+        )
+        records = marked.where("first_line_id IS NULL").select(joined.columns).union(joined)
+        return records.withColumn("line", F.rtrim("line", F.lit("\r")))
+
+    def _numbered_lines(self) -> DataFrame:
+        """Number the lines without sorting them: count each split of a file, then offset it."""
+        scan = self.spark.read.text(self.path, lineSep="\n").selectExpr(
+            "value AS line",
+            "_metadata.file_name",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+            "monotonically_increasing_id() AS position",
+        )
+        # A second scan could split the files differently, if executors have come or gone since.
+        lines = materialize(scan)
+        splits = lines.groupBy("file_path", "file_block_start", "split").agg(
+            F.count("*").alias("lines"), F.min("position").alias("start")
+        )
+        ordered = OrderedGroups.of(splits, [], ["file_path", "file_block_start"])
+        offsets = ordered.running_total(F.col("lines")).select("split", "start", "before")
+        placed = lookup(lines, offsets, ["split"], ["position"])
+        self._check_headers(placed.where("file_block_start = 0 AND position = start"))
+        line_id = "before + position - start AS line_id"
+        return placed.selectExpr(line_id, "file_path", "file_name", "line")
 
+    def _check_headers(self, first_lines: DataFrame) -> None:
+        strangers = first_lines.where(F.rtrim("line", F.lit("\r")) != self.layout.header)
+        if stranger := strangers.orderBy("file_path").first():
+            raise SourceError(
+                f"{stranger.file_path} starts with {stranger.line!r}"
+                f" instead of {self.layout.header!r}"
+            )
 
-def _in_file_order(scan: DataFrame, line: str) -> DataFrame:
-    """Number the rows of a file scan without sorting them: count each split, then offset it."""
-    lines = scan.selectExpr(
-        f"{line} AS line",
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        "monotonically_increasing_id() AS position",
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` of a record that spans several lines, with the record's ``first_line_id``.
+
+    Such a record runs from one line with an odd number of quotes to the next. The first must open
+    a field and the second close it; an unclosed quote thus costs one record and not all after it.
+    """
+    odd = lines.where(has_odd_quotes("line")).select(
+        "file_path",
+        "line_id",
+        opens_quote("line").alias("opens"),
+        closes_quote("line").alias("closes"),
+    )
+    in_order = OrderedGroups.of(odd, ["file_path"], ["line_id"])
+    pairs_up = F.expr("(opens AND next.closes) IS TRUE")
+    candidates = (
+        in_order.with_next("next", F.struct("line_id", "closes"))
+        .running_total((~pairs_up).cast("int"))
+        .where(pairs_up)
+        .selectExpr("file_path", "before AS chain", "line_id", "next.line_id AS last_line_id")
     )
-    # A second scan could split the files differently, if executors have come or gone since.
-    lines = materialize(lines)
-    splits = lines.groupBy("file_path", "file_block_start", "split").agg(
-        F.count("line").alias("lines"), F.min("position").alias("start")
+    # A closing line can look like an opening one. In a chain of such pairs every other one is real.
+    chains = OrderedGroups.of(candidates, ["file_path", "chain"], ["line_id"])
+    records = chains.running_total(F.lit(1)).where("before % 2 = 0")
+    return records.selectExpr(
+        "line_id AS first_line_id", "explode(sequence(line_id, last_line_id)) AS line_id"
     )
-    ordered = OrderedGroups.of(splits, [], ["file_path", "file_block_start"])
-    shifts = ordered.running_total(F.col("lines")).selectExpr("split", "before - start AS shift")
-    numbered = lookup(lines, shifts, ["split"], ["position"])
-    return numbered.selectExpr("position + shift AS line_id", "file_name", "line")

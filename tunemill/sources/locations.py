@@ -20,10 +20,10 @@ def source_at(
     """
     kind, _, address = location.partition(":")
     match kind:
-        case "csv" | "lines":
+        case "csv":
             if layout is None:
                 raise SettingsError(f"Only deliveries of records can be CSV files: {location}")
-            return CsvFiles(spark, address, layout, multi_line=kind == "csv")
+            return CsvFiles(spark, address, layout)
         case "json":
             return Files(spark, address, "json")
         case "table":

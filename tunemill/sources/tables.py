@@ -14,14 +14,12 @@ from tunemill.functions.columns import quoted
 
 # Standard CSV, written and read without loss. Spark's defaults would escape with backslashes,
 # trim white space, rewrite line breaks inside quotes and cut times to milliseconds.
-CSV_QUOTING = {
+_CSV_OPTIONS = {
+    "header": "true",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-}
-_CSV_OUTPUT = CSV_QUOTING | {
-    "header": "true",
     "multiLine": "true",
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -59,7 +57,7 @@ class Files:
 
 def format_options(file_format: str) -> dict[str, str]:
     """The options under which this library writes and reads back a file format."""
-    return _CSV_OUTPUT if file_format == "csv" else {}
+    return _CSV_OPTIONS if file_format == "csv" else {}
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
