@@ -6,10 +6,12 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_data import awkward_rows
 from tests.builders import NOON, lookup_reply, page_reply
 from tests.support import add_file, assert_matches_statement, rows_of
+from tunemill.errors import PublishError, SourceError
 from tunemill.folder import Folder
 from tunemill.registry import QUERIES
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, TRACKS
 from tunemill.streaming.crawl import CrawlHealth
+from tunemill.streaming.job import AppendSink
 from tunemill.streaming.queries import stream_overdue_lookups
 
 
@@ -68,3 +70,15 @@ def test_lookups_serve_from_the_listing_to_one_hour_later_whenever_they_arrive(s
     replies = [lookup_reply(i, name, minutes[name]) for i, name in enumerate(minutes, start=1)]
     add_file(data_dir, ARTIST_DETAILS, replies)
     assert overdue() == ["early", "late"]
+
+
+def test_an_absent_stream_source_fails_at_once(spark, tmp_path):
+    with pytest.raises(SourceError, match="Cannot stream tracks"):
+        TRACKS.stream(spark, str(tmp_path))
+
+
+def test_a_job_that_lost_its_checkpoint_does_not_skip_batches_silently(spark, tmp_path):
+    sink = AppendSink(spark, str(tmp_path))
+    sink.write(spark.range(1), batch_id=3)
+    with pytest.raises(PublishError, match="holds batch 3"):
+        sink.write(spark.range(1), batch_id=0)

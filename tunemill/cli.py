@@ -84,9 +84,11 @@ def _session() -> SparkSession:
 
 
 def _list(_: argparse.Namespace) -> None:
+    entries = []
     for name, query in QUERIES.items():
         options = "".join(f" [{key}=]" for key in _parameters(name))
-        print(f"{name}{options}\n    {inspect.getdoc(query).splitlines()[0]}")
+        entries.append(f"{name}{options}\n    {inspect.getdoc(query).splitlines()[0]}\n")
+    sys.stdout.write("".join(entries))
 
 
 def _query(args: argparse.Namespace) -> None:

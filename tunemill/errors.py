@@ -18,7 +18,7 @@ class BadDataError(TunemillError):
 
 
 class PublishError(TunemillError):
-    """A target did not receive exactly the rows that were sent to it."""
+    """A target cannot be given exactly the rows that are meant for it."""
 
 
 class StageError(TunemillError):

@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tunemill.errors import SourceError
+from tunemill.folder import Folder
 from tunemill.sources.tables import Files
 
 TEXT, BIGINT, DOUBLE, BOOLEAN = StringType(), LongType(), DoubleType(), BooleanType()
@@ -55,6 +57,9 @@ class Dataset:
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The dataset's files as they arrive, in batches of bounded size."""
+        # A stream over a mistyped path would wait for ever instead of failing.
+        if not Folder(spark, data_dir).has(f"{self.name}.parquet"):
+            raise SourceError(f"Cannot stream {self.name}: {self.path(data_dir)} is absent.")
         batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_size)
         # A file stream rejects the path of a single file, but accepts a glob that matches one.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tunemill.errors import PublishError
 from tunemill.operators.duplicates import last_per_key
 from tunemill.operators.joins import narrow_to
 from tunemill.runtime import on_one_machine, scratch_folder
@@ -126,8 +127,11 @@ class UpsertSink:
 
 
 def lacks_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether the table has yet to receive this batch."""
-    return table.note("batch_id", -1) < batch_id
+    """Whether the table has yet to receive this batch. Only its last batch can come again."""
+    last = table.note("batch_id", -1)
+    if batch_id < last:
+        raise PublishError(f"{table.path} holds batch {last}, which the checkpoint does not know.")
+    return batch_id > last
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
