@@ -13,20 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tunemill.operators.components import EDGES_PER_TASK_SETTING
 from tunemill.operators.joins import ROWS_PER_CELL_SETTING
-from tunemill.sources import datasets
 from tunemill.sources.datasets import BATCH_SIZE_SETTING, Dataset
 from tunemill.statements import statement
 
-DATASETS = [value for value in vars(datasets).values() if isinstance(value, Dataset)]
-
-# Makes a few hundred rows take the paths that large data takes: split keys, many slices, several
-# graph passes, one stream batch per file and shuffled joins. The time zone skips the hour from
-# 02:00 on 9 March 2025.
+# Makes a few hundred rows take the paths that large data takes: split keys, many slices, one stream
+# batch per file and shuffled joins. The time zone skips the hour from 02:00 on 9 March 2025.
 AS_IF_LARGE = {
     ROWS_PER_CELL_SETTING: "12",
-    EDGES_PER_TASK_SETTING: "25",
     BATCH_SIZE_SETTING: "1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,11 +64,10 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """Run DuckDB SQL over the datasets that a data folder holds."""
     with duckdb.connect() as connection:
-        for dataset in DATASETS:
-            path = Path(dataset.path(str(data_dir)))
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(dataset.name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

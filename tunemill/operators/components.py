@@ -1,65 +1,74 @@
 """Connected components of a graph of any size and diameter.
 
-This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
-merges into the lowest-hashed of itself and its neighbours. That removes a constant share of the
-nodes whatever the graph's shape, so the passes are few and each is cheaper than the last. Once the
-contracted graph is counted to fit one task, union-find saves the long tail of tiny passes, and its
-labels are carried back through the merges.
+The graph is contracted until no edge remains: in each pass every node merges into the lowest of
+itself and its neighbours, and afterwards the labels are carried back through the merges. Going by
+the nodes' own order lets a large cluster swallow all its neighbours at once, but barely shortens a
+sorted chain. So a pass that fails to halve the edges is followed by one in a random order, which
+removes a constant share of the nodes of any graph (Bögeholz, Brand and Todor, ICDE 2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.operators.joins import LookupTable, lookup, with_group_stats
-from tunemill.runtime import materialize
-
-EDGES_PER_TASK_SETTING = "spark.tunemill.graph.edgesPerTask"
-DEFAULT_EDGES_PER_TASK = 200_000
+from tunemill.runtime import materialize, materialize_counted
 
 
 def connected_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
     """Group the members that ``edges`` connect over any number of steps.
 
-    ``members`` has one text column of distinct nodes and ``edges`` two. Edges may pass through
-    nodes that are no members. The result has one row per ``member``, with the lowest member of
-    its group as ``group_label`` and the number of members as ``group_size``.
+    ``members`` has one column of distinct nodes and ``edges`` two. Edges may pass through nodes
+    that are no members. The result has one row per ``member``, with the lowest member of its
+    group as ``group_label`` and the number of members as ``group_size``.
     """
-    rooted = members.toDF("node").join(_roots(edges.toDF("a", "b")), "node", "left")
-    rooted = materialize(rooted.selectExpr("node AS member", "coalesce(root, node) AS root"))
-    labelled = with_group_stats(rooted, ["root"], ["member"], F.min("member").alias("group_label"))
-    return labelled.select("member", "group_label", "group_size")
+    rooted = members.toDF("node").join(component_roots(edges), "node", "left")
+    return _labelled(rooted.selectExpr("node", "coalesce(root, node) AS root"))
+
+
+def linked_groups(edges: DataFrame) -> DataFrame:
+    """``connected_groups`` whose members are the nodes that an edge links to another node."""
+    return _labelled(component_roots(edges))
 
 
-def _roots(edges: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``root`` that exactly the nodes of its component share."""
-    limit = int(edges.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
-    edges, merges = _simple_graph(edges), []
-    while not merges or edges.count() > limit:
-        leaders, edges = _contract(edges, seed=len(merges))
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each linked ``node`` with a ``root``: a node that exactly those of its component share."""
+    edges, remaining = _simple_graph(edges.toDF("a", "b"))
+    merges, seed = [], None
+    while remaining or not merges:
+        leaders, contracted = _contract(edges, seed)
         merges.append(leaders)
+        edges, left = _simple_graph(contracted)
+        seed = None if 2 * left <= remaining or seed else len(merges)
+        remaining = left
 
-    roots = _union_find(edges)
+    roots = merges.pop().toDF("node", "root")
     for leaders in reversed(merges):
+        # Each lookup stores its table, so the plan does not grow with the number of passes.
         followed = lookup(leaders, roots.toDF("leader", "root"), ["leader"], ["node"])
         roots = followed.selectExpr("node", "coalesce(root, leader) AS root")
     return roots
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    """The edges without loops, repeats or direction, stored."""
+def _labelled(roots: DataFrame) -> DataFrame:
+    rooted = materialize(roots.toDF("member", "root"))
+    labelled = with_group_stats(rooted, ["root"], ["member"], F.min("member").alias("group_label"))
+    return labelled.select("member", "group_label", "group_size")
+
+
+def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops, repeats or direction, stored, and their number."""
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return materialize_counted(ordered.distinct())
+
 
+def _contract(edges: DataFrame, seed: int | None) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with the ``leader`` that it merges into, and the edges between the leaders.
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` with the ``leader`` that it merges into, and the edges between the leaders."""
+    Nodes are compared by a hash under ``seed``, or as they are if there is none.
+    """
     ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
-    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS hash, {end} AS name)" for end in "ab")
+    ranks = {end: f"xxhash64({seed}, {end})" if seed else "0" for end in "ab"}
+    ranked = ", ".join(f"struct({rank} AS rank, {end} AS name)" for end, rank in ranks.items())
     choices = ends.groupBy("node").agg(
         F.expr(f"min(least({ranked})).name AS leader"), F.count("*").alias("degree")
     )
@@ -70,22 +79,4 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .agg(F.min("leader").alias("first"), F.max("leader").alias("second"))
         .selectExpr("first AS a", "second AS b")
     )
-    return leaders.rows.drop("degree"), _simple_graph(contracted)
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    # A nested function travels with the task, so executors need not have this package installed.
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = pa.chunked_array([batch["ends"].flatten() for batch in batches], pa.string())
-        names = ends.unique().sort()
-        pairs = pc.index_in(ends, names).to_numpy().reshape(-1, 2)
-        root = np.arange(len(names))
-        while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            pairs = root[pairs]
-        yield pa.record_batch({"node": names, "root": names.take(root)})
-
-    together = few_edges.selectExpr("array(a, b) AS ends").coalesce(1)
-    return together.mapInArrow(link, "node STRING, root STRING")
+    return leaders.rows.drop("degree"), contracted

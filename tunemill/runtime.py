@@ -2,19 +2,24 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tunemill.errors import SettingsError
 from tunemill.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTING_UP = threading.Lock()
+
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
@@ -24,23 +29,25 @@ def on_one_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    Only a single-machine session may go without the setting; it gets a temporary folder. Unless
+    the session has a place for checkpoints already, they go to a subfolder that lasts until the
+    application ends.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not on_one_machine(spark):
-            raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
-        folder = tempfile.mkdtemp(prefix="tunemill-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _SETTING_UP:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not on_one_machine(spark):
+                raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
+            folder = _temporary_child(spark, Path(tempfile.gettempdir()).as_uri(), "local")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(_temporary_child(spark, folder, "checkpoints"))
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = Folder(spark, shared_folder(spark))
-    return folder.make_temporary_child(f"tunemill-{purpose}-{uuid.uuid4().hex}")
+    return _temporary_child(spark, shared_folder(spark), purpose)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,6 +56,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows as counted on the way."""
+    counted = Observation()
+    stored = materialize(df.observe(counted, F.count("*").alias("rows")))
+    return stored, counted.get["rows"]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -70,3 +84,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _temporary_child(spark: SparkSession, folder: str, purpose: str) -> str:
+    return Folder(spark, folder).make_temporary_child(f"tunemill-{purpose}-{uuid.uuid4().hex}")
