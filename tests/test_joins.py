@@ -30,10 +30,10 @@ def table(spark, axis, name, sizes=SIZES):
     return local_frame(spark, rows, f"key STRING, {name} INT")
 
 
-@pytest.mark.parametrize("max_heavy_keys", [1, 100])
+@pytest.mark.parametrize("keys_per_task", [1, 100])
 @pytest.mark.parametrize("rows_per_cell", ["1", "12", "100000"])
-def test_result_is_that_of_plain_left_joins(spark, monkeypatch, max_heavy_keys, rows_per_cell):
-    monkeypatch.setattr(joins, "MAX_HEAVY_KEYS", max_heavy_keys)
+def test_result_is_that_of_plain_left_joins(spark, monkeypatch, keys_per_task, rows_per_cell):
+    monkeypatch.setattr(joins, "HEAVY_KEYS_PER_TASK", keys_per_task)
     base, first, second = table(spark, 0, "id"), table(spark, 1, "a"), table(spark, 2, "b")
     with settings(spark, {joins.ROWS_PER_CELL_SETTING: rows_per_cell}):
         joined = joins.left_join(base, [first, second], ["key"], ["id"])
@@ -51,6 +51,15 @@ def test_one_heavy_key_does_not_fill_one_task(spark, sizes):
     assert max(loads) < sum(loads) / 5
 
 
+def test_many_large_keys_that_balance_each_other_are_not_listed(spark, monkeypatch):
+    sizes = {f"k{number}": (20, 1) for number in range(200)} | {"hot": (2000, 1)}
+    listed = []
+    monkeypatch.setattr(joins, "grid_shares", lambda counts, *_: listed.append(counts) or [4, 1])
+    base, side = table(spark, 0, "id", sizes), table(spark, 1, "a", sizes)
+    assert joins.left_join(base, [side], ["key"], ["id"]).count() == 6000
+    assert listed == [[2000, 1]]
+
+
 def test_shares_go_to_the_large_tables_and_are_capped():
     assert joins.grid_shares([1000, 2, 0], rows_per_cell=100, max_cells=1000) == [32, 1, 1]
     assert joins.grid_shares([100, 100], rows_per_cell=700, max_cells=1000) == [4, 4]

@@ -26,9 +26,9 @@ from tunemill.runtime import broadcast_limit, materialize, shuffle_partitions
 ROWS_PER_CELL_SETTING = "spark.tunemill.join.rowsPerCell"
 DEFAULT_ROWS_PER_CELL = 100_000
 
-# Bounds the list of heavy keys, which is broadcast. A key beyond it is still joined in full, in a
-# single cell, and yields less than one part in MAX_HEAVY_KEYS of the output.
-MAX_HEAVY_KEYS = 10_000
+# A key is heavy only if it exceeds this fraction of one task's even share of the whole join. Fewer
+# than this many keys per task can, which bounds the list that is collected and broadcast.
+HEAVY_KEYS_PER_TASK = 16
 
 # Cells beyond a few per task would copy rows without balancing anything.
 _MAX_CELLS_PER_TASK = 4
@@ -174,15 +174,17 @@ def _all_present(keys: Sequence[str]) -> str:
 
 
 def _heavy_keys(sizes: DataFrame, keys: list[str]) -> pa.Table:
-    """Each ``_key`` whose rows or output exceed one cell, with its ``sizes``."""
+    """Each ``_key`` that exceeds one cell and would unbalance its task, with its ``sizes``."""
+    spark = sizes.sparkSession
     load = F.expr("aggregate(sizes, 1D, (product, size) -> product * greatest(size, 1))")
-    return (
+    whole = Observation()
+    large = materialize(
         sizes.select(F.struct(*keys).alias("_key"), "sizes", load.alias("load"))
-        .where(F.col("load") > _rows_per_cell(sizes.sparkSession))
-        .orderBy(F.desc("load"))
-        .limit(MAX_HEAVY_KEYS)
-        .toArrow()
+        .observe(whole, F.sum("load").alias("load"))
+        .where(F.col("load") > _rows_per_cell(spark))
     )
+    most_keys = HEAVY_KEYS_PER_TASK * shuffle_partitions(spark)
+    return large.where(F.col("load") > (whole.get["load"] or 0) / most_keys).toArrow()
 
 
 def _rows_per_cell(spark: SparkSession) -> int:
