@@ -51,8 +51,9 @@ _NOTICES = (
 # A template is a winner if it saves this share of what it saves on its own wording.
 _MIN_SAVING = 0.4
 
-# A thorough search for matches, with tables no larger than a block needs.
-_COMPRESSION = {"window_log": 14, "hash_log": 12, "chain_log": 12, "search_log": 5, "min_match": 4}
+# With a target length the fast strategy stores unmatched bytes as they are, so that savings come
+# from matches alone. On short blocks, entropy coding can vary by more than a notice saves.
+_COMPRESSION = {"target_length": 1, "min_match": 6, "window_log": 14, "hash_log": 12}
 
 
 def scan_licenses(
@@ -191,7 +192,7 @@ def _joined(words: list[str]) -> bytes:
 
 
 def _compressor(raw: zstandard.ZstdCompressionDict | None = None) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_LAZY, **_COMPRESSION)
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, **_COMPRESSION)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
