@@ -67,6 +67,7 @@ class PieceModel:
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self._byte_ids.tolist())}
         surfaces[self._unknown] = library.decode([self._unknown]).encode()
         self._surfaces = pa.array([surfaces.get(i, b"") for i in every_id], pa.binary())
+        self._starts_word = np.array([text.startswith(" ") for text in texts])
 
         probes = [a + b for a, b in pairwise(ids)] + ["  a \t b\n ", "Ａﬁ\U0010fffd"]
         if self.encode(pa.array(probes)).to_pylist() != library.encode(probes, num_threads=1):
@@ -87,9 +88,12 @@ class PieceModel:
         """
         flat = ids.flatten().fill_null(self._unknown).to_numpy()
         is_known = (flat >= 0) & (flat < len(self._surfaces))
-        data, bounds = text_bytes(self._surfaces.take(np.where(is_known, flat, self._unknown)))
-        cuts = bounds[bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())].tolist()
-        return [_decoded(data[start:end]).removeprefix(" ") for start, end in pairwise(cuts)]
+        pieces = np.append(np.where(is_known, flat, self._unknown), self._unknown)
+        data, bounds = text_bytes(self._surfaces.take(pieces))
+        cuts = bounds[bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
+        first_pieces = pieces[np.searchsorted(bounds, cuts[:-1], "right") - 1]
+        starts = cuts[:-1] + self._starts_word[first_pieces]
+        return [_decoded(data[start:end]) for start, end in zip(starts, cuts[1:], strict=True)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         parts = [self._encode_lattice(part) for part in slices(words, _LATTICE_BYTES)]
