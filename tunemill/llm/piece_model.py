@@ -29,6 +29,8 @@ _UTF8_STEPS, _UTF8_WIDTHS = [0x80, 0x800, 0x10000, _SEPARATOR], np.array([1, 2,
 # The text of one lattice, which takes about two hundred times as much memory.
 _LATTICE_BYTES = 1 << 19
 
+# The top bits of a UTF-8 continuation byte, a byte that is never valid, and how Python escapes it.
+_CONTINUATION, _NEVER_VALID = 0b10, 0xFF
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -90,6 +92,12 @@ class PieceModel:
         is_known = (flat >= 0) & (flat < len(self._surfaces))
         pieces = np.append(np.where(is_known, flat, self._unknown), self._unknown)
         data, bounds = text_bytes(self._surfaces.take(pieces))
+
+        # A character cannot continue across a control id.
+        controls = bounds[:-1][np.diff(bounds) == 0]
+        data = data.copy()
+        data[controls[data[controls] >> 6 == _CONTINUATION]] = _NEVER_VALID
+
         cuts = bounds[bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
         first_pieces = pieces[np.searchsorted(bounds, cuts[:-1], "right") - 1]
         starts = cuts[:-1] + self._starts_word[first_pieces]
