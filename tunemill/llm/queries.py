@@ -48,8 +48,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data, as ``spans`` of the form ``kind:start:end``.
 
-    The counts and ``base_sha256`` cover the four kinds whose format is validated. ``n_added`` counts
-    the other spans: access keys, and identifiers that their context gave away.
+    The counts and ``base_sha256`` cover the four kinds whose format is validated. ``n_added``
+    counts the other spans: access keys, and identifiers that their context gave away.
     """
     found = PersonalData(DOCUMENTS.read(spark, data_dir)).spans()
 
@@ -110,8 +110,8 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and page, by a model of the documents' own labels."""
     model = LanguageModel.fit(DOCUMENTS.read(spark, data_dir))
-    evidence = Evidence(host="host", declared="declared")
-    return identify_languages(all_texts(spark, data_dir), model, evidence, keep=["doc_id", "page_id"])
+    texts, evidence = all_texts(spark, data_dir), Evidence(host="host", declared="declared")
+    return identify_languages(texts, model, evidence, keep=["doc_id", "page_id"])
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
