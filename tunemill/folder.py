@@ -55,6 +55,10 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has created {self.path}/{name}.")
 
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends. Only for one that the caller has made."""
+        self._files.deleteOnExit(self._root)
+
     def make_temporary_child(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and give its path."""
         if self.has(name):

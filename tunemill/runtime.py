@@ -29,9 +29,7 @@ def on_one_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
-    Only a single-machine session may go without the setting; it gets a temporary folder. Unless
-    the session has a place for checkpoints already, they go to a subfolder that lasts until the
-    application ends.
+    Only a single-machine session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
     with _SETTING_UP:
@@ -41,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
                 raise SettingsError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
             folder = _temporary_child(spark, Path(tempfile.gettempdir()).as_uri(), "local")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(_temporary_child(spark, folder, "checkpoints"))
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
@@ -51,9 +49,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and keep it in the shared folder, where it survives executor loss."""
+    """Compute ``df`` now and keep it in the shared folder, where it survives executor loss.
+
+    The subfolder that this makes lasts until the application ends.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    just_made = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    Folder(df.sparkSession, just_made).remove_on_exit()
+    return stored
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
