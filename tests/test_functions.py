@@ -170,6 +170,8 @@ def test_only_one_whole_standard_json_object_is_accepted(spark):
         *(whole + tail for tail in (" x", "}", "]}", ",", whole, f",{whole}", '],"more":[{}')),
         *(f"[{whole}]", "null", "1", '"text"', "{'id':'a'}", '{"a":NaN}', '{"a":01}', '{"a":1,}'),
         *('{"a":"\t"}', '{"a":"\\q"}', '{id:"a"}', '{"a":1/**/}', None),
+        '{"id":"a"},{"_seal":true}]} junk',
     ]
     sound = {whole: {"id": "é🎵"}, f"\r\n {whole}\t": {"id": "é🎵"}, "{}": {"id": None}}
+    sound |= {f'{{"id":"a","_seal":{value}}}': {"id": "a"} for value in ('"x"', "true", "[{}]")}
     assert_maps(spark, json_object("x", "id STRING"), sound | dict.fromkeys(broken))

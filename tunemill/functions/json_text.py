@@ -1,5 +1,7 @@
 """Strict reading of a JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damage",
 }
 
+# Drawn anew by each application, so that no stored text can imitate it.
+_SEAL = secrets.token_hex(8)
+
 
 def json_object(text: ColumnOrName, fields: str) -> Column:
     """Parse one whole JSON object into a struct of ``fields``; null for any other text.
@@ -19,8 +24,8 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
     therefore parsed as the first of two array elements: the second, a seal, is reached in its
     place only if the text held exactly one value.
     """
-    envelope = F.concat(F.lit('{"_enveloped":['), text, F.lit(',{"_seal":true}]}'))
-    schema = f"_enveloped ARRAY<STRUCT<{fields}, _seal BOOLEAN>>, damage STRING"
+    envelope = F.concat(F.lit('{"_enveloped":['), text, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
+    schema = f"_enveloped ARRAY<STRUCT<{fields}, _seal STRING>>, damage STRING"
     parsed = F.from_json(envelope, schema, _STANDARD_JSON)
     # Binding the result to a lambda variable parses once, however often it is inspected.
     return F.transform(F.array(parsed), _unseal)[0]
@@ -28,5 +33,6 @@ def json_object(text: ColumnOrName, fields: str) -> Column:
 
 def _unseal(envelope: Column) -> Column:
     values = envelope["_enveloped"]
-    intact = envelope["damage"].isNull() & (F.size(values) == 2) & F.get(values, 1)["_seal"]
+    is_sealed = (F.size(values) == 2) & (F.get(values, 1)["_seal"] == _SEAL)
+    intact = envelope["damage"].isNull() & is_sealed
     return F.when(intact, F.get(values, 0).dropFields("_seal"))
