@@ -102,6 +102,16 @@ def test_a_catalog_table_is_replaced_whole_or_not_at_all(spark):
     assert not spark.catalog.databaseExists(table.database)
 
 
+def test_a_catalog_table_with_unchanged_columns_is_never_absent(spark, monkeypatch):
+    with scratch_table(spark, "numbers") as table:
+        table.replace(spark.range(3))
+        assert table.read().count() == 3
+        with monkeypatch.context() as patch:
+            patch.setattr(spark, "sql", sql := MagicMock(wraps=spark.sql))
+            table.replace(spark.range(5))
+        assert table.read().count() == 5 and "DROP" not in str(sql.call_args_list)
+
+
 def test_a_managed_table_is_not_dropped(spark, tmp_path):
     spark.range(1).write.saveAsTable("someone_elses")
     with pytest.raises(PublishError, match="not external"):
