@@ -91,7 +91,21 @@ def test_clusters_are_settled_and_near_the_best_of_ten(spark, sample_dir):
     listings = first_listings(sample_dir)
     clusters = dict(rows_of(queries.audio_clusters(spark, sample_dir)))
     assert set(clusters) == set(listings.track_id)
-    points, labels = standardized(listings), listings.track_id.map(clusters).to_numpy()
+    assert_near_best_of_ten(standardized(listings), listings.track_id.map(clusters).to_numpy())
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("shrinkage", [1.0, 0.55], ids=["even", "uneven"])
+def test_separate_groups_are_found_whatever_their_sizes(spark, seed, shrinkage):
+    generator, shares = np.random.default_rng(seed), shrinkage ** np.arange(8)
+    centres = generator.choice(generator.random((8, 6)), 3000, p=shares / shares.sum())
+    sounds = pd.DataFrame(generator.normal(centres, 0.05), columns=FEATURES)
+    rows = [track(i, str(i), **features) for i, features in enumerate(sounds.to_dict("records"))]
+    clusters = dict(rows_of(sound.sound_clusters(frame(spark, TRACKS, rows))))
+    assert_near_best_of_ten(standardized(sounds), np.array([clusters[str(i)] for i in range(3000)]))
+
+
+def assert_near_best_of_ten(points, labels):
     distances = squared_distances(points, [points[labels == k].mean(axis=0) for k in range(8)])
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     cost = distances[np.arange(len(points)), labels].sum()

@@ -1,7 +1,13 @@
-"""K-means segmentation."""
+"""K-means segmentation that does not depend on a lucky start.
 
+All rows are first summarised as a few hundred small weighted clusters. Many starts can be tried on
+that summary at no cost, and the best of them is then refined on all rows until it has converged.
+"""
+
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,49 +15,98 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.factors import standardize
 
-_MAX_ITERATIONS = 50
+_SMALL_CLUSTERS_PER_CLUSTER = 32
+_STARTS = 100
+
+# The summary only has to cover the points closely, which a few passes achieve.
+_SUMMARY_PASSES = 5
 
-# Training stops once no centre moves farther than this, in standard deviations.
-_TOLERANCE = 0.015
+# Centres have converged once none moves farther than this. It is the default of Spark's k-means.
+_TOLERANCE = 1e-4
 
 
 def assign_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Replace the finite ``features`` by ``cluster_no``, found by k-means after standardising them.
 
-    All ``k`` numbers are used if there are ``k`` different points. ``df`` is read several times.
+    All ``k`` numbers are used if there are ``k`` different points. ``df`` is read many times.
     """
     points = standardize(df, features).withColumn("_point", F.array(*features)).drop(*features)
-    centres = [[0.0] * len(features)] if df.isEmpty() else _fit_centres(points, k, seed)
+    centres = np.zeros((1, len(features)))
+    if not df.isEmpty():
+        centres = _converged(points, _best_start(*_summary(points, k, seed), k, seed), k)
     return _nearest(points, centres).drop("_point", "_distance")
 
 
-def _fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+def _summary(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centres and sizes of small clusters that together hold every point."""
     vectors = points.select(array_to_vector(F.col("_point")).alias("features"))
-    # The block solver fails when there are fewer than k different points.
-    estimator = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row")
-    model = estimator.fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
-    if sum(size > 0 for size in model.summary.clusterSizes) == k:
-        return centres
-
-    # Random seeding can miss rare points. The worst-served point then founds a cluster, which it
-    # can never leave, so this ends after at most k steps.
+    # The block solver fails when there are fewer different points than clusters.
+    estimator = KMeans(k=k * _SMALL_CLUSTERS_PER_CLUSTER, maxIter=_SUMMARY_PASSES, solver="row")
+    model = estimator.setSeed(seed).fit(vectors)
+    sizes = np.array(model.summary.clusterSizes, float)
+    filled = np.flatnonzero(sizes)
+    return np.array(model.clusterCenters())[filled], sizes[filled]
+
+
+def _best_start(places: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    generator = np.random.default_rng(seed)
+    fits = (_fit_summary(places, weights, k, generator) for _ in range(_STARTS))
+    return min(fits, key=lambda fit: fit[0])[1]
+
+
+def _fit_summary(
+    places: np.ndarray, weights: np.ndarray, k: int, generator: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and centres of weighted k-means, from a k-means++ start to convergence."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((places[:, None] - centres) ** 2).sum(axis=2)
+
+    centres = generator.choice(places, 1, p=weights / weights.sum())
+    while len(centres) < k and (costs := weights * distances(centres).min(axis=1)).any():
+        centres = np.vstack([centres, generator.choice(places, p=costs / costs.sum())])
+
+    cost = np.inf
+    while (lower := weights @ distances(centres).min(axis=1)) < cost:
+        nearest = distances(centres).argmin(axis=1)
+        shares = (np.unique(nearest)[:, None] == nearest) * weights
+        cost, centres = lower, shares @ places / shares.sum(axis=1, keepdims=True)
+    return cost, centres
+
+
+def _converged(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
+    """Move each centre to the mean of its points until none moves any more."""
+    mean = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(centres.shape[1])))
     while True:
-        worst = F.max(F.struct("_distance", "_point"))
-        used = dict(_nearest(points, centres).groupBy("cluster_no").agg(worst).collect())
-        centres = [centres[number] for number in sorted(used)]
-        distance, point = max(used.values())
-        if len(centres) == k or distance == 0:
+        assigned = _nearest(points, centres)
+        clusters = sorted(assigned.groupBy("cluster_no").agg(mean).collect())
+        means = np.array([place for _, place in clusters])
+        # While a cluster is missing, the worst-served point founds it.
+        if len(means) < k:
+            distance, point = assigned.agg(F.max(F.struct("_distance", "_point"))).first()[0]
+            if distance > 0 and points.select("_point").distinct().count() > len(means):
+                centres = np.vstack([means, point])
+                continue
+        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE:
             return centres
-        centres.append(point)
-
-
-def _nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    squared = [
-        " + ".join(f"pow(_point[{i}] - ({value!r}D), 2)" for i, value in enumerate(centre))
-        for centre in centres
-    ]
-    distances = F.expr(f"array({', '.join(squared)})")
-    closest = F.array_min(distances)
-    number = (F.array_position(distances, closest) - 1).cast("int")
-    return points.withColumns({"cluster_no": number, "_distance": closest})
+        centres = means
+
+
+def _nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add each point's ``cluster_no`` and its squared ``_distance`` from that centre."""
+    count, width = centres.shape
+    squared = (
+        " + ".join(f"pow(_point[{i}] - _centres[{row * width + i}], 2)" for i in range(width))
+        for row in range(count)
+    )
+    # Behind a generator the centres are data and not constants, so all passes share their code.
+    listed = ", ".join(f"{value!r}D" for value in centres.ravel().tolist())
+    return (
+        points.selectExpr("*", f"explode(array(array({listed}))) AS _centres")
+        .selectExpr("* EXCEPT (_centres)", f"array({', '.join(squared)}) AS _distances")
+        .selectExpr(
+            "* EXCEPT (_distances)",
+            "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_no",
+            "array_min(_distances) AS _distance",
+        )
+    )

@@ -31,7 +31,7 @@ def least_squares(df: DataFrame, label: str, features: Sequence[Column], default
 
 def logistic_probability(df: DataFrame, label: str, features: Sequence[Column]) -> Column:
     """The probability of a true label under a logistic fit; one half if no row has a label."""
-    model = LogisticRegression(family="binomial", regParam=_LOGISTIC_PENALTY, tol=1e-4)
+    model = LogisticRegression(family="binomial", regParam=_LOGISTIC_PENALTY)
     return 1 / (1 + F.exp(-_linear_score(model, df, label, features, 0.0)))
 
 
