@@ -4,10 +4,11 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 from tunemill.operators.components import connected_groups
-from tunemill.operators.near_match import one_edit_join
+from tunemill.operators.near_match import one_edit_join, signature_meetings
 from tunemill.operators.reshape import local_frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -60,3 +61,21 @@ def test_one_edit_join_finds_every_pair_whatever_its_length(spark):
     )
     expected = [pair for pair in product(left, right) if one_edit_apart(*pair)]
     assert_same_rows(rows_of(pairs), expected)
+
+
+def test_the_pairs_of_one_hot_signature_are_spread_over_the_tasks(spark):
+    left, right = (
+        local_frame(spark, [(f"name {chr(first + i)}",) for i in range(150)], "text STRING")
+        for first in (0x4E00, 0x5E00)
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        tasks = signature_meetings(left, right).select(F.spark_partition_id().alias("task"))
+        loads = [load for _, load in rows_of(tasks.groupBy("task").count())]
+    assert sum(loads) == 150 * 150 and max(loads) < sum(loads) / 5
+
+
+def test_a_text_far_too_long_for_quadratic_work_is_matched(spark):
+    text = "".join(_RANDOM.choices("aáb", k=400_000))
+    left = local_frame(spark, [(text,)], "a STRING")
+    right = local_frame(spark, [(text[:1234] + text[1235:],)], "b STRING")
+    assert one_edit_join(left, "a", right, "b").count() == 1

@@ -3,12 +3,15 @@
 Two texts differ by a replacement if deleting the same position from both makes them equal, and
 by an insertion if a deletion turns the longer into the shorter. Both are equality tests on
 signatures. Unlike with blocks or n-grams, texts that share a signature are a match, so the join
-does no more work than its result requires.
+does no more work than its result requires, and a signature that many share is split over tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.operators.joins import left_join
+from tunemill.runtime import materialize, side_by_side
+
 # Signatures of replacements carry their position, from 1. These two mark the other edits.
 _LEFT_IS_LONGER, _RIGHT_IS_LONGER = -1, -2
 
@@ -16,41 +19,66 @@ _LEFT_IS_LONGER, _RIGHT_IS_LONGER = -1, -2
 def one_edit_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Join two frames wherever one inserted, deleted or replaced code point separates their keys.
 
-    Keys must be distinct within each frame. Both frames are read several times.
+    Keys must be non-empty, and distinct within each frame. Both frames are read twice.
     """
-    left_signatures = _signatures(
-        _near_in_length(left, left_key, right, right_key), _LEFT_IS_LONGER, _RIGHT_IS_LONGER
-    ).toDF("_left_id", "signature")
-    right_signatures = _signatures(
-        _near_in_length(right, right_key, left, left_key), _RIGHT_IS_LONGER, _LEFT_IS_LONGER
-    ).toDF("_right_id", "signature")
-    # Size estimates ignore that each text has become many rows, and could lead to a broadcast.
-    meetings = left_signatures.hint("merge").join(right_signatures, "signature")
+
+    def shortened(key: str, at: str) -> Column:
+        return F.when(F.col(at) > 0, F.overlay(key, F.lit(""), at, 1)).otherwise(F.col(key))
+
     return (
-        meetings.select("_left_id", "_right_id")
-        .distinct()
+        signature_meetings(left.select(left_key), right.select(right_key))
         .join(left, F.col("_left_id") == F.xxhash64(left_key))
         .join(right, F.col("_right_id") == F.xxhash64(right_key))
-        .where(F.levenshtein(left_key, right_key, 1) == 1)
-        .drop("_left_id", "_right_id")
+        .where(shortened(left_key, "_left_at") == shortened(right_key, "_right_at"))
+        .drop("_left_id", "_left_at", "_right_id", "_right_at")
     )
 
 
-def _near_in_length(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """The keys, as ``text``, that are within one code point of the length of any other key."""
-    length = F.length(other_key)
-    lengths = other.select(F.explode(F.sequence(length - 1, length + 1)).alias("size")).distinct()
-    texts = df.select(F.col(key).alias("text"))
-    # k different lengths take k^2 / 2 characters, so 100 TB of keys have under 15 million of them.
-    return texts.join(F.broadcast(lengths), F.length("text") == F.col("size"), "left_semi")
+def signature_meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """For two columns of texts, each pair of different hashes that share a signature, once.
+
+    ``_left_at`` and ``_right_at`` are the positions whose deletion makes them equal; 0 is none.
+    """
+    ours, theirs = side_by_side(
+        left.sparkSession,
+        lambda: _signatures(left, _LEFT_IS_LONGER, _RIGHT_IS_LONGER),
+        lambda: _signatures(right, _RIGHT_IS_LONGER, _LEFT_IS_LONGER),
+    )
+    # Size estimates ignore that each text has become many rows, and could lead to a broadcast.
+    ours = ours.toDF("signature", "_left_id", "_left_at").hint("merge")
+    theirs = theirs.toDF("signature", "_right_id", "_right_at")
+    meetings = left_join(ours, [theirs], ["signature"], ["_left_id"])
+    return meetings.where("_left_id != _right_id").drop("signature")
 
 
 def _signatures(texts: DataFrame, when_longer: int, when_shorter: int) -> DataFrame:
-    """Rows of a text's hash and one of its signatures. The texts themselves are not shuffled."""
-    shortened = "xxhash64(substr(text, 1, position - 1) || substr(text, position + 1))"
-    deletions = texts.selectExpr(
-        "text", "xxhash64(text) AS id", "explode(sequence(0, length(text))) AS position"
-    ).selectExpr("id", "position", f"IF(position = 0, id, {shortened}) AS rest")
-    tags = f"IF(position = 0, array({when_shorter}), array(position, {when_longer}))"
-    tagged = deletions.selectExpr("id", "rest", f"explode({tags}) AS tag")
-    return tagged.select("id", F.xxhash64("rest", "tag"))
+    """Rows of a signature, its text's hash and the deleted position, in time linear in the text.
+
+    A text's signature is the XOR of a hash of each letter with its position. A deletion moves the
+    later letters one place down, so all deletions follow from two running XORs.
+    """
+    letters = (
+        texts.toDF("text")
+        .selectExpr("xxhash64(text) AS id", "text")
+        .repartition("id")
+        .selectExpr("id", "posexplode(split(text, '')) AS (before, letter)")
+    )
+    in_order = Window.partitionBy("id").orderBy("before")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staying, moved = F.xxhash64(F.col("before") + 1, "letter"), F.xxhash64("before", "letter")
+    sums = letters.select(
+        "id",
+        (F.col("before") + 1).alias("at"),
+        staying.alias("own"),
+        F.bit_xor(staying).over(so_far).alias("prefix"),
+        F.bit_xor(moved).over(so_far).bitwiseXOR(F.bit_xor(moved).over(whole)).alias("suffix"),
+        (F.lead("letter").over(in_order) == F.col("letter")).alias("runs_on"),
+    )
+    # Deleting any letter of a run gives the same text, so only its last counts as an insertion.
+    edits = f"""stack(3, prefix ^ own ^ suffix, at, at,
+                         prefix ^ own ^ suffix, IF(runs_on, NULL, {when_longer}), at,
+                         prefix, IF(runs_on IS NULL, {when_shorter}, NULL), 0)
+                AS (rest, tag, gone)"""
+    tagged = materialize(sums).selectExpr("id", edits).where("tag IS NOT NULL")
+    return tagged.select(F.xxhash64("rest", "tag"), "id", "gone")
