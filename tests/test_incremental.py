@@ -6,10 +6,10 @@ from tests.builders import Given, frame, lookup_reply, track, track_record
 from tests.support import add_file, assert_matches_statement, rows_of
 from tunemill.folder import Folder
 from tunemill.plans.incremental.artists import ArtistStore
-from tunemill.plans.incremental.queries import upsert_artists
+from tunemill.plans.incremental.queries import merge_track_deliveries, upsert_artists
 from tunemill.plans.incremental.tracks import TrackStore
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_EXTRACTS, TRACK_CSV, TRACKS
-from tunemill.sources.stored import KeyedTable
+from tunemill.sources.stored import KeyedTable, StoredTable
 
 
 def stop(*args, **kwargs):
@@ -48,6 +48,17 @@ def test_a_stopped_delivery_resumes_with_other_cuts(spark, awkward_dir, tmp_path
         assert_matches_statement(resumed.read(), "merge_track_deliveries", awkward_dir)
 
 
+def test_a_new_delivery_is_merged_without_a_new_name_and_a_repeat_is_not(spark, tmp_path):
+    stored, versions = StoredTable(spark, f"{tmp_path}/store/tracks"), []
+    for day, track_id in enumerate("bcc"):
+        add_file(tmp_path / str(day), TRACKS, [track(0, "a")])
+        add_file(tmp_path / str(day), TRACK_CSV, [track_record(0, track_id)])
+        table = merge_track_deliveries(spark, f"{tmp_path}/{day}", folder=f"{tmp_path}/store")
+        versions.append(stored.version().number)
+    assert rows_of(table.select("track_id")) == [("a",), ("b",), ("c",)]
+    assert versions == [2, 3, 3] and rows_of(stored.read()) == rows_of(table)
+
+
 def test_a_kept_artist_table_gathers_the_replies_of_several_days(spark, tmp_path):
     for day, artist_id in enumerate("ab"):
         add_file(tmp_path / artist_id, ARTIST_EXTRACTS, [])
@@ -67,7 +78,7 @@ def test_repeated_stale_and_stopped_updates_change_nothing(spark, tmp_path, monk
     with pytest.raises(InterruptedError):
         store.upsert(frame(spark, ARTIST_DETAILS, [lookup_reply(8, "b", name="Lost")]))
 
-    stored = ArtistStore(spark, str(tmp_path)).read().select("artist_id", "name", "outcome")
+    stored = StoredTable(spark, str(tmp_path)).read().select("artist_id", "name", "outcome")
     assert rows_of(stored) == [
         ("a", "New", "updated"),
         ("b", "Old", "kept"),

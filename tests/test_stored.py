@@ -1,9 +1,12 @@
 """Stored tables: whole or not at all, and lossless as CSV."""
 
+import subprocess
+import sys
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,8 +14,9 @@ from pyspark.errors import PySparkException
 from tests.support import rows_of
 from tunemill import runtime
 from tunemill.errors import SettingsError, SourceError
-from tunemill.operators.reshape import local_frame, tally
-from tunemill.sources.stored import KeyedTable, StoredTable
+from tunemill.folder import Folder
+from tunemill.operators.reshape import local_frame
+from tunemill.sources.stored import KeyedTable, MergeRule, StoredTable
 
 
 def test_replacing_changes_rows_and_schema_and_removes_nothing(spark, tmp_path):
@@ -63,31 +67,55 @@ def test_csv_gives_back_every_value(spark, tmp_path):
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, tmp_path):
-    stored = StoredTable(spark, str(tmp_path))
-    table = KeyedTable(stored, lambda rows: tally([rows], ["id"]), max_pending=2)
+    rule = MergeRule(["id"], totals={"n": "sum(n)"})
+    table, reader = KeyedTable(spark, str(tmp_path), rule, 2), StoredTable(spark, str(tmp_path))
     folders = []
     for size in range(1, 6):
         table.merge(spark.range(size).selectExpr("id", "1L AS n"))
-        assert rows_of(table.read()) == [(key, size - key) for key in range(size)]
-        folders.append(len(stored.live_folders()))
+        expected = [(key, size - key) for key in range(size)]
+        assert rows_of(table.read()) == rows_of(reader.read()) == expected
+        folders.append(len(reader.version().folders))
     assert folders == [1, 2, 3, 1, 2]
+    with pytest.raises(SourceError, match="is a keyed table"):
+        reader.live_folders()
 
 
-def session_on(master, configured):
-    """A stand-in for a session, which records the checkpoint folders that it is given."""
-    given = []
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: None, setCheckpointDir=given.append
-    )
-    return SimpleNamespace(sparkContext=context, conf=configured), given
+@pytest.fixture
+def session_on(spark, monkeypatch):
+    """Makes a stand-in for a session, which records the checkpoint folders that it is given."""
+    monkeypatch.setattr(runtime, "Folder", lambda _, path: Folder(spark, path))
 
+    def make(master, configured):
+        given = []
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: None, setCheckpointDir=given.append
+        )
+        return SimpleNamespace(sparkContext=context, conf=configured), given
 
-def test_scratch_space_is_the_folder_that_the_cluster_names():
+    return make
+
+
+def test_scratch_space_is_the_folder_that_the_cluster_names(session_on):
     session, given = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert [runtime.shared_folder(session)] == given == ["hdfs:///shared"]
 
 
-def test_only_a_local_session_may_fall_back_on_a_temporary_folder():
-    assert Path(runtime.shared_folder(session_on("local[2]", {})[0])).is_dir()
+def test_only_a_local_session_may_fall_back_on_a_temporary_folder(session_on):
+    assert Path(urlparse(runtime.shared_folder(session_on("local[2]", {})[0])).path).is_dir()
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         runtime.shared_folder(session_on("yarn", {})[0])
+
+
+def test_checkpoints_and_scratch_outputs_go_with_the_application(tmp_path):
+    (tmp_path / "someone else's").touch()
+    application = f"""
+from tunemill import runtime, session
+spark = session.local_session(1, "1g", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+kept = runtime.materialize(spark.range(3))
+runtime.scratch_folder(spark, "test")
+spark.stop()
+spark.sparkContext._gateway.proc.stdin.close()
+spark.sparkContext._gateway.proc.wait()
+"""
+    subprocess.run([sys.executable, "-c", application], check=True, cwd=Path(__file__).parents[1])
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["someone else's"]

@@ -1,5 +1,7 @@
 """Streaming jobs resume after stops and honour rows that arrive late."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,12 +12,24 @@ from tunemill.errors import PublishError, SourceError
 from tunemill.folder import Folder
 from tunemill.registry import QUERIES
 from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARDS, TRACKS
+from tunemill.sources.locations import source_at
 from tunemill.streaming.crawl import CrawlHealth
 from tunemill.streaming.job import AppendSink
 from tunemill.streaming.queries import stream_overdue_lookups
 
+# Each job, with the table in its folder that holds its result.
+RESULT_TABLES = {
+    "stream_artist_details": "artists",
+    "stream_first_artists": "artists",
+    "stream_crawl_health": "windows",
+    "stream_overdue_lookups": "entries",
+    "stream_popularity_bands": "counts",
+    "stream_award_matches": "matches",
+}
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
+
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, name):
     rows, data_dir, folder = awkward_rows(), f"{tmp_path}/data", f"{tmp_path}/job"
     add_file(data_dir, AWARDS, rows[AWARDS])
@@ -28,13 +42,19 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkey
         commit(*args)
         raise InterruptedError("made-up stop")
 
+    for dataset in (TRACKS, ARTIST_PAGES, ARTIST_DETAILS):
+        Path(dataset.path(data_dir)).mkdir()
+    before_any_file = QUERIES[name](spark, data_dir, folder=folder)
+    assert before_any_file.isEmpty()
     deliver(0)
-    QUERIES[name](spark, data_dir, folder=folder)
+    assert QUERIES[name](spark, data_dir, folder=folder).dtypes == before_any_file.dtypes
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         patch.setattr(Folder, "add_text", stop_after_first_commit)
         QUERIES[name](spark, data_dir, folder=folder)
     assert_matches_statement(QUERIES[name](spark, data_dir, folder=folder), name, data_dir)
+    new_reader = source_at(spark, f"{folder}/{RESULT_TABLES[name]}")
+    assert_matches_statement(new_reader.read(), name, data_dir)
 
 
 def test_a_running_job_corrects_a_window_when_a_row_arrives_days_late(spark, tmp_path):

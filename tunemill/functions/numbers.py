@@ -5,21 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import ColumnOrName, as_column
+from tunemill.functions.columns import ColumnOrName, as_column, sql_text
 
 
-def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """Label the band between two neighbouring edges that holds the value; null outside them all.
+def band(number: str, edges: Sequence[float], labels: Sequence[str]) -> Column:
+    """``band_sql`` as a column."""
+    return F.expr(band_sql(number, edges, labels))
+
+
+def band_sql(number: str, edges: Sequence[float], labels: Sequence[str]) -> str:
+    """Label the band between two neighbouring edges that holds a number; null outside them all.
 
     Bands include their upper edge, and the first also its lower edge.
     """
     if len(edges) != len(labels) + 1 or list(edges) != sorted(set(edges)):
         raise ValueError("Bands need ascending edges, one more than there are labels.")
-    number = as_column(value)
-    label = F.when(number < edges[0], None)
-    for upper, name in zip(edges[1:], labels, strict=True):
-        label = label.when(number <= upper, name)
-    return label
+    bands = zip(edges[1:], labels, strict=True)
+    cases = " ".join(f"WHEN {number} <= {upper} THEN {sql_text(name)}" for upper, name in bands)
+    return f"CASE WHEN {number} < {edges[0]} THEN NULL {cases} END"
 
 
 def floor_div(dividend: Column, divisor: Column) -> Column:

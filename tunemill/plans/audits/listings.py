@@ -25,7 +25,7 @@ def row_fates(tracks: DataFrame) -> DataFrame:
         ROW_NO,
         "track",
         F.coalesce("first_row", ROW_NO).alias("first_row"),
-        popularity_band(F.coalesce("mean", "popularity")).alias("band"),
+        popularity_band("coalesce(mean, popularity)").alias("band"),
     )
     fate = (
         F.when(~F.col("complete"), "incomplete")

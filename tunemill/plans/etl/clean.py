@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import ColumnOrName, columns_except
+from tunemill.functions.columns import columns_except
 from tunemill.functions.fingerprint import FINGERPRINT
-from tunemill.functions.numbers import band
+from tunemill.functions.numbers import band, band_sql
 from tunemill.functions.times import local_timestamp, partial_date
 from tunemill.operators.duplicates import abridge, drop_copies, first_per_key
 from tunemill.operators.gaps import complete_rows, null_missing
@@ -24,19 +24,19 @@ from tunemill.sources.tables import Source, Target, open_source
 POPULARITY_EDGES = (0, 20, 40, 60, 80, 100)
 POPULARITY_LABELS = ("very low", "low", "medium", "high", "very high")
 
+# What a row of ``track_totals`` amounts to, in SQL.
+GENRE_LIST = "array_join(sort_array(genres), ', ')"
+MEAN_POPULARITY = "popularity_sum / listings"
+POPULARITY_CATEGORY = band_sql(MEAN_POPULARITY, POPULARITY_EDGES, POPULARITY_LABELS)
+
 _AWARD_COLUMNS = ("year", "title", "category", "nominee", "artist", "winner")
 
 
-def popularity_band(mean: ColumnOrName) -> Column:
-    """The band of a mean popularity; null outside 0 to 100."""
+def popularity_band(mean: str) -> Column:
+    """The band of a mean popularity, given in SQL; null outside 0 to 100."""
     return band(mean, POPULARITY_EDGES, POPULARITY_LABELS)
 
 
-def mean_popularity() -> Column:
-    """The mean popularity of a row of ``track_totals``."""
-    return F.col("popularity_sum") / F.col("listings")
-
-
 def popularity_sum() -> Column:
     """The aggregate of popularity from which means are taken, safe against absurd values."""
     return F.sum(F.col("popularity").cast("double"))
@@ -57,7 +57,7 @@ def track_totals(listings: DataFrame, order: Sequence[str] = (ROW_NO,)) -> DataF
 
 def banded_tracks(totals: DataFrame) -> DataFrame:
     """Turn ``track_totals`` into cleaned tracks, leaving out those that fall in no band."""
-    category = popularity_band(mean_popularity()).alias("popularity_category")
+    category = F.expr(POPULARITY_CATEGORY).alias("popularity_category")
     return _described(totals, category).where("popularity_category IS NOT NULL")
 
 
@@ -79,8 +79,8 @@ def track_popularity(tracks: DataFrame) -> DataFrame:
     labels = [label.title() for label in POPULARITY_LABELS]
     return _described(
         track_totals(complete_rows(tracks)),
-        mean_popularity().alias("popularity_mean"),
-        band(mean_popularity(), POPULARITY_EDGES, labels).alias("popularity_category"),
+        F.expr(MEAN_POPULARITY).alias("popularity_mean"),
+        band(MEAN_POPULARITY, POPULARITY_EDGES, labels).alias("popularity_category"),
     )
 
 
@@ -143,6 +143,6 @@ def store_clean_artists(source: Source, output: Target) -> int:
 
 
 def _described(totals: DataFrame, *popularity: Column) -> DataFrame:
-    genres = F.array_join(F.sort_array("genres"), ", ").alias("track_genre")
+    genres = F.expr(GENRE_LIST).alias("track_genre")
     details = columns_except(totals, ROW_NO, "track_id", "genres", "popularity_sum", "listings")
     return totals.select("track_id", genres, *details, *popularity)

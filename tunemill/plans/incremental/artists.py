@@ -3,18 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators.duplicates import first_per_key, last_per_key
+from tunemill.operators.duplicates import first_per_key
 from tunemill.operators.gaps import null_missing
 from tunemill.operators.ordered import OrderedGroups
 from tunemill.plans.etl.clean import named_artists
 from tunemill.sources.datasets import ARTIST_FIELDS, ROW_NO
 from tunemill.sources.replies import flat_artist, good_lookups
-from tunemill.sources.stored import KeyedTable, StoredTable
+from tunemill.sources.stored import KeyedTable, MergeRule
 
 _RECORD = [name for name in ARTIST_FIELDS.names if name != "timestamp"]
 _REPLY_ORDER = ("fetched_at", "lookup_id")
 _FOLLOWED = ("name", "type", "country", "end_date")
 
+_OUTCOME = "IF(lookup_id IS NULL, 'kept', IF(from_start, 'updated', 'inserted'))"
+_LATEST_RECORD = MergeRule(
+    keys=["artist_id"],
+    order=_REPLY_ORDER,
+    totals={"from_start": "bool_or(from_start)"},
+    shown_as=[*_RECORD, f"{_OUTCOME} AS outcome"],
+)
+
 
 class ArtistStore:
     """The stored artist table, with one row per lower-cased id.
@@ -24,32 +32,27 @@ class ArtistStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(StoredTable(spark, folder), _latest_records)
+        self._table = KeyedTable(spark, folder, _LATEST_RECORD)
 
     def exists(self) -> bool:
         """Whether the table has been started."""
-        return self._table.stored.exists()
+        return self._table.exists()
 
     def start(self, extracts: DataFrame) -> None:
         """Replace the table with the first named row of each id in the flat extracts."""
         firsts = first_per_key(_by_lower_id(extracts), ["artist_id"], [ROW_NO])
         origin = ["CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at", "CAST(NULL AS BIGINT) AS lookup_id"]
-        self._table.stored.replace(firsts.selectExpr(*_RECORD, *origin, "true AS from_start"))
+        self._table.replace(firsts.selectExpr(*_RECORD, *origin, "true AS from_start"))
 
     def upsert(self, lookups: DataFrame) -> None:
         """Let the latest good reply about each artist replace its whole row, or add one."""
         updates = _by_lower_id(good_lookups(lookups).select(*flat_artist(), *_REPLY_ORDER))
         updates = updates.selectExpr(*_RECORD, *_REPLY_ORDER, "false AS from_start")
-        self._table.merge(_latest_records(updates))
+        self._table.merge(_LATEST_RECORD.merged(updates))
 
     def read(self) -> DataFrame:
         """The records, each with its ``outcome`` since the start: kept, updated or inserted."""
-        outcome = (
-            F.when(F.isnull("lookup_id"), "kept")
-            .when(F.col("from_start"), "updated")
-            .otherwise("inserted")
-        )
-        return self._table.read().select(*_RECORD, outcome.alias("outcome"))
+        return self._table.read()
 
 
 def change_history(lookups: DataFrame) -> DataFrame:
@@ -90,7 +93,3 @@ def change_history(lookups: DataFrame) -> DataFrame:
 
 def _by_lower_id(artists: DataFrame) -> DataFrame:
     return named_artists(artists).withColumn("artist_id", F.lower("artist_id"))
-
-
-def _latest_records(records: DataFrame) -> DataFrame:
-    return last_per_key(records, ["artist_id"], _REPLY_ORDER, from_start=F.bool_or("from_start"))

@@ -29,8 +29,9 @@ def merge_track_deliveries(
 ) -> DataFrame:
     """The cleaned tracks after the CSV deliveries have been merged in, without cleaning all again.
 
-    The result is that of cleaning the listing and the delivered rows together. Each further
-    ``delivery`` to the same folder needs a name of its own; a known name resumes that delivery.
+    The result is that of cleaning the listing and the delivered rows together. The listing only
+    starts the table. A later call with the same folder merges its records if they are new, and
+    resumes or skips them if they are known; ``delivery`` names the folder for their bad records.
     """
     store = TrackStore(spark, folder or scratch_folder(spark, "track-store"))
     store.merge(TRACKS.name, TRACKS.read(spark, data_dir))

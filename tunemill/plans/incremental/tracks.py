@@ -6,35 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
-from tunemill.operators.duplicates import drop_copies, first_per_key
+from tunemill.operators.duplicates import drop_copies
 from tunemill.operators.gaps import complete_rows
 from tunemill.operators.joins import narrow_to
 from tunemill.operators.texts import lower_text
-from tunemill.plans.etl.clean import banded_tracks, track_totals
+from tunemill.plans.etl.clean import GENRE_LIST, POPULARITY_CATEGORY, track_totals
+from tunemill.plans.etl.enrich import CLEAN_TRACKS
 from tunemill.plans.etl.extract import extract_tracks
-from tunemill.sources.datasets import ROW_NO, TRACK_FIELDS, TRACKS
-from tunemill.sources.stored import KeyedTable, StoredTable
-from tunemill.sources.tables import Source, conform
+from tunemill.sources.datasets import CSV_RECORDS, ROW_NO, TRACK_FIELDS, TRACKS
+from tunemill.sources.stored import KeyedTable, MergeRule, StoredTable
+from tunemill.sources.tables import Source, conform, open_source
 
 _ORDER = ("batch_no", ROW_NO)
+_DERIVED = {"track_genre": GENRE_LIST, "popularity_category": POPULARITY_CATEGORY}
+_RUNNING_TOTALS = MergeRule(
+    keys=["track_id"],
+    order=_ORDER,
+    first_wins=True,
+    totals={
+        "genres": "array_distinct(flatten(collect_set(genres)))",
+        "popularity_sum": "sum(popularity_sum)",
+        "listings": "sum(listings)",
+    },
+    shown_if=f"{POPULARITY_CATEGORY} IS NOT NULL",
+    shown_as=[f"{_DERIVED.get(name, name)} AS {name}" for name in CLEAN_TRACKS.names],
+)
 
 
 class TrackStore:
     """The stored cleaned tracks, in two tables under ``folder``.
 
     ``listings`` holds each distinct complete row once, to recognise it when it is delivered again.
-    ``tracks`` follows it with each track's running totals, also while the track is in no band.
+    ``tracks`` follows it with each track's running totals, also while the track is in no band, and
+    reads as the cleaned tracks.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
         self._listings = StoredTable(spark, f"{folder}/listings")
-        self._tracks = KeyedTable(StoredTable(spark, f"{folder}/tracks"), _combine_totals)
+        self._tracks = KeyedTable(spark, f"{folder}/tracks", _RUNNING_TOTALS)
 
     def read(self) -> DataFrame:
         """The cleaned tracks, as of the last finished merge."""
-        return banded_tracks(self._tracks.read().drop(*_ORDER))
+        return self._tracks.read()
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Merge listing rows that come after all earlier ones; the first batch starts the table.
@@ -51,9 +66,11 @@ class TrackStore:
     def merge_delivery(self, name: str, records: Source, batches: int = 2) -> None:
         """Validate a delivery of CSV records and merge it in batches of ascending ``line_id``.
 
-        Calling again with the same ``name`` resumes after the last merged batch.
+        A delivery is known by its name and its content together. The same one resumes after its
+        last merged batch, and other records under a known name are merged as a new delivery.
         """
-        rows = StoredTable(self._spark, f"{self._folder}/deliveries/{name}/rows")
+        content = _checksum(open_source("track records", records, CSV_RECORDS))
+        rows = StoredTable(self._spark, f"{self._folder}/deliveries/{name}/rows-{content}")
         if not rows.exists():
             extract_tracks(records, rows, self.bad_records(name))
         delivered = rows.read().withColumnRenamed("line_id", ROW_NO)
@@ -63,10 +80,10 @@ class TrackStore:
         starts = {first + (last + 1 - first) * part // batches for part in range(batches + 1)}
         for start, end in pairwise(sorted(starts)):
             in_batch = F.col(ROW_NO).between(start, end - 1)
-            self.merge(f"{name}, lines {start} to {end - 1}", delivered.where(in_batch))
+            self.merge(f"{name} {content}, lines {start} to {end - 1}", delivered.where(in_batch))
 
     def bad_records(self, name: str) -> StoredTable:
-        """The records of the named delivery that were set aside."""
+        """The records that were set aside from the latest delivery of this name."""
         return StoredTable(self._spark, f"{self._folder}/deliveries/{name}/bad_records")
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
@@ -81,18 +98,13 @@ class TrackStore:
     def _update_totals(self) -> None:
         """Add the listings that the totals lack, including any that a stop left behind."""
         stored = len(self._listings.live_folders())
-        counted = self._tracks.stored.note("batches_counted", 0)
+        counted = self._tracks.note("batches_counted", 0)
         if counted < stored:
-            listings = lower_text(self._listings.read(skip_folders=counted).drop(*FINGERPRINT))
+            listings = lower_text(self._listings.read_writes(skip=counted).drop(*FINGERPRINT))
             self._tracks.merge(track_totals(listings, _ORDER), batches_counted=stored)
 
 
-def _combine_totals(totals: DataFrame) -> DataFrame:
-    return first_per_key(
-        totals,
-        ["track_id"],
-        _ORDER,
-        genres=F.array_distinct(F.flatten(F.collect_set("genres"))),
-        popularity_sum=F.sum("popularity_sum"),
-        listings=F.sum("listings"),
-    )
+def _checksum(records: DataFrame) -> str:
+    """A name that deliveries share only if they hold the same rows."""
+    total = F.sum(F.xxhash64(*records.columns).cast("decimal(19)"))
+    return f"{int(records.agg(total).first()[0] or 0) % 2**64:016x}"

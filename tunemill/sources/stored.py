@@ -8,15 +8,16 @@ once a small version file names it::
     table/v00000001-1f0c3a9e/        superseded; left for the storage's retention rules
     table/v00000002-77b2d410/        live
 
-Nothing is ever deleted. A table may have one writer at a time and any number of readers.
+Nothing is ever deleted. A table may have one writer at a time and any number of readers. The
+version file of a keyed table also holds its merge rule, so a reader needs nothing but the path.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from tunemill.errors import SourceError
 from tunemill.folder import Folder
+from tunemill.operators.duplicates import first_per_key, last_per_key
+from tunemill.operators.joins import narrow_to
 from tunemill.runtime import scratch_folder
 from tunemill.sources.tables import format_options
 
@@ -33,6 +36,37 @@ log = logging.getLogger(__name__)
 _VERSION_FILE = re.compile(r"(\d+)\.json")
 
 
+@dataclass(frozen=True)
+class MergeRule:
+    """How the stored changes of a keyed table become the rows that its readers see.
+
+    Of the rows of one key the last in ``order`` wins, or the first, and ``totals`` gives the SQL
+    aggregates of the columns that are combined instead. The outcome must be the same whether rows
+    are merged at once or in instalments. A key is gone if its row meets ``deleted_if``. Readers get
+    the rows that meet ``shown_if``, as the SQL expressions ``shown_as``.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+    first_wins: bool = False
+    totals: Mapping[str, str] = field(default_factory=dict)
+    deleted_if: str = "false"
+    shown_if: str = "true"
+    shown_as: Sequence[str] = ("*",)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """One row for each key that has not been deleted."""
+        choose = first_per_key if self.first_wins else last_per_key
+        totals = {name: F.expr(total) for name, total in self.totals.items()}
+        chosen = choose(rows, self.keys, self.order or self.keys, **totals)
+        return chosen.where(f"NOT ({self.deleted_if})")
+
+    def shown(self, merged: DataFrame) -> DataFrame:
+        """What readers see of rows that are one per key."""
+        visible = merged.where(f"NOT ({self.deleted_if}) AND ({self.shown_if})")
+        return visible.selectExpr(*self.shown_as)
+
+
 @dataclass(frozen=True)
 class Version:
     """One committed state of a stored table."""
@@ -43,11 +77,14 @@ class Version:
     schema: dict[str, Any]
     row_count: int
     notes: dict[str, Any]
+    merge_rule: dict[str, Any] | None = None
 
 
 class StoredTable:
     """A table in a folder. Readers see the last finished write and never a part of one."""
 
+    rule: MergeRule | None = None
+
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -77,20 +114,29 @@ class StoredTable:
         version = self.version()
         return version.notes.get(name, default) if version else default
 
-    def row_count(self) -> int:
-        """The number of rows, as counted while they were written."""
-        return self._require_version().row_count
-
     def live_folders(self) -> list[str]:
-        """The paths that hold the current rows, oldest first, for readers outside this library."""
-        return [f"{self.path}/{name}" for name in self._require_version().folders]
+        """The paths that hold the current rows, oldest first, for readers outside this library.
 
-    def read(self, skip_folders: int = 0) -> DataFrame:
-        """The current rows, optionally without those of the oldest folders."""
+        A keyed table has none, since its files hold changes. Export what ``read`` gives instead.
+        """
         version = self._require_version()
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        paths = [f"{self.path}/{name}" for name in version.folders[skip_folders:]]
-        return reader.load(paths, version.file_format, **format_options(version.file_format))
+        if version.merge_rule:
+            raise SourceError(f"{self.path} is a keyed table, whose files only read() merges.")
+        return [f"{self.path}/{name}" for name in version.folders]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version = self._require_version()
+        rows = self._load(version, version.folders)
+        if version.merge_rule is None:
+            return rows
+        rule = MergeRule(**version.merge_rule)
+        return rule.shown(rows if len(version.folders) == 1 else rule.merged(rows))
+
+    def read_writes(self, skip: int = 0) -> DataFrame:
+        """The rows as they were written since the last replacement, without the first writes."""
+        version = self._require_version()
+        return self._load(version, version.folders[skip:])
 
     def replace(self, df: DataFrame, **notes: Any) -> int:
         """Make ``df`` the whole table, schema included, and return its row count."""
@@ -111,6 +157,11 @@ class StoredTable:
             raise SourceError(f"no finished output in {self.path}")
         return version
 
+    def _load(self, version: Version, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        paths = [f"{self.path}/{name}" for name in folders]
+        return reader.load(paths, version.file_format, **format_options(version.file_format))
+
     def _write(self, df: DataFrame, base: Version | None, notes: dict[str, Any]) -> int:
         previous = self.version()
         number = previous.number + 1 if previous else 1
@@ -129,6 +180,7 @@ class StoredTable:
             schema=df.schema.jsonValue(),
             row_count=rows + (base.row_count if base else 0),
             notes=notes,
+            merge_rule=self.rule and asdict(self.rule),
         )
         self._versions.add_text(_file_name(number), json.dumps(asdict(version)))
         self._known = version
@@ -136,36 +188,36 @@ class StoredTable:
         return rows
 
 
-class KeyedTable:
-    """A stored table with one row per key, into which changes are merged.
+class KeyedTable(StoredTable):
+    """A stored table with one row per key, into which changes are merged by a ``rule``.
 
-    ``combine`` reduces any rows of the table's shape to one per key, and must give the same
-    result whether it sees them at once or in instalments. Changes can then be appended, at a cost
-    that follows their own size, and combined on reading. Once more than ``max_pending`` sets of
-    changes have gathered, the table is rewritten with all of them applied.
+    Changes are appended, at a cost that follows their own size, and every reader merges them. Once
+    more than ``max_pending`` sets have gathered the table is rewritten, which only makes reading
+    cheaper.
     """
 
     def __init__(
-        self,
-        stored: StoredTable,
-        combine: Callable[[DataFrame], DataFrame],
-        max_pending: int = 16,
+        self, spark: SparkSession, path: str, rule: MergeRule, max_pending: int = 16
     ) -> None:
-        self.stored = stored
-        self._combine = combine
+        super().__init__(spark, path)
+        self.rule = rule
         self._max_pending = max_pending
 
-    def read(self) -> DataFrame:
-        """One row per key, with all changes applied."""
-        rows = self.stored.read()
-        return rows if len(self.stored.live_folders()) == 1 else self._combine(rows)
-
     def merge(self, changes: DataFrame, **notes: Any) -> None:
         """Apply ``changes``, one row per key. A stop leaves the old or the new table whole."""
-        if self.stored.exists() and len(self.stored.live_folders()) > self._max_pending:
-            self.stored.replace(self._combine(self.stored.read().unionByName(changes)), **notes)
+        version = self.version()
+        if version and len(version.folders) > self._max_pending:
+            self.replace(self.rule.merged(self.read_writes().unionByName(changes)), **notes)
         else:
-            self.stored.append(changes, **notes)
+            self.append(changes, **notes)
+
+    def read_matching(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that match the batch in some of the table's ``keys``.
+
+        The rest of the table is not shuffled, unless the batch is too large to broadcast.
+        """
+        candidates = self.rule.merged(narrow_to(self.read_writes(), batch, keys))
+        return self.rule.shown(candidates.join(batch, list(keys), "left_semi"))
 
 
 def scratch_output(spark: SparkSession, purpose: str, file_format: str = "parquet") -> StoredTable:

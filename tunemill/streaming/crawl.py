@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.times import clock_seconds
 from tunemill.operators.joins import lookup
+from tunemill.runtime import materialize
 from tunemill.sources import replies
-from tunemill.sources.stored import KeyedTable, StoredTable
+from tunemill.sources.stored import KeyedTable, MergeRule
 from tunemill.streaming.job import StreamJob, UpsertSink, first_arrivals, lacks_batch
 
-_SLOT_KEY = ("run_id", "artist_id", "slot")
+_ARTIST_KEY = ("run_id", "artist_id")
+_SLOT_KEY = (*_ARTIST_KEY, "slot")
 _PLACE = ("page_id", "entry_no")
-_ENTRY = (*_PLACE, "run_id", "artist_id", "listed_at")
+_ENTRY = (*_PLACE, *_ARTIST_KEY, "listed_at")
+_OUTERMOST_TIMES = MergeRule(
+    _SLOT_KEY, totals={"last_within": "max(last_within)", "first_after": "min(first_after)"}
+)
 
 
 class CrawlHealth(StreamJob):
@@ -42,55 +47,47 @@ class OverdueLookups(StreamJob):
     Time is cut into slots as long as the deadline. An entry is served if the last lookup in its
     own slot is not before it, or the first in the next slot is within the deadline. Keeping those
     two times per artist and slot replaces a range join, which would pair every listing of an
-    artist with every lookup. Each batch judges anew only the entries in the slots that it spans.
+    artist with every lookup. Each batch judges anew only the entries of its own artists.
     """
 
     def __init__(
         self, pages: DataFrame, lookups: DataFrame, folder: str | None, deadline_seconds: int = 3600
     ) -> None:
-        def slot(moment: str) -> Column:
-            return F.floor(clock_seconds(moment) / deadline_seconds)
-
         entries = replies.page_entries(replies.parse_pages(pages))
-        fetches = replies.good_lookups(lookups).select("run_id", "artist_id", "fetched_at")
-        events = entries.withColumn("slot", slot("listed_at")).unionByName(
-            fetches.withColumn("slot", slot("fetched_at")), allowMissingColumns=True
-        )
-        super().__init__(events, folder)
-        self._deadline = f"INTERVAL {deadline_seconds} SECONDS"
-        fetch_times = StoredTable(self.spark, f"{self.folder}/fetches")
-        self._fetches = KeyedTable(fetch_times, _outermost_times)
-        self._entries = UpsertSink(self.spark, f"{self.folder}/entries", "slot", *_PLACE)
+        fetches = replies.good_lookups(lookups).select(*_ARTIST_KEY, "fetched_at")
+        super().__init__(entries.unionByName(fetches, allowMissingColumns=True), folder)
+        self._deadline_seconds = deadline_seconds
+        self._fetches = KeyedTable(self.spark, f"{self.folder}/fetches", _OUTERMOST_TIMES)
+        self._overdue = UpsertSink(self.spark, f"{self.folder}/entries", *_ARTIST_KEY, *_PLACE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Record the batch's lookups, then judge its entries and those that it may have served."""
-        if lacks_batch(self._fetches.stored, batch_id):
-            times = batch.where("fetched_at IS NOT NULL").selectExpr(
-                "run_id",
-                "artist_id",
+        """Record the batch's lookups, add its overdue entries and delete those that it serves."""
+        if lacks_batch(self._fetches, batch_id):
+            fetched = batch.where("fetched_at IS NOT NULL")
+            times = fetched.withColumn("slot", self._slot("fetched_at")).selectExpr(
+                *_ARTIST_KEY,
                 """stack(2, slot, fetched_at, NULL, slot - 1, NULL, fetched_at)
                    AS (slot, last_within, first_after)""",
             )
-            self._fetches.merge(_outermost_times(times), batch_id=batch_id)
-
-        first, last = batch.agg(F.min("slot") - 1, F.max("slot")).first()
-        spanned = F.col("slot").between(first, last)
-        entries = batch.where("page_id IS NOT NULL").select("slot", *_ENTRY)
-        if self._entries.exists():
-            waiting = self._entries.read().where(spanned & F.col("overdue"))
-            entries = entries.unionByName(waiting.drop("overdue"))
-        fetches = self._fetches.read().where(spanned)
-        served = f"last_within >= listed_at OR first_after <= listed_at + {self._deadline}"
-        judged = lookup(entries.distinct(), fetches, _SLOT_KEY, _PLACE)
-        verdicts = judged.selectExpr("slot", *_ENTRY, f"({served}) IS NOT TRUE AS overdue")
-        self._entries.write(verdicts, batch_id)
+            self._fetches.merge(_OUTERMOST_TIMES.merged(times), batch_id=batch_id)
+
+        artists = materialize(batch.select(*_ARTIST_KEY).distinct())
+        entries = batch.where("page_id IS NOT NULL").selectExpr(*_ENTRY, "false AS stored")
+        if self._overdue.exists():
+            waiting = self._overdue.read_matching(artists, _ARTIST_KEY)
+            entries = entries.union(waiting.selectExpr(*_ENTRY, "true"))
+        entries = entries.groupBy(*_ENTRY).agg(F.bool_or("stored").alias("stored"))
+
+        fetches = self._fetches.read_matching(artists, _ARTIST_KEY)
+        deadline = f"listed_at + INTERVAL {self._deadline_seconds} SECONDS"
+        served = f"(last_within >= listed_at OR first_after <= {deadline}) IS TRUE"
+        slotted = entries.withColumn("slot", self._slot("listed_at"))
+        changes = lookup(slotted, fetches, _SLOT_KEY, _PLACE).where(f"stored = ({served})")
+        self._overdue.write(changes.selectExpr(*_ENTRY, "stored AS deleted"), batch_id)
 
     def result(self) -> DataFrame:
         """The entries that no lookup has served so far."""
-        return self._entries.read().where("overdue").select(*_ENTRY)
-
+        return self._overdue.read()
 
-def _outermost_times(times: DataFrame) -> DataFrame:
-    return times.groupBy(*_SLOT_KEY).agg(
-        F.max("last_within").alias("last_within"), F.min("first_after").alias("first_after")
-    )
+    def _slot(self, moment: str) -> Column:
+        return F.floor(clock_seconds(moment) / self._deadline_seconds)

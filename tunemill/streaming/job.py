@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemill.errors import PublishError
-from tunemill.operators.duplicates import last_per_key
-from tunemill.operators.joins import narrow_to
+from tunemill.folder import Folder
+from tunemill.operators.reshape import local_frame
 from tunemill.runtime import on_one_machine, scratch_folder
-from tunemill.sources.stored import KeyedTable, StoredTable
+from tunemill.sources.stored import KeyedTable, MergeRule, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +68,9 @@ class StreamJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        if not Folder(self.spark, f"{self.folder}/checkpoint/offsets").names():
+            # Nothing has ever arrived. An empty batch before the first one creates the tables.
+            self.apply(local_frame(self.spark, [], self._changes.schema.toNullable().toDDL()), -1)
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,39 +99,28 @@ class AppendSink:
         return self._stored.read()
 
 
-class UpsertSink:
-    """A stored table in which each batch replaces the rows of its ``keys``."""
+class UpsertSink(KeyedTable):
+    """A stored table in which each batch replaces or deletes the rows of its ``keys``."""
 
     def __init__(self, spark: SparkSession, path: str, *keys: str) -> None:
-        self._keys = keys
-        self._table = KeyedTable(StoredTable(spark, path), self._latest)
-
-    def exists(self) -> bool:
-        """Whether any batch has been written."""
-        return self._table.stored.exists()
+        own_columns = ["* EXCEPT (batch_id, deleted)"]
+        rule = MergeRule(keys, ["batch_id"], deleted_if="deleted", shown_as=own_columns)
+        super().__init__(spark, path, rule)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert the rows, one per key, unless this batch has been written before."""
-        if lacks_batch(self._table.stored, batch_id):
-            stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._table.merge(stamped, batch_id=batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._table.read().drop("batch_id")
-
-    def read_keys_of(self, batch: DataFrame) -> DataFrame:
-        """The current rows of the batch's keys, without shuffling the rest of the table."""
-        candidates = self._latest(narrow_to(self._table.stored.read(), batch, self._keys))
-        return candidates.join(batch, list(self._keys), "left_semi").drop("batch_id")
+        """Upsert the rows, one per key, unless this batch has been written before.
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self._keys, ["batch_id"])
+        A row in which a column ``deleted`` is true removes its key instead.
+        """
+        if lacks_batch(self, batch_id):
+            deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+            marks = {"deleted": deleted, "batch_id": F.lit(batch_id).cast("long")}
+            self.merge(rows.withColumns(marks), batch_id=batch_id)
 
 
 def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether the table has yet to receive this batch. Only its last batch can come again."""
-    last = table.note("batch_id", -1)
+    last = table.note("batch_id", batch_id - 1)
     if batch_id < last:
         raise PublishError(f"{table.path} holds batch {last}, which the checkpoint does not know.")
     return batch_id > last

@@ -29,7 +29,7 @@ class PopularityBands(StreamJob):
         bands = (
             first_arrivals(listings, *listings.columns)
             .groupBy(F.lower("track_id").alias("track_id"))
-            .agg(popularity_band(F.avg("popularity")).alias(_BAND))
+            .agg(popularity_band("avg(popularity)").alias(_BAND))
         )
         super().__init__(bands, folder)
         self._tracks = UpsertSink(self.spark, f"{self.folder}/tracks", "track_id")
@@ -40,8 +40,8 @@ class PopularityBands(StreamJob):
         if lacks_batch(self._counts, batch_id):
             moves = [batch.selectExpr(_BAND, "1 AS track_count")]
             if self._counts.exists():
-                left = self._tracks.read_keys_of(batch).selectExpr(_BAND, "-1 AS track_count")
-                moves += [left, self._counts.read()]
+                known = self._tracks.read_matching(batch, ["track_id"])
+                moves += [known.selectExpr(_BAND, "-1 AS track_count"), self._counts.read()]
             counts = tally(moves, [_BAND]).where(f"{_BAND} IS NOT NULL AND track_count > 0")
             self._counts.replace(counts, batch_id=batch_id)
         self._tracks.write(batch, batch_id)
