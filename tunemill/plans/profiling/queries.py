@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.functions.missing import unmarked
+from tunemill.functions.missing import MARKERS
 from tunemill.functions.times import partial_date, utc_instant
 from tunemill.operators import (
     correlation,
@@ -31,6 +32,7 @@ from tunemill.plans.profiling.reports import AWARD_TIMES, HISTOGRAM_BINS, TOP_VA
 from tunemill.runtime import scratch_folder
 from tunemill.sources.catalog import scratch_table
 from tunemill.sources.datasets import ARTIST_EXTRACTS, AWARDS, MEASURES, ROW_NO, TRACKS
+from tunemill.sources.stored import StoredTable
 
 _ARTIST_LISTS = ("genres", "tags")
 _ARTIST_DATES = ("begin_date", "end_date")
@@ -47,6 +49,17 @@ def profile_awards(spark: SparkSession, data_dir: str, *, folder: str | None = N
     return _stored(spark, reports.profile_awards(AWARDS.read(spark, data_dir)), folder)
 
 
+def award_categories(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Every award category with its complete nominations, where the profile names only ten.
+
+    The list is stored as ``categories`` in ``folder``, where ``profile_awards`` puts it too.
+    """
+    folder = folder or scratch_folder(spark, "profile")
+    output = StoredTable(spark, f"{folder}/{reports.CATEGORIES}")
+    output.replace(reports.award_categories(AWARDS.read(spark, data_dir)))
+    return output.read()
+
+
 def profile_artists(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """A first look at the artist extracts: sizes, gaps, types, countries, genres and end years."""
     return _stored(spark, reports.profile_artists(ARTIST_EXTRACTS.read(spark, data_dir)), folder)
@@ -115,7 +128,8 @@ def lookup_most_repeated_track(
     if track_id is None:
         track_id = frequencies.most_frequent(_tracks(spark, data_dir), "track_id")
     # Filtering the stored column, before markers are replaced, lets the scan skip row groups.
-    return gaps.null_missing(TRACKS.read(spark, data_dir).where(F.col("track_id") == track_id))
+    is_wanted = (F.col("track_id") == track_id) & F.lit(track_id not in MARKERS)
+    return gaps.null_missing(TRACKS.read(spark, data_dir).where(is_wanted))
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +169,7 @@ def counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         artists.select(F.year(partial_date("begin_date")), F.lit(1)).toDF("year", "career_starts"),
         artists.select(F.year(partial_date("end_date")), F.lit(1)).toDF("year", "career_ends"),
     ]
-    return tally(events, ["year"]).where("year IS NOT NULL")
+    return tally(events, ["year"]).where("year IS NOT NULL").orderBy("year")
 
 
 def describe_strings(spark: SparkSession, data_dir: str) -> DataFrame:

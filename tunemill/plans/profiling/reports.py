@@ -4,17 +4,19 @@ A profile is a set of named tables. Its ``report`` holds the headline counts as
 ``section``, ``item`` and ``n``; the other tables hold the detail behind them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import numeric_columns, text_columns
+from tunemill.functions.columns import numeric_columns, quoted, sql_text, text_columns
+from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
+from tunemill.functions.missing import finite_sql
 from tunemill.functions.times import clock_seconds, local_timestamp, partial_date, utc_instant
 from tunemill.operators.correlation import correlation_matrix
 from tunemill.operators.distributions import Distribution, Series, describe_times, histogram
-from tunemill.operators.duplicates import copied_rows, copy_counts
+from tunemill.operators.duplicates import copy_counts
 from tunemill.operators.frequencies import count_by, describe_counts, top_per_group, value_counts
 from tunemill.operators.gaps import (
     column_fill,
@@ -23,7 +25,8 @@ from tunemill.operators.gaps import (
     incomplete_rows,
     null_missing,
 )
-from tunemill.operators.reshape import melt, tally, union_all
+from tunemill.operators.joins import LookupTable
+from tunemill.operators.reshape import melt, union_all
 from tunemill.operators.texts import filled_cells, split_tokens
 from tunemill.plans.etl.enrich import UNKNOWN
 from tunemill.runtime import materialize, side_by_side
@@ -32,6 +35,7 @@ from tunemill.sources.stored import StoredTable
 
 Profile = dict[str, DataFrame]
 
+CATEGORIES = "categories"
 TOP_VALUES = 10
 HISTOGRAM_BINS = 30
 AWARD_TIMES = ("published_at", "updated_at")
@@ -47,51 +51,62 @@ def write_profile(profile: Profile, folder: str) -> DataFrame:
 
 
 def profile_tracks(tracks: DataFrame) -> Profile:
-    """Gaps, repeats, leading values, explicit content and outliers of the raw track listing."""
-    complete = complete_rows(tracks).drop(ROW_NO)
-    texts, numbers = text_columns(complete), numeric_columns(complete)
-    counts, measures, copies, incomplete = side_by_side(
+    """Gaps, repeats, leading values, explicit content and outliers of the raw track listing.
+
+    One scan counts all values and rows. Each list of rows and the correlations take one more.
+    """
+    data = tracks.drop(ROW_NO)
+    texts, numbers = text_columns(data), numeric_columns(data)
+    marked = null_missing(tracks).select("*", *fingerprint(data.columns))
+    cells = materialize(_cell_counts(marked, data.columns, numbers))
+
+    counts = cells.where("value IS NOT NULL").select("column_name", "value", "n")
+    values = cells.where(finite_sql("number")).selectExpr("column_name", "number", "n")
+    rows = cells.where("column_name IS NULL")
+    first = f"first_{ROW_NO}"
+    measures, copies = side_by_side(
         tracks.sparkSession,
-        lambda: materialize(value_counts(complete, [*texts, "explicit"])),
-        lambda: Distribution(Series.of_columns(complete, numbers)),
-        lambda: materialize(copied_rows(null_missing(tracks), ROW_NO)),
-        lambda: materialize(incomplete_rows(tracks)),
-    )
-    # The headline counts follow from the detail tables, without scanning the listing again.
-    repeats = complete_rows(copies).where(f"{ROW_NO} != first_{ROW_NO}")
-    sizes = tally(
-        [
-            tracks.selectExpr("1 AS raw"),
-            counts.where("column_name = 'track_id'").selectExpr(
-                "n AS complete", "n AS `distinct`", "1 AS tracks"
-            ),
-            repeats.selectExpr("-1 AS `distinct`"),
-        ],
-        keys=[],
-    )
-    flags = counts.where("column_name = 'explicit'").selectExpr(
-        "IF(value = 'true', n, 0) AS `true`", "IF(value = 'false', n, 0) AS `false`"
+        lambda: Distribution(Series(tuple(numbers), values.toDF("series", "value", "n"))),
+        lambda: LookupTable.of(
+            rows.where("n > 1").selectExpr(*FINGERPRINT, "n AS copy_count", first), FINGERPRINT
+        ),
     )
+    copied = copies.attach_to(marked, [ROW_NO], base_rows="copy_count").where("copy_count > 1")
+
+    totals = {
+        ("rows", "raw"): "IF(column_name IS NULL, n, 0)",
+        ("rows", "complete"): "IF(column_name IS NULL, n - missing, 0)",
+        ("rows", "distinct"): "IF(column_name IS NULL AND missing = 0, 1, 0)",
+        ("rows", "tracks"): "IF(column_name = 'track_id' AND value IS NOT NULL, 1, 0)",
+        **{("missing", c): f"IF(column_name = {sql_text(c)}, missing, 0)" for c in data.columns},
+        **{
+            ("explicit", flag): f"IF(column_name = 'explicit' AND value = '{flag}', n, 0)"
+            for flag in ("true", "false")
+        },
+    }
     report = [
-        _totals("rows", sizes),
-        _missing(incomplete.select(complete.columns)),
+        _sums(cells, totals),
         _leading(counts, TRACK_LABELS),
-        _totals("explicit", tally([flags], keys=[])),
         _section("outliers", measures.boxes(), "series", "outlier_count"),
     ]
     return {
         "report": union_all(report),
-        "incomplete_rows": incomplete,
-        "duplicated_rows": copies,
+        "incomplete_rows": incomplete_rows(tracks),
+        "duplicated_rows": copied.drop(*FINGERPRINT),
         "text_summary": describe_counts(counts, texts),
-        "correlations": correlation_matrix(complete, numbers),
+        "correlations": correlation_matrix(complete_rows(data), numbers),
         **_numeric_tables(measures),
     }
 
 
+def award_categories(awards: DataFrame) -> DataFrame:
+    """Every ``category`` of the nominations that ``profile_awards`` calls complete, counted."""
+    return count_by(complete_rows(_with_award_times(awards)), "category")
+
+
 def profile_awards(awards: DataFrame) -> Profile:
     """Gaps, duplicates, leading categories, nominees and artists, and nominations per year."""
-    timed = awards.withColumns({name: F.unix_seconds(utc_instant(name)) for name in AWARD_TIMES})
+    timed = _with_award_times(awards)
     complete = complete_rows(timed)
     texts = text_columns(complete)
     counts, years, times = side_by_side(
@@ -112,6 +127,7 @@ def profile_awards(awards: DataFrame) -> Profile:
         "report": union_all(report),
         "text_summary": describe_counts(counts, texts),
         "time_summary": times,
+        CATEGORIES: counts.where("column_name = 'category'").selectExpr("value AS category", "n"),
         **_numeric_tables(years),
     }
 
@@ -161,6 +177,46 @@ def profile_published(published: DataFrame) -> Profile:
     return {"report": union_all(report)}
 
 
+def _with_award_times(awards: DataFrame) -> DataFrame:
+    return awards.withColumns({name: F.unix_seconds(utc_instant(name)) for name in AWARD_TIMES})
+
+
+def _cell_counts(marked: DataFrame, columns: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """Count the cells of each column and, under a null ``column_name``, the whole rows.
+
+    A cell of a complete row is known by its ``value`` or ``number`` and a row by its fingerprint.
+    Of the ``n`` that are alike, ``missing`` are null cells or incomplete rows.
+    """
+    entries = [f"NULL, NULL, NULL, {', '.join(FINGERPRINT)}, NOT _complete"]
+    for name in columns:
+        cell = f"IF(_complete, {quoted(name)}, NULL)"
+        content = f"NULL, double({cell})" if name in numbers else f"string({cell}), NULL"
+        entries.append(f"{sql_text(name)}, {content}, NULL, NULL, {quoted(name)} IS NULL")
+    keys = ["column_name", "value", "number", *FINGERPRINT]
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS ({', '.join(keys)}, is_missing)"
+    is_complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
+    return (
+        marked.selectExpr("*", f"{is_complete} AS _complete")
+        .selectExpr(ROW_NO, stacked)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if("is_missing").alias("missing"),
+            F.min(ROW_NO).alias(f"first_{ROW_NO}"),
+        )
+    )
+
+
+def _sums(df: DataFrame, terms: Mapping[tuple[str, str], str]) -> DataFrame:
+    """The report rows whose counts are sums over ``df``, given by section and item."""
+    rows = (
+        f"struct({sql_text(section)} AS section, {sql_text(item)} AS item,"
+        f" coalesce(sum({term}), 0) AS n)"
+        for (section, item), term in terms.items()
+    )
+    return df.selectExpr(f"array({', '.join(rows)}) AS sums").select(F.inline("sums"))
+
+
 def _numeric_tables(distribution: Distribution) -> Profile:
     return {
         "numeric_summary": distribution.describe(),
