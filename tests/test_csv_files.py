@@ -7,9 +7,10 @@ import pytest
 
 from tests.support import rows_of, settings
 from tunemill.errors import SourceError
+from tunemill.operators.reshape import local_frame
 from tunemill.sources.csv_files import CsvFiles
 from tunemill.sources.csv_records import CsvLayout, load_records
-from tunemill.sources.datasets import BIGINT, TEXT, schema_of
+from tunemill.sources.datasets import BIGINT, CSV_RECORDS, TEXT, schema_of
 from tunemill.sources.stored import scratch_output
 
 LAYOUT = CsvLayout("play", schema_of(name=TEXT, plays=BIGINT, note=TEXT))
@@ -18,7 +19,7 @@ LAYOUT = CsvLayout("play", schema_of(name=TEXT, plays=BIGINT, note=TEXT))
 def load(spark, folder):
     """The good rows and the verdicts on the bad ones, both in line order."""
     rows, rejects = scratch_output(spark, "rows"), scratch_output(spark, "rejects")
-    load_records(CsvFiles(spark, str(folder), LAYOUT).read(), LAYOUT, rows, rejects)
+    load_records(CsvFiles(spark, str(folder)).read(), LAYOUT, rows, rejects)
     verdicts = rejects.read().select("line_id", "verdict")
     return sorted(rows_of(rows.read())), sorted(rows_of(verdicts))
 
@@ -48,13 +49,35 @@ def test_a_file_may_be_split_in_the_middle_of_any_record(spark, tmp_path):
     assert ([row[1:] for row in good], bad) == (rows, [])
 
 
-def test_a_file_with_its_columns_in_another_order_fails(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("note,plays,name\na,1,b\n")
-    with pytest.raises(SourceError, match="swapped.csv starts with 'note,plays,name'"):
-        load(spark, tmp_path)
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path):
+    between = [f'"n, {number}",{number},ok' for number in range(1000)]
+    lines = [LAYOUT.header, 'x,1,"unclosed', *between, 'y,2,single 12"', "z,3,ok"]
+    (tmp_path / "stray.csv").write_text("\n".join(lines))
+    good, bad = load(spark, tmp_path)
+    assert len(good) == 1001 and bad == [(1, "bad_shape"), (1002, "bad_shape")]
+
+
+def test_columns_are_found_by_name_and_none_may_be_lacking(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text('"note",plays,name,own,shared\na,1,b,x,2\n')
+    (tmp_path / "usual.csv").write_text("name,plays,note,shared\nc,2,d,2.5\n")
+    assert load(spark, tmp_path) == ([(1, "b", 1, "a"), (3, "c", 2, "d")], [])
+    widened = CsvFiles(spark, str(tmp_path)).widen(LAYOUT)
+    assert widened.fields.simpleString().endswith("note:string,shared:double>")
+    (tmp_path / "short.csv").write_text("name,note\na,b\n")
+    with pytest.raises(SourceError, match="lacks the columns plays"):
+        CsvFiles(spark, str(tmp_path)).widen(LAYOUT)
 
 
-def test_an_empty_file_fails(spark, tmp_path):
-    (tmp_path / "empty.csv").touch()
+@pytest.mark.parametrize("content", ["", "\n\r\n\n", f"{LAYOUT.header}\n\n"])
+def test_a_file_of_no_more_than_empty_lines_and_a_header_fails(spark, tmp_path, content):
+    (tmp_path / "empty.csv").write_text(content)
     with pytest.raises(SourceError, match="empty"):
         load(spark, tmp_path)
+
+
+def test_stored_records_that_are_all_empty_or_headers_fail_too(spark):
+    records = local_frame(spark, [(0, "a", LAYOUT.header), (1, "a", "")], CSV_RECORDS.toDDL())
+    target = scratch_output(spark, "rows")
+    with pytest.raises(SourceError, match="empty"):
+        load_records(records, LAYOUT, target, scratch_output(spark, "rejects"))
+    assert not target.exists()

@@ -7,9 +7,12 @@ numbers, ``1d`` and ``yes``. Validating deliveries needs the opposite.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import ColumnOrName, as_column, quoted
+from tunemill.functions.columns import quoted
 from tunemill.functions.missing import unmarked_sql
 
+# A column without a name is called this, followed by its place in the header.
+UNNAMED = "Unnamed: "
+
 # Possessive quantifiers keep matching linear in time and flat on the stack for any field length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
@@ -22,38 +25,44 @@ _NOTATIONS = {
 }
 
 
-def record_fields(name: str, field_count: int) -> Column:
+def record_fields(name: str, field_count: int | str) -> Column:
     """The fields of the record in the named column, unquoted, with null for markers.
 
-    The whole array is null unless the record is well-formed and has ``field_count`` fields.
+    The whole array is null unless the record is well-formed and has ``field_count`` fields, which
+    may be given as a SQL expression.
     """
-    line = quoted(name)
-    record = rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z"
-    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
-    plain = " AND ".join(f"NOT contains({line}, '{mark}')" for mark in ('"', r"\r", r"\n"))
-    fields = f"""
-        CASE WHEN {plain} THEN
-                 IF({_count_sql(line, ",")} = {field_count - 1}, split({line}, ','), NULL)
-             WHEN rlike({line}, r'{record}') THEN
-                 transform(regexp_extract_all({line} || ',', r'({_FIELD}),', 1), f -> {unquoted})
-        END"""
+    counted = f"IF(array_size(found) = {field_count}, found, NULL)"
+    fields = f"transform(array({_fields_sql(quoted(name))}), found -> {counted})[0]"
     return F.expr(f"transform({fields}, f -> {unmarked_sql('f')})")
 
 
+def header_names(name: str) -> Column:
+    """The distinct column names that the header in the named column gives; null if ill-formed.
+
+    An empty name is ``Unnamed: i``, and the later uses of a name get the first of ``.1``, ``.2``
+    and so on that the header does not hold.
+    """
+    given = f"transform({_fields_sql(quoted(name))}, (f, i) -> IF(f = '', '{UNNAMED}' || i, f))"
+    numbered = "transform(sequence(1, size(given)), n -> f || '.' || n)"
+    unused = f"IF(array_contains(done, f), array_except({numbered}, concat(given, done))[0], f)"
+    none_yet = "CAST(array() AS ARRAY<STRING>)"
+    distinct = f"aggregate(given, {none_yet}, (done, f) -> concat(done, array({unused})))"
+    return F.expr(f"transform(array({given}), given -> {distinct})[0]")
+
+
 def has_odd_quotes(name: str) -> Column:
     """Whether the named column holds an odd number of quotes, as no whole record does."""
-    quotes = _count_sql(quoted(name), '"')
-    return F.expr(f"{quotes} % 2 = 1")
-
+    text = quoted(name)
+    return F.expr(f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1""")
 
-def opens_quote(line: ColumnOrName) -> Column:
-    """Whether the line is the start of a well-formed record that breaks off in a quoted field."""
-    return as_column(line).rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
+def separators_so_far(line: Column) -> Column:
+    """The commas between the fields of a line that is a record or breaks off in a quoted field.
 
-def closes_quote(line: ColumnOrName) -> Column:
-    """Whether the line is the rest of a quoted field and then of a well-formed record."""
-    return as_column(line).rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+    It is null for a line with which no well-formed record starts.
+    """
+    is_sound = line.rlike(rf'\A(?:{_FIELD},)*+(?:"{_QUOTED_TEXT}|{_FIELD}\r?)\z')
+    return F.when(is_sound, F.length(F.regexp_replace(line, r'"[^"]*+"?|[^,"]++', "")))
 
 
 def typed_sql(text: str, data_type: str) -> str:
@@ -64,5 +73,11 @@ def typed_sql(text: str, data_type: str) -> str:
     return f"CASE WHEN {fits} THEN try_cast({text} AS {data_type}) END"
 
 
-def _count_sql(text: str, mark: str) -> str:
-    return f"(octet_length({text}) - octet_length(replace({text}, '{mark}')))"
+def _fields_sql(line: str) -> str:
+    unquoted = """IF(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
+    plain = " AND ".join(f"NOT contains({line}, '{mark}')" for mark in ('"', r"\r", r"\n"))
+    return rf"""
+        CASE WHEN {plain} THEN split({line}, ',')
+             WHEN rlike({line}, r'\A{_FIELD}(?:,{_FIELD})*+\z') THEN
+                 transform(regexp_extract_all({line} || ',', r'({_FIELD}),', 1), f -> {unquoted})
+        END"""

@@ -11,19 +11,33 @@ from pyspark.sql import functions as F
 from tunemill.operators.duplicates import first_per_key
 from tunemill.operators.gaps import column_fill, null_missing
 from tunemill.operators.joins import lookup
+from tunemill.plans.etl.enrich import ENRICHED
 from tunemill.runtime import materialize, side_by_side
 from tunemill.sources import replies
+from tunemill.sources.csv_files import CsvFiles
 from tunemill.sources.csv_records import AWARD_LAYOUT, TRACK_LAYOUT, CsvLayout, load_records
-from tunemill.sources.datasets import ARTIST_DETAILS, ARTIST_PAGES, AWARD_FIELDS, CSV_RECORDS
+from tunemill.sources.datasets import (
+    ARTIST_DETAILS,
+    ARTIST_PAGES,
+    AWARD_FIELDS,
+    CSV_RECORDS,
+    ROW_NO,
+)
 from tunemill.sources.tables import Source, Target, open_source, open_sources
 
 log = logging.getLogger(__name__)
 
+# The columns that later stages add. A delivered column of such a name gets a suffix.
+_NAMES_IN_USE = frozenset(
+    [*ENRICHED.names, ROW_NO, "line_id", "listings", "popularity_sum", "by_artist", "by_nominee"]
+)
+
 
 def seed_awards(source: Source, table: Target, rejects: Target, *, strict: bool = False) -> int:
     """Load award CSV records into the awards table, setting the bad ones aside."""
     records = open_source("award records", source, CSV_RECORDS)
-    rows = load_records(records, AWARD_LAYOUT, table, rejects, strict=strict, keep_line_id=False)
+    layout = _delivered_layout(source, AWARD_LAYOUT)
+    rows = load_records(records, layout, table, rejects, strict=strict, keep_line_id=False)
     filled = {row.column_name: row.filled_count for row in column_fill(table.read()).collect()}
     log.info("Non-null values in the awards table: %s", filled)
     return rows
@@ -39,7 +53,7 @@ def extract_tracks(
 ) -> int:
     """Turn track CSV records into typed rows, setting the bad ones aside."""
     records = open_source("track records", source, CSV_RECORDS)
-    return load_records(records, layout, output, rejects, strict=strict)
+    return load_records(records, _delivered_layout(source, layout), output, rejects, strict=strict)
 
 
 def extract_awards(source: Source, output: Target) -> int:
@@ -74,6 +88,11 @@ def extract_artists(pages: Source, lookups: Source, output: Target) -> int:
     return output.replace(paired.where("flat IS NOT NULL").select(*place, "flat.*"))
 
 
+def _delivered_layout(source: Source, declared: CsvLayout) -> CsvLayout:
+    """Plain files bring their own headers, and with them any further columns."""
+    return source.widen(declared, _NAMES_IN_USE) if isinstance(source, CsvFiles) else declared
+
+
 def _good_replies(parsed: DataFrame, what: str) -> DataFrame:
     """Store the distinct replies, so that each body is parsed once, and report their outcomes."""
     outcomes = Observation()

@@ -1,106 +1,213 @@
-"""Plain CSV files as a delivery of records, numbered in file order.
+"""Plain CSV files as a delivery of records, each with the header of its own file.
 
 Once a quoted field may hold a line break, Spark's CSV reader needs a single task for each file.
 Here files are read as lines, which split anywhere, and the few records that span several lines are
 put together afterwards. Validation then sees each record exactly as it was delivered.
+
+A file's header is its first non-empty line. A record is the shortest well-formed run of whole lines
+with as many fields as the header. A line at which no such run starts is *broken*; it is handed on
+by itself, and reading goes on at the next line.
 """
 
-from dataclasses import dataclass, field
+import logging
+import re
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from tunemill.errors import SourceError
-from tunemill.functions.csv_text import closes_quote, has_odd_quotes, opens_quote
-from tunemill.operators.joins import lookup
+from tunemill.functions.csv_text import has_odd_quotes, header_names, separators_so_far
+from tunemill.operators.joins import LookupTable, lookup
 from tunemill.operators.ordered import OrderedGroups
 from tunemill.runtime import materialize
-from tunemill.sources.csv_records import CsvLayout
+from tunemill.sources.csv_records import COUNTER, CsvLayout, infer_headed_types
+
+log = logging.getLogger(__name__)
+
+_IS_FILLED = r"line NOT IN ('', '\r')"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A CSV file, folder or glob, read as rows of ``line_id``, ``file_name`` and ``line``."""
+    """A CSV file, folder or glob."""
 
     spark: SparkSession = field(repr=False)
     path: str
-    layout: CsvLayout = field(repr=False)
 
     def read(self) -> DataFrame:
-        """All records, headers included. ``line_id`` counts lines through the files in name order.
+        """Each record, broken line and empty line, as its text ``line``.
 
-        A file that does not start with the layout's header fails, as its fields could be others.
+        ``file_name`` is the file's whole path and ``line_no`` counts its lines from 1, while
+        ``line_id`` counts through all files in order of name. ``header`` lists the file's column
+        names; it is null if the file has no well-formed header, and so no records either.
         """
         return self._records
 
+    def widen(self, declared: CsvLayout, reserved: Collection[str] = ()) -> CsvLayout:
+        """The declared layout, followed by the further columns that all files have.
+
+        Those get inferred types, and names that are plain identifiers and not ``reserved``. A file
+        that lacks a declared column fails, since cleaning would drop all its rows without a word.
+        """
+        everywhere = [name for name, in_all in self._columns.items() if in_all]
+        if self._columns and (lacking := [c for c in declared.headings if c not in everywhere]):
+            raise SourceError(f"A file in {self.path} lacks the columns {', '.join(lacking)}.")
+        if left_out := self._columns.keys() - {*everywhere, COUNTER}:
+            log.warning("Left out columns that only some files have: %s", sorted(left_out))
+
+        further = [name for name in everywhere if name not in (*declared.headings, COUNTER)]
+        fields, renamed = list(declared.fields), {}
+        for column in self._typed(further):
+            name = re.sub(r"[^A-Za-z0-9_]+", "_", column.name)
+            while name.lower() in {*reserved, *(taken.name.lower() for taken in fields)}:
+                name += f"_{declared.name}"
+            fields.append(StructField(name, column.dataType))
+            renamed[name] = column.name
+        return replace(declared, fields=StructType(fields), renamed=renamed)
+
+    def inferred_layout(self) -> CsvLayout:
+        """Every column that any header names, with the narrowest type that holds all its values."""
+        if not self._types:
+            raise SourceError(f"{self.path} holds no record.")
+        return CsvLayout("CSV", StructType(self._typed(list(self._columns))))
+
+    def _typed(self, names: list[str]) -> list[StructField]:
+        return [StructField(n, DataType.fromDDL(self._types.get(n, "double"))) for n in names]
+
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        inferred = infer_headed_types(self._records)
+        return dict(inferred.select("column_name", "inferred_type").collect())
+
+    @cached_property
+    def _columns(self) -> dict[str, bool]:
+        """The column names in order of first use, and whether every file with a header has each."""
+        named = self._files.rows.select("first_line_id", F.posexplode("header").alias("at", "name"))
+        uses = named.groupBy("name").agg(
+            F.min(F.struct("first_line_id", "at")).alias("first_use"),
+            F.count("*").alias("files"),
+            F.count_if(F.col("at") == 0).alias("leads"),
+        )
+        columns = sorted(uses.collect(), key=lambda column: column.first_use)
+        headers = sum(column.leads for column in columns)
+        return {column.name: column.files == headers for column in columns}
+
     @cached_property
     def _records(self) -> DataFrame:
-        lines = self._numbered_lines()
-        marked = lookup(lines, _lines_of_long_records(lines), ["line_id"], ["line_id"])
+        offsets = self._splits.select("split", "start", "before")
+        lines = lookup(self._scan, offsets, ["split"], ["position"]).selectExpr(
+            "before + position - start AS line_id", "file_name", "line"
+        )
+        marked = lookup(lines, _lines_of_long_records(lines, self._files), ["line_id"], ["line_id"])
         text = "array_join(array_sort(collect_list(struct(line_id, line))).line, '\\n') AS line"
         joined = (
-            marked.where("first_line_id IS NOT NULL")
-            .groupBy(F.col("first_line_id").alias("line_id"), "file_name")
+            marked.where("record_id IS NOT NULL")
+            .groupBy(F.col("record_id").alias("line_id"), "file_name")
             .agg(F.expr(text))
         )
-        records = marked.where("first_line_id IS NULL").select(joined.columns).union(joined)
-        return records.withColumn("line", F.rtrim("line", F.lit("\r")))
-
-    def _numbered_lines(self) -> DataFrame:
-        """Number the lines without sorting them: count each split of a file, then offset it."""
-        scan = self.spark.read.text(self.path, lineSep="\n").selectExpr(
-            "value AS line",
-            "_metadata.file_name",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-            "monotonically_increasing_id() AS position",
+        records = marked.where("record_id IS NULL").select(joined.columns).union(joined)
+        return (
+            self._files.attach_to(records, ["line_id"], base_rows="lines")
+            .where("header IS NULL OR line_id != header_id")
+            .select(
+                "line_id",
+                "file_name",
+                _without_return(F.col("line")).alias("line"),
+                F.expr("line_id - first_line_id + 1 AS line_no"),
+                "header",
+            )
         )
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        try:
+            files = self.spark.read.text(self.path, lineSep="\n")
+        except AnalysisException as error:
+            raise SourceError(f"{self.path} is absent or unreadable: {error}") from error
         # A second scan could split the files differently, if executors have come or gone since.
-        lines = materialize(scan)
-        splits = lines.groupBy("file_path", "file_block_start", "split").agg(
-            F.count("*").alias("lines"), F.min("position").alias("start")
-        )
-        ordered = OrderedGroups.of(splits, [], ["file_path", "file_block_start"])
-        offsets = ordered.running_total(F.col("lines")).select("split", "start", "before")
-        placed = lookup(lines, offsets, ["split"], ["position"])
-        self._check_headers(placed.where("file_block_start = 0 AND position = start"))
-        line_id = "before + position - start AS line_id"
-        return placed.selectExpr(line_id, "file_path", "file_name", "line")
-
-    def _check_headers(self, first_lines: DataFrame) -> None:
-        strangers = first_lines.where(F.rtrim("line", F.lit("\r")) != self.layout.header)
-        if stranger := strangers.orderBy("file_path").first():
-            raise SourceError(
-                f"{stranger.file_path} starts with {stranger.line!r}"
-                f" instead of {self.layout.header!r}"
+        return materialize(
+            files.selectExpr(
+                "value AS line",
+                "_metadata.file_path AS file_name",
+                "_metadata.file_block_start",
+                "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+                "monotonically_increasing_id() AS position",
             )
+        )
+
+    @cached_property
+    def _splits(self) -> DataFrame:
+        """Each split of a file with the lines ``before`` it, which number lines without a sort."""
+        splits = self._scan.groupBy("file_name", "file_block_start", "split").agg(
+            F.count("*").alias("lines"),
+            F.min("position").alias("start"),
+            F.expr(f"min(IF({_IS_FILLED}, struct(position, line), NULL)) AS first_filled"),
+        )
+        ordered = OrderedGroups.of(splits, [], ["file_name", "file_block_start"])
+        return materialize(ordered.running_total(F.col("lines")))
+
+    @cached_property
+    def _files(self) -> LookupTable:
+        first = "struct(before + first_filled.position - start AS line_id, first_filled.line)"
+        files = self._splits.groupBy("file_name").agg(
+            F.min("before").alias("first_line_id"),
+            F.sum("lines").alias("lines"),
+            F.expr(f"min(IF(first_filled IS NULL, NULL, {first})) AS top"),
+        )
+        headed = files.withColumn("line", _without_return(F.col("top.line"))).withColumns(
+            {"header_id": F.col("top.line_id"), "header": header_names("line")}
+        )
+        return LookupTable.of(headed.drop("top", "line"), ["file_name"])
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each ``line_id`` of a record that spans several lines, with the record's ``first_line_id``.
+def _lines_of_long_records(lines: DataFrame, files: LookupTable) -> DataFrame:
+    """Each ``line_id`` of a record that spans several lines, with the first as ``record_id``.
 
-    Such a record runs from one line with an odd number of quotes to the next. The first must open
-    a field and the second close it; an unclosed quote thus costs one record and not all after it.
+    Only a *span* from one line with an odd number of quotes to the next can be such a record. Each
+    line says for itself whether it fits into a span and how many fields it ends there, so a span is
+    judged by sums, and the lines of a false one are never gathered.
     """
-    odd = lines.where(has_odd_quotes("line")).select(
-        "file_path",
+    line = F.col("line")
+    quoted = lines.where(line.contains('"')).select(
+        "file_name",
         "line_id",
-        opens_quote("line").alias("opens"),
-        closes_quote("line").alias("closes"),
+        has_odd_quotes("line").alias("is_odd"),
+        F.when(has_odd_quotes("line"), separators_so_far(line)).alias("as_first"),
+        separators_so_far(F.concat(F.lit('"'), line)).alias("as_later"),
     )
-    in_order = OrderedGroups.of(odd, ["file_path"], ["line_id"])
-    pairs_up = F.expr("(opens AND next.closes) IS TRUE")
-    candidates = (
-        in_order.with_next("next", F.struct("line_id", "closes"))
-        .running_total((~pairs_up).cast("int"))
-        .where(pairs_up)
-        .selectExpr("file_path", "before AS chain", "line_id", "next.line_id AS last_line_id")
+    roles = """stack(2, before, as_later, is_odd, IF(is_odd, before + 1, 0L), as_first, false)
+               AS (span, separators, closes)"""
+    is_well_formed = "bool_or(closes) AND count(separators) = count(*)"
+    spans = (
+        OrderedGroups.of(quoted, ["file_name"], ["line_id"])
+        .running_total(F.col("is_odd").cast("int"))
+        .selectExpr("file_name", "line_id", roles)
+        .where("span > 0")
+        .groupBy("file_name", "span")
+        .agg(
+            F.min("line_id").alias("record_id"),
+            F.max("line_id").alias("last_id"),
+            F.expr(f"IF({is_well_formed}, sum(separators) + 1, NULL) AS fields"),
+        )
     )
-    # A closing line can look like an opening one. In a chain of such pairs every other one is real.
-    chains = OrderedGroups.of(candidates, ["file_path", "chain"], ["line_id"])
-    records = chains.running_total(F.lit(1)).where("before % 2 = 0")
-    return records.selectExpr(
-        "line_id AS first_line_id", "explode(sequence(line_id, last_line_id)) AS line_id"
+    sound = (
+        files.attach_to(spans, ["span"], base_rows="lines")
+        .where("fields = array_size(header)")
+        .select("file_name", "span", "record_id", "last_id")
     )
+
+    # A closing line can look like an opening one. In a chain of such spans every other one is real.
+    ranked = OrderedGroups.of(sound, ["file_name"], ["span"]).running_total(F.lit(1))
+    chained = ranked.selectExpr("file_name", "span - before AS chain", "record_id", "last_id")
+    chains = OrderedGroups.of(chained, ["file_name", "chain"], ["record_id"])
+    records = chains.running_total(F.lit(1)).where("before % 2 = 0")
+    return records.selectExpr("record_id", "explode(sequence(record_id, last_id)) AS line_id")

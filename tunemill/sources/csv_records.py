@@ -1,22 +1,25 @@
 """Delivered CSV records: telling good from bad, typing the good, and inferring column types.
 
-A delivery is a table of ``line_id``, ``file_name`` and ``line``, one whole record per row.
+A delivery is a table of ``line_id``, ``file_name`` and ``line``, one whole record per row. Its
+fields are those of a layout, in order. If it also has a column ``header``, as plain files do, they
+are found by name instead.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunemill.errors import BadDataError, SourceError
 from tunemill.functions.columns import quoted, sql_text
-from tunemill.functions.csv_text import record_fields, typed_sql
+from tunemill.functions.csv_text import UNNAMED, record_fields, typed_sql
 from tunemill.operators.reshape import evaluate_once, fill_in
-from tunemill.runtime import side_by_side
+from tunemill.runtime import materialize, side_by_side
 from tunemill.sources.datasets import AWARD_FIELDS, TEXT, TRACK_FIELDS
 from tunemill.sources.tables import Target
 
@@ -24,14 +27,29 @@ log = logging.getLogger(__name__)
 
 SKIPPED, BAD_SHAPE, BAD_TYPE, GOOD = VERDICTS = ("skipped", "bad_shape", "bad_type", "good")
 
+# A first column without a name is a row counter that carries no meaning.
+COUNTER = f"{UNNAMED}0"
+
+_KINDS = ("integer", "decimal", "boolean", "text")
+_INFERRED_TYPE = """
+    CASE WHEN text_count > 0 THEN 'string'
+         WHEN boolean_count > 0 THEN IF(integer_count + decimal_count = 0, 'boolean', 'string')
+         WHEN integer_count > 0 AND decimal_count = 0 THEN 'bigint'
+         ELSE 'double'
+    END AS inferred_type"""
+
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The declared fields of a record, after ``unnamed`` leading ones that carry no meaning."""
+    """The declared fields of a record, after ``unnamed`` leading ones that carry no meaning.
+
+    ``renamed`` gives the name in the header for each field that has another one there.
+    """
 
     name: str
     fields: StructType
     unnamed: int = 0
+    renamed: Mapping[str, str] = field(default_factory=dict)
 
     def with_fields(self, ddl: str) -> Self:
         """The same kind of record with other fields, given as ``name TYPE, ...``."""
@@ -42,10 +60,15 @@ class CsvLayout:
         """The number of fields in a record, named or not."""
         return self.unnamed + len(self.fields)
 
+    @property
+    def headings(self) -> list[str]:
+        """The names under which a header lists the fields."""
+        return [self.renamed.get(name, name) for name in self.fields.names]
+
     @property
     def header(self) -> str:
         """The line with which each delivered file starts."""
-        return "," * self.unnamed + ",".join(self.fields.names)
+        return "," * self.unnamed + ",".join(self.headings)
 
 
 TRACK_LAYOUT = CsvLayout("track", TRACK_FIELDS, unnamed=1)
@@ -53,31 +76,31 @@ AWARD_LAYOUT = CsvLayout("award", AWARD_FIELDS)
 
 
 def judge_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Add each record's ``verdict``, its typed ``values`` and its ``misfits``.
+    """Add each record's ``verdict``, its ``fields`` as text, its typed ``values`` and ``misfits``.
 
     ``misfits`` names, separated by commas, the fields whose text does not fit their type.
     """
+    by_name = "header" in records.columns
     values, misfits = [], []
-    for index, field in enumerate(layout.fields, start=layout.unnamed):
-        text, name = f"fields[{index}]", quoted(field.name)
-        values.append(f"{typed_sql(text, field.dataType.simpleString())} AS {name}")
-        if field.dataType != TEXT:
-            lost = f"{text} IS NOT NULL AND `values`.{name} IS NULL"
-            misfits.append(f"IF({lost}, {sql_text(field.name)}, NULL)")
-
-    split = evaluate_once(records, fields=record_fields("line", layout.field_count))
+    for index, (column, heading) in enumerate(zip(layout.fields, layout.headings, strict=True)):
+        named_place = f"int(array_position(header, {sql_text(heading)})) - 1"
+        text = f"get(fields, {named_place if by_name else layout.unnamed + index})"
+        values.append(f"{typed_sql(text, column.dataType.simpleString())} AS {quoted(column.name)}")
+        if column.dataType != TEXT:
+            lost = f"`values`.{quoted(column.name)} IS NULL AND {text} IS NOT NULL"
+            misfits.append(f"IF({lost}, {sql_text(column.name)}, NULL)")
+
+    field_count = "array_size(header)" if by_name else layout.field_count
+    split = evaluate_once(records, fields=record_fields("line", field_count))
     typed = evaluate_once(split, values=F.expr(f"struct({', '.join(values)})"))
     verdict = (
-        F.when(_is_skipped(layout), SKIPPED)
+        F.when(F.col("line") == "" if by_name else _is_skipped(layout), SKIPPED)
         .when(F.isnull("fields"), BAD_SHAPE)
         .when(F.col("misfits") != "", BAD_TYPE)
         .otherwise(GOOD)
     )
-    return (
-        typed.withColumn("misfits", F.concat_ws(",", *map(F.expr, misfits)))
-        .withColumn("verdict", verdict)
-        .drop("fields")
-    )
+    misfitting = typed.withColumn("misfits", F.concat_ws(",", *map(F.expr, misfits)))
+    return misfitting.withColumn("verdict", verdict)
 
 
 def good_rows(judged: DataFrame) -> DataFrame:
@@ -86,9 +109,62 @@ def good_rows(judged: DataFrame) -> DataFrame:
 
 
 def bad_records(judged: DataFrame) -> DataFrame:
-    """The bad records as delivered, with what is wrong with each."""
+    """The bad records as delivered, with their place and what is wrong with each."""
     bad = judged.where(F.col("verdict").isin(BAD_SHAPE, BAD_TYPE))
-    return bad.select("line_id", "file_name", "line", "verdict", "misfits")
+    return bad.select(*_place(judged), "line", "verdict", "misfits")
+
+
+@dataclass(frozen=True)
+class JudgedDelivery:
+    """A delivery that has been parsed once and stored, and its number of records by verdict."""
+
+    name: str
+    records: DataFrame
+    counts: Mapping[str, int]
+
+    @classmethod
+    def of(cls, records: DataFrame, layout: CsvLayout, **details: Column) -> Self:
+        """Judge the records, and keep any ``details`` that follow from ``judge_records``.
+
+        A delivery of nothing but empty lines and headers fails, as loading it would wipe a table.
+        """
+        judged, verdict, counts = judge_records(records, layout), F.col("verdict"), Observation()
+        kept = judged.select(
+            *_place(judged),
+            F.when(verdict != GOOD, F.col("line")).alias("line"),
+            "verdict",
+            "misfits",
+            "values",
+            *(detail.alias(name) for name, detail in details.items()),
+        )
+        tallies = (F.count_if(verdict == name).alias(name) for name in VERDICTS)
+        stored = materialize(kept.observe(counts, *tallies))
+        if sum(counts.get.values()) == counts.get[SKIPPED]:
+            raise SourceError(f"The {layout.name} records are empty.")
+        return cls(layout.name, stored, counts.get)
+
+    def good(self) -> DataFrame:
+        """The stored rows of the good records."""
+        return self.records.where(F.col("verdict") == GOOD)
+
+    def load(self, rows: DataFrame, target: Target, rejects: Target, *, strict: bool) -> int:
+        """Replace ``target`` with rows made of the good records and ``rejects`` with the bad ones.
+
+        With ``strict`` a bad record fails the load before the target is touched.
+        """
+        set_aside = partial(rejects.replace, bad_records(self.records))
+        bad_count = self.counts[BAD_SHAPE] + self.counts[BAD_TYPE]
+        if strict and bad_count:
+            set_aside()
+            first = rejects.read().orderBy("line_id").first()
+            raise BadDataError(
+                f"{bad_count} bad {self.name} records; the first is line"
+                f" {getattr(first, 'line_no', first.line_id)} of {first.file_name}"
+                f" ({first.verdict}): {first.line!r}"
+            )
+        _, loaded = side_by_side(rows.sparkSession, set_aside, partial(target.replace, rows))
+        log.info("Loaded %d %s records and set %d aside", loaded, self.name, bad_count)
+        return loaded
 
 
 def load_records(
@@ -100,29 +176,10 @@ def load_records(
     strict: bool = False,
     keep_line_id: bool = True,
 ) -> int:
-    """Replace ``target`` with the good records and ``rejects`` with the bad; count the good.
-
-    An empty delivery fails, since loading it would wipe the target. With ``strict`` a bad record
-    fails too, before the target is touched.
-    """
-    if records.isEmpty():
-        raise SourceError(f"The {layout.name} records are empty.")
-    judged = judge_records(records, layout)
-    rows = good_rows(judged) if keep_line_id else good_rows(judged).drop("line_id")
-
-    set_aside, load = partial(rejects.replace, bad_records(judged)), partial(target.replace, rows)
-    if not strict:
-        bad_count, good_count = side_by_side(records.sparkSession, set_aside, load)
-    elif bad_count := set_aside():
-        first = rejects.read().orderBy("line_id").first()
-        raise BadDataError(
-            f"{bad_count} bad {layout.name} records; the first is line {first.line_id}"
-            f" of {first.file_name} ({first.verdict}): {first.line!r}"
-        )
-    else:
-        good_count = load()
-    log.info("Loaded %d %s records and set %d aside", good_count, layout.name, bad_count)
-    return good_count
+    """Judge a delivery and load its good records as typed rows; return their number."""
+    delivery = JudgedDelivery.of(records, layout)
+    rows = good_rows(delivery.records) if keep_line_id else delivery.good().select("values.*")
+    return delivery.load(rows, target, rejects, strict=strict)
 
 
 def infer_types(records: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -130,29 +187,36 @@ def infer_types(records: DataFrame, layout: CsvLayout) -> DataFrame:
     fields = F.slice(
         record_fields("line", layout.field_count), layout.unnamed + 1, len(layout.fields)
     )
+    cells = records.where(~_is_skipped(layout)).select(F.posexplode(fields).alias("at", "text"))
+    counts = _count_kinds(cells, F.lit(layout.fields.names))
+    count_columns = counts.columns[1:]
+    listed = fill_in(counts, "column_name", layout.fields.names, zero=count_columns)
+    return listed.selectExpr("column_name", _INFERRED_TYPE, *count_columns)
+
+
+def infer_headed_types(records: DataFrame) -> DataFrame:
+    """``infer_types`` for records with a ``header``, covering each column that any of them has."""
+    fields = record_fields("line", "array_size(header)")
+    cells = records.where("line != ''").select("header", F.posexplode(fields).alias("at", "text"))
+    return _count_kinds(cells, F.col("header")).selectExpr("*", _INFERRED_TYPE)
+
+
+def _count_kinds(cells: DataFrame, names: Column) -> DataFrame:
     kind = f"""
         CASE WHEN {typed_sql("text", "bigint")} IS NOT NULL THEN 'integer'
              WHEN {typed_sql("text", "double")} IS NOT NULL THEN 'decimal'
              WHEN {typed_sql("text", "boolean")} IS NOT NULL THEN 'boolean'
              WHEN text IS NOT NULL THEN 'text'
         END"""
-    kinds = ("integer", "decimal", "boolean", "text")
-    counts = (
-        records.where(~_is_skipped(layout))
-        .select(F.posexplode(fields).alias("position", "text"))
-        .withColumn("kind", F.expr(kind))
-        .groupBy(F.get(F.lit(layout.fields.names), "position").alias("column_name"))
-        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}_count") for name in kinds))
+    return (
+        cells.withColumn("kind", F.expr(kind))
+        .groupBy(F.get(names, "at").alias("column_name"))
+        .agg(*(F.expr(f"count_if(kind = '{name}') AS {name}_count") for name in _KINDS))
     )
-    inferred = """
-        CASE WHEN text_count > 0 THEN 'string'
-             WHEN boolean_count > 0 THEN IF(integer_count + decimal_count = 0, 'boolean', 'string')
-             WHEN integer_count > 0 AND decimal_count = 0 THEN 'bigint'
-             ELSE 'double'
-        END AS inferred_type"""
-    count_columns = [f"{name}_count" for name in kinds]
-    listed = fill_in(counts, "column_name", layout.fields.names, zero=count_columns)
-    return listed.selectExpr("column_name", inferred, *count_columns)
+
+
+def _place(records: DataFrame) -> list[str]:
+    return [name for name in ("line_id", "file_name", "line_no") if name in records.columns]
 
 
 def _is_skipped(layout: CsvLayout) -> Column:

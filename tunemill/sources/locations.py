@@ -5,25 +5,24 @@ from pyspark.sql import SparkSession
 from tunemill.errors import SettingsError
 from tunemill.sources.catalog import CatalogTable
 from tunemill.sources.csv_files import CsvFiles
-from tunemill.sources.csv_records import CsvLayout
 from tunemill.sources.jdbc import JdbcDatabase, JdbcTable
 from tunemill.sources.stored import StoredTable
 from tunemill.sources.tables import Files, Source, Target
 
 
 def source_at(
-    spark: SparkSession, location: str, layout: CsvLayout | None = None, split_by: str | None = None
+    spark: SparkSession, location: str, *, is_delivery: bool = False, split_by: str | None = None
 ) -> Source:
     """The source that a location names.
 
-    CSV files need the ``layout`` of their records. ``split_by`` parallelises a JDBC read.
+    Only a delivery of records can be CSV files. ``split_by`` parallelises a JDBC read.
     """
     kind, _, address = location.partition(":")
     match kind:
         case "csv":
-            if layout is None:
+            if not is_delivery:
                 raise SettingsError(f"Only deliveries of records can be CSV files: {location}")
-            return CsvFiles(spark, address, layout)
+            return CsvFiles(spark, address)
         case "json":
             return Files(spark, address, "json")
         case "table":
