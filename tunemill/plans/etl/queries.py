@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemill.operators.reshape import local_frame
 from tunemill.plans.etl import clean, enrich, extract, publish
+from tunemill.plans.etl.changes import compare_refreshes
 from tunemill.plans.etl.refresh import FullRefresh, Sources
-from tunemill.plans.etl.trial import PUBLISHED_TABLE, scratch_enriched, scratch_targets
-from tunemill.runtime import scratch_folder
+from tunemill.plans.etl.trial import (
+    PUBLISHED_TABLE,
+    scratch_enriched,
+    scratch_enriched_with_deliveries,
+    scratch_targets,
+)
+from tunemill.runtime import scratch_folder, side_by_side
 from tunemill.sources.catalog import scratch_table
 from tunemill.sources.datasets import (
     ARTIST_DETAILS,
@@ -18,7 +24,7 @@ from tunemill.sources.datasets import (
     TRACKS,
 )
 from tunemill.sources.locations import source_at
-from tunemill.sources.stored import scratch_output
+from tunemill.sources.stored import StoredTable, scratch_output
 from tunemill.sources.tables import conform
 
 
@@ -143,6 +149,23 @@ def publish_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
         return publish.measure_targets(targets)
 
 
+def changes_between_refreshes(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """A preview of the next refresh: the tracks whose enriched rows the CSV deliveries change.
+
+    One row per track, with its rows before and after and how many are added and removed. Those rows
+    themselves are written to ``folder``.
+    """
+    old, new = side_by_side(
+        spark,
+        lambda: scratch_enriched(spark, data_dir),
+        lambda: scratch_enriched_with_deliveries(spark, data_dir),
+    )
+    change_table = StoredTable(spark, folder or scratch_folder(spark, "changes"))
+    return compare_refreshes(old, new, change_table).per_track
+
+
 def track_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per track for analysts: original case, all its genres and its mean popularity."""
     return clean.track_popularity(TRACKS.read(spark, data_dir))
