@@ -51,11 +51,13 @@ def test_failures_end_in_one_message(awkward_dir, capsys, arguments, message):
     assert message in capsys.readouterr().err
 
 
-def test_seed_and_refresh_from_plain_files(spark, tmp_path):
+@pytest.mark.parametrize("mode_type", [None, "STRING"])
+def test_seed_and_refresh_from_plain_files_with_further_columns(spark, tmp_path, mode_type):
     nomination = ",".join(map(str, award(2001, "ANA").values()))
-    awards = write_lines(tmp_path / "awards.csv", AWARD_LAYOUT.header, nomination)
-    listing = track_record(0, "T1")["line"]
-    tracks = write_lines(tmp_path / "tracks.csv", f"{TRACK_LAYOUT.header},mode", f"{listing},1")
+    quoted_header = ",".join(f'"{name}"' for name in ["votes", *AWARD_LAYOUT.headings])
+    awards = write_lines(tmp_path / "awards.csv", quoted_header, f"2.5,{nomination}")
+    header, listing = f"{TRACK_LAYOUT.header},mode,year,a.b", track_record(0, "T1")["line"]
+    tracks = write_lines(tmp_path / "tracks.csv", header, f"{listing},1,1999,TRUE")
     pages, details = (
         write_lines(tmp_path / name, json.dumps(reply, default=str))
         for name, reply in (("p", page_reply(0, "a")), ("d", lookup_reply(0, "a", country="SE")))
@@ -65,7 +67,22 @@ def test_seed_and_refresh_from_plain_files(spark, tmp_path):
         --artist-pages json:{pages} --artist-details json:{details}
         --table table:shop.enriched --out {tmp_path}/out"""
     assert cli.main(seed.split()) == 0
-    fields = f"{TRACK_LAYOUT.fields.toDDL()}, mode BIGINT"
-    assert cli.main([*refresh.split(), "--track-fields", fields]) == 0
-    published = spark.sql("SELECT track_id, mode, year, winner, country FROM shop.enriched")
-    assert rows_of(published) == [("t1", 1, 2001, True, "se")]
+    assert rows_of(spark.sql("SELECT artist, votes FROM shop.awards")) == [("ANA", 2.5)]
+    declared = ["--track-fields", f"{TRACK_LAYOUT.fields.toDDL()}, mode {mode_type}"]
+    assert cli.main(refresh.split() + (declared if mode_type else [])) == 0
+    columns = "track_id, mode, year_track, a_b, year, winner, country"
+    published = spark.sql(f"SELECT {columns} FROM shop.enriched")
+    assert rows_of(published) == [("t1", "1" if mode_type else 1, 1999, True, 2001, True, "se")]
+
+
+def test_files_are_loaded_without_a_schema_and_tables_compared(spark, tmp_path):
+    for name, lines in {"old": ["a,1", "b,2"], "new": ["a,1", "b,3"]}.items():
+        files = write_lines(tmp_path / f"{name}.csv", "track_id,popularity", *lines)
+        places = f"--files {files} --table {tmp_path}/{name} --out {tmp_path}/out"
+        assert cli.main(["load", *places.split()]) == 0
+    places = f"--table {tmp_path}/result --out {tmp_path}/out"
+    result = StoredTable(spark, f"{tmp_path}/result")
+    assert cli.main(f"compare --old {tmp_path}/old --new {tmp_path}/new {places}".split()) == 0
+    assert rows_of(result.read()) == [("b", 2, "removed", 1), ("b", 3, "added", 1)]
+    assert cli.main(f"tracks --files {tmp_path}/old.csv {places}".split()) == 0
+    assert rows_of(result.read().select("record_no", "popularity")) == [(0, 1), (1, 2)]

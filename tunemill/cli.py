@@ -21,14 +21,24 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tunemill.errors import SettingsError, TunemillError
+from tunemill.plans.etl.changes import compare_refreshes
 from tunemill.plans.etl.extract import seed_awards
+from tunemill.plans.etl.plain_files import (
+    CASE_SETTING,
+    CsvLoad,
+    load_undeclared,
+    measure_columns,
+    read_track_files,
+)
 from tunemill.plans.etl.publish import Targets
 from tunemill.plans.etl.refresh import FullRefresh, Sources
 from tunemill.registry import QUERIES
-from tunemill.session import local_session, submitted_session
-from tunemill.sources.csv_records import AWARD_LAYOUT, TRACK_LAYOUT
+from tunemill.session import local_session, sibling_session, submitted_session
+from tunemill.sources.csv_files import CsvFiles
+from tunemill.sources.csv_records import TRACK_LAYOUT
 from tunemill.sources.locations import source_at, target_at
 from tunemill.sources.stored import StoredTable
+from tunemill.sources.tables import Target
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -67,11 +77,27 @@ def _parser() -> argparse.ArgumentParser:
     for source in ("tracks", "awards", "artist-pages", "artist-details"):
         refresh.add_argument(f"--{source}", required=True, metavar="LOCATION")
     refresh.add_argument("--run-id", required=True, help="use an earlier run's id to resume it")
-    refresh.add_argument("--track-fields", metavar="DDL", help="the fields of a wider track CSV")
+    refresh.add_argument("--track-fields", metavar="DDL", help="types to use, not to infer")
+    refresh.add_argument(
+        "--split-awards-by", default="year", metavar="COLUMN", help="spreads a JDBC read over tasks"
+    )
     refresh.add_argument("--export", metavar="FOLDER", help="default: export_csv under --out")
     refresh.set_defaults(run=_refresh)
 
-    for job in (seed, refresh):
+    load = commands.add_parser("load", help="load any CSV files into a table of inferred types")
+    load.set_defaults(run=_load)
+    tracks = commands.add_parser("tracks", help="read track CSV files whose columns vary")
+    tracks.set_defaults(run=_tracks)
+    for job in (load, tracks):
+        job.add_argument("--files", required=True, metavar="PATH", help="a file, folder or glob")
+
+    compare = commands.add_parser("compare", help="list the changes between two enriched tables")
+    for table in ("old", "new", "table"):
+        compare.add_argument(f"--{table}", required=True, metavar="LOCATION")
+    compare.add_argument("--out", required=True, metavar="FOLDER", help="for the sums per track")
+    compare.set_defaults(run=_compare)
+
+    for job in (seed, refresh, load, tracks):
         job.add_argument("--table", required=True, metavar="LOCATION", help="the table to replace")
         job.add_argument("--out", required=True, metavar="FOLDER", help="for all other outputs")
         job.add_argument("--strict", action="store_true", help="fail on a bad CSV record")
@@ -122,24 +148,48 @@ def _option(name: str, text: str) -> tuple[str, Any]:
 
 def _seed(args: argparse.Namespace) -> None:
     spark = _session()
-    records = source_at(spark, args.records, AWARD_LAYOUT)
-    table = target_at(spark, args.table, f"{args.out}/warehouse")
+    records = source_at(spark, args.records, is_delivery=True)
     rejects = StoredTable(spark, f"{args.out}/bad_award_records")
-    seed_awards(records, table, rejects, strict=args.strict)
+    seed_awards(records, _table(spark, args), rejects, strict=args.strict)
+
+
+def _load(args: argparse.Namespace) -> None:
+    spark = sibling_session(_session(), {CASE_SETTING: "true"})
+    table, rejects = _table(spark, args), StoredTable(spark, f"{args.out}/broken_lines")
+    load_undeclared([CsvLoad(CsvFiles(spark, args.files), table, rejects)], strict=args.strict)
+    loaded = table.read()
+    measure_columns(loaded).show(len(loaded.columns), truncate=False)
+
+
+def _tracks(args: argparse.Namespace) -> None:
+    spark = _session()
+    rejects = StoredTable(spark, f"{args.out}/bad_track_records")
+    read_track_files(CsvFiles(spark, args.files), _table(spark, args), rejects, strict=args.strict)
+
+
+def _compare(args: argparse.Namespace) -> None:
+    spark = _session()
+    old, new = source_at(spark, args.old), source_at(spark, args.new)
+    changes = compare_refreshes(old, new, _table(spark, args))
+    StoredTable(spark, f"{args.out}/changed_tracks").replace(changes.per_track)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> Target:
+    return target_at(spark, args.table, f"{args.out}/warehouse")
 
 
 def _refresh(args: argparse.Namespace) -> None:
     spark = _session()
     layout = TRACK_LAYOUT.with_fields(args.track_fields) if args.track_fields else TRACK_LAYOUT
     sources = Sources(
-        track_records=source_at(spark, args.tracks, layout),
-        awards=source_at(spark, args.awards, split_by="year"),
+        track_records=source_at(spark, args.tracks, is_delivery=True),
+        awards=source_at(spark, args.awards, split_by=args.split_awards_by),
         artist_pages=source_at(spark, args.artist_pages),
         artist_details=source_at(spark, args.artist_details),
         track_layout=layout,
     )
     targets = Targets(
-        table=target_at(spark, args.table, f"{args.out}/warehouse"),
+        table=_table(spark, args),
         analysis_csv=StoredTable(spark, f"{args.out}/analysis_csv", "csv"),
         export_csv=StoredTable(spark, args.export or f"{args.out}/export_csv", "csv"),
     )
