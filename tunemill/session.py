@@ -39,3 +39,11 @@ def local_session(
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.appName("tunemill").master(f"local[{cores}]")
     return builder.config(map=_DEFAULTS | _SHORT_JOBS | sizing | dict(settings or {})).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that shares the cluster and catalog of ``spark`` and differs in these settings."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
