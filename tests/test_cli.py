@@ -15,7 +15,7 @@ from tunemill.sources.stored import StoredTable
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "_session", lambda: spark)
+    monkeypatch.setattr(cli, "command_session", lambda: spark)
 
 
 def write_lines(path: Path, *lines: str) -> Path:

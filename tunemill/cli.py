@@ -12,7 +12,6 @@ import argparse
 import inspect
 import json
 import logging
-import os
 import sys
 from collections.abc import Sequence
 from typing import Any
@@ -33,7 +32,7 @@ from tunemill.plans.etl.plain_files import (
 from tunemill.plans.etl.publish import Targets
 from tunemill.plans.etl.refresh import FullRefresh, Sources
 from tunemill.registry import QUERIES
-from tunemill.session import local_session, sibling_session, submitted_session
+from tunemill.session import command_session, sibling_session
 from tunemill.sources.csv_files import CsvFiles
 from tunemill.sources.csv_records import TRACK_LAYOUT
 from tunemill.sources.locations import source_at, target_at
@@ -104,11 +103,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    # spark-submit starts the JVM first and announces it through this variable.
-    return submitted_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
-
-
 def _list(_: argparse.Namespace) -> None:
     entries = []
     for name, query in QUERIES.items():
@@ -119,7 +113,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     options = dict(_option(args.name, text) for text in args.options)
-    spark = _session()
+    spark = command_session()
     result = QUERIES[args.name](spark, args.data, **options)
     if args.out:
         StoredTable(spark, args.out, args.format).replace(result)
@@ -147,14 +141,14 @@ def _option(name: str, text: str) -> tuple[str, Any]:
 
 
 def _seed(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = command_session()
     records = source_at(spark, args.records, is_delivery=True)
     rejects = StoredTable(spark, f"{args.out}/bad_award_records")
     seed_awards(records, _table(spark, args), rejects, strict=args.strict)
 
 
 def _load(args: argparse.Namespace) -> None:
-    spark = sibling_session(_session(), {CASE_SETTING: "true"})
+    spark = sibling_session(command_session(), {CASE_SETTING: "true"})
     table, rejects = _table(spark, args), StoredTable(spark, f"{args.out}/broken_lines")
     load_undeclared([CsvLoad(CsvFiles(spark, args.files), table, rejects)], strict=args.strict)
     loaded = table.read()
@@ -162,13 +156,13 @@ def _load(args: argparse.Namespace) -> None:
 
 
 def _tracks(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = command_session()
     rejects = StoredTable(spark, f"{args.out}/bad_track_records")
     read_track_files(CsvFiles(spark, args.files), _table(spark, args), rejects, strict=args.strict)
 
 
 def _compare(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = command_session()
     old, new = source_at(spark, args.old), source_at(spark, args.new)
     changes = compare_refreshes(old, new, _table(spark, args))
     StoredTable(spark, f"{args.out}/changed_tracks").replace(changes.per_track)
@@ -179,7 +173,7 @@ def _table(spark: SparkSession, args: argparse.Namespace) -> Target:
 
 
 def _refresh(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = command_session()
     layout = TRACK_LAYOUT.with_fields(args.track_fields) if args.track_fields else TRACK_LAYOUT
     sources = Sources(
         track_records=source_at(spark, args.tracks, is_delivery=True),

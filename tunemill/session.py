@@ -26,8 +26,11 @@ _SHORT_JOBS = {
 }
 
 
-def submitted_session() -> SparkSession:
-    """The session of a ``spark-submit`` run, which brings its own master and sizing."""
+def command_session() -> SparkSession:
+    """The session of a ``spark-submit`` run, with its own master and sizing, or a local one."""
+    # spark-submit starts the JVM first and announces it through this variable.
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
     return SparkSession.builder.appName("tunemill").config(map=_DEFAULTS).getOrCreate()
 
 
