@@ -26,7 +26,7 @@ from tunemill.operators.gaps import (
     null_missing,
 )
 from tunemill.operators.joins import LookupTable
-from tunemill.operators.reshape import melt, union_all
+from tunemill.operators.reshape import local_frame, melt, tally, union_all
 from tunemill.operators.texts import filled_cells, split_tokens
 from tunemill.plans.etl.enrich import UNKNOWN
 from tunemill.runtime import materialize, side_by_side
@@ -165,14 +165,19 @@ def profile_artists(extracts: DataFrame) -> Profile:
 
 def profile_published(published: DataFrame) -> Profile:
     """Shape, filled values, winners and countries of the published table, whatever it retains."""
-    shape = published.selectExpr("count(*) AS `rows`", f"{len(published.columns)} AS `columns`")
-    winners = published.selectExpr("count_if(winner) AS `true`", "count_if(NOT winner) AS `false`")
-    countries = count_by(published.fillna(UNKNOWN, ["country"]), "country")
+    named = published.fillna(UNKNOWN, ["country"])
+    cells = materialize(count_by(named, "country", "winner"))
+    totals = {
+        ("shape", "rows"): "n",
+        ("winner", "true"): "IF(winner, n, 0)",
+        ("winner", "false"): "IF(NOT winner, n, 0)",
+    }
+    width = [("shape", "columns", len(published.columns))]
     report = [
-        _totals("shape", shape),
+        _sums(cells, totals),
+        local_frame(published.sparkSession, width, "section STRING, item STRING, n BIGINT"),
         _section("filled", column_fill(published), "column_name", "filled_count"),
-        _totals("winner", winners),
-        _section("country", countries, "country", "n"),
+        _section("country", tally([cells.drop("winner")], ["country"]), "country", "n"),
     ]
     return {"report": union_all(report)}
 
