@@ -2,6 +2,7 @@
 
 import re
 import time
+from itertools import permutations
 
 import pytest
 from hypothesis import given, settings
@@ -47,6 +48,15 @@ def test_seeds_are_the_checked_matches_of_the_plain_formats(text):
     assert [span for span in seed_spans(text) if span.kind in BASE_KINDS] == expected
 
 
+@pytest.mark.parametrize(
+    "numbers", list(permutations(["10.0.0.17", "4111111111111111", "+1 555 555-0100"]))
+)
+def test_numbers_that_spoil_each_others_format_are_still_seeds(numbers):
+    text = " ".join(numbers)
+    seeds = {text[span.start : span.end] for span, _ in mentions(text) if span.kind}
+    assert seeds == set(numbers)
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "+1 ", "1 ", "1.2.3.4/", '"a'])
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()

@@ -88,14 +88,21 @@ class PersonalData:
         spans = F.coalesce("spans", F.array()).alias("spans")
         return rows.select(F.col("row_key.id").alias(self._id_column), spans)
 
-    def redacted(self) -> DataFrame:
-        """All rows, with each span replaced by its kind, as in ``<EMAIL>``. Overlaps are merged."""
+    def redacted(self, length_column: str | None = None) -> DataFrame:
+        """All rows, with each span replaced by its kind, as in ``<EMAIL>``. Overlaps are merged.
+
+        Where the text changes, a ``length_column`` gets its new number of code points.
+        """
         spans = materialize(self._spans_by_row())
         named, others = split_rows(self._docs, self._key, spans)
         redact = array_function(self._docs.sparkSession, _redact, "STRING")
         text = redact(F.struct(F.col("row")[self._text_column].alias("text"), "spans"))
-        edited = F.col("row").withField(quoted(self._text_column), F.col("text")).alias("row")
-        masked = named.join(spans, "row_key", "left").withColumn("text", text).select(edited)
+        edited = F.col("row").withField(quoted(self._text_column), F.col("text"))
+        if length_column:
+            length = F.length("text").cast(self._docs.schema[length_column].dataType)
+            edited = edited.withField(quoted(length_column), length)
+        row = F.when(F.isnull("spans"), F.col("row")).otherwise(edited).alias("row")
+        masked = named.join(spans, "row_key", "left").withColumn("text", text).select(row)
         return unwrapped(masked, others)
 
     def _spans_by_row(self) -> DataFrame:

@@ -9,8 +9,8 @@ import numpy as np
 
 from tunemill.llm.words import run_hashes, word_hashes
 
-# Seeds whose format can be validated. Access keys are seeds too, and whatever only its context
-# gives away is an identifier. Spans that start together are listed in this order.
+# Seeds whose format can be validated. Access keys are seeds too, and whatever else is found is an
+# identifier. Spans that start together are listed in this order.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KEY, IDENTIFIER = "key", "identifier"
 KINDS = (*BASE_KINDS, KEY, IDENTIFIER)
@@ -25,6 +25,9 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Narrower forms of a phone number and a card, which a number next to them does not spoil.
+_CROWDED = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}?(?=\.? [0-9])|\b[0-9]{14,19}\b")
+
 # Widely used formats of access keys, and long lower-case hex strings in quotes.
 _KEY = re.compile(r"\bAKIA[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36}\b|(?<=\")[0-9a-f]{32,}+(?=\")")
 
@@ -66,6 +69,11 @@ def mentions(text: str) -> Iterator[tuple[Span, list[tuple[str, int]]]]:
     is_seed = np.zeros(len(text), bool)
     for span in spans:
         is_seed[span.start : span.end] = True
+    for match in _CROWDED.finditer(text):
+        place = slice(*match.span())
+        if not is_seed[place].any() and (match[0].startswith("+") or _is_card(match[0])):
+            spans.append(Span(*match.span(), IDENTIFIER))
+            is_seed[place] = True
     for match in _CANDIDATE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip("."))
         if end - start >= MIN_IDENTIFIER_LENGTH and not is_seed[start:end].any():
