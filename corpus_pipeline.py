@@ -8,7 +8,6 @@ costs more than a part of one stage.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunemill.llm.corpus import DOCUMENTS
 from tunemill.llm.exact_dedup import drop_copies
@@ -45,12 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data as ``PersonalData`` defines. No row goes.
-
-    ``n_chars`` follows the text, but a null text stays null and keeps its own.
-    """
-    redacted = PersonalData(docs).redacted()
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Mask personal data as ``PersonalData`` defines. No row goes, and clean ones do not change."""
+    return PersonalData(docs).redacted(length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
