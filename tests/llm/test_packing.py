@@ -36,7 +36,8 @@ def tokenizer():
 
 def test_ids_are_the_librarys_around_white_space_and_special_tokens(tokenizer, library_ids):
     generator = random.Random(9)
-    parts = [*"    \n\n\t\x1c\x85\u00a0\u1680\u2003\u205f\u3000aéà1.'", "'s", "the", "<|endoftext|>"]
+    gaps = "    \n\n\t\x1c\x85\u00a0\u1680\u2003\u205f\u3000"
+    parts = [*gaps, *"aéà1.'", "'s", "the", "<|endoftext|>"]
     texts = ["".join(generator.choices(parts, k=size % 14)) for size in range(20_000)] + ODD_TEXTS
     settled = re.findall(SETTLED_CHARACTERS, "".join(map(chr, range(0xD800))))
     texts += [f" a{each}1{each}.{each}'s\n{each}" for each in settled]

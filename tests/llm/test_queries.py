@@ -6,8 +6,10 @@ import pytest
 
 from tests.llm.texts import ODD_TEXTS, edited, prose
 from tests.support import add_file, assert_matches_statement
+from tunemill.llm import __main__ as command_line
 from tunemill.llm import queries
 from tunemill.llm.corpus import DOCUMENTS, PAGES
+from tunemill.sources.stored import StoredTable
 
 STATED = [
     queries.quality_verdicts,
@@ -38,6 +40,12 @@ def test_on_odd_rows(spark, odd_dir, query):
     assert_matches_statement(query(spark, odd_dir), query.__name__, odd_dir)
 
 
+def test_the_command_line_stores_a_result(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "command_session", lambda: spark)
+    command_line.main(["exact_copies", "--data", odd_dir, "--out", str(tmp_path)])
+    assert_matches_statement(StoredTable(spark, str(tmp_path)).read(), "exact_copies", odd_dir)
+
+
 def test_the_personal_data_report_lists_and_digests_the_spans(spark, tmp_path):
     # An address and a key that are made up for the test.
     text = f'é a@example.org "{"a1" * 16}" 10.0.0.1'

@@ -71,7 +71,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_piece_ids(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's SentencePiece ``ids``, and whether decoding them restores the text."""
     pieces = SentencePieces(spark, tokenizer_path(PIECE_MODEL, tokenizer_dir))
@@ -94,7 +94,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(DOCUMENTS.read(spark, data_dir))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Archive all pages, in ``folder`` or in scratch space, and describe what is read back."""
     archive = WebArchive(spark, folder or scratch_folder(spark, "archive"))
     archive.write(PAGES.read(spark, data_dir))
@@ -121,7 +121,7 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The ``packing_layout`` of all documents."""
     return packing_layout(DOCUMENTS.read(spark, data_dir), tokenizer_dir)
