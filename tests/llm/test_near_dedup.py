@@ -58,7 +58,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert_same_rows(rows_of(found), all_pairs_result(texts))
 
 
-def test_the_first_sweep_settles_a_large_group_in_small_tiles(spark, monkeypatch):
+def test_neither_near_copies_nor_a_shared_passage_need_all_pairs(spark, monkeypatch):
     largest_tiles = []
 
     def measuring(tiles, *rest, confirm=hamming_join._confirm):
@@ -66,9 +66,10 @@ def test_the_first_sweep_settles_a_large_group_in_small_tiles(spark, monkeypatch
         return confirm(tiles, *rest)
 
     monkeypatch.setattr(hamming_join, "_confirm", measuring)
-    docs = documents(spark, [edited(prose(4, 150), seed, 1) for seed in range(300)])
-    found = find_near_copies(docs, Likeness(block_documents=20))
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 300)]
+    texts = [edited(prose(4, 150), seed, 1) for seed in range(300)]
+    texts += [f"{prose(5, 90)} {numbered_words(f'own{seed}-', 0, 30)}" for seed in range(300)]
+    found = find_near_copies(documents(spark, texts), Likeness(block_documents=20))
+    assert rows_of(found.groupBy("component_id").count().where("count > 1")) == [(0, 300)]
     assert largest_tiles[0] < 50 and largest_tiles[1] is None
 
 

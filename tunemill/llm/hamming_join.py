@@ -7,7 +7,8 @@ full shingle sets. Pairs never leave a task: a tile yields at most one link for
 A bucket too large for one tile is dealt into blocks, and each block is compared with itself. As
 every key deals differently, that already connects a large group of near copies, at a cost in
 proportion to its size. A second sweep then compares the documents left outside each such bucket's
-largest component with all its blocks, so no link is lost.
+largest component with all its blocks, so no link is lost. It spares those with too many shingles
+of their own to be like any other, such as the many that merely share a passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +27,7 @@ from tunemill.llm.minhash import HammingIndex, is_similar, shingle_set
 from tunemill.llm.sieve import Sieve
 from tunemill.llm.tasks import map_batches, map_rows
 from tunemill.operators.components import component_roots
-from tunemill.operators.joins import LookupTable
+from tunemill.operators.joins import LookupTable, with_group_stats
 from tunemill.runtime import materialize, shuffle_partitions
 
 _MEMBER = "key LONG, part LONG, id LONG, component LONG"
@@ -58,15 +59,12 @@ def spanning_links(signatures: DataFrame, texts: DataFrame, likeness: Likeness)
     """
     lightest = max(likeness.block_shingles // likeness.block_documents, 1)
     heaviest = max(likeness.block_shingles // 2, lightest)
-    weighed = signatures.selectExpr(
-        "id", f"least(greatest(n_shingles, {lightest}), {heaviest}) AS weight", "signature"
-    )
     entries = map_batches(
-        weighed,
+        signatures.select("id", "n_shingles", "signature"),
         partial(_entries, likeness.index),
-        "key LONG, id LONG, weight LONG",
+        "key LONG, id LONG, n_shingles LONG",
         _SIGNATURE_SLICE_BYTES,
-    )
+    ).selectExpr("*", f"least(greatest(n_shingles, {lightest}), {heaviest}) AS weight")
     buckets = entries.groupBy("key").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("weight") / likeness.block_shingles).alias("blocks"),
@@ -77,7 +75,8 @@ def spanning_links(signatures: DataFrame, texts: DataFrame, likeness: Likeness)
     links = _confirm(_tiles_within_blocks(entries), signatures, texts, likeness)
     if crowded.rows.isEmpty():
         return links
-    leftovers = _tiles_across_blocks(entries.where("blocks > 1"), links, likeness.block_shingles)
+    hopeful = _able_to_link(materialize(entries.where("blocks > 1")), texts, likeness)
+    leftovers = _tiles_across_blocks(hopeful, links, likeness.block_shingles)
     return links.union(_confirm(leftovers, signatures, texts, likeness))
 
 
@@ -98,6 +97,30 @@ def _tiles_within_blocks(entries: DataFrame) -> DataFrame:
     )
 
 
+def _able_to_link(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The entries whose document could reach the threshold with another of its bucket.
+
+    At best two documents share all the shingles that are not one's ``own``, held by no other, and
+    their union is those own ones plus the bucket's ``smallest`` set.
+    """
+    holdings = map_rows(
+        _texts_of(entries, texts),
+        partial(_holdings, likeness),
+        "id LONG, n_shingles LONG, shingles ARRAY<LONG>",
+    ).select("id", "n_shingles", F.explode("shingles").alias("shingle"))
+    own_shingles = (
+        holdings.groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("id", "n_shingles")))
+        .where("holders = 1")
+        .groupBy("id", "n_shingles")
+        .agg(F.count("*").alias("own"))
+    )
+    sized = with_group_stats(entries, ["key"], ["id"], F.min("n_shingles").alias("smallest"))
+    best_case = sized.join(own_shingles, ["id", "n_shingles"], "left").fillna(0, "own")
+    shared, union = "(n_shingles - own)", "greatest(n_shingles, own + smallest)"
+    return best_case.where(f"100 * {shared} >= {likeness.percent} * {union}")
+
+
 def _tiles_across_blocks(entries: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which each *stray*, a document outside its bucket's core, meets the whole bucket."""
     placed = materialize(
@@ -136,7 +159,7 @@ def _confirm(
     suspects = materialize(
         _per_tile(signed, ["signature"], partial(_suspects, likeness.index), _MEMBER)
     )
-    wanted, _ = Sieve.of(suspects, F.xxhash64("id")).split(texts, F.xxhash64("id"))
+    wanted = _texts_of(suspects, texts)
     sets = map_rows(wanted, partial(_sets, likeness), "id LONG, signature BINARY, shingles BINARY")
     filled = suspects.join(sets, "id")
     return materialize(
@@ -144,6 +167,11 @@ def _confirm(
     )
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the members and perhaps of some others, without a shuffle."""
+    return Sieve.of(members, F.xxhash64("id")).split(texts, F.xxhash64("id"))[0]
+
+
 def _per_tile(
     members: DataFrame, details: list[str], function: Callable[..., Iterator[tuple]], schema: str
 ) -> DataFrame:
@@ -162,10 +190,16 @@ def _per_tile(
 
 def _entries(index: HammingIndex, batch: pa.RecordBatch) -> dict:
     keys = index.keys(index.matrix(text_bytes(batch["signature"])[0]))
-    repeated = {name: np.repeat(batch[name].to_numpy(), keys.shape[1]) for name in ("id", "weight")}
+    repeated = {c: np.repeat(batch[c].to_numpy(), keys.shape[1]) for c in ("id", "n_shingles")}
     return {"key": keys.ravel(), **repeated}
 
 
+def _holdings(likeness: Likeness, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for doc_id, text in rows:
+        shingles = shingle_set(text, likeness.words_per_shingle)
+        yield doc_id, len(shingles), shingles.view(np.int64)
+
+
 def _sets(likeness: Likeness, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text in rows:
         shingles = shingle_set(text, likeness.words_per_shingle)

@@ -1,6 +1,7 @@
 """Running this package's Python inside Spark tasks, a few megabytes at a time."""
 
 import io
+import sys
 import threading
 import weakref
 import zipfile
@@ -23,9 +24,6 @@ from tunemill.runtime import scratch_folder
 
 SLICE_BYTES = 4 << 20
 
-# What a row of Python objects takes, apart from its texts.
-_ROW_BYTES = 256
-
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _SHIPPING = threading.Lock()
 
@@ -131,7 +129,7 @@ def _gathered(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += _ROW_BYTES + sum(len(v) for v in row if isinstance(v, (bytes, str)))
+        size += sum(v.nbytes if isinstance(v, np.ndarray) else sys.getsizeof(v) for v in row)
         if size >= SLICE_BYTES:
             yield pending
             pending, size = [], 0
