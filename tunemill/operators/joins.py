@@ -51,7 +51,7 @@ def left_join(
     """
     keys = list(keys)
     heavy = _heavy_keys(key_sizes(base, sides, keys) if sizes is None else sizes, keys)
-    if heavy.num_rows:
+    if heavy is not None:
         joined = _join_on_grid(base, sides, keys, row_id, heavy)
     else:
         joined = base
@@ -173,18 +173,19 @@ def _all_present(keys: Sequence[str]) -> str:
     return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
 
 
-def _heavy_keys(sizes: DataFrame, keys: list[str]) -> pa.Table:
-    """Each ``_key`` that exceeds one cell and would unbalance its task, with its ``sizes``."""
+def _heavy_keys(sizes: DataFrame, keys: list[str]) -> pa.Table | None:
+    """Each ``_key``, if any, that exceeds one cell and would unbalance a task, with ``sizes``."""
     spark = sizes.sparkSession
     load = F.expr("aggregate(sizes, 1D, (product, size) -> product * greatest(size, 1))")
     whole = Observation()
     large = materialize(
         sizes.select(F.struct(*keys).alias("_key"), "sizes", load.alias("load"))
-        .observe(whole, F.sum("load").alias("load"))
+        .observe(whole, F.sum("load").alias("total"), F.max("load").alias("greatest"))
         .where(F.col("load") > _rows_per_cell(spark))
     )
-    most_keys = HEAVY_KEYS_PER_TASK * shuffle_partitions(spark)
-    return large.where(F.col("load") > (whole.get["load"] or 0) / most_keys).toArrow()
+    total, greatest = (whole.get[name] or 0 for name in ("total", "greatest"))
+    threshold = max(total / shuffle_partitions(spark) / HEAVY_KEYS_PER_TASK, _rows_per_cell(spark))
+    return large.where(F.col("load") > threshold).toArrow() if greatest > threshold else None
 
 
 def _rows_per_cell(spark: SparkSession) -> int:

@@ -75,12 +75,17 @@ def extract_tracks(spark: SparkSession, data_dir: str, *, strict: bool = False)
     return output.read()
 
 
-def extract_awards(spark: SparkSession, data_dir: str, *, table: str | None = None) -> DataFrame:
+def extract_awards(
+    spark: SparkSession, data_dir: str, *, table: str | None = None, split_by: str | None = None
+) -> DataFrame:
     """The awards after a lossless copy to CSV, which frees later stages from the database.
 
-    ``table`` names another source than the data folder, such as ``jdbc:music.Awards``.
+    ``table`` names another source than the data folder, such as ``jdbc:music.Awards``. It is read
+    in ranges of ``year``, or of a more even numeric column that ``split_by`` names.
     """
-    source = source_at(spark, table, split_by="year") if table else AWARDS.source(spark, data_dir)
+    source = AWARDS.source(spark, data_dir)
+    if table:
+        source = source_at(spark, table, split_by=split_by or "year")
     output = scratch_output(spark, "awards", "csv")
     extract.extract_awards(source, output)
     return output.read()
