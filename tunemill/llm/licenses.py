@@ -125,8 +125,10 @@ class _Scanner:
         """The notices of a text from left to right. They do not overlap."""
         words, spans = _words(text)
         floor = 0
-        for cue in (place for place, word in enumerate(words) if word in CUES):
-            for saving, dictionary in self._winners(words, floor, cue) if cue >= floor else ():
+        for cue, word in enumerate(words):
+            if cue < floor or word not in CUES:
+                continue
+            for saving, dictionary in self._winners(words, floor, cue):
                 start = max(floor, cue - dictionary.reach)
                 found = _align(dictionary.words, words, start, cue, cue + dictionary.reach)
                 lead = words[max(floor, found.first - _NEGATION_REACH) : found.first]
@@ -198,26 +200,33 @@ def _compressor(raw: zstandard.ZstdCompressionDict | None = None) -> zstandard.Z
 
 def _align(template: list[str], words: list[str], start: int, cue: int, stop: int) -> _Alignment:
     """The run of ``words[start:stop]``, ending past the cue, that is closest to the template."""
-    block = np.array(words[start:stop], object)
-    steps = np.arange(len(block) + 1)
-    costs = np.zeros((len(template) + 1, len(steps)), np.int64)
-    for row, word in enumerate(template):
-        best = costs[row] + 1
-        best[1:] = np.minimum(best[1:], costs[row, :-1] + (block != word))
-        costs[row + 1] = np.minimum.accumulate(best - steps) + steps
-
+    block = words[start:stop]
+    costs = _edit_costs(template, block)
     earliest = cue - start + 1
     beyond = earliest + int(costs[-1, earliest:].argmin())
+
     row, at, missing, added = len(template), beyond, [], []
     while row:
-        cost, differs = costs[row, at], at == 0 or block[at - 1] != template[row - 1]
-        takes_both = at > 0 and cost == costs[row - 1, at - 1] + differs
-        takes_template = takes_both or cost == costs[row - 1, at] + 1
-        if takes_template:
+        if at and block[at - 1] == template[row - 1]:
+            row, at = row - 1, at - 1
+            continue
+        is_replaced = at > 0 and costs[row - 1, at - 1] < costs[row, at]
+        is_left_out = not is_replaced and costs[row - 1, at] < costs[row, at]
+        if is_replaced or is_left_out:
             row -= 1
-            missing += [template[row]] * (differs or not takes_both)
-        if takes_both or not takes_template:
+            missing.insert(0, template[row])
+        if not is_left_out:
             at -= 1
-            added += [block[at]] * (differs or not takes_both)
-    edits = int(costs[-1, beyond])
-    return _Alignment(start + at, start + beyond, edits, missing[::-1], added[::-1])
+            added.insert(0, block[at])
+    return _Alignment(start + at, start + beyond, int(costs[-1, beyond]), missing, added)
+
+
+def _edit_costs(template: list[str], block: list[str]) -> np.ndarray:
+    """At [i, j], the fewest edits that turn a run ending before word j into i template words."""
+    candidates, steps = np.array(block, object), np.arange(len(block) + 1)
+    costs = np.zeros((len(template) + 1, len(steps)), np.int64)
+    for row, word in enumerate(template):
+        best = costs[row] + 1
+        best[1:] = np.minimum(best[1:], costs[row, :-1] + (candidates != word))
+        costs[row + 1] = np.minimum.accumulate(best - steps) + steps
+    return costs
