@@ -3,6 +3,9 @@
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents, and every result is stored before the next stage reads it, so a lost executor never
 costs more than a part of one stage.
+
+Every stage reads texts of any length whole, accepts nulls in any column, and turns an empty table
+into an empty one. Further columns, whatever their names, pass unchanged through all but the last.
 """
 
 from collections.abc import Callable
@@ -24,8 +27,9 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not confidently in one of the corpus's labelled languages.
 
-    Those without letters, null texts included, go too. A document's source stands for its host.
-    If no document has a label, there is nothing to judge by and all stay.
+    Null, empty and other texts without letters go, and so does one for which two languages tie.
+    Repeated rows share their fate. A document's source stands for its host. If no document has a
+    label, there is nothing to judge by and all stay.
     """
     model = LanguageModel.fit(docs)
     if model.languages == (UNDETERMINED,):
@@ -34,22 +38,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ only in white space, as ``drop_copies`` defines."""
+    """Keep the longest of the texts that differ only in white space, or on a tie the smallest id.
+
+    Null, empty and blank texts count as equal, and repeated rows stay once.
+    """
     return drop_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates, as ``drop_near_copies`` defines."""
+    """Keep the smallest id of each group of texts linked by 75 % of their five-word shingles.
+
+    Null, empty and blank texts are like no other, and repeated rows stay once.
+    """
     return drop_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data as ``PersonalData`` defines. No row goes, and clean ones do not change."""
+    """Replace personal data by its kind, overlapping spans as one, and correct ``n_chars``.
+
+    No row goes, repeated ones included. Null, empty and clean texts do not change.
+    """
     return PersonalData(docs).redacted(length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence, as ``cut_documents`` and ``pack`` define."""
+    """Place every token of every row, repeated ones included, in a sequence of 1,024.
+
+    A null or empty text is the end token alone. Pieces of equal length are placed in order of id.
+    """
     return packing_layout(docs)
 
 
