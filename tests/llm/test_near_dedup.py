@@ -90,6 +90,14 @@ def test_every_pair_within_the_radius_is_reported_under_exactly_one_key(index):
         assert np.concatenate(reports).tolist() == [1]
 
 
+@pytest.mark.parametrize(("distance", "reported"), [(48, [1]), (56, [1]), (57, [])])
+def test_a_pair_that_shares_a_key_is_reported_within_the_slack(distance, reported):
+    index, pair = HammingIndex(), np.zeros((2, 120), np.uint16)
+    pair[1, -distance:] = 1
+    ((_, others),) = index.close_rows(pair, index.keys(pair)[0, 0])
+    assert others.tolist() == reported
+
+
 def test_sets_on_the_threshold_fall_within_the_radius():
     index, distances = HammingIndex(), []
     for seed in range(1000):

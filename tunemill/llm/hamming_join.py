@@ -208,7 +208,7 @@ def _sets(likeness: Likeness, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _suspects(index: HammingIndex, key: int, part: int, *columns: tuple) -> Iterator[tuple]:
-    """The members of a tile that are within the radius of one from another component."""
+    """The members of a tile whose signature is close to one from another component."""
     ids, components, signatures = columns
     labels, is_suspect = np.array(components), np.zeros(len(ids), bool)
     for row, others in index.close_rows(index.matrix(b"".join(signatures)), key):

@@ -41,16 +41,18 @@ class HammingIndex:
     the number of values in which they differ. By the pigeonhole principle, two within ``radius``
     differ in at most ``chunk_errors`` values of some chunk (Norouzi et al., 2012). A *probe* is one
     way to place those errors in one chunk, and its key is a hash of the chunk's other values. So
-    every pair within the radius shares a key.
+    every pair within the radius shares a key. Nearly all pairs a little farther apart do too, and
+    those within a further ``slack`` are reported as well.
 
     The defaults give 120 values and a radius of 47. Sets with a similarity of exactly 0.75 lie
-    beyond it 2 times in 10,000, and sets with 0.8 less than once in a million.
+    beyond the radius 2 times in 10,000, and go unreported less than once in ten million.
     """
 
     chunks: int = 24
     chunk_length: int = 5
     chunk_errors: int = 1
     bits: int = 16
+    slack: int = 9
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -85,7 +87,7 @@ class HammingIndex:
         return numbers | (hashes >> (64 - self._hash_bits)).astype(np.int64)
 
     def close_rows(self, matrix: np.ndarray, key: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of the signatures that share ``key``, with the later ones within the radius.
+        """Each of the signatures that share ``key``, with the later ones that are close to it.
 
         A pair that shares several keys is reported under the first of them only.
         """
@@ -94,7 +96,8 @@ class HammingIndex:
             met_before = (earlier_keys[row + 1 :] == earlier_keys[row]).any(axis=1)
             others = row + 1 + np.flatnonzero(~met_before)
             if len(others):
-                yield row, others[(matrix[others] != matrix[row]).sum(axis=1) <= self.radius]
+                distances = (matrix[others] != matrix[row]).sum(axis=1)
+                yield row, others[distances <= self.radius + self.slack]
 
     @property
     def _value_type(self) -> str:
