@@ -97,6 +97,13 @@ def test_patterns_lead_from_seeds_to_new_identifiers_and_from_those_to_new_patte
     assert patterns["contact : _"].support == 27
 
 
+def test_unknown_candidates_speak_less_against_a_pattern_than_ordinary_words(spark):
+    sentences = [f"{word} 10.0.0.{number}" for word in ("login", "visit") for number in range(6)]
+    sentences += [*(f"login user{n}x" for n in range(9)), *["visit us"] * 8, "visit a1234"]
+    data = PersonalData(documents(spark, [around(*numbered) for numbered in enumerate(sentences)]))
+    assert rows_of(data.patterns().select("pattern")) == [("login _",)]
+
+
 def test_known_values_are_seeds_too(spark):
     numbers = [f"K-{number}9000" for number in range(8)]
     texts = [around(seed, f"customer {number}") for seed, number in enumerate(numbers)]

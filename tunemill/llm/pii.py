@@ -41,12 +41,14 @@ class Trust:
     """What a pattern needs to be trusted.
 
     Its confidence is the share of its occurrences whose slot holds personal data, each weighed by
-    the instance's own score. Its support is the number of different such instances, so that copies
-    of one document prove nothing.
+    the instance's own score. An ordinary word in the slot speaks against it in full, and a
+    candidate that is not yet known only by ``unknown_weight`` (Batista et al., 2015). Its support
+    is the number of different known instances, so that copies of one document prove nothing.
     """
 
     min_confidence: float = 0.5
     min_support: int = 5
+    unknown_weight: float = 0.5
 
 
 DEFAULT_TRUST = Trust()
@@ -157,15 +159,15 @@ def _bootstrap(graph: DataFrame, trust: Trust) -> DataFrame:
     Scores only ever rise, so the trusted patterns only ever grow in number.
     """
     scores = graph.where("is_seed").selectExpr("instance", "1D AS score").distinct()
+    known = F.zeroifnull(F.sum(F.col("share") * F.col("score")))
+    excused = (1 - trust.unknown_weight) * (F.sum("share") - known)
+    confidence = F.zeroifnull(F.try_divide(known, F.greatest(1 - excused, known)))
     trusted_before = 0
     while True:
         judged = (
             lookup(graph, scores, ["instance"], ["pattern"])
             .groupBy("pattern")
-            .agg(
-                F.expr("least(coalesce(sum(share * score), 0), 1) AS confidence"),
-                F.count("score").alias("support"),
-            )
+            .agg(confidence.alias("confidence"), F.count("score").alias("support"))
         )
         is_confident = F.round("confidence", 9) >= trust.min_confidence
         patterns, trusted = materialize_counted(
