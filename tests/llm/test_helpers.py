@@ -24,6 +24,9 @@ def test_a_sieve_of_any_size_passes_every_member_in_spark_and_in_tasks(spark, wo
 
 
 def test_slices_are_bounded_but_never_cut_a_value():
-    texts = pa.array(["a" * 40, None, "b" * 40, "c" * 500, "", "d"])
-    assert [len(part) for part in slices(texts, 110)] == [3, 1, 2]
+    texts = pa.array([*["a" * 40, None] * 20, "b" * 5000, "", *["c" * 40] * 20])
+    parts = [part.to_pylist() for part in slices(texts, 200)]
+    assert sum(parts, []) == texts.to_pylist()
+    *others, largest = sorted(sum(len(text or "") for text in part) for part in parts)
+    assert max(others) <= 200 and 5000 <= largest <= 5200
     assert not list(slices(texts[:0]))

@@ -22,7 +22,7 @@ from tunemill.llm.arrays import bounds_of, ranges
 from tunemill.llm.byte_bpe import ByteBpe
 from tunemill.llm.packing_plan import Slot, plan_patterns, plan_slots
 from tunemill.llm.rows import column, text_or_empty
-from tunemill.llm.tasks import map_batches
+from tunemill.llm.tasks import BATCH_BYTES, map_batches
 from tunemill.operators.ordered import OrderedGroups
 from tunemill.operators.reshape import local_frame
 from tunemill.runtime import materialize
@@ -32,7 +32,7 @@ TOKEN_TYPE = np.dtype("<u4")
 _PIECES = "id LONG, piece INT, start LONG, length LONG, ids BINARY"
 
 # Larger slices repeat more of their words, and each distinct word is encoded once.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = BATCH_BYTES
 
 
 def cut_documents(

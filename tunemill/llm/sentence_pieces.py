@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunemill.llm.piece_model import PieceModel
 from tunemill.llm.rows import column, text_or_empty
-from tunemill.llm.tasks import map_batches
+from tunemill.llm.tasks import BATCH_BYTES, map_batches
 
 # Larger slices repeat more of their words, and each distinct word is encoded once.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = BATCH_BYTES
 
 
 class SentencePieces:

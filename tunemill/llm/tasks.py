@@ -6,6 +6,7 @@ import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,27 +25,15 @@ from tunemill.runtime import scratch_folder
 
 SLICE_BYTES = 4 << 20
 
+# A batch is held several times over outside the heap on its way to Python. At Spark's default of
+# 64 MiB that takes more of an executor's memory than the operators themselves.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _SHIPPING = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present or future, once per application."""
-    with _SHIPPING:
-        if spark.sparkContext in _SHIPPED:
-            return
-        root, content = Path(tunemill.__file__).parent, io.BytesIO()
-        # A library that was imported from an archive has been shipped by whoever submitted it.
-        if root.is_dir():
-            with zipfile.ZipFile(content, "w") as archive:
-                for path in root.rglob("*.py"):
-                    archive.writestr(str(path.relative_to(root.parent)), path.read_bytes())
-            folder = Folder(spark, scratch_folder(spark, "code"))
-            folder.add_bytes("tunemill.zip", content.getvalue())
-            spark.sparkContext.addPyFile(f"{folder.uri()}/tunemill.zip")
-        _SHIPPED.add(spark.sparkContext)
-
-
 def array_function(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array | list],
@@ -52,7 +41,7 @@ def array_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[ColumnOrName], Column]:
     """A column function that applies ``function`` to slices of a column of texts or lists."""
-    ship_package(spark)
+    _prepare(spark)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -71,7 +60,7 @@ def map_batches(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Turn each slice of rows into the named columns, of any length, that ``function`` gives."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,7 +75,7 @@ def map_rows(
     df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Stream each partition, as tuples and in order, through the generator ``function``."""
-    ship_package(df.sparkSession)
+    _prepare(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,16 +85,37 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
-def slices[T: (pa.Array, pa.RecordBatch)](values: T, max_bytes: int = SLICE_BYTES) -> Iterator[T]:
-    """Consecutive parts of about ``max_bytes`` each. A larger value is never cut."""
+def slices[T: (pa.Array, pa.RecordBatch)](values: T, slice_bytes: int = SLICE_BYTES) -> Iterator[T]:
+    """Consecutive even parts of about ``slice_bytes`` each. A larger value is never cut."""
     columns = values.columns if isinstance(values, pa.RecordBatch) else [values]
     ends = np.cumsum(sum(map(_value_bytes, columns)))
-    start = 0
-    while start < len(ends):
-        reach = max_bytes + (ends[start - 1] if start else 0)
-        stop = max(int(np.searchsorted(ends, reach, "right")), start + 1)
+    total = ends[-1] if len(ends) else 0
+    marks = np.linspace(0, total, max(round(total / slice_bytes), 1) + 1)
+    for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist()):
         yield values.slice(start, stop - start)
-        start = stop
+
+
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Make the library importable on every executor, present or future, once per application."""
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED:
+            return
+        root, content = Path(tunemill.__file__).parent, io.BytesIO()
+        # A library that was imported from an archive has been shipped by whoever submitted it.
+        if root.is_dir():
+            with zipfile.ZipFile(content, "w") as archive:
+                for path in root.rglob("*.py"):
+                    archive.writestr(str(path.relative_to(root.parent)), path.read_bytes())
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.add_bytes("tunemill.zip", content.getvalue())
+            spark.sparkContext.addPyFile(f"{folder.uri()}/tunemill.zip")
+        _SHIPPED.add(spark.sparkContext)
 
 
 def _value_bytes(column: pa.Array) -> np.ndarray:
