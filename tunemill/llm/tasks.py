@@ -67,6 +67,7 @@ def map_batches(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.RecordBatch.from_pydict(function(part), arrow_schema)
+        _release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -81,6 +82,7 @@ def map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _gathered(function(_rows(batches))):
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=arrow_schema)
+        _release_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -118,6 +120,12 @@ def _ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(spark.sparkContext)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and would otherwise keep the peak of their hungriest task for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _value_bytes(column: pa.Array) -> np.ndarray:
     sizes = np.full(len(column), 8)
     if column.type in (pa.string(), pa.binary(), pa.large_string(), pa.large_binary()):
