@@ -32,6 +32,11 @@ def numbered_words(prefix, start, stop):
     return " ".join(f"{prefix}{number}" for number in range(start, stop))
 
 
+def reported_rows(index, matrix):
+    reports = index.close_rows(matrix, labels=np.arange(len(matrix)))
+    return [other for _, others in reports for other in others]
+
+
 def corpus():
     generator = random.Random(3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, edited(ODD_TEXTS[-1], 0, 300), "ONE two", "one\nTwo", "É", "é"]
@@ -58,25 +63,42 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert_same_rows(rows_of(found), all_pairs_result(texts))
 
 
-def test_neither_near_copies_nor_a_shared_passage_need_all_pairs(spark, monkeypatch):
-    largest_tiles = []
+@pytest.fixture
+def sweeps(monkeypatch):
+    """Gathers, for each sweep of the join, the sizes of its tiles."""
+    tile_sizes = []
 
     def measuring(tiles, *rest, confirm=hamming_join._confirm):
-        largest_tiles.append(tiles.groupBy("key", "part").count().groupBy().max("count").first()[0])
+        tile_sizes.append([size for *_, size in tiles.groupBy("anchor", "part").count().collect()])
         return confirm(tiles, *rest)
 
     monkeypatch.setattr(hamming_join, "_confirm", measuring)
+    return tile_sizes
+
+
+def test_neither_near_copies_nor_a_shared_passage_need_all_pairs(spark, sweeps):
     texts = [edited(prose(4, 150), seed, 1) for seed in range(300)]
     texts += [f"{prose(5, 90)} {numbered_words(f'own{seed}-', 0, 30)}" for seed in range(300)]
     found = find_near_copies(documents(spark, texts), Likeness(block_documents=20))
     assert rows_of(found.groupBy("component_id").count().where("count > 1")) == [(0, 300)]
-    assert largest_tiles[0] < 50 and largest_tiles[1] is None
+    first, second = sweeps
+    assert max(first) < 50 and sum(first) < 15 * len(texts) and not second
+
+
+def test_a_single_link_into_a_large_group_is_found_in_small_tiles(spark, sweeps):
+    texts = [f"{numbered_words('w', 0, 104)} own{seed}" for seed in range(1500)]
+    # A longer member, a text that is like that one only, and a text just unlike them all.
+    texts += [numbered_words("w", *bounds) for bounds in ((0, 130), (0, 165), (27, 104))]
+    found = find_near_copies(documents(spark, texts), Likeness(small_block_documents=16))
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 1502), (1502, 1)]
+    first, second = sweeps
+    assert second and max(first + second) < 50 and sum(first + second) < 10 * len(texts)
 
 
 @pytest.mark.parametrize(
     "index", [HammingIndex(), HammingIndex(6, 7, 2, bits=8), HammingIndex(9, 4, 0, bits=1)]
 )
-def test_every_pair_within_the_radius_is_reported_under_exactly_one_key(index):
+def test_every_pair_within_the_radius_shares_a_key_and_is_reported_once(index):
     generator = np.random.default_rng(5)
     length = index.chunks * index.chunk_length
     # The worst case: every chunk has one error too many, until one error is taken back.
@@ -85,17 +107,15 @@ def test_every_pair_within_the_radius_is_reported_under_exactly_one_key(index):
         errors = generator.permuted(places, axis=1)[:, : index.chunk_errors + 1].ravel()
         pair = np.tile(generator.integers(2**index.bits, size=length, dtype=np.uint16), (2, 1))
         pair[1, generator.permutation(errors)[: index.radius]] ^= 1
-        shared_keys = np.intersect1d(*index.keys(pair)).tolist()
-        reports = [others for key in shared_keys for _, others in index.close_rows(pair, key)]
-        assert np.concatenate(reports).tolist() == [1]
+        assert len(np.intersect1d(*index.keys(pair))) > 0
+        assert reported_rows(index, pair) == [1]
 
 
 @pytest.mark.parametrize(("distance", "reported"), [(48, [1]), (56, [1]), (57, [])])
 def test_a_pair_that_shares_a_key_is_reported_within_the_slack(distance, reported):
     index, pair = HammingIndex(), np.zeros((2, 120), np.uint16)
     pair[1, -distance:] = 1
-    ((_, others),) = index.close_rows(pair, index.keys(pair)[0, 0])
-    assert others.tolist() == reported
+    assert reported_rows(index, pair) == reported
 
 
 def test_sets_on_the_threshold_fall_within_the_radius():

@@ -1,14 +1,18 @@
 """The Hamming join of MinHash signatures, reduced to the links that connect near-duplicates.
 
-Documents that share a key of the ``HammingIndex`` form a bucket. Buckets are compared in *tiles* of
-bounded size, first by signature and then, for the documents that are close to another, by their
-full shingle sets. Pairs never leave a task: a tile yields at most one link for each document.
-
-A bucket too large for one tile is dealt into blocks, and each block is compared with itself. As
-every key deals differently, that already connects a large group of near copies, at a cost in
-proportion to its size. A second sweep then compares the documents left outside each such bucket's
-largest component with all its blocks, so no link is lost. It spares those with too many shingles
-of their own to be like any other, such as the many that merely share a passage.
+Documents that share a key of the ``HammingIndex`` form a bucket. Near copies share most of their
+keys, so the buckets with the same lowest id, their *anchor*, are united into one *neighbourhood*.
+A group is then compared a few times instead of once for every key.
+
+Neighbourhoods are compared in *tiles* of bounded size, first by signature and then, for the
+documents that are close to another, by their full shingle sets. Pairs never leave a task: a tile
+yields at most one link for each document.
+
+A large neighbourhood is dealt into small blocks. Each is compared with itself and sends a few
+*envoys* to meet those of other blocks. That already connects a group of near copies, at a cost in
+proportion to its size. A second sweep then compares the documents left outside its largest
+component with all the others, so no link is lost. It spares those with too many shingles of their
+own to be like any other, such as the many that merely share a passage.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.llm.arrays import text_bytes
@@ -28,20 +32,25 @@ from tunemill.llm.sieve import Sieve
 from tunemill.llm.tasks import map_batches, map_rows
 from tunemill.operators.components import component_roots
 from tunemill.operators.joins import LookupTable, with_group_stats
-from tunemill.runtime import materialize, shuffle_partitions
+from tunemill.runtime import materialize, materialize_counted, shuffle_partitions
 
-_MEMBER = "key LONG, part LONG, id LONG, component LONG"
+_MEMBER = "anchor LONG, part LONG, id LONG, component LONG"
 
 # Each signature becomes a hundred keys, so few are taken at a time.
 _SIGNATURE_SLICE_BYTES = 1 << 18
 
+# On average. One block in ten million then has none and is left to the second sweep.
+_ENVOYS_PER_BLOCK = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
     """When two texts are near-duplicates, and how they are found.
 
-    A block holds about ``block_shingles`` shingles or ``block_documents`` documents, whichever is
-    reached first. The two bound a task's memory and have no effect on the result.
+    A block holds about ``small_block_documents`` where that repeats no work, and otherwise up to
+    ``block_documents``, but in either case no more than about ``block_shingles`` shingles. The
+    three balance the tasks and bound their memory. No link within the index's radius depends on
+    them.
     """
 
     percent: int = 75
@@ -49,6 +58,7 @@ class Likeness:
     index: HammingIndex = HammingIndex()
     block_shingles: int = 1 << 20
     block_documents: int = 2048
+    small_block_documents: int = 64
 
 
 def spanning_links(signatures: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -57,54 +67,87 @@ def spanning_links(signatures: DataFrame, texts: DataFrame, likeness: Likeness)
     ``signatures`` is a stored frame of ``id``, ``n_shingles`` and ``signature``; ``texts`` has the
     ``id`` and ``bytes`` of at least those documents.
     """
-    lightest = max(likeness.block_shingles // likeness.block_documents, 1)
-    heaviest = max(likeness.block_shingles // 2, lightest)
-    entries = map_batches(
-        signatures.select("id", "n_shingles", "signature"),
-        partial(_entries, likeness.index),
-        "key LONG, id LONG, n_shingles LONG",
-        _SIGNATURE_SLICE_BYTES,
-    ).selectExpr("*", f"least(greatest(n_shingles, {lightest}), {heaviest}) AS weight")
-    buckets = entries.groupBy("key").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.sum("weight") / likeness.block_shingles).alias("blocks"),
+    members = materialize(
+        neighbourhoods(signatures, likeness.index).join(_weighed(signatures, likeness), "id")
     )
-    crowded = LookupTable.of(buckets.where("blocks > 1"), ["key"])
-    entries = crowded.attach_to(entries, ["id"], base_rows="size")
+    blocks = F.greatest(
+        F.count("*") / likeness.small_block_documents, F.sum("weight") / likeness.block_shingles
+    )
+    sizes = members.groupBy("anchor").agg(
+        F.count("*").alias("size"), F.ceil(blocks).alias("blocks")
+    )
+    crowded = LookupTable.of(sizes.where("blocks > 1"), ["anchor"])
+    members = crowded.attach_to(members, ["id"], base_rows="size")
 
-    links = _confirm(_tiles_within_blocks(entries), signatures, texts, likeness)
+    links = _confirm(_tiles_within_blocks(members), texts, likeness)
     if crowded.rows.isEmpty():
         return links
-    hopeful = _able_to_link(materialize(entries.where("blocks > 1")), texts, likeness)
-    leftovers = _tiles_across_blocks(hopeful, links, likeness.block_shingles)
-    return links.union(_confirm(leftovers, signatures, texts, likeness))
-
-
-def _tiles_within_blocks(entries: DataFrame) -> DataFrame:
-    """A tile for each block of several documents. Blocks of the same documents share one."""
-    blocked = entries.selectExpr("key", "id", "pmod(xxhash64(key, id), blocks) AS block")
-    size = F.count("*").over(Window.partitionBy("key", "block"))
-    return (
-        blocked.withColumn("size", size)
-        .where("size > 1")
-        .groupBy("key", "block")
-        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        .groupBy("ids")
-        .agg(F.min("key").alias("key"))
-        .withColumn("part", F.xxhash64("ids"))
-        .select("key", "part", F.explode("ids").alias("id"))
-        .withColumn("component", F.col("id"))
+    unsettled, remaining = materialize_counted(_unsettled(members.where("blocks > 1"), links))
+    if not remaining:
+        return links
+    hopeful = materialize(_able_to_link(unsettled, texts, likeness))
+    leftovers = _tiles_across_blocks(hopeful, likeness).join(signatures, "id")
+    return links.union(_confirm(leftovers, texts, likeness))
+
+
+def neighbourhoods(signatures: DataFrame, index: HammingIndex) -> DataFrame:
+    """Each ``anchor`` with the ``id`` of every document in the buckets whose lowest id it is.
+
+    Two documents that share a key have an anchor in common. One that shares no key has none.
+    """
+    entries = map_batches(
+        signatures.select("id", "signature"),
+        partial(_entries, index),
+        "key LONG, id LONG",
+        _SIGNATURE_SLICE_BYTES,
     )
+    buckets = entries.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("anchor"))
+    shared = LookupTable.of(buckets.where("size > 1"), ["key"])
+    anchored = shared.attach_to(entries, ["id"], base_rows="size")
+    return anchored.where("anchor IS NOT NULL").select("anchor", "id").distinct()
+
 
+def _weighed(signatures: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add each document's ``weight``: the shingles that it takes up of a block."""
+    lightest = max(likeness.block_shingles // likeness.block_documents, 1)
+    heaviest = max(likeness.block_shingles // 2, lightest)
+    weight = f"least(greatest(n_shingles, {lightest}), {heaviest}) AS weight"
+    return signatures.selectExpr("id", "n_shingles", "signature", weight)
 
-def _able_to_link(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The entries whose document could reach the threshold with another of its bucket.
+
+def _tiles_within_blocks(members: DataFrame) -> DataFrame:
+    """A tile for each small neighbourhood, each block of a crowded one, and each set of envoys."""
+    envoys = f"least(size, {_ENVOYS_PER_BLOCK} * blocks)"
+    is_envoy = f"pmod(xxhash64('envoy', anchor, id), size) < {envoys}"
+    block = "coalesce(pmod(xxhash64('block', anchor, id), blocks), 0)"
+    meeting = f"blocks + pmod(xxhash64('meeting', anchor, id), ceil({envoys} / size * blocks))"
+    part = f"explode(IF({is_envoy}, array({block}, {meeting}), array({block}))) AS part"
+    return members.selectExpr("anchor", part, "id", "id AS component", "signature")
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that the links leave in more than one ``component``.
+
+    Each also gets the size of its neighbourhood's ``smallest`` set.
+    """
+    placed = materialize(
+        members.join(component_roots(links).toDF("id", "root"), "id", "left").selectExpr(
+            "anchor", "id", "n_shingles", "weight", "coalesce(root, id) AS component"
+        )
+    )
+    smallest = F.min("n_shingles").alias("smallest")
+    is_split = F.expr("min(component) < max(component) AS is_split")
+    return with_group_stats(placed, ["anchor"], ["id"], smallest, is_split).where("is_split")
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could reach the threshold with another of their neighbourhood.
 
     At best two documents share all the shingles that are not one's ``own``, held by no other, and
-    their union is those own ones plus the bucket's ``smallest`` set.
+    their union is those own ones plus the neighbourhood's ``smallest`` set.
     """
     holdings = map_rows(
-        _texts_of(entries, texts),
+        _texts_of(members, texts),
         partial(_holdings, likeness),
         "id LONG, n_shingles LONG, shingles ARRAY<LONG>",
     ).select("id", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -115,32 +158,36 @@ def _able_to_link(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         .groupBy("id", "n_shingles")
         .agg(F.count("*").alias("own"))
     )
-    sized = with_group_stats(entries, ["key"], ["id"], F.min("n_shingles").alias("smallest"))
-    best_case = sized.join(own_shingles, ["id", "n_shingles"], "left").fillna(0, "own")
+    best_case = members.join(own_shingles, ["id", "n_shingles"], "left").fillna(0, "own")
     shared, union = "(n_shingles - own)", "greatest(n_shingles, own + smallest)"
-    return best_case.where(f"100 * {shared} >= {likeness.percent} * {union}")
+    return best_case.where(f"100 * {shared} >= {likeness.percent} * {union}").select(
+        "anchor", "id", "weight", "component"
+    )
 
 
-def _tiles_across_blocks(entries: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which each *stray*, a document outside its bucket's core, meets the whole bucket."""
-    placed = materialize(
-        entries.join(component_roots(links).toDF("id", "root"), "id", "left").selectExpr(
-            "key", "id", "weight", "coalesce(root, id) AS component"
-        )
-    )
-    shares = placed.groupBy("key", "component").agg(
+def _tiles_across_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Tiles in which each *stray*, a document outside its neighbourhood's core, meets all of it."""
+    shares = members.groupBy("anchor", "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("size")
     )
-    layouts = shares.groupBy("key").agg(
-        F.expr("max(struct(weight, component)).component AS core"),
-        F.expr(f"ceil(max(weight) / {block_weight}) AS core_blocks"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block_weight}) AS stray_blocks"),
+    cores = shares.groupBy("anchor").agg(
+        F.expr("max(struct(weight, component, size)) AS largest"),
+        F.sum("weight").alias("weight"),
         F.sum("size").alias("size"),
     )
-    unsettled = LookupTable.of(layouts, ["key"]).attach_to(placed, ["id"], base_rows="size")
+    # The strays are repeated for each block of the core, so a block need be no larger than they.
+    by_size = f"largest.size / greatest(size - largest.size, {likeness.small_block_documents})"
+    layouts = cores.where("size > largest.size").selectExpr(
+        "anchor",
+        "size",
+        "largest.component AS core",
+        f"ceil(greatest(largest.weight / {likeness.block_shingles}, {by_size})) AS core_blocks",
+        f"ceil((weight - largest.weight) / {likeness.block_shingles}) AS stray_blocks",
+    )
+    laid_out = LookupTable.of(layouts, ["anchor"]).attach_to(members, ["id"], base_rows="size")
     # The blocks of strays are numbered first, and only they are paired with every block.
-    blocked = unsettled.where("stray_blocks > 0").selectExpr(
-        "key",
+    blocked = laid_out.where("stray_blocks > 0").selectExpr(
+        "anchor",
         "id",
         "component",
         "IF(component = core, stray_blocks + pmod(xxhash64(id), core_blocks),"
@@ -148,16 +195,13 @@ def _tiles_across_blocks(entries: DataFrame, links: DataFrame, block_weight: int
         "explode(sequence(0, stray_blocks + IF(component = core, 0, core_blocks) - 1)) AS other",
     )
     part = "xxhash64(least(block, other), greatest(block, other)) AS part"
-    return blocked.selectExpr("key", part, "id", "component")
+    return blocked.selectExpr("anchor", part, "id", "component")
 
 
-def _confirm(
-    tiles: DataFrame, signatures: DataFrame, texts: DataFrame, likeness: Likeness
-) -> DataFrame:
+def _confirm(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The links within the tiles. Only texts whose signature is close to another are fetched."""
-    signed = tiles.join(signatures.select("id", "signature"), "id")
     suspects = materialize(
-        _per_tile(signed, ["signature"], partial(_suspects, likeness.index), _MEMBER)
+        _per_tile(tiles, ["signature"], partial(_suspects, likeness.index), _MEMBER)
     )
     wanted = _texts_of(suspects, texts)
     sets = map_rows(wanted, partial(_sets, likeness), "id LONG, signature BINARY, shingles BINARY")
@@ -175,23 +219,22 @@ def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
 def _per_tile(
     members: DataFrame, details: list[str], function: Callable[..., Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Call ``function`` with each tile's key and part, and its ids, components and ``details``."""
+    """Call ``function`` with each tile's name, and its ids, components and ``details``."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for tile, group in groupby(rows, itemgetter(0, 1)):
             _, _, *columns = zip(*group, strict=True)
-            yield from function(*tile, *columns)
+            yield from function(tile, *columns)
 
     # A fixed count keeps adaptive execution from merging tiles, which are small but slow.
-    tasks = shuffle_partitions(members.sparkSession)
-    dealt = members.repartition(tasks, "key", "part").sortWithinPartitions("key", "part", "id")
-    return map_rows(dealt.select("key", "part", "id", "component", *details), run, schema)
+    tasks, name = shuffle_partitions(members.sparkSession), ("anchor", "part")
+    dealt = members.repartition(tasks, *name).sortWithinPartitions(*name, "id")
+    return map_rows(dealt.select(*name, "id", "component", *details), run, schema)
 
 
 def _entries(index: HammingIndex, batch: pa.RecordBatch) -> dict:
     keys = index.keys(index.matrix(text_bytes(batch["signature"])[0]))
-    repeated = {c: np.repeat(batch[c].to_numpy(), keys.shape[1]) for c in ("id", "n_shingles")}
-    return {"key": keys.ravel(), **repeated}
+    return {"key": keys.ravel(), "id": np.repeat(batch["id"].to_numpy(), keys.shape[1])}
 
 
 def _holdings(likeness: Likeness, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -207,24 +250,22 @@ def _sets(likeness: Likeness, rows: Iterator[tuple]) -> Iterator[tuple]:
             yield doc_id, likeness.index.signature(shingles), shingles.tobytes()
 
 
-def _suspects(index: HammingIndex, key: int, part: int, *columns: tuple) -> Iterator[tuple]:
+def _suspects(index: HammingIndex, tile: tuple, *columns: tuple) -> Iterator[tuple]:
     """The members of a tile whose signature is close to one from another component."""
     ids, components, signatures = columns
-    labels, is_suspect = np.array(components), np.zeros(len(ids), bool)
-    for row, others in index.close_rows(index.matrix(b"".join(signatures)), key):
-        strangers = others[labels[others] != labels[row]]
-        is_suspect[strangers] = True
-        is_suspect[row] |= len(strangers) > 0
-    return ((key, part, ids[row], components[row]) for row in np.flatnonzero(is_suspect))
+    is_suspect = np.zeros(len(ids), bool)
+    for row, others in index.close_rows(index.matrix(b"".join(signatures)), np.array(components)):
+        is_suspect[row] = is_suspect[others] = True
+    return ((*tile, ids[row], components[row]) for row in np.flatnonzero(is_suspect))
 
 
-def _links(likeness: Likeness, key: int, part: int, *columns: tuple) -> Iterator[tuple]:
+def _links(likeness: Likeness, tile: tuple, *columns: tuple) -> Iterator[tuple]:
     """A spanning forest of a tile's links. Members already connected are not compared."""
     _, components, signatures, sets = columns
     index, labels = likeness.index, np.array(components)
     shingles = [np.frombuffer(packed, np.uint64) for packed in sets]
-    for row, others in index.close_rows(index.matrix(b"".join(signatures)), key):
-        for other in others[labels[others] != labels[row]].tolist():
+    for row, others in index.close_rows(index.matrix(b"".join(signatures)), labels):
+        for other in others.tolist():
             low, high = sorted((labels[row], labels[other]))
             if low != high and is_similar(shingles[row], shingles[other], likeness.percent):
                 labels[labels == high] = low

@@ -86,18 +86,18 @@ class HammingIndex:
         numbers = np.arange(len(self._probes)) << self._hash_bits
         return numbers | (hashes >> (64 - self._hash_bits)).astype(np.int64)
 
-    def close_rows(self, matrix: np.ndarray, key: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each of the signatures that share ``key``, with the later ones that are close to it.
+    def close_rows(
+        self, matrix: np.ndarray, labels: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each signature that is close to later ones with another label, and those.
 
-        A pair that shares several keys is reported under the first of them only.
+        The caller may merge labels meanwhile, which spares their further comparisons.
         """
-        earlier_keys = self.keys(matrix)[:, : key >> self._hash_bits]
         for row in range(len(matrix) - 1):
-            met_before = (earlier_keys[row + 1 :] == earlier_keys[row]).any(axis=1)
-            others = row + 1 + np.flatnonzero(~met_before)
-            if len(others):
-                distances = (matrix[others] != matrix[row]).sum(axis=1)
-                yield row, others[distances <= self.radius + self.slack]
+            others = row + 1 + np.flatnonzero(labels[row + 1 :] != labels[row])
+            close = others[(matrix[others] != matrix[row]).sum(axis=1) <= self.radius + self.slack]
+            if len(close):
+                yield row, close
 
     @property
     def _value_type(self) -> str:
