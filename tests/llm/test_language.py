@@ -58,6 +58,13 @@ def test_origin_decides_an_ambiguous_text_and_a_clear_text_overrules_it(spark, m
     assert all(verdict.accepted for verdict in verdicts[len(cases) :])
 
 
+def test_sites_under_a_suffix_of_two_labels_have_priors_of_their_own(spark, model):
+    unseen = [(AMBIGUOUS, host, None) for host in ("new.one.co.zz", "new.two.co.zz", "new.co.zz")]
+    sites = [*site("www.one.co.zz", "de"), *site("www.two.co.zz", "fr", 100)]
+    verdicts = identified(spark, model, [*unseen, *sites, *site("three.zz", "en", 200)])
+    assert [verdict.language for verdict in verdicts[:3]] == ["de", "fr", "fr"]
+
+
 def test_confidence_is_the_posterior_worked_out_with_numpy(spark, model):
     hosts = ["a.x.org", "a.x.org", "a.x.org", "b.x.org", "y.org", "z.net", None]
     texts = [AMBIGUOUS, "en", "que", "the", "sch", "ou", "an"]

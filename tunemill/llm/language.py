@@ -39,8 +39,11 @@ SUFFIXES = {
     "zh": "cn tw",
 }
 
-# The levels above a host, as its last so many labels.
-_LEVELS = {"domain": 2, "suffix": 1}
+# The levels above a host, as its suffix and so many labels more.
+_LEVELS = {"domain": 1, "suffix": 0}
+
+# Suffixes of two labels, such as co.uk, under which unrelated sites register their names.
+_LONG_SUFFIX = r"\.(ac|co|com|edu|go|gob|gouv|gov|ne|net|or|org)\.[a-z]{2}$"
 
 _SLICE_BYTES = 1 << 20
 
@@ -162,7 +165,7 @@ def _with_priors(scored: DataFrame, width: int, smoothing: float) -> DataFrame:
     """Add each row's ``prior``, from the ``votes`` of all other rows."""
     summed = F.array(*(F.zeroifnull(F.sum(F.col("votes")[i])) for i in range(width)))
     size = F.count("*")
-    levels = {name: F.substring_index("host", ".", -labels) for name, labels in _LEVELS.items()}
+    levels = {name: _ending_of_host(labels) for name, labels in _LEVELS.items()}
     by_host = scored.groupBy("host").agg(summed.alias("votes"), size.alias("rows"))
     hosts = materialize(by_host.withColumns(levels))
     everywhere = F.lit(hosts.agg(summed).first()[0])
@@ -184,6 +187,11 @@ def _with_priors(scored: DataFrame, width: int, smoothing: float) -> DataFrame:
     return rows.withColumn("prior", prior)
 
 
+def _ending_of_host(labels_before_suffix: int) -> Column:
+    labels = F.when(F.col("host").rlike(_LONG_SUFFIX), 2).otherwise(1) + labels_before_suffix
+    return F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+
+
 def _hint(named: Column, languages: Sequence[str], reliability: float) -> Column:
     """Log-odds in favour of the named language, or of none known if the model lacks that one."""
     odds = math.log(reliability / (1 - reliability) * max(len(languages) - 1, 1))
