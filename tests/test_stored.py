@@ -16,7 +16,7 @@ from tunemill import runtime
 from tunemill.errors import SettingsError, SourceError
 from tunemill.folder import Folder
 from tunemill.operators.reshape import local_frame
-from tunemill.sources.stored import KeyedTable, MergeRule, StoredTable
+from tunemill.sources.stored import GrowingTable, KeyedTable, MergeRule, StoredTable
 
 
 def test_replacing_changes_rows_and_schema_and_removes_nothing(spark, tmp_path):
@@ -51,6 +51,27 @@ def test_appending_needs_the_same_columns(spark, tmp_path):
         table.append(spark.range(1).toDF("other"))
 
 
+def test_a_growing_table_keeps_every_row_in_few_folders(spark, tmp_path):
+    reader, expected, folders = StoredTable(spark, str(tmp_path)), [], []
+    for size in (2, 1, 3, 0, 0, 0, 2, 4, 1):
+        assert GrowingTable(spark, str(tmp_path), fan_in=2).append(spark.range(size)) == size
+        expected += [(number,) for number in range(size)]
+        assert rows_of(reader.read()) == sorted(expected)
+        assert reader.version().row_count == len(expected)
+        folders.append(len(reader.live_folders()))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1, 2]
+
+
+def test_a_failure_while_folding_loses_and_repeats_nothing(spark, tmp_path):
+    table = GrowingTable(spark, str(tmp_path), fan_in=2)
+    table.append(spark.range(2))
+    with pytest.raises(PySparkException):
+        table.append(spark.range(2, 4).where("assert_true(id < 3) IS NULL"))
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert table.append(local_frame(spark, [], "id LONG")) == 0
+    assert rows_of(table.read()) == [(0,), (1,)] and len(table.live_folders()) == 1
+
+
 def test_csv_gives_back_every_value(spark, tmp_path):
     alphabet = "a,\"\\\n\r \t#é\ufeff\x00"
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product(alphabet, repeat=size)]

@@ -162,6 +162,10 @@ class StoredTable:
         paths = [f"{self.path}/{name}" for name in folders]
         return reader.load(paths, version.file_format, **format_options(version.file_format))
 
+    def _folders_to_fold(self, number: int) -> int:
+        """How many of the newest folders the append of this number takes into its own."""
+        return 0
+
     def _write(self, df: DataFrame, base: Version | None, notes: dict[str, Any]) -> int:
         previous = self.version()
         number = previous.number + 1 if previous else 1
@@ -169,13 +173,18 @@ class StoredTable:
         file_format = base.file_format if base else self.file_format
 
         written = Observation()
-        writer = df.observe(written, F.count("*").alias("rows")).write
-        writer.options(**format_options(file_format)).save(f"{self.path}/{folder}", file_format)
+        content = df.observe(written, F.count("*").alias("rows"))
+        earlier = base.folders if base else []
+        kept = max(len(earlier) - self._folders_to_fold(number), 0)
+        if earlier[kept:]:
+            content = content.union(self._load(base, earlier[kept:]))
+        writer = content.write.options(**format_options(file_format))
+        writer.save(f"{self.path}/{folder}", file_format)
         rows = written.get["rows"]
 
         version = Version(
             number=number,
-            folders=[*(base.folders if base else []), folder],
+            folders=[*earlier[:kept], folder],
             file_format=file_format,
             schema=df.schema.jsonValue(),
             row_count=rows + (base.row_count if base else 0),
@@ -188,6 +197,27 @@ class StoredTable:
         return rows
 
 
+class GrowingTable(StoredTable):
+    """A stored table that stays in few folders, however often rows are appended.
+
+    Folders are folded as a counter carries its digits: ``fan_in`` appends make one folder, as many
+    of those make the next, and so on. Both the live folders and the rewrites of a row then grow
+    with the logarithm of the number of appends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = 16) -> None:
+        if fan_in < 2:
+            raise ValueError("Folding needs at least two folders.")
+        super().__init__(spark, path)
+        self._fan_in = fan_in
+
+    def _folders_to_fold(self, number: int) -> int:
+        carries = 0
+        while number % self._fan_in ** (carries + 1) == 0:
+            carries += 1
+        return carries * (self._fan_in - 1)
+
+
 class KeyedTable(StoredTable):
     """A stored table with one row per key, into which changes are merged by a ``rule``.
 

@@ -17,7 +17,7 @@ from tunemill.errors import PublishError
 from tunemill.folder import Folder
 from tunemill.operators.reshape import local_frame
 from tunemill.runtime import on_one_machine, scratch_folder
-from tunemill.sources.stored import KeyedTable, MergeRule, StoredTable
+from tunemill.sources.stored import GrowingTable, KeyedTable, MergeRule, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +87,7 @@ class AppendSink:
     """A stored table to which each batch is appended once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._stored = StoredTable(spark, path)
+        self._stored = GrowingTable(spark, path)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append the rows, unless this batch has been written before."""
