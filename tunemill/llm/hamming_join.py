@@ -85,8 +85,10 @@ def spanning_links(signatures: DataFrame, texts: DataFrame, likeness: Likeness)
     unsettled, remaining = materialize_counted(_unsettled(members.where("blocks > 1"), links))
     if not remaining:
         return links
-    hopeful = materialize(_able_to_link(unsettled, texts, likeness))
-    leftovers = _tiles_across_blocks(hopeful, likeness).join(signatures, "id")
+    # Sparing documents takes a scan of all texts, which pays only where strays may fill a block.
+    if not unsettled.where(F.col("load") > likeness.block_shingles).isEmpty():
+        unsettled = materialize(_able_to_link(unsettled, texts, likeness))
+    leftovers = _tiles_across_blocks(unsettled, likeness).join(signatures, "id")
     return links.union(_confirm(leftovers, texts, likeness))
 
 
@@ -128,16 +130,19 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of the neighbourhoods that the links leave in more than one ``component``.
 
-    Each also gets the size of its neighbourhood's ``smallest`` set.
+    Each also gets its neighbourhood's whole weight as ``load``, and its ``smallest`` set's size.
     """
     placed = materialize(
         members.join(component_roots(links).toDF("id", "root"), "id", "left").selectExpr(
             "anchor", "id", "n_shingles", "weight", "coalesce(root, id) AS component"
         )
     )
-    smallest = F.min("n_shingles").alias("smallest")
-    is_split = F.expr("min(component) < max(component) AS is_split")
-    return with_group_stats(placed, ["anchor"], ["id"], smallest, is_split).where("is_split")
+    stats = (
+        F.sum("weight").alias("load"),
+        F.min("n_shingles").alias("smallest"),
+        F.expr("min(component) < max(component) AS is_split"),
+    )
+    return with_group_stats(placed, ["anchor"], ["id"], *stats).where("is_split")
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
