@@ -11,7 +11,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import rows_of
+from tests.support import rows_of, settings
 from tunemill import runtime
 from tunemill.errors import SettingsError, SourceError
 from tunemill.folder import Folder
@@ -140,3 +140,16 @@ spark.sparkContext._gateway.proc.wait()
 """
     subprocess.run([sys.executable, "-c", application], check=True, cwd=Path(__file__).parents[1])
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["someone else's"]
+
+
+@pytest.mark.parametrize(("session_bound", "longest"), [(0, 100_000), (90_000, 90_000)])
+def test_a_large_partition_becomes_csv_files_that_tasks_share(
+    spark, tmp_path, session_bound, longest
+):
+    rows = spark.range(250_000, numPartitions=1).selectExpr("id", "concat('a,\\n', id) AS text")
+    table = StoredTable(spark, str(tmp_path), "csv")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": str(session_bound)}):
+        assert table.replace(rows) == 250_000
+    tasks = table.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(load for _, load in rows_of(tasks)) == longest
+    assert table.read().toArrow().sort_by("id").to_pydict() == rows.toArrow().to_pydict()
