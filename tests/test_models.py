@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import award, frame, track
 from tests.support import rows_of, run_sql
+from tunemill.operators.clustering import assign_clusters
 from tunemill.plans.models import forecasts, queries, sound
 from tunemill.sources.datasets import AUDIO_FEATURES, AWARDS, TRACKS
 from tunemill.statements import statement
@@ -120,6 +121,30 @@ def test_every_rare_point_gets_a_cluster_while_there_are_enough(spark, points, c
     assert sorted(number for _, number in pairs) == list(range(points))
 
 
+def test_refining_clusters_does_not_read_the_rows_again_in_every_pass(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    # One shapeless cloud, in which centres keep drifting for dozens of passes.
+    sounds = pd.DataFrame(np.random.default_rng(0).normal(size=(6000, 6)), columns=FEATURES)
+    rows = spark.createDataFrame(sounds.reset_index()).coalesce(2)
+    clusters = dict(rows_of(assign_clusters(rows.mapInArrow(counted, rows.schema), FEATURES, 8)))
+    assert reads.value <= 12 * len(sounds)
+    assert_near_best_of_ten(standardized(sounds), sounds.index.map(clusters).to_numpy())
+
+
+def test_leaving_out_points_far_from_a_border_changes_no_cluster(spark, monkeypatch):
+    sounds = pd.DataFrame(np.random.default_rng(1).normal(size=(3000, 6)), columns=FEATURES)
+    rows = spark.createDataFrame(sounds.reset_index()).coalesce(2)
+    clusters = rows_of(assign_clusters(rows, FEATURES, 8))
+    monkeypatch.setattr("tunemill.operators.clustering._REACH", np.inf)
+    assert rows_of(assign_clusters(rows, FEATURES, 8)) == clusters
+
+
 def error_ratio(listings, forecast):
     """The held-out error of the forecast relative to that of a plain linear fit."""
     scored = listings.merge(forecast, on=["track_id", "popularity"], validate="1:1")

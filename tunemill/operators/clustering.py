@@ -2,18 +2,24 @@
 
 All rows are first summarised as a few hundred small weighted clusters. Many starts can be tried on
 that summary at no cost, and the best of them is then refined on all rows until it has converged.
+
+Refining can take hundreds of passes, in which only points near a border change their cluster. All
+other points are added up once and left out of the passes until the centres have moved some way.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunemill.operators.factors import standardize
+from tunemill.runtime import materialize
 
 _SMALL_CLUSTERS_PER_CLUSTER = 32
 _STARTS = 100
@@ -24,6 +30,9 @@ _SUMMARY_PASSES = 5
 # Centres have converged once none moves farther than this. It is the default of Spark's k-means.
 _TOLERANCE = 1e-4
 
+# How far centres may move before all points are looked at again. It has no effect on the result.
+_REACH = 0.03
+
 
 def assign_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Replace the finite ``features`` by ``cluster_no``, found by k-means after standardising them.
@@ -76,22 +85,75 @@ def _fit_summary(
 
 def _converged(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
     """Move each centre to the mean of its points until none moves any more."""
-    mean = F.array(*(F.avg(F.col("_point")[axis]) for axis in range(centres.shape[1])))
+    blocks = materialize(_blocks(points, centres.shape[1]))
+    anchors, borders = centres, _borders(blocks, centres)
     while True:
-        assigned = _nearest(points, centres)
-        clusters = sorted(assigned.groupBy("cluster_no").agg(mean).collect())
-        means = np.array([place for _, place in clusters])
+        if not _within(_REACH, centres, anchors):
+            anchors, borders = centres, _borders(blocks, centres)
+        means = _means(borders, centres)
         # While a cluster is missing, the worst-served point founds it.
         if len(means) < k:
-            distance, point = assigned.agg(F.max(F.struct("_distance", "_point"))).first()[0]
+            worst = F.max(F.struct("_distance", "_point"))
+            distance, point = _nearest(points, centres).agg(worst).first()[0]
             if distance > 0 and points.select("_point").distinct().count() > len(means):
                 centres = np.vstack([means, point])
                 continue
-        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= _TOLERANCE:
+        if _within(_TOLERANCE, means, centres):
             return centres
         centres = means
 
 
+def _within(distance: float, centres: np.ndarray, earlier: np.ndarray) -> bool:
+    return len(centres) == len(earlier) and max(map(math.dist, centres, earlier)) <= distance
+
+
+def _blocks(points: DataFrame, width: int) -> DataFrame:
+    """The points packed by the thousand, as matrices with one row per axis and no totals yet."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            axes = np.array([axis.to_numpy() for axis in batch.columns])
+            yield pa.record_batch({"points": [axes.tobytes()], "totals": [b""]})
+
+    axes = points.selectExpr(*(f"_point[{axis}] AS axis_{axis}" for axis in range(width)))
+    return axes.mapInArrow(pack, "points BINARY, totals BINARY")
+
+
+def _borders(blocks: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The blocks without the points that keep their cluster while the centres stay within reach."""
+    borders = materialize(_settle(blocks, centres, 2 * _REACH).toDF(blocks.schema))
+    return borders.coalesce(blocks.sparkSession.sparkContext.defaultParallelism)
+
+
+def _means(blocks: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean of the points nearest to each centre, leaving out centres that have none."""
+    totals = _settle(blocks, centres, 0).values().map(np.frombuffer).sum().reshape(-1, len(centres))
+    filled = totals[:, totals[0] > 0]
+    return (filled[1:] / filled[0]).T
+
+
+def _settle(blocks: DataFrame, centres: np.ndarray, lead: float) -> RDD:
+    """Move each point whose nearest centre has this ``lead`` over the next into its block's totals.
+
+    The totals hold each cluster's count, and then its sum on each axis.
+    """
+    count, width = centres.shape
+
+    def settle(block: Row) -> tuple[bytes, bytes]:
+        axes = np.frombuffer(block.points).reshape(width, -1)
+        squared = np.zeros((count, axes.shape[1]))
+        for axis, places in zip(axes, centres.T, strict=True):
+            squared += (axis - places[:, None]) ** 2
+        distances = np.sqrt(squared)
+        sure = (distances < distances.min(axis=0) + lead).sum(axis=0) <= 1
+        nearest = squared.argmin(axis=0)
+        totals = np.concatenate([np.bincount(nearest, sure * x, count) for x in (1.0, *axes)])
+        earlier = np.frombuffer(block.totals) if block.totals else 0.0
+        return axes[:, ~sure].tobytes(), (totals + earlier).tobytes()
+
+    return blocks.rdd.map(settle)
+
+
 def _nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add each point's ``cluster_no`` and its squared ``_distance`` from that centre."""
     count, width = centres.shape
