@@ -1,10 +1,11 @@
 """What one refresh changes in the enriched table compared with another.
 
-Most tracks do not change. So each table is first reduced to a checksum per track, and only the rows
-of tracks whose checksums differ are shuffled and compared in full.
+Most rows do not change. So the tables are first compared by the fingerprints of their rows, and
+only the rows whose fingerprints may differ in number are shuffled and compared in full.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.columns import columns_except, quoted
 from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
-from tunemill.operators.joins import LookupTable
-from tunemill.operators.reshape import union_all
+from tunemill.operators.joins import gather_light_keys
+from tunemill.operators.key_filter import KeyFilter
+from tunemill.operators.reshape import tally, union_all
 from tunemill.sources.datasets import TEXT, schema_of
 from tunemill.sources.tables import Source, Target, open_sources
 
@@ -37,41 +39,45 @@ def compare_refreshes(old: Source, new: Source, change_table: Target) -> Changes
     """
     key = schema_of(track_id=TEXT)
     before, after = open_sources({"old table": (old, key), "new table": (new, key)})
-    signed = union_all([before.selectExpr("*", "-1 AS _sign"), after.selectExpr("*", "1 AS _sign")])
+    both = union_all([before.selectExpr("*", "-1 AS _sign"), after.selectExpr("*", "1 AS _sign")])
+    signed = both.where("track_id IS NOT NULL")
     columns = columns_except(signed, "_sign")
 
-    checksums = (f"sum(_sign * CAST({half} AS DECIMAL(19))) != 0" for half in FINGERPRINT)
-    tracks = (
-        signed.select("track_id", "_sign", *fingerprint(columns))
-        .groupBy("track_id")
-        .agg(
-            F.expr("count(*) AS _rows"),
-            F.expr("count_if(_sign > 0) AS _new_rows"),
-            F.expr(" OR ".join(checksums)).alias("_differs"),
-        )
-    )
-    changed = LookupTable.of(tracks.where("_differs"), ["track_id"])
+    halves = fingerprint(columns)
+    differing = _unbalanced(signed.select("_sign", *halves), FINGERPRINT)
+    candidates, _ = KeyFilter.of(differing, F.col(FINGERPRINT[0])).split(signed, halves[0])
+    # The rows of one track are much alike, so they compress well if they stay together.
+    parts = gather_light_keys(candidates, F.col("track_id"), signed)
     change_table.replace(
-        changed.attach_to(signed, list(map(quoted, columns)), base_rows="_rows")
-        .where("_differs")
-        .groupBy(*map(quoted, columns))
-        .agg(F.sum("_sign").alias("_net"))
-        .where("_net != 0")
+        union_all(_unbalanced(part, columns) for part in parts)
         .selectExpr("*", "IF(_net > 0, 'added', 'removed') AS change", "abs(_net) AS times")
         .drop("_net")
     )
 
-    moved = change_table.read().groupBy("track_id")
-    added = moved.agg(F.expr("sum(IF(change = 'added', times, 0)) AS added_rows"))
-    per_track = changed.rows.join(added, "track_id").selectExpr(
-        "track_id",
-        "CASE _new_rows WHEN _rows THEN 'added' WHEN 0 THEN 'removed' ELSE 'changed' END AS change",
-        "_rows - _new_rows AS old_rows",
-        "_new_rows AS new_rows",
-        "added_rows",
-        "old_rows + added_rows - new_rows AS removed_rows",
-    )
     dropped = columns_except(before, *after.columns)
     restored = columns_except(after, *before.columns)
     log.info("Pruning newly drops %s and restores %s", dropped or "nothing", restored or "nothing")
-    return Changes(per_track, dropped, restored)
+    return Changes(_per_track(signed, change_table.read()), dropped, restored)
+
+
+def _unbalanced(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of ``columns`` that one table holds more often, with the ``_net`` gain in rows."""
+    totals = signed.groupBy(*map(quoted, columns)).agg(F.sum("_sign").alias("_net"))
+    return totals.where("_net != 0")
+
+
+def _per_track(signed: DataFrame, changes: DataFrame) -> DataFrame:
+    track = F.col("track_id")
+    rows, _ = KeyFilter.of(changes, track).split(signed, track)
+    held = rows.selectExpr("track_id", "int(_sign < 0) AS old_rows", "int(_sign > 0) AS new_rows")
+    moved = changes.selectExpr(
+        "track_id",
+        "IF(change = 'added', times, 0) AS added_rows",
+        "IF(change = 'removed', times, 0) AS removed_rows",
+    )
+    changed = tally([held, moved], ["track_id"]).where("added_rows + removed_rows > 0")
+    return changed.selectExpr(
+        "track_id",
+        "IF(old_rows = 0, 'added', IF(new_rows = 0, 'removed', 'changed')) AS change",
+        "* EXCEPT (track_id)",
+    )
