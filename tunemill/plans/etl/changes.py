@@ -8,14 +8,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.columns import columns_except, quoted
 from tunemill.functions.fingerprint import FINGERPRINT, fingerprint
-from tunemill.operators.joins import gather_light_keys
+from tunemill.operators.joins import gather_light_keys, key_bucket
 from tunemill.operators.key_filter import KeyFilter
 from tunemill.operators.reshape import tally, union_all
+from tunemill.runtime import materialize_counted
 from tunemill.sources.datasets import TEXT, schema_of
 from tunemill.sources.tables import Source, Target, open_sources
 
@@ -44,11 +45,11 @@ def compare_refreshes(old: Source, new: Source, change_table: Target) -> Changes
     columns = columns_except(signed, "_sign")
 
     halves = fingerprint(columns)
-    differing = _unbalanced(signed.select("_sign", *halves), FINGERPRINT)
-    candidates, _ = KeyFilter.of(differing, F.col(FINGERPRINT[0])).split(signed, halves[0])
+    differing, bucket_sizes = _count_rows(signed, halves)
+    candidates, _ = differing.split(signed, halves[0])
     # The rows of one track are much alike, so they compress well if they stay together.
-    parts = gather_light_keys(candidates, F.col("track_id"), signed)
-    change_table.replace(
+    parts = gather_light_keys(candidates, F.col("track_id"), signed, bucket_sizes)
+    written = change_table.replace(
         union_all(_unbalanced(part, columns) for part in parts)
         .selectExpr("*", "IF(_net > 0, 'added', 'removed') AS change", "abs(_net) AS times")
         .drop("_net")
@@ -57,7 +58,21 @@ def compare_refreshes(old: Source, new: Source, change_table: Target) -> Changes
     dropped = columns_except(before, *after.columns)
     restored = columns_except(after, *before.columns)
     log.info("Pruning newly drops %s and restores %s", dropped or "nothing", restored or "nothing")
-    return Changes(_per_track(signed, change_table.read()), dropped, restored)
+    return Changes(_per_track(before, change_table.read(), written), dropped, restored)
+
+
+def _count_rows(signed: DataFrame, halves: Sequence[Column]) -> tuple[KeyFilter, DataFrame]:
+    """From one scan, a filter of the unbalanced fingerprints and the rows per bucket of tracks."""
+    first, second = FINGERPRINT
+    bucket = key_bucket(signed.sparkSession, F.col("track_id")).alias("bucket")
+    # A row counts with its sign for its fingerprint, and as 1 for its bucket. Buckets use the same
+    # key columns, which keeps the aggregate narrow, and are known by having no second half.
+    entries = f"stack(2, {first}, {second}, _sign, bucket, NULL, 1) AS ({first}, {second}, _sign)"
+    counted = signed.select("_sign", bucket, *halves).selectExpr(entries)
+    totals, count = materialize_counted(_unbalanced(counted, FINGERPRINT))
+    differing = KeyFilter.of(totals.where(F.isnotnull(second)), F.col(first), count)
+    sizes = totals.where(F.isnull(second)).selectExpr(f"{first} AS bucket", "array(_net) AS sizes")
+    return differing, sizes
 
 
 def _unbalanced(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,18 +81,22 @@ def _unbalanced(signed: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.where("_net != 0")
 
 
-def _per_track(signed: DataFrame, changes: DataFrame) -> DataFrame:
+def _per_track(old: DataFrame, changes: DataFrame, change_count: int) -> DataFrame:
+    """Sum up the changed tracks. What they have in the new table follows without reading it."""
     track = F.col("track_id")
-    rows, _ = KeyFilter.of(changes, track).split(signed, track)
-    held = rows.selectExpr("track_id", "int(_sign < 0) AS old_rows", "int(_sign > 0) AS new_rows")
+    rows, _ = KeyFilter.of(changes, track, change_count).split(old, track)
+    held = rows.selectExpr("track_id", "1 AS old_rows")
     moved = changes.selectExpr(
         "track_id",
         "IF(change = 'added', times, 0) AS added_rows",
         "IF(change = 'removed', times, 0) AS removed_rows",
     )
     changed = tally([held, moved], ["track_id"]).where("added_rows + removed_rows > 0")
-    return changed.selectExpr(
+    return changed.selectExpr("*", "old_rows + added_rows - removed_rows AS new_rows").selectExpr(
         "track_id",
         "IF(old_rows = 0, 'added', IF(new_rows = 0, 'removed', 'changed')) AS change",
-        "* EXCEPT (track_id)",
+        "old_rows",
+        "new_rows",
+        "added_rows",
+        "removed_rows",
     )
