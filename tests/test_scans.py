@@ -4,13 +4,16 @@ import pytest
 
 from tests.builders import Given, frame, track
 from tests.support import rows_of, settings
+from tunemill.operators.gaps import column_fill
 from tunemill.operators.joins import ROWS_PER_CELL_SETTING, gather_light_keys
 from tunemill.operators.reshape import local_frame
 from tunemill.plans.etl import changes, clean
+from tunemill.plans.profiling.reports import profile_published
 from tunemill.sources.datasets import TRACKS
 from tunemill.sources.stored import scratch_output
 
 PLAYS = "track_id STRING, plays INT"
+PUBLISHED = "track_id STRING, country STRING, winner BOOLEAN"
 
 
 def with_rows_read(df):
@@ -78,3 +81,44 @@ def test_recleaning_reads_the_earlier_listing_once(spark):
     genres = rows_of(recleaned.select("track_id", "track_genre"))
     assert genres == [("a", "pop, rock"), ("b", "pop")]
     assert rows_read.value == 4
+
+
+def test_the_published_profile_reads_the_table_once(spark):
+    rows = [
+        *[("a", "se", True)] * 2,
+        ("a", "se", False),
+        ("", "", False),
+        (None, None, None),
+        ("b", "N/A", True),
+    ]
+    published, rows_read = with_rows_read(local_frame(spark, rows, PUBLISHED))
+    assert rows_of(profile_published(published)["report"]) == [
+        ("country", "", 1),
+        ("country", "N/A", 2),
+        ("country", "se", 3),
+        ("filled", "country", 4),
+        ("filled", "track_id", 4),
+        ("filled", "winner", 5),
+        ("shape", "columns", 3),
+        ("shape", "rows", 6),
+        ("winner", "false", 2),
+        ("winner", "true", 3),
+    ]
+    assert rows_read.value == len(rows)
+
+
+def test_the_profile_of_an_empty_published_table_lists_its_columns(spark):
+    assert rows_of(profile_published(local_frame(spark, [], PUBLISHED))["report"]) == [
+        *(("filled", name, 0) for name in ("country", "track_id", "winner")),
+        ("shape", "columns", 3),
+        ("shape", "rows", 0),
+        ("winner", "false", 0),
+        ("winner", "true", 0),
+    ]
+
+
+def test_characters_are_counted_only_for_a_caller_that_uses_them(spark, capsys):
+    fill = column_fill(local_frame(spark, [("né", 1), ("", None), (None, 0)], PLAYS))
+    assert rows_of(fill) == [("plays", 3, 2, None), ("track_id", 3, 1, 2)]
+    fill.drop("char_count").explain("formatted")
+    assert "length(" not in capsys.readouterr().out

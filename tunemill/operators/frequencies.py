@@ -13,9 +13,12 @@ from tunemill.operators.reshape import fill_in, melt
 from tunemill.operators.texts import filled_cells
 
 
-def count_by(df: DataFrame, *keys: str) -> DataFrame:
-    """The number ``n`` of rows for each combination of ``keys``."""
-    return df.groupBy(*keys).agg(F.count("*").alias("n"))
+def count_by(df: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+    """The number ``n`` of rows for each combination of ``keys``.
+
+    If each row stands for several, ``weight`` names the column that says for how many.
+    """
+    return df.groupBy(*keys).agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.functions.columns import quoted, sql_text, text_columns
+from tunemill.functions.columns import ColumnOrName, quoted, sql_text, text_columns
 from tunemill.functions.missing import finite_sql, is_floating, marker_sql, missing_sql
 from tunemill.operators.reshape import melt
 
@@ -61,24 +61,34 @@ def column_info(df: DataFrame) -> DataFrame:
     return totals.selectExpr(f"inline(array({rows}))")
 
 
-def column_fill(df: DataFrame) -> DataFrame:
+def column_fill(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Measure finished data, in which only null and the empty text mean no value.
 
     One row per column: the table's ``row_count``, the column's ``filled_count`` and, for a text
-    column, its total ``char_count``.
+    column, its total ``char_count``. With ``keys``, each group of rows is measured on its own.
     """
     texts = text_columns(df)
-    measures = []
+    filled, chars = [], []
     for name in df.columns:
-        filled, chars = f"count({quoted(name)})", "CAST(NULL AS BIGINT)"
         if name in texts:
-            filled = f"count_if({quoted(name)} != '')"
-            chars = f"coalesce(sum(length({quoted(name)})), 0)"
-        measures.append(
-            f"""struct({sql_text(name)} AS column_name, count(*) AS row_count,
-                       {filled} AS filled_count, {chars} AS char_count)"""
-        )
-    return df.selectExpr(f"array({', '.join(measures)}) AS measures").select(F.inline("measures"))
+            filled.append(f"count_if({quoted(name)} != '')")
+            chars.append(f"coalesce(sum(length({quoted(name)})), 0)")
+        else:
+            filled.append(f"count({quoted(name)})")
+            chars.append("CAST(NULL AS BIGINT)")
+    # Each measure is a column of its own, so that Spark skips one that the caller does not use.
+    totals = df.groupBy(*keys).agg(
+        F.count("*").alias("_rows"),
+        F.expr(f"array({', '.join(filled)}) AS _filled"),
+        F.expr(f"array({', '.join(chars)}) AS _chars"),
+    )
+    return totals.select("*", F.posexplode(F.lit(df.columns)).alias("_at", "_name")).selectExpr(
+        *map(quoted, totals.columns[: len(keys)]),
+        "_name AS column_name",
+        "_rows AS row_count",
+        "_filled[_at] AS filled_count",
+        "_chars[_at] AS char_count",
+    )
 
 
 def marker_counts(df: DataFrame) -> DataFrame:

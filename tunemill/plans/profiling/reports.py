@@ -164,20 +164,29 @@ def profile_artists(extracts: DataFrame) -> Profile:
 
 
 def profile_published(published: DataFrame) -> Profile:
-    """Shape, filled values, winners and countries of the published table, whatever it retains."""
-    named = published.fillna(UNKNOWN, ["country"])
-    cells = materialize(count_by(named, "country", "winner"))
+    """Shape, filled values, winners and countries of the published table, whatever it retains.
+
+    One scan measures every column by country and winner, and all sections are sums of that.
+    """
+    spark = published.sparkSession
+    country = F.coalesce("country", F.lit(UNKNOWN)).alias("country")
+    fill = materialize(column_fill(published, country, "winner").drop("char_count"))
+    # Every column repeats the row count of its group.
+    cells = fill.where(F.col("column_name") == published.columns[0])
     totals = {
-        ("shape", "rows"): "n",
-        ("winner", "true"): "IF(winner, n, 0)",
-        ("winner", "false"): "IF(NOT winner, n, 0)",
+        ("shape", "rows"): "row_count",
+        ("winner", "true"): "IF(winner, row_count, 0)",
+        ("winner", "false"): "IF(NOT winner, row_count, 0)",
     }
     width = [("shape", "columns", len(published.columns))]
+    # A table without rows has no groups, but its columns are still reported.
+    names = local_frame(spark, [(name,) for name in published.columns], "column_name STRING")
+    filled = tally([names, fill.select("column_name", "filled_count")], ["column_name"])
     report = [
         _sums(cells, totals),
-        local_frame(published.sparkSession, width, "section STRING, item STRING, n BIGINT"),
-        _section("filled", column_fill(published), "column_name", "filled_count"),
-        _section("country", tally([cells.drop("winner")], ["country"]), "country", "n"),
+        local_frame(spark, width, "section STRING, item STRING, n BIGINT"),
+        _section("filled", filled, "column_name", "filled_count"),
+        _section("country", count_by(cells, "country", weight="row_count"), "country", "n"),
     ]
     return {"report": union_all(report)}
 
