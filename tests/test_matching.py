@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, settings
+from tunemill.operators import near_match
 from tunemill.operators.components import connected_groups
 from tunemill.operators.near_match import one_edit_join, signature_meetings
 from tunemill.operators.reshape import local_frame
+from tunemill.runtime import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -79,3 +81,67 @@ def test_a_text_far_too_long_for_quadratic_work_is_matched(spark):
     left = local_frame(spark, [(text,)], "a STRING")
     right = local_frame(spark, [(text[:1234] + text[1235:],)], "b STRING")
     assert one_edit_join(left, "a", right, "b").count() == 1
+
+
+def near_pairs(spark, left, right):
+    ours = local_frame(spark, [(text,) for text in left], "a STRING")
+    theirs = local_frame(spark, [(text,) for text in right], "b STRING")
+    return rows_of(one_edit_join(ours, "a", theirs, "b"))
+
+
+@pytest.fixture
+def stored_letters(monkeypatch):
+    """The tables of one row per letter that a near match stores."""
+    stored = []
+
+    def storing(df):
+        letters = materialize(df)
+        stored.append(letters)
+        return letters
+
+    monkeypatch.setattr(near_match, "materialize", storing)
+    return stored
+
+
+def test_texts_that_are_near_no_other_are_not_split_into_letters(spark, stored_letters):
+    left, right = ["night owls", "the quiet hours"], ["night owl", "night trains", "brass section"]
+    assert near_pairs(spark, left, right) == [("night owls", "night owl")]
+    assert sorted(letters.count() for letters in stored_letters) == [9, 10]
+
+
+def test_letters_are_spread_over_all_tasks_however_small_their_texts(spark, stored_letters):
+    texts = [f"the band {number:03d}" for number in range(80)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert len(near_pairs(spark, [f"{text}!" for text in texts], texts)) == len(texts)
+    assert len(stored_letters) == 2
+    for letters in stored_letters:
+        loads = [load for _, load in rows_of(letters.groupBy(F.spark_partition_id()).count())]
+        assert max(loads) < sum(loads) / 2
+
+
+def test_a_lone_pair_is_found_wherever_its_edit_lies(spark):
+    edits = [
+        (size, at, removed, added)
+        for size in range(1, 11)
+        for removed, added in [(1, 1), (1, 0), (0, 1)]
+        for at in range(size - removed + 1)
+        if size - removed + added
+    ]
+    # Each pair has letters of its own, so that it does not owe being a candidate to another pair.
+    pairs = []
+    for number, (size, at, removed, added) in enumerate(edits):
+        new, *letters = (chr(0x20000 + 16 * number + i) for i in range(size + 1))
+        text = "".join(letters)
+        pairs.append((text[:at] + new * added + text[at + removed :], text))
+    left, right = zip(*pairs, strict=True)
+    expected = [pair for pair in product(left, right) if one_edit_apart(*pair)]
+    assert set(pairs) <= set(expected)
+    assert_same_rows(near_pairs(spark, left, right), expected)
+
+
+@pytest.mark.parametrize(
+    ("left", "right", "expected"),
+    [([], ["a"], []), ([None, "", "ab"], [None, "a", "ab"], [("", "a"), ("ab", "a")])],
+)
+def test_near_matches_of_no_rows_nulls_and_empty_texts(spark, left, right, expected):
+    assert near_pairs(spark, left, right) == expected

Split only possible matches into letters in near_miss_artist_names

Symptom: Tasks of near_miss_artist_names held up to 185 MB on 0.08 GB of input, and spilled on larger tables.
Evidence: Every name became two signatures per letter, 12.6 million rows that were counted and sorted to find 3,185 pairs. Partitions were also merged by the size of the names before they were split.
Fix: Give each task fewer letters. Only names that agree with the other side in two of their three parts, as every match must, get signatures, and these are spread over all shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 928 -> 413 s, shuffle 4.23 -> 0.43 GB, spill 1.99 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 772 -> 93 MB; at 6 GB of input CPU 4202 -> 824 s, shuffle 24.88 -> 2.66 GB, spill 21.54 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 129 -> 9 s, peak JVM execution memory of a task 2684 -> 336 MB; with hot keys, at 1 GB of input CPU 829 -> 426 s, shuffle 3.94 -> 0.39 GB, spill 0.89 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 772 -> 93 MB.

@@ -4,22 +4,31 @@ Two texts differ by a replacement if deleting the same position from both makes
 by an insertion if a deletion turns the longer into the shorter. Both are equality tests on
 signatures. Unlike with blocks or n-grams, texts that share a signature are a match, so the join
 does no more work than its result requires, and a signature that many share is split over tasks.
+
+Signatures take two rows per letter, and most texts are near no other. So texts are first compared
+by a few outlines each, and only those that share one with the other side get signatures.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import left_join
-from tunemill.runtime import materialize, side_by_side
+from tunemill.operators.joins import LookupTable, left_join
+from tunemill.operators.reshape import tally
+from tunemill.runtime import materialize, shuffle_partitions, side_by_side
 
 # Signatures of replacements carry their position, from 1. These two mark the other edits.
 _LEFT_IS_LONGER, _RIGHT_IS_LONGER = -1, -2
 
+# An outline is a text without one of this many parts. With two, a common first name would be one.
+_PARTS = 3
+
 
 def one_edit_join(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
     """Join two frames wherever one inserted, deleted or replaced code point separates their keys.
 
-    Keys must be non-empty, and distinct within each frame. Both frames are read twice.
+    Keys must be non-empty, and distinct within each frame. Both frames are read three times.
     """
 
     def shortened(key: str, at: str) -> Column:
@@ -39,6 +48,7 @@ def signature_meetings(left: DataFrame, right: DataFrame) -> DataFrame:
 
     ``_left_at`` and ``_right_at`` are the positions whose deletion makes them equal; 0 is none.
     """
+    left, right = _candidates(left, right)
     ours, theirs = side_by_side(
         left.sparkSession,
         lambda: _signatures(left, _LEFT_IS_LONGER, _RIGHT_IS_LONGER),
@@ -51,16 +61,43 @@ def signature_meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     return meetings.where("_left_id != _right_id").drop("signature")
 
 
+def _candidates(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    """The texts of each side that share an outline with the other, as all that have a match do.
+
+    An edit lies within one part of the right text, so the left text begins with all that stands
+    before that part and ends with all that stands after it.
+    """
+    sides = {"left_rows": _outlines(left, (-1, 0, 1)), "right_rows": _outlines(right, (0,))}
+    counted = (side.selectExpr("outline", f"1 AS {rows}") for rows, side in sides.items())
+    on_both_sides = tally(counted, ["outline"]).where("left_rows > 0 AND right_rows > 0")
+    shared = LookupTable.of(on_both_sides, ["outline"])
+    found = (shared.attach_to(side.hint("merge"), ["text"], rows) for rows, side in sides.items())
+    return [side.where("left_rows IS NOT NULL").select("text").distinct() for side in found]
+
+
+def _outlines(texts: DataFrame, longer_by: Sequence[int]) -> DataFrame:
+    """Rows of a ``text`` and a hashed ``outline``, cut as if it were ``longer_by`` some letters."""
+    sizes = [f"(length(text) + {letters}L)" for letters in longer_by]
+    outlines = (
+        f"""xxhash64({size}, {part}, left(text, {size} * {part} div {_PARTS}),
+                     right(text, {size} - {size} * {part + 1} div {_PARTS}))"""
+        for size in sizes
+        for part in range(_PARTS)
+    )
+    return texts.toDF("text").withColumn("outline", F.explode(F.array(*map(F.expr, outlines))))
+
+
 def _signatures(texts: DataFrame, when_longer: int, when_shorter: int) -> DataFrame:
     """Rows of a signature, its text's hash and the deleted position, in time linear in the text.
 
     A text's signature is the XOR of a hash of each letter with its position. A deletion moves the
     later letters one place down, so all deletions follow from two running XORs.
     """
+    # A fixed count keeps adaptive execution from merging texts that are small only until split.
     letters = (
         texts.toDF("text")
         .selectExpr("xxhash64(text) AS id", "text")
-        .repartition("id")
+        .repartition(shuffle_partitions(texts.sparkSession), "id")
         .selectExpr("id", "posexplode(split(text, '')) AS (before, letter)")
     )
     in_order = Window.partitionBy("id").orderBy("before")
